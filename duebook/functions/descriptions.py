@@ -3,37 +3,56 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from duebook.settings import Markers
+
 # How many characters after its marker belong to a date field and to the days-past-due field.
 DATE_FIELD_WIDTH = 50
 NUMBER_FIELD_WIDTH = 20
 
 
-def line_after(text: str, markers: Sequence[str], ignore_case: bool = False) -> Column:
-    """The rest of the line after the first of `markers` that occurs; a carriage return is kept."""
-    return F.coalesce(*(F.trim(_after(text, marker, r"[^\n]*", ignore_case)) for marker in markers))
+def title_code(text: str, markers: Markers) -> Column:
+    """The rest of the line after the first title marker that occurs; a carriage return is kept."""
+    return F.trim(F.coalesce(*(_after(text, marker, r"[^\n]*", markers.ignore_case) for marker in markers.title)))
+
 
+def accrual_text(text: str, markers: Markers) -> Column:
+    """The accrual date field, up to the end of its line and not yet parsed."""
+    return F.trim(_field(text, markers.accrual, rf"[^\r\n]{{0,{DATE_FIELD_WIDTH}}}", markers))
 
-def date_text_after(text: str, marker: str, ignore_case: bool = False) -> Column:
-    """The date field after `marker`, up to the end of its line and not yet parsed."""
-    return F.trim(_after(text, marker, rf"[^\r\n]{{0,{DATE_FIELD_WIDTH}}}", ignore_case))
 
+def due_text(text: str, markers: Markers) -> Column:
+    """The due date field, up to the end of its line and not yet parsed."""
+    return F.trim(_field(text, markers.due, rf"[^\r\n]{{0,{DATE_FIELD_WIDTH}}}", markers))
 
-def number_after(text: str, marker: str, ignore_case: bool = False) -> Column:
-    """The integer that opens the number field after `marker`: -12 for `DPD: -12 dias`, null for `DPD: 5-3`."""
-    field = _after(text, marker, rf"[ 0-9-]{{0,{NUMBER_FIELD_WIDTH}}}", ignore_case)
+
+def days_past_due(text: str, markers: Markers) -> Column:
+    """The integer that opens the days-past-due field: -12 for `DPD: -12 dias`, null for `DPD: 5-3`."""
+    field = _field(text, markers.dpd, rf"[ 0-9-]{{0,{NUMBER_FIELD_WIDTH}}}", markers)
     return F.substring_index(F.ltrim(field), " ", 1).try_cast("int")
 
 
+def line_tags(text: str) -> Column:
+    """For each line, what stands before its first colon without the spaces around it; empty if nothing does."""
+    # Neither branch backtracks, and the second skips an untagged line whole, so long remarks cost no more.
+    return F.regexp_extract_all(text, F.lit(r" *+((?>[^:\r\n]*[^ :\r\n])) *+:[^\r\n]*|[^\r\n]+"))
+
+
 def whole_number(text: str) -> Column:
     """The text as a 32-bit integer, if between spaces it holds nothing but digits and a sign."""
     return F.expr(rf"CASE WHEN {text} RLIKE r'^ *[+-]?[0-9]+ *\z' THEN try_cast({text} AS int) END")
 
 
+def _field(text: str, marker: str, content: str, markers: Markers) -> Column:
+    field = _after(text, marker, content, markers.ignore_case)
+    if markers.read_unmarked:
+        return field.otherwise(F.regexp_extract(text, f"(?s)^.{{{len(marker) - 1}}}({content})", 1))
+    return field
+
+
 def _after(text: str, marker: str, content: str, ignore_case: bool) -> Column:
     """What matches `content` right after the first `marker`; null, not empty, without the marker."""
     pattern = ("(?iu)" if ignore_case else "") + re.escape(marker)

@@ -18,6 +18,11 @@ def money_sum(amount: str) -> Column:
     return money(f"coalesce(sum({amount}), 0)")
 
 
+def cents(amount: str) -> Column:
+    """An amount as a whole number of cents; null if that is beyond 64 bits, as no payment is."""
+    return F.expr(f"try_cast(100 * {amount} AS bigint)")
+
+
 def prorate(amount: str, part: str, whole: str) -> Column:
     """`amount * part / whole` to the nearest cent, halves away from zero, for positive `part` and `whole`.
 

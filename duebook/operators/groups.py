@@ -1,13 +1,15 @@
 """Window functions over groups of very different sizes.
 
 A plain window sorts each group in one task. That is the cheapest plan for ordinary cases, but one
-group plan can hold a third of all invoices. `Groups` finds such hot keys first and sets their rows
-apart. A range shuffle cuts those into ordered slices, each slice is accumulated by its own task,
-and the totals of the earlier slices are added afterwards. Results are the same whichever keys are
-taken to be hot.
+group plan can hold a third of all invoices. `per_group` finds such hot keys first, and then plans
+the same steps twice: for the ordinary groups, which share one shuffle among all their joins and
+windows, and for the hot ones, whose rows stay spread over many tasks. The result is the same
+whichever keys are taken to be hot.
 
-    cases = Groups.profile("case_id", invoices)
-    cases.split(invoices).number("position", ["invoice_number"]).total(billed=F.col("amount")).rows
+    def numbered(cases: Groups) -> DataFrame:
+        return cases.number(cases.select(invoices), "position", ["invoice_number"])
+
+    per_group(["case_id"], [invoices], numbered)
 """
 
 from __future__ import annotations
@@ -19,15 +21,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.session import checkpoint
+from duebook.operators.joins import join_null_safe
+from duebook.session import checkpoint, estimated_bytes, task_count
 
 HOT_GROUP_ROWS = "spark.duebook.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 250_000
-# Rows looked at per hot group's worth of rows: enough to know a group's size within about 5%.
+# What a source row takes up in Parquet, roughly.
+STORED_ROW_BYTES = 40
+# Keys looked at per hot group's worth of rows: enough to know a group's size within about 5%.
 PROFILE_ROWS = 400
 
 Order = Sequence[str | Column]
-Step = Callable[[DataFrame], DataFrame]
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -35,126 +39,137 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
-def task_count(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def per_group(keys: Sequence[str], tables: Sequence[DataFrame], plan: Callable[[Groups], DataFrame]) -> DataFrame:
+    """The rows that `plan` gives for the ordinary groups of `keys` and for those that are hot in `tables`."""
+    keys, hot = tuple(keys), _find_hot(keys, tables)
+    ordinary = plan(Groups(keys, hot))
+    return ordinary.unionByName(plan(HotGroups(keys, hot))) if hot else ordinary
 
 
 @dataclass(frozen=True)
 class Groups:
-    """A grouping by `key`, of which the values in `hot` are too frequent for one task."""
+    """The groups of `keys` that fit into one task each: all but those whose hash is in `hot`.
 
-    key: str
-    hot: tuple = ()
+    The window methods can subdivide the groups by further columns, `within`. Null is a value like
+    any other. Orders ascend with nulls first unless they say otherwise.
+    """
 
-    @classmethod
-    def profile(cls, key: str, *tables: DataFrame) -> Groups:
-        """Find the hot values of `key` by a narrow scan of `tables`.
+    keys: tuple[str, ...]
+    hot: tuple[int, ...] = ()
 
-        At most one value per shuffle partition is returned, so that any other holds less than an
-        even share of the rows. The estimate only chooses the plan: every row is processed either way.
-        """
-        spark = tables[0].sparkSession
-        limit = hot_group_rows(spark)
-        fraction = min(1.0, PROFILE_ROWS / limit)
-        keys = reduce(DataFrame.union, (table.select(key) for table in tables)).sample(fraction, seed=0)
-        sizes = keys.groupBy(key).count().where(f"count > {limit * fraction}")
-        return cls(key, tuple(row[key] for row in sizes.orderBy(F.desc("count")).take(task_count(spark))))
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to these groups."""
+        return rows.where(f"NOT {self._is_hot}") if self.hot else rows
 
-    def split(self, rows: DataFrame) -> GroupedRows:
-        if not self.hot:
-            return GroupedRows(self.key, rows, None)
-        key, rows = F.col(self.key), checkpoint(rows)
-        is_hot = F.when(key.isNull(), None in self.hot).otherwise(key.isin([v for v in self.hot if v is not None]))
-        return GroupedRows(self.key, rows.where(~is_hot), rows.where(is_hot))
+    def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+        """Join `rows` to a `lookup` that has at most one row per group."""
+        return rows.join(lookup, list(self.keys), how)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Lay `rows` out so that several windows or aggregates within the groups can follow."""
+        return rows.repartition(*self.keys)
 
-@dataclass(frozen=True)
-class GroupedRows:
-    """The rows of ordinary groups and those of hot ones, if there are any.
+    def number(self, rows: DataFrame, name: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
+        """Add each row's position in its group, from 1. Tied rows each take a position."""
+        return self.running_sum(rows, order, within, **{name: F.lit(1)})
 
-    Every method can subdivide the groups by further columns, `within`. Null is a value like any
-    other. Orders ascend with nulls first unless they say otherwise.
-    """
+    def running_sum(self, rows: DataFrame, order: Order, within: Sequence[str] = (), **values: Column) -> DataFrame:
+        """Add the sum of each of `values` over the group's rows up to this one."""
+        return self.running(rows, order, within, sums=values, maxima={})
+
+    def running_max(self, rows: DataFrame, order: Order, within: Sequence[str] = (), **values: Column) -> DataFrame:
+        """Add the greatest of each of `values` over the group's rows up to this one."""
+        return self.running(rows, order, within, sums={}, maxima=values)
+
+    def running(
+        self, rows: DataFrame, order: Order, within: Sequence[str], sums: dict[str, Column], maxima: dict[str, Column]
+    ) -> DataFrame:
+        """Add running sums and maxima in one pass. Both skip nulls."""
+        so_far = Window.partitionBy(*self.keys, *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({name: value.over(so_far) for name, value in _aggregates(sums, maxima).items()})
 
-    key: str
-    ordinary: DataFrame
-    hot: DataFrame | None
+    def overall(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+        """Add each of `aggregates` over the row's whole group."""
+        group = Window.partitionBy(*self.keys, *within)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Prepare costly `rows` for `overall`, which reads those of hot groups twice."""
+        return rows
 
     @property
-    def rows(self) -> DataFrame:
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+    def _is_hot(self) -> str:
+        return f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in self.hot)})"
+
+
+class HotGroups(Groups):
+    """The few groups that are too large for one task. No step gathers one of them in one place."""
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_hot)
+
+    def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+        # One row per hot group is broadcast, and there are no more of those than shuffle partitions.
+        return rows.join(F.broadcast(self.select(lookup)), list(self.keys), how)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def running(
+        self, rows: DataFrame, order: Order, within: Sequence[str], sums: dict[str, Column], maxima: dict[str, Column]
+    ) -> DataFrame:
+        """Accumulate ordered slices of each group on their own, then add what the earlier slices came to."""
+        keys = [*self.keys, *within]
+        sliced = _slice(rows, [*keys, *order])
+        local = super().running(sliced, order, [*within, "_slice"], sums, maxima)
+        per_slice = sliced.groupBy(*keys, "_slice").agg(*_named(_aggregates(sums, maxima)))
+        before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = per_slice.select(
+            *keys,
+            "_slice",
+            F.count("_slice").over(before).alias("_slices_before"),
+            *(F.sum(name).over(before).alias(f"_before_{name}") for name in sums),
+            *(F.max(name).over(before).alias(f"_before_{name}") for name in maxima),
+        ).where("_slices_before > 0")
+        completed = {name: F.greatest(name, f"_before_{name}") for name in maxima}
+        for name in sums:
+            own, earlier = F.col(name), F.col(f"_before_{name}").cast(local.schema[name].dataType)
+            completed[name] = F.coalesce(own + earlier, own, earlier).cast(local.schema[name].dataType)
+        # Slices are consecutive ranges, so each continues at most one group of the slice before
+        # it: fewer rows are broadcast than there are slices, whatever the size of the data.
+        joined = join_null_safe(local, F.broadcast(carried), [*keys, "_slice"])
+        return joined.withColumns(completed).select(local.columns).drop("_slice")
+
+    def overall(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+        keys = [*self.keys, *within]
+        return join_null_safe(rows, rows.groupBy(*keys).agg(*_named(aggregates)), keys)
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        return checkpoint(rows)
+
+
+def _find_hot(keys: Sequence[str], tables: Sequence[DataFrame]) -> tuple[int, ...]:
+    """The hashes of the hot groups, found by a scan of nothing but the keys.
+
+    At most one group per shuffle partition is returned, so that any other holds less than an even
+    share of the rows. The estimate only chooses the plan: every row is processed either way.
+    """
+    spark = tables[0].sparkSession
+    limit = hot_group_rows(spark)
+    if sum(map(estimated_bytes, tables)) <= limit * STORED_ROW_BYTES:
+        return ()
+    fraction = min(1.0, PROFILE_ROWS / limit)
+    probes = (table.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key")) for table in tables)
+    sizes = reduce(DataFrame.union, probes).groupBy("key").count().where(f"count > {limit * fraction}")
+    return tuple(row.key for row in sizes.orderBy(F.desc("count"), "key").take(task_count(spark)))
 
-    def transform(self, step: Step) -> GroupedRows:
-        """Apply a row-by-row step between two windows, which then still share one shuffle."""
-        return self._apply(step, step)
 
-    def number(self, name: str, order: Order, within: Sequence[str] = ()) -> GroupedRows:
-        """Add each row's position in its group, from 1. Tied rows each take a position."""
-        return self.running_sum(order, within, **{name: F.lit(1)})
-
-    def running_sum(self, order: Order, within: Sequence[str] = (), **values: Column) -> GroupedRows:
-        """Add the sum of each of the non-null `values` over the group's rows up to this one."""
-        return self._accumulate(order, within, values, F.sum, lambda own, earlier: F.coalesce(own + earlier, own))
-
-    def running_max(self, order: Order, within: Sequence[str] = (), **values: Column) -> GroupedRows:
-        """Add the greatest non-null one of each of `values` over the group's rows up to this one."""
-        return self._accumulate(order, within, values, F.max, F.greatest)
-
-    def total(self, within: Sequence[str] = (), **values: Column) -> GroupedRows:
-        """Add the sum of each of `values` over the row's whole group."""
-        keys = [self.key, *within]
-        sums = {name: F.sum(value) for name, value in values.items()}
-
-        def by_window(rows: DataFrame) -> DataFrame:
-            return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in sums.items()})
-
-        def by_aggregate(rows: DataFrame) -> DataFrame:
-            return _join_groups(rows, rows.groupBy(*keys).agg(*(t.alias(name) for name, t in sums.items())), keys)
-
-        return self._apply(by_window, by_aggregate)
-
-    def _accumulate(
-        self,
-        order: Order,
-        within: Sequence[str],
-        values: dict[str, Column],
-        aggregate: Callable[[Column | str], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> GroupedRows:
-        keys = [self.key, *within]
-
-        def by_window(rows: DataFrame, *slice_column: str) -> DataFrame:
-            so_far = Window.partitionBy(*keys, *slice_column).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-            return rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
-
-        def by_slices(rows: DataFrame) -> DataFrame:
-            sliced = _slice(rows, [*keys, *order])
-            before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-            carried = (
-                sliced.groupBy(*keys, "_slice")
-                .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-                .select(
-                    *keys,
-                    "_slice",
-                    F.count("_slice").over(before).alias("_slices_before"),
-                    *(aggregate(name).over(before).alias(f"_{name}_before") for name in values),
-                )
-                .where("_slices_before > 0")
-            )
-            # Slices are consecutive ranges, so each continues at most one group of the slice before
-            # it: fewer rows are broadcast than there are slices, whatever the size of the data.
-            local = by_window(sliced, "_slice")
-            completed = {
-                name: combine(F.col(name), F.col(f"_{name}_before")).cast(local.schema[name].dataType)
-                for name in values
-            }
-            joined = _join_groups(local, F.broadcast(carried), [*keys, "_slice"])
-            return joined.withColumns(completed).select(local.columns).drop("_slice")
-
-        return self._apply(by_window, by_slices)
-
-    def _apply(self, to_ordinary: Step, to_hot: Step) -> GroupedRows:
-        return GroupedRows(self.key, to_ordinary(self.ordinary), None if self.hot is None else to_hot(self.hot))
+def _aggregates(sums: dict[str, Column], maxima: dict[str, Column]) -> dict[str, Column]:
+    return {name: F.sum(value) for name, value in sums.items()} | {name: F.max(value) for name, value in maxima.items()}
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
@@ -164,12 +179,6 @@ def _slice(rows: DataFrame, order: Order) -> DataFrame:
     salt, sends every row to the same place when a task is retried. The checkpoint pins the ranges,
     which Spark would otherwise draw anew for each reader.
     """
-    tasks = task_count(rows.sparkSession)
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(tasks, *order, "_origin")
+    slices = 2 * task_count(rows.sparkSession)
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(slices, *order, "_origin")
     return checkpoint(ranged.drop("_origin").withColumn("_slice", F.spark_partition_id()))
-
-
-def _join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join on `keys` packed into a struct, so that nulls are equal and skewed partitions can be split."""
-    group = F.struct(*keys).alias("_group")
-    return rows.select("*", group).join(per_group.select("*", group).drop(*keys), "_group", "left").drop("_group")

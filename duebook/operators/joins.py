@@ -14,17 +14,21 @@ LAST_BIN = 61
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to `lookup` so that Spark can split a hot key of `rows` over many tasks.
+    """Join `rows` to `lookup` on an id and any further keys, so that a hot id is split over many tasks.
 
     Spark broadcasts a lookup that it measures to be small. Otherwise adaptive execution splits the
     oversized partitions of a shuffle join, but only if both sides come straight from a shuffle and
     no later step relies on the join's partitioning. An aggregate on the same key before or after
-    the join silently prevents that, and then runs the hot key in one task as well. Joining on a
-    hash of the key too, and dropping it afterwards, rules out both.
+    the join silently prevents that, and then runs the hot key in one task as well. Comparing the
+    complements of the ids, which no other step is partitioned by, rules out both.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    route = _route(keys)
-    return rows.select("*", route).join(lookup.select("*", route), [*keys, "_route"], how).drop("_route")
+    first, *others = keys = [on] if isinstance(on, str) else list(on)
+    return _join(rows, lookup, keys, [f"~{first} = ~__{first}", *(f"{key} = __{key}" for key in others)], how)
+
+
+def join_null_safe(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `attach`, for keys of any type and with null equal to null."""
+    return _join(rows, lookup, on, [f"{key} <=> __{key}" for key in on], how)
 
 
 def attach_ranges(
@@ -51,8 +55,9 @@ def attach_ranges(
     return rows.join(binned, holds if condition is None else holds & condition, how).drop("_owner", "_bin")
 
 
-def _route(keys: Sequence[str]) -> Column:
-    return F.expr(f"xxhash64({', '.join(keys)}) AS _route")
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], conditions: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"__{key}" for key in keys}
+    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
 def _bin(days: str) -> str:

@@ -11,37 +11,35 @@ from duebook.operators.groups import Groups
 
 
 def attach_latest(rows: DataFrame, events: DataFrame, groups: Groups, day: str, rank_by: Sequence[str]) -> DataFrame:
-    """Add to each row the `rank_by` columns of its group's latest event on or before its `day`.
+    """The rows of `groups`, each with the `rank_by` columns of its group's latest event on or before its `day`.
 
     The first of `rank_by` is the event's date; the others break ties, with the greatest winning and
     nulls lowest. A null key or date matches nothing.
     """
-    key, event_day = groups.key, rank_by[0]
-    dated = events.dropna(subset=[key, event_day]).select(
-        key, F.col(event_day).alias(day), F.struct(*rank_by).alias("_event")
+    dated = events.dropna(subset=[*groups.keys, rank_by[0]]).select(
+        *groups.keys, F.col(rank_by[0]).alias(day), F.struct(*rank_by).alias("_event")
     )
     timeline = rows.unionByName(dated, allowMissingColumns=True).withColumn("_is_row", F.isnull("_event"))
-    latest = groups.split(timeline).running_max([day, "_is_row"], _latest=F.col("_event")).rows
+    latest = groups.running_max(groups.select(timeline), [day, "_is_row"], _latest=F.col("_event"))
     return latest.where("_is_row").select(*rows.columns, "_latest.*")
 
 
 def sum_between(
     periods: DataFrame, events: DataFrame, groups: Groups, bounds: tuple[str, str], day: str, amount: str
 ) -> DataFrame:
-    """Add to each period the sum of `amount` over its group's events from its first to its last day.
+    """The distinct periods of `groups`, each with the sum of `amount` over its group's events within its `bounds`.
 
-    The sum is the running total at the end of the period less that on the eve of its start, and 0
-    where there is nothing. Periods must be distinct rows without nulls in their key and `bounds`.
+    The sum is the running total on the last day of the period less that on the eve of its first,
+    and 0 where there is nothing. Periods must have no nulls in their keys and `bounds`.
     """
-    key, (first, last) = groups.key, bounds
-    daily = (
-        events.dropna(subset=[key, day, amount])
-        .groupBy(key, F.col(day).alias("_day"))
-        .agg(F.sum(amount).alias("_amount"))
+    first, last = bounds
+    dated = events.dropna(subset=[*groups.keys, day, amount]).selectExpr(
+        *groups.keys, f"{day} AS _day", f"{amount} AS _amount"
     )
     eve = f"date_sub({first}, 1)"
-    edges = periods.selectExpr("*", f"stack(2, {eve}, -1, greatest({last}, {eve}), 1) AS (_day, _sign)")
-    # A day's events have no sign, so they sort before the edges of that day.
-    timeline = groups.split(edges.unionByName(daily, allowMissingColumns=True))
-    running = timeline.running_sum(["_day", "_sign"], _total=F.expr("nvl(_amount, 0)")).rows
-    return running.dropna(subset="_sign").groupBy(*periods.columns).agg(F.expr("sum(_sign * _total)").alias(amount))
+    edges = periods.selectExpr("*", f"stack(2, {eve}, false, greatest({last}, {eve}), true) AS (_day, _is_end)")
+    # `_is_end` is null for a day's events, so they sort before the edges of that day.
+    timeline = groups.select(edges.unionByName(dated, allowMissingColumns=True))
+    running = groups.running_sum(timeline, ["_day", "_is_end"], _total=F.expr("nvl(_amount, 0)"))
+    within = F.expr("max(_total) FILTER (WHERE _is_end) - max(_total) FILTER (WHERE NOT _is_end)")
+    return running.where("_is_end IS NOT NULL").groupBy(*periods.columns).agg(within.alias(amount))

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.descriptions import whole_number
 from duebook.functions.documents import document_type
+from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
 from duebook.settings import Settings
 from duebook.sources import Sources
 
 
+def per_case(sources: Sources, tables: Sequence[str], plan: Callable[[Groups], DataFrame]) -> DataFrame:
+    """Run `plan` for the ordinary cases and for those with too many rows in `tables` for one task."""
+    return per_group(["case_id"], [sources[table] for table in tables], plan)
+
+
 def of_client(rows: DataFrame, client_id: int | None) -> DataFrame:
     """The rows of one client or, given None, of every client. A null client never qualifies."""
     return rows.where("client_id IS NOT NULL" if client_id is None else f"client_id = {int(client_id)}")
@@ -23,8 +31,8 @@ def cases_of(sources: Sources, settings: Settings) -> DataFrame:
 
 
 def with_client(rows: DataFrame, cases: DataFrame, how: str = "left") -> DataFrame:
-    """Add the client of each row's case; null for an unknown case, unless `how` is 'inner'."""
-    return attach(rows, cases.select("case_id", "client_id"), "case_id", how)
+    """Add the client of each row's case and `case_known`; both null for an unknown case, unless `how` is 'inner'."""
+    return attach(rows, cases.selectExpr("case_id", "client_id", "true AS case_known"), "case_id", how)
 
 
 def live_dpd_rows(attributes: DataFrame, attribute_type: int) -> DataFrame:

@@ -1,3 +1,5 @@
-SELECT coalesce(regexp_replace(COLUMNS(*)::VARCHAR, if(typeof(COLUMNS(*)) = 'DATE', '(....)-(..)-(..)', '$^()()()'),
-                               '\3/\2/\1'), '')
+SELECT coalesce(
+    if(typeof(COLUMNS(*)) = 'DATE', regexp_replace(COLUMNS(*)::VARCHAR, '(....)-(..)-(..)', '\3/\2/\1'),
+       COLUMNS(*)::VARCHAR),
+    '')
 FROM commission_fact

@@ -11,8 +11,7 @@ from duebook.functions.dates import in_month
 from duebook.functions.money import prorate
 from duebook.operators.joins import attach
 from duebook.plans.monthly.cases import cases_of, classify_debtors, of_client, promise_maxima
-from duebook.plans.monthly.invoices import rolled_up_invoices
-from duebook.plans.monthly.matching import SLOT, case_groups, invoice_slots, number_payments, payments_of_month
+from duebook.plans.monthly.matching import filled_slots
 from duebook.plans.monthly.rates import bands_in_force, price
 from duebook.settings import Settings
 from duebook.sources import Sources
@@ -42,21 +41,18 @@ def credit(invoices: DataFrame) -> DataFrame:
     )
 
 
-def describe(priced: DataFrame, promises: DataFrame, debtors: DataFrame, as_of: date) -> DataFrame:
+def describe(priced: DataFrame, cases: DataFrame, promises: DataFrame, debtors: DataFrame, as_of: date) -> DataFrame:
     """Complete the fact with the promises and the debtor of each row's case."""
-    described = attach(attach(priced, promises, ["client_id", "case_id"]), debtors, "case_id")
-    return described.withColumn("data_carga", F.lit(as_of)).select("client_id", *FACT_COLUMNS)
+    with_debtor = cases.select("client_id", "case_id").join(debtors, "case_id", "left")
+    details = with_debtor.join(promises, ["client_id", "case_id"], "left").drop("client_id")
+    return attach(priced, details, "case_id").withColumn("data_carga", F.lit(as_of)).select("client_id", *FACT_COLUMNS)
 
 
 def credited_invoices(sources: Sources, settings: Settings, matched_only: bool = False) -> DataFrame:
     """One row per invoice of the fact, before rates repeat it; if asked, only those with a payment."""
-    groups = case_groups(sources)
-    slots = invoice_slots(rolled_up_invoices(sources, settings), groups)
-    month = payments_of_month(sources["payment"], cases_of(sources, settings), settings.as_of)
-    payments = number_payments(month, groups)
     if matched_only:
-        return credit(slots.join(payments, SLOT))
-    return credit(of_month(slots.join(payments, SLOT, "left"), settings.as_of))
+        return credit(filled_slots(sources, settings))
+    return credit(of_month(filled_slots(sources, settings, "left"), settings.as_of))
 
 
 def priced_invoices(sources: Sources, settings: Settings, matched_only: bool = False) -> DataFrame:
@@ -68,5 +64,6 @@ def priced_invoices(sources: Sources, settings: Settings, matched_only: bool = F
 def fact_rows(sources: Sources, settings: Settings) -> DataFrame:
     """The fact of the selected clients, with `client_id`, straight from the sources."""
     promises = promise_maxima(of_client(sources["promise"], settings.client_id))
-    debtors = classify_debtors(cases_of(sources, settings), sources["debtor"], sources["persons"])
-    return describe(priced_invoices(sources, settings), promises, debtors, settings.as_of)
+    cases = cases_of(sources, settings)
+    debtors = classify_debtors(cases, sources["debtor"], sources["persons"])
+    return describe(priced_invoices(sources, settings), cases, promises, debtors, settings.as_of)

@@ -8,35 +8,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_parts_differ, parse_day_first, parse_month_first
-from duebook.functions.descriptions import date_text_after, line_after, number_after
+from duebook.functions.descriptions import accrual_text, days_past_due, due_text, title_code
 from duebook.functions.money import money
 from duebook.functions.phases import phase_label
+from duebook.operators.groups import Groups
 from duebook.operators.joins import attach
-from duebook.plans.monthly.cases import cases_of, live_dpd_per_case, live_dpd_rows
+from duebook.plans.monthly.cases import cases_of, live_dpd_per_case, live_dpd_rows, per_case
 from duebook.settings import Markers, Settings
 from duebook.sources import Sources
 
 TITLED = "coalesce(codigo_titulo, '') <> ''"
 PAID_IN_FULL, PAID_IN_PART, UNPAID = "PAGO TOTAL", "PAGO PARCIAL", "EM ABERTO"
+# The invoices that a job needs, by their source columns.
+ALL = "true"
+BILLED = "original_capital > 0"
+PAID = "original_capital > actual_capital"
+OPEN = "actual_capital > 0"
 
 _CASE_COLUMNS = ("case_id", "client_id", "ref_number", "client_ref_number")
 
 
 def read_fields(invoices: DataFrame, markers: Markers) -> DataFrame:
-    """Extract title code, accrual date, due date and days past due from each description."""
-    text, ignore_case = "description", markers.ignore_case
-    return invoices.select(
-        "invoice_id",
-        "case_id",
-        "invoice_number",
-        F.expr("CAST(update_date AS date) AS update_date"),
-        F.expr("original_capital AS invoice_original_capital"),
-        F.expr("actual_capital AS invoice_actual_capital"),
-        text,
-        line_after(text, markers.title, ignore_case).alias("codigo_titulo"),
-        date_text_after(text, markers.accrual, ignore_case).alias("competencia_raw"),
-        date_text_after(text, markers.due, ignore_case).alias("vencimento_raw"),
-        number_after(text, markers.dpd, ignore_case).alias("dpd_invoice"),
+    """Add the title code, accrual date text, due date text and days past due of each description."""
+    capitals = {"original_capital": "invoice_original_capital", "actual_capital": "invoice_actual_capital"}
+    return invoices.withColumnsRenamed(capitals).withColumns(
+        {
+            "update_date": F.to_date("update_date"),
+            "codigo_titulo": title_code("description", markers),
+            "competencia_raw": accrual_text("description", markers),
+            "vencimento_raw": due_text("description", markers),
+            "dpd_invoice": days_past_due("description", markers),
+        }
     )
 
 
@@ -80,24 +82,38 @@ def dedup_titles(staged: DataFrame) -> DataFrame:
     return winners.unionByName(staged.where(f"NOT {TITLED}"))
 
 
+def title_winner(*carried: str) -> Column:
+    """Aggregates the invoices of one title to a struct of the one that deduplication keeps."""
+    return F.max(F.struct("dpd_invoice", F.bitwise_not("invoice_id").alias("seniority"), "invoice_id", *carried))
+
+
 def roll_up(deduplicated: DataFrame, as_of: date) -> DataFrame:
-    """One row per invoice over its staged rows, which differ in nothing but `live_dpd`."""
+    """One row per invoice. Only untitled ones have several staged rows, which differ in nothing but `live_dpd`."""
     shared = [column for column in deduplicated.columns if column != "live_dpd"]
-    folded = deduplicated.groupBy(*shared).agg(F.expr("count(*) AS copies"), F.expr("max(live_dpd) AS live_dpd"))
-    return with_age(_summarise(folded), as_of)
+    untitled = deduplicated.where(f"NOT {TITLED}").groupBy(*shared)
+    folded = untitled.agg(F.expr("count(*) AS copies"), F.expr("max(live_dpd) AS live_dpd"))
+    return with_age(_summarise(deduplicated.where(TITLED).selectExpr("*", "1L AS copies").unionByName(folded)), as_of)
+
+
+def rolled_up_invoices(sources: Sources, settings: Settings, only: str = ALL) -> DataFrame:
+    """The rolled-up invoices of the selected clients, with `client_id`, straight from the sources."""
+    return per_case(sources, ["invoice"], lambda cases: invoices_of(cases, sources, settings, only))
 
 
-def rolled_up_invoices(sources: Sources, settings: Settings) -> DataFrame:
-    """What staging, repair, deduplication and `roll_up` give, in one scan and two shuffles.
+def invoices_of(cases: Groups, sources: Sources, settings: Settings, only: str = ALL) -> DataFrame:
+    """What staging, repair, deduplication and `roll_up` give for `cases`, with one shuffle of the invoices.
 
     An invoice is not repeated for each attribute row of its case only to be folded again: the
-    number of those rows is carried along as a weight.
+    number of those rows is carried along as a weight. Invoices that fail `only` still compete for
+    their title, but their dates are never read.
     """
-    live = live_dpd_per_case(sources["case_attribute"], settings.attribute_type)
-    cases = cases_of(sources, settings).select(*_CASE_COLUMNS).join(live, "case_id", "left")
-    fields = attach(read_fields(sources["invoice"], settings.markers).drop("description"), cases, "case_id", "inner")
-    survivors = _most_overdue(fields).selectExpr("*", f"if({TITLED}, 1, nvl(attribute_rows, 1)) AS copies")
-    return with_age(_summarise(repair_dates(survivors)), settings.as_of)
+    live = live_dpd_per_case(cases.select(sources["case_attribute"]), settings.attribute_type)
+    known = cases.attach(cases_of(sources, settings).select(*_CASE_COLUMNS), live)
+    fields = read_fields(cases.select(sources["invoice"]).withColumn("wanted", F.expr(only)), settings.markers)
+    needed = fields.withColumns({raw: F.expr(f"if(wanted, {raw}, NULL)") for raw in ("competencia_raw", "vencimento_raw")})
+    survivors = _most_overdue(cases.arrange(cases.attach(needed, known, "inner"))).where("wanted")
+    weighted = survivors.withColumn("copies", F.expr(f"if({TITLED}, 1, nvl(attribute_rows, 1))"))
+    return with_age(_summarise(repair_dates(weighted)), settings.as_of)
 
 
 def with_age(invoices: DataFrame, as_of: date | Column) -> DataFrame:

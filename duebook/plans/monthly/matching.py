@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,11 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import in_month
 from duebook.functions.money import money
-from duebook.operators.groups import GroupedRows, Groups
+from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
+from duebook.plans.monthly.cases import cases_of, per_case
+from duebook.plans.monthly.invoices import PAID, invoices_of
+from duebook.settings import Settings
 from duebook.sources import Sources
 
 # Every column takes part, so that only identical rows tie and the match is repeatable.
@@ -26,46 +28,47 @@ PAYMENT_ORDER = (
 )
 INVOICE_ORDER = ("invoice_number", "invoice_id")
 SLOT = ["case_id", "position"]
-PAID = "valor_pago > 0"
 
 
-def case_groups(sources: Sources) -> Groups:
-    """The grouping by case, knowing which cases hold too many invoices and payments for one task."""
-    return Groups.profile("case_id", sources["invoice"], sources["payment"])
+def payments_of_month(payments: DataFrame, cases: DataFrame, as_of: date) -> DataFrame:
+    """The payment rows of `cases` in the as-of month, repeats and reversals included."""
+    return attach(payments.where(in_month("payment_date", as_of)), cases.select("case_id"), "case_id", "left_semi")
 
 
-def on_cases(payments: DataFrame, cases: DataFrame) -> DataFrame:
-    return attach(payments, cases.select("case_id"), "case_id", "left_semi")
+def paid_per_day(invoices: DataFrame) -> DataFrame:
+    """What each case paid off per update day."""
+    totals = invoices.where("valor_pago > 0").groupBy("case_id", F.col("update_date").alias("update_dia"))
+    return totals.agg(money("sum(valor_pago)").alias("valor_pago_total_dia"))
 
 
-def payments_of_month(payments: DataFrame, cases: DataFrame, as_of: date) -> DataFrame:
-    """The payment rows of `cases` in the as-of month, repeats and reversals included."""
-    return on_cases(payments.where(in_month("payment_date", as_of)), cases)
+def match_by_position(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Give each case's nth payment to its nth paid invoice. The surplus of either side is left out."""
+    paid = invoices.where("valor_pago > 0").select("case_id", *INVOICE_ORDER)
 
+    def matches(cases: Groups) -> DataFrame:
+        numbered = cases.number(cases.select(payments), "position", PAYMENT_ORDER)
+        return cases.number(cases.select(paid), "position", INVOICE_ORDER).join(numbered, SLOT)
 
-def number_payments(payments: DataFrame, groups: Groups, within: Sequence[str] = ()) -> DataFrame:
-    """Add each payment row's `position` in its case, oldest first."""
-    return groups.split(payments).number("position", PAYMENT_ORDER, within).rows
+    return per_group(["case_id"], [invoices, payments], matches)
 
 
-def number_paid_invoices(invoices: DataFrame, groups: Groups) -> GroupedRows:
-    """The invoices on which something was paid, in any month, with their `position` in the case."""
-    return groups.split(invoices.where(PAID)).number("position", INVOICE_ORDER)
+def invoice_slots(cases: Groups, sources: Sources, settings: Settings) -> DataFrame:
+    """The invoices paid in any month, with their `position` in the case and what it paid off on their day."""
+    numbered = cases.number(invoices_of(cases, sources, settings, PAID), "position", INVOICE_ORDER)
+    return cases.overall(numbered, ["update_date"], valor_pago_total_dia=F.sum("valor_pago"))
 
 
-def invoice_slots(invoices: DataFrame, groups: Groups) -> DataFrame:
-    """The numbered paid invoices, each with what its case paid off on the day of its update."""
-    numbered = number_paid_invoices(invoices, groups)
-    return numbered.total(["update_date"], valor_pago_total_dia=F.col("valor_pago")).rows
+def payment_slots(cases: Groups, sources: Sources, settings: Settings, since: date | None = None) -> DataFrame:
+    """The payment rows of the as-of month, or of all months `since`, with their `position` in case and `month`."""
+    dated = sources["payment"].where(F.col("payment_date").between(since or settings.month_start, settings.month_end))
+    own = cases.attach(cases.select(dated), cases_of(sources, settings).select("case_id"), "left_semi")
+    return cases.number(own.withColumn("month", F.last_day("payment_date")), "position", PAYMENT_ORDER, ["month"])
 
 
-def paid_per_day(invoices: DataFrame) -> DataFrame:
-    """What each case paid off per update day."""
-    totals = invoices.where(PAID).groupBy("case_id", F.col("update_date").alias("update_dia"))
-    return totals.agg(money("sum(valor_pago)").alias("valor_pago_total_dia"))
+def filled_slots(sources: Sources, settings: Settings, how: str = "inner") -> DataFrame:
+    """The paid invoices joined to the month's payments by position, straight from the sources."""
 
+    def slots(cases: Groups) -> DataFrame:
+        return invoice_slots(cases, sources, settings).join(payment_slots(cases, sources, settings), SLOT, how)
 
-def match_by_position(invoices: DataFrame, payments: DataFrame, groups: Groups) -> DataFrame:
-    """Give each case's nth payment to its nth paid invoice. The surplus of either side is left out."""
-    narrow = invoices.select("case_id", "valor_pago", *INVOICE_ORDER)
-    return number_paid_invoices(narrow, groups).rows.join(number_payments(payments, groups), SLOT)
+    return per_case(sources, ["invoice", "payment"], slots)

@@ -45,8 +45,7 @@ class Build:
     """One client's tables for one as-of date."""
 
     def __init__(self, spark: SparkSession, source: Source, settings: Settings):
-        if settings.client_id is None:
-            raise ValueError("the monthly tables hold one client; commission_all_clients builds the fact for all")
+        self.client_id = settings.one_client()
         self.sources = Sources(spark, source)
         self.settings = settings
         self.warehouse = Warehouse(spark, settings)
@@ -59,7 +58,7 @@ class Build:
         """A table's rows with their client: read back if this build has stored them, else derived."""
         model = MODELS[name]
         if name in self._stored:
-            return self._stored[name].withColumn("client_id", F.lit(self.settings.client_id).cast("bigint"))
+            return self._stored[name].withColumn("client_id", F.lit(self.client_id).cast("bigint"))
         if model.shortcut and not self._stored.keys() >= set(model.needs):
             return model.shortcut(self.sources, self.settings)
         return model.make(self.sources, self.settings, *map(self.rows, model.needs))
@@ -129,12 +128,13 @@ def _day_totals(sources: Sources, settings: Settings, rolled_up: DataFrame) -> D
 
 
 def _matches(sources: Sources, settings: Settings, rolled_up: DataFrame, payments: DataFrame) -> DataFrame:
-    return matching.match_by_position(rolled_up, payments, matching.case_groups(sources))
+    return matching.match_by_position(rolled_up, payments)
 
 
 def _fact(
     sources: Sources,
     settings: Settings,
+    client_cases: DataFrame,
     rolled_up: DataFrame,
     matches: DataFrame,
     day_totals: DataFrame,
@@ -142,10 +142,11 @@ def _fact(
     promises: DataFrame,
     debtors: DataFrame,
 ) -> DataFrame:
-    matched = rolled_up.where(matching.PAID).join(matches.drop("client_id", "case_id"), "invoice_id", "left")
+    matched = rolled_up.where("valor_pago > 0").join(matches.drop("client_id", "case_id"), "invoice_id", "left")
     totals = day_totals.selectExpr("case_id", "update_dia AS update_date", "valor_pago_total_dia")
     credited = fact.credit(attach(fact.of_month(matched, settings.as_of), totals, ["case_id", "update_date"]))
-    return fact.describe(rates.price(credited, bands), promises, debtors.drop("client_id"), settings.as_of)
+    priced = rates.price(credited, bands)
+    return fact.describe(priced, client_cases, promises, debtors.drop("client_id"), settings.as_of)
 
 
 # Published columns that repeat another or never vary.
@@ -194,13 +195,18 @@ MODELS: dict[str, Model] = {
         "intermediate", "case_id update_dia valor_pago_total_dia".split(), _day_totals, ("invoice_rollup",)
     ),
     "payment_invoice_match": Model(
-        "intermediate", f"invoice_id {_PAYMENT}".split(), _matches, ("invoice_rollup", "month_payments")
+        "intermediate",
+        f"invoice_id {_PAYMENT}".split(),
+        _matches,
+        ("invoice_rollup", "month_payments"),
+        matching.filled_slots,
     ),
     "commission_fact": Model(
         "marts",
         fact.FACT_COLUMNS,
         _fact,
         (
+            "client_cases",
             "invoice_rollup",
             "payment_invoice_match",
             "daily_paid_totals",

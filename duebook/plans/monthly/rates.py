@@ -20,16 +20,13 @@ def bands_in_force(schedules: DataFrame, client_id: int | None, day: date) -> Da
     return valid.select("client_id", *BAND_BOUNDS, "commission_rate")
 
 
-def with_rate(rows: DataFrame, bands: DataFrame, days: str = "dpd_final", valid_on: str | None = None) -> DataFrame:
-    """Add the `commission_rate` of each band of the row's client that holds `days`; null if none does.
+def price(credited: DataFrame, bands: DataFrame, days: str = "dpd_final", valid_on: str | None = None) -> DataFrame:
+    """Add rate and commission for each band of the invoice's client that holds `days`; null if none does.
 
-    With `valid_on`, the bands are whole schedules, of which those valid on the date in that column count.
+    Overlapping bands repeat an invoice. With `valid_on`, the bands are whole schedules, of which
+    those valid on the date in that column count.
     """
     valid = F.expr(f"{valid_on} BETWEEN date_from AND date_to") if valid_on else None
-    return attach_ranges(rows, bands, "client_id", days, BAND_BOUNDS, valid).drop(*BAND_BOUNDS, "date_from", "date_to")
-
-
-def price(credited: DataFrame, bands: DataFrame, valid_on: str | None = None) -> DataFrame:
-    """Add rate and commission to credited invoices. Overlapping bands repeat an invoice."""
+    rated = attach_ranges(credited, bands, "client_id", days, BAND_BOUNDS, valid)
     commission = apply_rate("payed_capital_proporcional", "commission_rate")
-    return with_rate(credited, bands, valid_on=valid_on).withColumn("valor_comissao", commission)
+    return rated.drop(*BAND_BOUNDS, "date_from", "date_to").withColumn("valor_comissao", commission)

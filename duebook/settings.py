@@ -19,11 +19,19 @@ def month_end(day: date, months_later: int = 0) -> date:
     return first + timedelta(days=monthrange(first.year, first.month)[1] - 1)
 
 
+def month_ends(first: date, last: date) -> list[date]:
+    """The last day of each month from that of `first` to that of `last`."""
+    return [month_end(first, n) for n in range((last.year - first.year) * 12 + last.month - first.month + 1)]
+
+
 @dataclass(frozen=True)
 class Markers:
     """The labels that introduce the fields of an invoice description.
 
-    Of several title markers, the first in the list that occurs in a text is used.
+    title: of several markers, the first in the list that occurs in a text is used.
+    ignore_case: match markers as a database with a case-insensitive collation would.
+    read_unmarked: where a date or number marker is missing, read the field as if the marker stood
+        just before the text, as SQL that does not check its search does. Off, the field is null.
     """
 
     title: tuple[str, ...] = ("NN:", "Titulo:")
@@ -31,6 +39,7 @@ class Markers:
     due: str = "Vencimento:"
     dpd: str = "DPD:"
     ignore_case: bool = False
+    read_unmarked: bool = False
 
     @property
     def tags(self) -> list[str]:
@@ -48,6 +57,10 @@ class Settings:
     warehouse: the folder of tables, models and stream checkpoints. Without one, each job is a
         trial run that stores them in a new folder under the session's checkpoint folder.
     reports: the folder of the CSV reports; `reports` under the warehouse by default.
+    markers: how the fields of an invoice description are found.
+    bytes_per_batch: about how much of a source's files a stream takes into one micro-batch.
+    poll_every: makes a stream look for new files at this interval, such as '5 minutes', for good.
+        Without it, a stream stops once it has caught up, and goes on from there on its next run.
     """
 
     client_id: int | None = 516
@@ -56,6 +69,8 @@ class Settings:
     warehouse: str | None = None
     reports: str | None = None
     markers: Markers = Markers()
+    bytes_per_batch: int = 64 << 30
+    poll_every: str | None = None
 
     @property
     def month_start(self) -> date:
@@ -65,6 +80,12 @@ class Settings:
     def month_end(self) -> date:
         return month_end(self.as_of)
 
+    def one_client(self) -> int:
+        """The client of a job whose stored result cannot hold several."""
+        if self.client_id is None:
+            raise ValueError("this job runs for one client; commission_all_clients builds the fact for all")
+        return self.client_id
+
     def for_all_clients(self) -> Settings:
         return replace(self, client_id=None)
 

@@ -22,13 +22,13 @@ class CommitLog:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def new_folder(self) -> str:
-        """A name that no earlier or stopped write has used."""
-        return f"data-{uuid4().hex[:12]}"
-
     def locate(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def new_folder(self, previous: dict) -> str:
+        """A name for the data of the commit after `previous` that no stopped write has used."""
+        return f"v{previous.get('version', 0) + 1:06d}-{uuid4().hex[:8]}"
+
     def latest(self) -> dict:
         """The newest commit; empty if nothing was committed yet."""
         commits = self._files.globStatus(self._hadoop_path(self.locate("_commits/*.json")))
@@ -40,6 +40,13 @@ class CommitLog:
         finally:
             stream.close()
 
+    def current(self) -> dict:
+        """The newest commit of a result that must exist."""
+        commit = self.latest()
+        if not commit:
+            raise FileNotFoundError(f"nothing is stored at {self.path}")
+        return commit
+
     def commit(self, previous: dict, folders: list[str], **details) -> None:
         """Make `folders` the result, as the successor of the commit `previous`."""
         version = previous.get("version", 0) + 1

@@ -31,7 +31,8 @@ class Report:
         `rows_per_file` limits the size of each file, and `split_by` names a column whose values
         each get a folder of their own.
         """
-        previous, folder = self.log.latest(), self.log.new_folder()
+        previous = self.log.latest()
+        folder = self.log.new_folder(previous)
         writer = rows.write.options(**CSV_FORMAT, quoteAll=True, maxRecordsPerFile=rows_per_file)
         (writer.partitionBy(split_by) if split_by else writer).csv(self.log.locate(folder))
         self.log.commit(previous, [folder], header=[name for name in rows.columns if name != split_by])
@@ -39,25 +40,19 @@ class Report:
 
     def folder(self) -> str:
         """The folder of the present report."""
-        return self.log.locate(self._present()["folders"][0])
+        return self.log.locate(self.log.current()["folders"][0])
 
     def files(self, part: str = "") -> list[str]:
         """The files of the report, or of its folder `part`, in the order of their rows."""
-        folder = f"{self._present()['folders'][0]}/{part}".rstrip("/")
+        folder = f"{self.log.current()['folders'][0]}/{part}".rstrip("/")
         return [self.log.locate(f"{folder}/{name}") for name in sorted(self.log.names(folder), key=_file_order)]
 
     def read(self) -> DataFrame:
         """The published cells as text, with blank ones as empty strings."""
-        schema = ", ".join(f"`{name}` string" for name in self._present()["header"])
+        schema = ", ".join(f"`{name}` string" for name in self.log.current()["header"])
         reader = self.spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, lineSep="\n")
         return reader.csv(self.folder()).fillna("")
 
-    def _present(self) -> dict:
-        commit = self.log.latest()
-        if not commit:
-            raise FileNotFoundError(f"no report is published at {self.log.path}")
-        return commit
-
 
 def _file_order(name: str) -> tuple[int, int]:
     """Spark's task and file counters as numbers: by name, file 1000 would come before file 101."""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.operators.joins import join_null_safe
 from duebook.sinks.commits import CommitLog
 
 
@@ -27,39 +29,37 @@ class Table:
 
     def read(self) -> DataFrame:
         """The present rows. Later writes do not change the returned DataFrame."""
-        commit = self._present()
+        commit = self.log.current()
         return self._scan(commit, commit["folders"])
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> Table:
-        previous = self.log.latest()
-        if not _holds(previous, batch):
-            self._commit(previous, [self._write(rows)], rows.schema, batch)
-        return self
+    def last_written(self) -> DataFrame:
+        """The rows that the latest write added."""
+        commit = self.log.current()
+        return self._scan(commit, commit["folders"][-1:])
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> Self:
+        return self._store(self.log.latest(), [], rows, batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> Table:
+    def append(self, rows: DataFrame, batch: int | None = None) -> Self:
         previous = self.log.latest()
-        if not _holds(previous, batch):
-            self._commit(previous, [*previous.get("folders", []), self._write(rows)], rows.schema, batch)
+        return self._store(previous, previous.get("folders", []), rows, batch)
+
+    def _store(self, previous: dict, kept: list[str], rows: DataFrame, batch: int | None, **details) -> Self:
+        """Write `rows` and commit them together with the folders in `kept`."""
+        held = previous.get("batch", -1)
+        if batch is None or batch > held:
+            written = self._write(rows, self.log.new_folder(previous))
+            details = {"schema": rows.schema.jsonValue(), "batch": held if batch is None else batch, **details}
+            self.log.commit(previous, kept + written, **details)
         return self
 
-    def _present(self) -> dict:
-        commit = self.log.latest()
-        if not commit:
-            raise FileNotFoundError(f"no table is stored at {self.log.path}")
-        return commit
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        rows.write.parquet(self.log.locate(folder))
+        return [folder]
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = self.log.new_folder()
-        rows.write.parquet(self.log.locate(folder), partitionBy=partition_by)
-        return folder
-
-    def _commit(self, previous: dict, folders: list[str], schema: StructType, batch: int | None, **details) -> None:
-        batch = previous.get("batch") if batch is None else batch
-        self.log.commit(previous, folders, schema=schema.jsonValue(), batch=batch, **details)
-
-    def _scan(self, commit: dict, folders: Sequence[str], *extra_columns: tuple[str, str]) -> DataFrame:
+    def _scan(self, commit: dict, folders: Sequence[str], **extra_columns: str) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
-        for name, kind in extra_columns:
+        for name, kind in extra_columns.items():
             schema.add(name, kind)
         return self.spark.read.schema(schema).parquet(*map(self.log.locate, folders))
 
@@ -73,34 +73,24 @@ class PartitionedTable(Table):
 
     def read(self, values: Iterable | None = None) -> DataFrame:
         """All rows, or those of the given partitions without touching the files of the others."""
-        commit = self._present()
+        commit = self.log.current()
         wanted = None if values is None else set(map(str, values))
         return self._scan(commit, [f for f in commit["folders"] if wanted is None or _value_of(f) in wanted])
 
-    def holds(self, value) -> bool:
-        """Whether this partition has been stored, be it without rows."""
-        return str(value) in self.log.latest().get("partitions", [])
+    def replace_partitions(self, rows: DataFrame, values: Sequence, **notes) -> Self:
+        """Make the given partitions hold their part of `rows`, or nothing, and leave all others alone.
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> PartitionedTable:
-        previous = self.log.latest()
-        if not _holds(previous, batch):
-            folders = self._write_partitions(rows)
-            self._commit(previous, folders, rows.schema, batch, partitions=sorted(map(_value_of, folders)))
-        return self
-
-    def replace_partitions(self, rows: DataFrame, values: Sequence) -> PartitionedTable:
-        """Make the given partitions hold their part of `rows`, or nothing; leave all others alone."""
+        `notes` are committed in the same step, for a job to record how far it has come.
+        """
         previous, replaced = self.log.latest(), set(map(str, values))
         kept = [folder for folder in previous.get("folders", []) if _value_of(folder) not in replaced]
-        written = self._write_partitions(rows.where(F.col(self.column).isin(list(values))))
-        partitions = sorted(replaced.union(previous.get("partitions", [])))
-        self._commit(previous, kept + written, rows.schema, None, partitions=partitions)
-        return self
+        return self._store(previous, kept, rows.where(F.col(self.column).isin(list(values))), None, notes=notes)
 
-    def _write_partitions(self, rows: DataFrame) -> list[str]:
-        # Rebalancing gives a small partition one file and still splits a large one over many tasks.
-        balanced = rows.hint("rebalance", F.col(self.column)).withColumn("part", F.col(self.column))
-        folder = self._write(balanced, partition_by="part")
+    def notes(self) -> dict:
+        return self.log.latest().get("notes", {})
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        rows.withColumn("part", F.col(self.column)).write.parquet(self.log.locate(folder), partitionBy="part")
         return [f"{folder}/{name}" for name in self.log.names(folder)]
 
 
@@ -108,7 +98,7 @@ class KeyedTable(Table):
     """A table that takes upserts and removals by key, at a cost that follows the size of the change.
 
     Changes are stored beside the table and applied when it is read. After `max_changes` of them,
-    they are folded in. Keys must not be null; a key may have several rows, which change together.
+    they are folded in. Null is a key like any other; a key may have several rows, which change together.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
@@ -117,37 +107,32 @@ class KeyedTable(Table):
         self.max_changes = max_changes
 
     def read(self) -> DataFrame:
-        commit = self._present()
-        base, *changes = commit["folders"]
-        rows = self._scan(commit, [base])
-        if not changes:
-            return rows
-        changed = self._scan(commit, changes, ("_version", "long"), ("_removed", "boolean"))
-        newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_removed"))
-        current = changed.withColumn("_rank", newest).where("_rank = 1 AND NOT _removed")
-        untouched = rows.join(changed.select(*self.keys), self.keys, "left_anti")
-        return untouched.select(rows.columns).unionByName(current.select(rows.columns))
-
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, batch: int | None = None) -> KeyedTable:
+        commit = self.log.current()
+        if len(commit["folders"]) == 1:
+            return self._scan(commit, commit["folders"])
+        changes = self._scan(commit, commit["folders"][1:], _change="long")
+        newest = changes.groupBy(*self.keys).agg(F.max("_change").alias("_newest"))
+        versions = self._scan(commit, commit["folders"], _change="long", _removed="boolean")
+        current = join_null_safe(versions, newest, self.keys).where("_change <=> _newest AND _removed IS NULL")
+        return current.drop("_change", "_newest", "_removed")
+
+    def upsert(self, rows: DataFrame, batch: int | None = None, removed: DataFrame | None = None) -> Self:
         """Drop the keys in `removed`, then let `rows` take the place of the stored rows with their keys."""
         previous = self.log.latest()
         if not previous:
             return self.replace(rows, batch)
-        if _holds(previous, batch):
-            return self
-        changes = rows.withColumn("_removed", F.lit(False))
+        if len(previous["folders"]) > self.max_changes:
+            return self.replace(self.read()).upsert(rows, batch, removed)
+        changes = rows
         if removed is not None:
-            removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(changes.withColumn("_version", F.lit(previous["version"]).cast("long")))
-        self._commit(previous, [*previous["folders"], folder], rows.schema, batch)
-        if len(previous["folders"]) >= self.max_changes:
-            self.replace(self.read())
-        return self
+            changes = rows.unionByName(removed.selectExpr(*self.keys, "true AS _removed"), allowMissingColumns=True)
+        changes = changes.withColumn("_change", F.lit(previous["version"]).cast("long"))
+        return self._store(previous, previous["folders"], changes, batch, schema=rows.schema.jsonValue())
 
 
-def _holds(commit: dict, batch: int | None) -> bool:
-    return batch is not None and commit.get("batch") is not None and commit["batch"] >= batch
+def clustered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange `rows` so that a small partition is written as one file and a large one by many tasks."""
+    return rows.hint("rebalance", F.col(column))
 
 
 def _value_of(partition_folder: str) -> str:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import TYPE_CHECKING
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from duebook.session import shared_folder
+from duebook.session import scratch_folder
 from duebook.settings import Settings
 from duebook.sinks.commits import CommitLog
 from duebook.sinks.reports import Report
@@ -19,11 +18,11 @@ if TYPE_CHECKING:
 
 
 class Warehouse:
-    """Tables under `<layer>/<name>`, models under `models/` and stream offsets under `checkpoints/`."""
+    """Tables under `<layer>/<name>`, trained models under `models/<name>`, and the reports."""
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
-        self.root = str(settings.warehouse or f"{shared_folder(spark)}/trial-{uuid4().hex[:12]}").rstrip("/")
+        self.root = str(settings.warehouse or scratch_folder(spark, "trial")).rstrip("/")
         self.reports = str(settings.reports or f"{self.root}/reports").rstrip("/")
 
     def table(self, layer: str, name: str) -> Table:
@@ -38,19 +37,14 @@ class Warehouse:
     def report(self, name: str) -> Report:
         return Report(self.spark, f"{self.reports}/{name}")
 
-    def stream_checkpoint(self, name: str) -> str:
-        return f"{self.root}/checkpoints/{name}"
-
     def store_model(self, name: str, model: PipelineModel) -> None:
         log = CommitLog(self.spark, f"{self.root}/models/{name}")
-        previous, folder = log.latest(), log.new_folder()
+        previous = log.latest()
+        folder = log.new_folder(previous)
         model.save(log.locate(folder))
         log.commit(previous, [folder])
 
     def model_folder(self, name: str) -> str:
         """Where the newest whole version of the model lies, for `PipelineModel.load`."""
         log = CommitLog(self.spark, f"{self.root}/models/{name}")
-        commit = log.latest()
-        if not commit:
-            raise FileNotFoundError(f"no model is stored at {log.path}")
-        return log.locate(commit["folders"][0])
+        return log.locate(log.current()["folders"][0])
