@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from duebook.plans.cash import application, controls, ledger, reconciliation, trends
+from duebook.learning import anomalies, behaviour, forecast, outlook, swaps
+from duebook.plans.cash import application, controls, ledger, reconciliation, settlements, trends
 from duebook.plans.commission import agency, analysis, history, pricing
 from duebook.plans.monthly import reports, tables
 from duebook.plans.portfolio import aging, cases, debtors
@@ -58,6 +59,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         application.same_day_payment_split,
         application.oldest_first_allocation,
         application.nearest_date_match,
+        settlements.invoice_set_match,
         controls.duplicate_payment_imports,
         controls.payment_file_totals,
         controls.late_payment_postings,
@@ -96,6 +98,14 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         promises.stream_case_promises,
         promises.stream_broken_promises,
     ),
+    "learning": (
+        swaps.due_swap_model,
+        behaviour.promise_kept_model,
+        behaviour.payment_propensity_model,
+        forecast.collections_forecast,
+        outlook.commission_outlook,
+        anomalies.invoice_anomaly_scores,
+    ),
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in TOPICS.values() for job in jobs}

@@ -33,8 +33,8 @@ PAIRS_PER_BATCH = 10_000
 def pair_nearest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
     """Pair items with equal `keys` whose days are at most `max_gap` apart, the nearest first.
 
-    Both sides have whole-number keys, a unique `id` and a `day`; nulls match nothing. The result
-    has the keys, `left_id`, `right_id` and `gap`.
+    Both sides have whole-number keys, a `day` and an `id` that is unique within the keys; nulls
+    match nothing. The result has the keys, `left_id`, `right_id` and `gap`.
     """
     columns = [*keys, "id", "unix_date(day) AS day"]
     sides = left.selectExpr(*columns, "1 AS is_left").union(right.selectExpr(*columns, "0 AS is_left"))
@@ -72,8 +72,8 @@ def _pair_gap_by_gap(items: DataFrame, groups: Groups, max_gap: int) -> DataFram
             queued = checkpoint(groups.number(queues, "turn", ["id"], ["chain", "is_left", "queue"]))
             in_blocks = _pair_in_tasks(_front_block(queued.where("is_long"), keys, gap), [*keys, "chain"], [gap])
             pairs = checkpoint(_pair_by_turn(queued.where("NOT is_long"), keys, gap).union(in_blocks.drop("chain")))
-            taken = pairs.selectExpr("stack(2, left_id, 1, right_id, 0) AS (id, is_left)")
-            items = checkpoint(items.join(taken, ["id", "is_left"], "left_anti"))
+            taken = pairs.selectExpr(*keys, "stack(2, left_id, 1, right_id, 0) AS (id, is_left)")
+            items = checkpoint(items.join(taken, taken.columns, "left_anti"))
             found.append(pairs)
     nothing = items.limit(0).select(*keys, *(F.col("id").alias(name) for name in PAIR_COLUMNS))
     return reduce(DataFrame.union, found, nothing)

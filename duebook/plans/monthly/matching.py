@@ -52,12 +52,17 @@ def match_by_position(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     return per_group(["case_id"], [invoices, payments], matches)
 
 
-def invoice_slots(cases: Groups, sources: Sources, settings: Settings) -> DataFrame:
-    """The invoices paid in any month, with their `position` in the case and what it paid off on their day."""
-    numbered = cases.number(invoices_of(cases, sources, settings, PAID), "position", INVOICE_ORDER)
+def number_paid_invoices(paid: DataFrame, cases: Groups) -> DataFrame:
+    """Add each paid invoice's `position` in its case, and what the case paid off on the day of its update."""
+    numbered = cases.number(paid, "position", INVOICE_ORDER)
     return cases.overall(numbered, ["update_date"], valor_pago_total_dia=F.sum("valor_pago"))
 
 
+def invoice_slots(cases: Groups, sources: Sources, settings: Settings) -> DataFrame:
+    """The numbered invoices of `cases` on which something was paid, in any month."""
+    return number_paid_invoices(invoices_of(cases, sources, settings, PAID), cases)
+
+
 def payment_slots(cases: Groups, sources: Sources, settings: Settings, since: date | None = None) -> DataFrame:
     """The payment rows of the as-of month, or of all months `since`, with their `position` in case and `month`."""
     dated = sources["payment"].where(F.col("payment_date").between(since or settings.month_start, settings.month_end))
