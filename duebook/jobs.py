@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from duebook.learning import anomalies, behaviour, forecast, outlook, swaps
 from duebook.plans.cash import application, controls, ledger, reconciliation, settlements, trends
-from duebook.plans.commission import agency, analysis, history, pricing
+from duebook.plans.commission import agency, analysis, corrections, history, pricing
 from duebook.plans.monthly import reports, tables
 from duebook.plans.portfolio import aging, cases, debtors
 from duebook.plans.promises import tracking
@@ -43,6 +43,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         agency.client_statements,
         history.commission_backfill,
         history.commission_fact_merge,
+        corrections.commission_clawbacks,
+        corrections.overcredited_invoices,
         pricing.commission_on_payment_day,
         pricing.rate_change_impact,
         pricing.phase_rate_mismatch,
@@ -83,6 +85,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         integrity.document_quality,
         descriptions.description_quarantine,
         descriptions.description_tag_census,
+        descriptions.lenient_reading_changes,
         due_dates.due_repair_audit,
         due_dates.suspect_due_repairs,
         due_dates.dpd_disagreement,
@@ -109,3 +112,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in TOPICS.values() for job in jobs}
+
+
+def summary(job: Job) -> str:
+    """What a job does, in one line."""
+    return job.__doc__.splitlines()[0]

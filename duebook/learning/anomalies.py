@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.groups import Groups, per_group
-from duebook.operators.joins import join_null_safe
+from duebook.operators.joins import attach
 from duebook.plans.monthly.cases import with_client
 from duebook.plans.monthly.invoices import read_fields, repair_dates
 from duebook.session import checkpoint
@@ -54,7 +54,7 @@ def invoice_anomaly_scores(spark: SparkSession, source: Source, settings: Settin
     invoices = checkpoint(binned.drop("case_known"))
     surprises = [f"surprises[{name}]" for name in TRAITS]
     oddest = " ".join(f"WHEN {surprise} THEN '{name}'" for name, surprise in zip(TRAITS, surprises))
-    scored = join_null_safe(invoices, _surprises(invoices), ["client_id"]).selectExpr(
+    scored = attach(invoices, _surprises(invoices), "client_id", null_safe=True).selectExpr(
         "client_id",
         "case_id",
         "invoice_id",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import in_month
-from duebook.learning.classifier import Classifier, band
+from duebook.learning.classifier import Classifier, band, magnitude
 from duebook.operators.groups import Groups
 from duebook.plans.cash.ledger import current_payments
 from duebook.plans.monthly.cases import per_case
@@ -27,11 +27,11 @@ PROMISE_KEPT = Classifier(
     "promise_kept",
     label="kept",
     features={
-        "amount": "ln(promise_capital)",
-        "days_given": "log1p(least(datediff(promise_date, contact_date), 90))",
+        "amount": magnitude("promise_capital"),
+        "days_given": magnitude("least(datediff(promise_date, contact_date), 90)"),
         "status": "string(case_statute_id)",
-        "earlier_payments": "log1p(earlier_payments)",
-        "earlier_promises": "log1p(earlier_promises)",
+        "earlier_payments": magnitude("earlier_payments"),
+        "earlier_promises": magnitude("earlier_promises"),
         "silence": band("datediff(contact_date, last_payment.payment_date)", *SILENT_DAYS),
         "amount_over_last": band("double(promise_capital) / last_payment.payed_capital", 0.7, 1.001, 1.5, 3),
         "instalment_due": "add_months(last_payment.payment_date, 1) BETWEEN contact_date AND promise_date",
@@ -45,8 +45,8 @@ PAYMENT_PROPENSITY = Classifier(
         "status": "string(case_statute_id)",
         "silence": band("datediff(month, last_payment_date)", *SILENT_DAYS),
         "payments": band("payments", 1, 2, 3, 5, 10),
-        "recent_payments": "log1p(recent_payments)",
-        "promises": "log1p(promises)",
+        "recent_payments": magnitude("recent_payments"),
+        "promises": magnitude("promises"),
         "promise_due": band("datediff(last_promise_date, month)", -60, -30, -15, 0, 15, 31),
         "promised_since_paying": "last_contact_date > last_payment_date",
     },

@@ -15,6 +15,7 @@ from duebook.sinks import Warehouse
 
 FEATURE_SLOTS = 1 << 13
 MAX_ITERATIONS = 30
+TOLERANCE = 1e-4
 REGULARISATION = 0.005
 
 
@@ -24,6 +25,11 @@ def band(value: str, *edges: float) -> str:
     return f"CASE WHEN ({value}) IS NULL THEN 'unknown' {steps} ELSE 'more' END"
 
 
+def magnitude(value: str) -> str:
+    """A feature that is the logarithm of a SQL expression which is not negative, in steps of about a tenth."""
+    return f"rint(10 * log1p({value}))"
+
+
 @dataclass(frozen=True)
 class Classifier:
     """Estimates the chance that the column `label` is 1, as the column `p_<label>`.
@@ -37,13 +43,20 @@ class Classifier:
     features: Mapping[str, str]
 
     def train(self, examples: DataFrame, warehouse: Warehouse) -> PipelineModel:
-        """Fit a model to `examples` and store it in place of the previous one."""
+        """Fit a model to `examples` and store it in place of the previous one.
+
+        Equal examples are counted first, so the iterations go over the combinations of features
+        rather than over the data. Features should therefore take few values each.
+        """
         # One featureless example of each label keeps the fit finite when there are few labels or none.
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(f"int(id) AS {self.label}")
-        rows = self._with_features(examples).select(self.label, *self._columns)
+        rows = self._with_features(examples).select(self.label, *self._columns).unionByName(prior, True)
+        counted = rows.groupBy(rows.columns).count().sortWithinPartitions(rows.columns)
         hasher = FeatureHasher(inputCols=self._columns, outputCol="features", numFeatures=FEATURE_SLOTS)
-        regression = LogisticRegression(labelCol=self.label, maxIter=MAX_ITERATIONS, regParam=REGULARISATION)
-        model = Pipeline(stages=[hasher, regression]).fit(rows.unionByName(prior, allowMissingColumns=True))
+        regression = LogisticRegression(
+            labelCol=self.label, weightCol="count", maxIter=MAX_ITERATIONS, regParam=REGULARISATION, tol=TOLERANCE
+        )
+        model = Pipeline(stages=[hasher, regression]).fit(counted)
         warehouse.store_model(self.name, model)
         return model
 

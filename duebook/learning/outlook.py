@@ -15,7 +15,7 @@ from duebook.functions.dates import in_month
 from duebook.functions.money import money_sum
 from duebook.functions.phases import phase_label
 from duebook.operators.groups import Groups
-from duebook.operators.joins import attach, attach_ranges
+from duebook.operators.joins import attach_ranges
 from duebook.plans.monthly.cases import per_case
 from duebook.plans.monthly.fact import credit
 from duebook.plans.monthly.invoices import rolled_up_invoices
@@ -46,7 +46,7 @@ def commission_outlook(spark: SparkSession, source: Source, settings: Settings =
     rated = attach_ranges(recovered, sources["commission_by_dpd"], "client_id", "dpd_at_end", BAND_BOUNDS, valid)
     # Overlapping bands each earn commission, as they do in the fact.
     cohorts = rated.groupBy(recovered.columns).agg(F.sum("commission_rate").alias("rate"))
-    credited = attach(cohorts, _credited_shares(invoices, sources, settings), "client_id")
+    credited = cohorts.join(_credited_shares(invoices, sources, settings), "client_id", "left")
     return credited.groupBy("client_id", "months_ahead", "month_end").agg(
         money_sum("opening").alias("opening_capital"),
         money_sum("recovery").alias("expected_recovery"),
@@ -71,7 +71,8 @@ def run_off(debt: DataFrame, rates: DataFrame, settings: Settings, months: int)
     pooled = rates.groupBy("fase").agg(F.expr("sum(recovered) / sum(exposed) AS pooled_rate"))
     coming = _through_months(debt.where("paid_in > 0").select(*COHORT, "capital"), settings, range(1, months + 1))
     blended = "coalesce(credibility * recovered / exposed + (1 - credibility) * pooled_rate, pooled_rate, 0)"
-    rated = attach(coming, rates, ["client_id", "fase"]).join(pooled, "fase", "left").withColumn("rate", F.expr(blended))
+    known = coming.join(rates, ["client_id", "fase"], "left").join(pooled, "fase", "left")
+    rated = known.withColumn("rate", F.expr(blended))
     earlier = Window.partitionBy(COHORT).orderBy("months_ahead").rowsBetween(Window.unboundedPreceding, -1)
     surviving = F.coalesce(F.product(1 - F.col("rate")).over(earlier), F.lit(1.0))
     return rated.withColumn("opening", F.col("capital") * surviving).selectExpr(

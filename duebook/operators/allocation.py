@@ -55,7 +55,7 @@ def apportion(
     left go to the rows that lost most by it, ties to the smaller `tie_break`.
     """
     cents = f"CAST(100 * {total} AS decimal(30,0))"
-    weighed = groups.overall(groups.reusable(rows), within, _weights=F.sum(weight))
+    weighed = groups.overall(rows, within, _weights=F.sum(weight))
     floored = weighed.selectExpr(
         "*", f"({cents} * {weight}) div _weights AS _cents", f"({cents} * {weight}) % _weights AS _remainder"
     )

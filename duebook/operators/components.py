@@ -20,8 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.groups import hot_group_rows
 from duebook.operators.joins import attach
+from duebook.operators.skew import rows_per_task
 from duebook.session import checkpoint
 
 # Ship the task function with the job, so that executors need no copy of this package.
@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For `edges` between the ids `a` and `b`, each `node` with a `component` that it shares with all it can reach."""
-    edges_per_task = hot_group_rows(edges.sparkSession)
+    edges_per_task = rows_per_task(edges.sparkSession)
     edges, steps = checkpoint(edges.select("a", "b")), []
     while remaining := edges.count():
         # Ranges keep the edges of a node, and of nodes with close ids, together and still split a hub.
@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = steps.pop() if steps else edges.toDF("node", "component")
     for step in reversed(steps):
         later = labels.selectExpr("node AS component", "component AS merged_into")
-        labels = attach(step, later, "component").selectExpr("node", "nvl(merged_into, component) AS component")
+        merged = attach(step, later, "component")
+        labels = checkpoint(merged.selectExpr("node", "nvl(merged_into, component) AS component"))
     return labels
 
 

@@ -16,54 +16,46 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import join_null_safe
-from duebook.session import checkpoint, estimated_bytes, task_count
-
-HOT_GROUP_ROWS = "spark.duebook.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 250_000
-# What a source row takes up in Parquet, roughly.
-STORED_ROW_BYTES = 40
-# Keys looked at per hot group's worth of rows: enough to know a group's size within about 5%.
-PROFILE_ROWS = 400
+from duebook.operators.joins import attach, join_null_safe
+from duebook.operators.sizes import fits_broadcast
+from duebook.operators.skew import HotKeys, find_hot_keys
+from duebook.session import checkpoint, task_count
 
 Order = Sequence[str | Column]
 
 
-def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows from which a group is too large for one task."""
-    return int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-
-
 def per_group(keys: Sequence[str], tables: Sequence[DataFrame], plan: Callable[[Groups], DataFrame]) -> DataFrame:
     """The rows that `plan` gives for the ordinary groups of `keys` and for those that are hot in `tables`."""
-    keys, hot = tuple(keys), _find_hot(keys, tables)
-    ordinary = plan(Groups(keys, hot))
-    return ordinary.unionByName(plan(HotGroups(keys, hot))) if hot else ordinary
+    hot = find_hot_keys(keys, tables)
+    ordinary = plan(Groups(hot))
+    return ordinary.unionByName(plan(HotGroups(hot))) if hot else ordinary
 
 
 @dataclass(frozen=True)
 class Groups:
-    """The groups of `keys` that fit into one task each: all but those whose hash is in `hot`.
+    """The groups of `keys` that fit into one task each: all but the `hot` ones.
 
-    The window methods can subdivide the groups by further columns, `within`. Null is a value like
-    any other. Orders ascend with nulls first unless they say otherwise.
+    The methods can subdivide the groups by further columns, `within`. In a window, null is a value
+    like any other. Orders ascend with nulls first unless they say otherwise.
     """
 
-    keys: tuple[str, ...]
-    hot: tuple[int, ...] = ()
+    hot: HotKeys
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return self.hot.columns
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to these groups."""
-        return rows.where(f"NOT {self._is_hot}") if self.hot else rows
+        return rows.where(~self.hot.match()) if self.hot else rows
 
-    def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "left", within: Sequence[str] = ()) -> DataFrame:
         """Join `rows` to a `lookup` that has at most one row per group."""
-        return rows.join(lookup, list(self.keys), how)
+        return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, [*self.keys, *within], how)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Lay `rows` out so that several windows or aggregates within the groups can follow."""
@@ -94,21 +86,19 @@ class Groups:
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
     def reusable(self, rows: DataFrame) -> DataFrame:
-        """Prepare costly `rows` for `overall`, which reads those of hot groups twice."""
+        """Prepare costly `rows` for `overall` and for `attach` within groups, which read hot ones twice."""
         return rows
 
-    @property
-    def _is_hot(self) -> str:
-        return f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in self.hot)})"
-
 
 class HotGroups(Groups):
     """The few groups that are too large for one task. No step gathers one of them in one place."""
 
     def select(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._is_hot)
+        return rows.where(self.hot.match())
 
-    def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "left", within: Sequence[str] = ()) -> DataFrame:
+        if within:
+            return attach(rows, lookup, [*self.keys, *within], how)
         # One row per hot group is broadcast, and there are no more of those than shuffle partitions.
         return rows.join(F.broadcast(self.select(lookup)), list(self.keys), how)
 
@@ -142,28 +132,12 @@ class HotGroups(Groups):
 
     def overall(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column) -> DataFrame:
         keys = [*self.keys, *within]
-        return join_null_safe(rows, rows.groupBy(*keys).agg(*_named(aggregates)), keys)
+        return attach(rows, rows.groupBy(*keys).agg(*_named(aggregates)), keys, null_safe=True)
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         return checkpoint(rows)
 
 
-def _find_hot(keys: Sequence[str], tables: Sequence[DataFrame]) -> tuple[int, ...]:
-    """The hashes of the hot groups, found by a scan of nothing but the keys.
-
-    At most one group per shuffle partition is returned, so that any other holds less than an even
-    share of the rows. The estimate only chooses the plan: every row is processed either way.
-    """
-    spark = tables[0].sparkSession
-    limit = hot_group_rows(spark)
-    if sum(map(estimated_bytes, tables)) <= limit * STORED_ROW_BYTES:
-        return ()
-    fraction = min(1.0, PROFILE_ROWS / limit)
-    probes = (table.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key")) for table in tables)
-    sizes = reduce(DataFrame.union, probes).groupBy("key").count().where(f"count > {limit * fraction}")
-    return tuple(row.key for row in sizes.orderBy(F.desc("count"), "key").take(task_count(spark)))
-
-
 def _aggregates(sums: dict[str, Column], maxima: dict[str, Column]) -> dict[str, Column]:
     return {name: F.sum(value) for name, value in sums.items()} | {name: F.max(value) for name, value in maxima.items()}
 

@@ -7,28 +7,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.sizes import fits_broadcast
+from duebook.operators.skew import find_hot_keys
+from duebook.session import task_count
+
 # Ranges of days are cut into bins of about a month. The outer bins take everything before day 0 and
 # after about five years, so no range is ever repeated more than `LAST_BIN + 2` times.
 BIN_DAYS = 30
 LAST_BIN = 61
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to `lookup` on an id and any further keys, so that a hot id is split over many tasks.
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows` to a `lookup` with few rows per key, without gathering a hot key in one task.
+
+    A small lookup is broadcast. Otherwise the hot keys are salted: their rows are dealt out over all
+    tasks and their lookup rows repeated for each. The salt is a row's input partition, which splits
+    even identical rows and, unlike a random number, stays the same when a task is retried.
 
-    Spark broadcasts a lookup that it measures to be small. Otherwise adaptive execution splits the
-    oversized partitions of a shuffle join, but only if both sides come straight from a shuffle and
-    no later step relies on the join's partitioning. An aggregate on the same key before or after
-    the join silently prevents that, and then runs the hot key in one task as well. Comparing the
-    complements of the ids, which no other step is partitioned by, rules out both.
+    how: any join that never keeps an unmatched lookup row: 'left', 'inner', 'left_semi', 'left_anti'.
+    null_safe: let null keys match one another.
+    skewed_like: the table in which to look for hot keys where `rows` are costly to compute. A stream
+        cannot be searched; adaptive execution splits the oversized partitions of its batches.
     """
-    first, *others = keys = [on] if isinstance(on, str) else list(on)
-    return _join(rows, lookup, keys, [f"~{first} = ~__{first}", *(f"{key} = __{key}" for key in others)], how)
+    keys = [on] if isinstance(on, str) else list(on)
+    searched = rows if skewed_like is None else skewed_like
+    if fits_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), keys, how, null_safe)
+    if searched.isStreaming or not (hot := find_hot_keys(keys, [searched])):
+        return _join(rows, lookup, keys, how, null_safe)
+    salts = F.when(hot.match(), task_count(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(salted, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
 def join_null_safe(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Like `attach`, for keys of any type and with null equal to null."""
-    return _join(rows, lookup, on, [f"{key} <=> __{key}" for key in on], how)
+    """A plain join in which null equals null, for keys that cannot be hot."""
+    return _join(rows, lookup, on, how, null_safe=True)
 
 
 def attach_ranges(
@@ -43,7 +66,8 @@ def attach_ranges(
     """Join each row to the ranges with its `on` value whose inclusive `bounds` hold its `days`.
 
     Overlapping ranges repeat the row; null and reversed bounds hold nothing. The join is an
-    equi-join on the bin of `days`, so a row is compared only with the ranges around it.
+    equi-join on the bin of `days`, so a row is compared only with the ranges around it. Spark
+    broadcasts the ranges while they are small and shuffles by owner and bin beyond that.
     """
     low, high = bounds
     binned = ranges.where(f"{low} <= {high}").select(
@@ -55,9 +79,10 @@ def attach_ranges(
     return rows.join(binned, holds if condition is None else holds & condition, how).drop("_owner", "_bin")
 
 
-def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], conditions: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"__{key}" for key in keys}
-    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    equal = " AND ".join(f"{key} {'<=>' if null_safe else '='} {other}" for key, other in renamed.items())
+    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
 def _bin(days: str) -> str:

@@ -19,8 +19,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.operators.groups import Groups, HotGroups, hot_group_rows, per_group
+from duebook.operators.groups import Groups, HotGroups, per_group
 from duebook.operators.joins import attach
+from duebook.operators.skew import rows_per_task
 from duebook.session import checkpoint
 
 # Ship the task functions with the job, so that executors need no copy of this package.
@@ -50,9 +51,9 @@ def pair_nearest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap
 
 def _pair_in_tasks(items: DataFrame, keys: Sequence[str], gaps: Sequence[int]) -> DataFrame:
     """Pair groups that each fit into a task, in one sorted pass over those that have both sides."""
-    lefts = F.avg("is_left").over(Window.partitionBy(*keys))
-    two_sided = items.withColumn("lefts", lefts).where("lefts > 0 AND lefts < 1")
-    ordered = two_sided.repartition(*keys).sortWithinPartitions(*keys).select(*keys, "id", "day", "is_left")
+    group = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    two_sided = items.withColumn("lefts", F.avg("is_left").over(group)).where("lefts > 0 AND lefts < 1")
+    ordered = two_sided.repartition(*keys).sortWithinPartitions(*keys, "id").select(*keys, "id", "day", "is_left")
     names = [*keys, *PAIR_COLUMNS]
     return ordered.mapInArrow(partial(_pair_sorted, names=names, gaps=gaps), ", ".join(f"{n} long" for n in names))
 
@@ -100,7 +101,7 @@ def _pair_by_turn(queued: DataFrame, keys: Sequence[str], gap: int) -> DataFrame
 
 def _front_block(queued: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """The first left items of each chain, and as many right items of each day as they could take."""
-    lefts = queued.where(f"is_left = 1 AND turn <= {hot_group_rows(queued.sparkSession)}")
+    lefts = queued.where(f"is_left = 1 AND turn <= {rows_per_task(queued.sparkSession)}")
     wanted = lefts.selectExpr(*keys, f"explode(array(day - {gap}, day + {gap})) AS day").groupBy(*keys, "day").count()
     rights = attach(queued.where("is_left = 0"), wanted, [*keys, "day"], "inner").where("turn <= count")
     return lefts.unionByName(rights.drop("count"))
@@ -116,7 +117,7 @@ def _pair_sorted(batches: Iterator[pa.RecordBatch], names: list[str], gaps: Sequ
 
 def _pair_group(items: Iterable[tuple], gaps: Sequence[int]) -> Iterator[tuple[int, int, int]]:
     waiting, free = [], defaultdict(deque)
-    for *_, item, day, is_left in sorted(items):
+    for *_, item, day, is_left in items:
         if is_left:
             waiting.append((item, day))
         else:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from duebook.functions.money import cents, money
 from duebook.operators.allocation import apportion, fill_in_order
 from duebook.operators.groups import Groups
-from duebook.operators.joins import attach
 from duebook.operators.pairing import pair_nearest
 from duebook.plans.cash.ledger import current_payments
 from duebook.plans.monthly.cases import per_case
@@ -29,10 +28,10 @@ def same_day_payment_split(spark: SparkSession, source: Source, settings: Settin
         cash = payments.groupBy("case_id", "paid_on").agg(money("sum(payed_capital)").alias("day_cash"))
         invoices = invoices_of(cases, sources, settings.for_all_clients(), PAID)
         settled = invoices.selectExpr("invoice_id", "case_id", "update_date AS paid_on", "valor_pago")
-        funded = attach(settled, cash.where("day_cash > 0"), ["case_id", "paid_on"], "inner")
+        funded = cases.attach(cases.reusable(settled), cases.reusable(cash.where("day_cash > 0")), "inner", ["paid_on"])
         return apportion(funded, cases, ["paid_on"], total="day_cash", weight="valor_pago", tie_break="invoice_id")
 
-    return per_case(sources, ["invoice"], split).drop("valor_pago")
+    return per_case(sources, ["invoice"], split).select("invoice_id", "case_id", "paid_on", "day_cash", "share")
 
 
 def oldest_first_allocation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -31,7 +31,7 @@ def payment_file_totals(spark: SparkSession, source: Source, settings: Settings
     sources = Sources(spark, source)
     postings = sources["payment"]
     distinct = postings.groupBy(postings.columns).agg(F.count("*").alias("copies"))
-    files = with_client(distinct, sources["collection_case"]).groupBy(
+    files = with_client(distinct, sources["collection_case"], skewed_like=postings).groupBy(
         F.expr("nvl(pay_insert_filename, '') AS file_name"), "payment_insert_date"
     )
     return files.agg(
@@ -47,7 +47,8 @@ def payment_file_totals(spark: SparkSession, source: Source, settings: Settings
 def late_payment_postings(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the cash first posted after its month had ended, which that month's commission run never saw."""
     sources = Sources(spark, source)
-    payments = with_client(current_payments(sources["payment"]).dropna(subset="payment_date"), sources["collection_case"])
+    dated = current_payments(sources["payment"]).dropna(subset="payment_date")
+    payments = with_client(dated, sources["collection_case"], skewed_like=sources["payment"])
     judged = payments.withColumn("late", F.expr("first_insert_date > last_day(payment_date)"))
     return judged.groupBy("client_id", F.trunc("payment_date", "month").alias("payment_month")).agg(
         F.expr("count(*) AS payments"),

@@ -48,7 +48,11 @@ def payment_ledger_upsert(spark: SparkSession, source: Source, settings: Setting
 
 def payment_reversals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace each reversal to the latest payment of its case, on or before its day, with the opposite amount."""
-    sources = Sources(spark, source)
+    return traced_reversals(Sources(spark, source))
+
+
+def traced_reversals(sources: Sources) -> DataFrame:
+    """The ledger's negative payments with their originals, found in one ordered pass over each case and amount."""
     undoable = "payed_capital > 0 AND case_id IS NOT NULL AND payment_date IS NOT NULL"
     payments = current_payments(sources["payment"]).selectExpr(
         "payment_id", "case_id", "payment_date", "payed_capital", "abs(payed_capital) AS size"

@@ -51,10 +51,11 @@ def invoice_set_match(
         claimed = checkpoint(_claim(checkpoint(_lay_out(free)), waiting, max_gap_days))
         found.append(claimed.where("payment_id IS NOT NULL"))
         free = claimed.where("payment_id IS NULL").select(INVOICE)
-        waiting = attach(waiting, found[-1].selectExpr("payment_id AS id").distinct(), "id", "left_anti")
-    unexplained = waiting.selectExpr("case_id", "id AS payment_id", "'unexplained' AS basis")
-    rows = reduce(DataFrame.union, found).unionByName(unexplained, allowMissingColumns=True)
-    return attach(rows, payments.selectExpr("id AS payment_id", "day", "cents"), "payment_id", "inner").selectExpr(
+        waiting = waiting.join(found[-1].selectExpr("payment_id AS id").distinct(), "id", "left_anti")
+    payment = ["id AS payment_id", "day", "cents"]
+    explained = attach(reduce(DataFrame.union, found), payments.selectExpr(*payment), "payment_id", "inner")
+    unexplained = waiting.selectExpr("case_id", *payment, "'unexplained' AS basis")
+    return explained.unionByName(unexplained, allowMissingColumns=True).selectExpr(
         "case_id",
         "payment_id",
         "day AS payment_date",

@@ -1,6 +1,7 @@
 WITH states AS (
     SELECT data_carga, invoice_id, payment_id, fase, sum(valor_comissao)::DECIMAL(28, 2) AS commission
-    FROM commission_backfill
+    FROM priced_history
+    WHERE client_id = $client_id
     GROUP BY ALL
 )
 SELECT invoice_id,

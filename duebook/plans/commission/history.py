@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +67,13 @@ def commission_backfill(
     last_month: date | None = None,
     months_per_pass: int = HISTORY_MONTHS,
 ) -> DataFrame:
-    """Rebuild the client's commission as of a range of month ends, by default thirteen, and store it by month.
+    """Rebuild the client's commission as of a range of month ends, and store it by month.
 
-    Other stored months stay as they are. Each pass reads the sources once and commits its months
-    together with the list of those still to do, so the same call goes on from there after a stop.
+    By default these are the last thirteen up to the as-of date. Other stored months stay as they
+    are. Each pass reads the sources once and commits its months together with the list of those
+    still to do, so the same call goes on from there after a stop.
     """
-    last = last_month or settings.as_of
+    last = last_month or month_end(settings.as_of + timedelta(days=1), -1)
     months = month_ends(first_month or month_end(last, 1 - HISTORY_MONTHS), last)
     if not months:
         raise ValueError("the first month lies after the last")

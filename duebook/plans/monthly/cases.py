@@ -30,9 +30,12 @@ def cases_of(sources: Sources, settings: Settings) -> DataFrame:
     return of_client(sources["collection_case"], settings.client_id)
 
 
-def with_client(rows: DataFrame, cases: DataFrame, how: str = "left") -> DataFrame:
+def with_client(
+    rows: DataFrame, cases: DataFrame, how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add the client of each row's case and `case_known`; both null for an unknown case, unless `how` is 'inner'."""
-    return attach(rows, cases.selectExpr("case_id", "client_id", "true AS case_known"), "case_id", how)
+    clients = cases.selectExpr("case_id", "client_id", "true AS case_known")
+    return attach(rows, clients, "case_id", how, skewed_like=skewed_like)
 
 
 def live_dpd_rows(attributes: DataFrame, attribute_type: int) -> DataFrame:

@@ -1,8 +1,8 @@
 -- Each client's invoices of the month with their share of a payment, as of the as-of date and of the
--- twelve month ends before it.
+-- thirteen month ends before it.
 WITH dated AS (
     SELECT * EXCLUDE (days_late, dpd_final, fase),
-        unnest([$as_of] || [last_day($as_of - to_months(n::INTEGER)) FOR n IN range(1, 13)]) AS data_carga
+        unnest([$as_of] || [last_day($as_of - to_months(n::INTEGER)) FOR n IN range(1, 14)]) AS data_carga
     FROM numbered_invoices
 ), matched AS (
     SELECT i.*, p.* EXCLUDE (case_id, client_id, month_end, position, payed_capital),

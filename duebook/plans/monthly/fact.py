@@ -41,11 +41,16 @@ def credit(invoices: DataFrame) -> DataFrame:
     )
 
 
-def describe(priced: DataFrame, cases: DataFrame, promises: DataFrame, debtors: DataFrame, as_of: date) -> DataFrame:
-    """Complete the fact with the promises and the debtor of each row's case."""
-    with_debtor = cases.select("client_id", "case_id").join(debtors, "case_id", "left")
-    details = with_debtor.join(promises, ["client_id", "case_id"], "left").drop("client_id")
-    return attach(priced, details, "case_id").withColumn("data_carga", F.lit(as_of)).select("client_id", *FACT_COLUMNS)
+def case_details(cases: DataFrame, promises: DataFrame, debtors: DataFrame) -> DataFrame:
+    """Each case with its debtor and with the promises made to its own client."""
+    with_debtor = cases.select("client_id", "case_id").join(debtors.drop("client_id"), "case_id", "left")
+    return with_debtor.join(promises, ["client_id", "case_id"], "left").drop("client_id")
+
+
+def complete_fact(priced: DataFrame, details: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
+    """The fact, with `client_id`, from the details of the cases and the priced rows that were made of `invoices`."""
+    detailed = attach(priced, details, "case_id", skewed_like=invoices)
+    return detailed.withColumn("data_carga", F.lit(as_of)).select("client_id", *FACT_COLUMNS)
 
 
 def credited_invoices(sources: Sources, settings: Settings, matched_only: bool = False) -> DataFrame:
@@ -66,4 +71,5 @@ def fact_rows(sources: Sources, settings: Settings) -> DataFrame:
     promises = promise_maxima(of_client(sources["promise"], settings.client_id))
     cases = cases_of(sources, settings)
     debtors = classify_debtors(cases, sources["debtor"], sources["persons"])
-    return describe(priced_invoices(sources, settings), cases, promises, debtors, settings.as_of)
+    details = case_details(cases, promises, debtors)
+    return complete_fact(priced_invoices(sources, settings), details, sources["invoice"], settings.as_of)

@@ -13,6 +13,8 @@ from duebook.functions.money import money
 from duebook.functions.phases import phase_label
 from duebook.operators.groups import Groups
 from duebook.operators.joins import attach
+from duebook.operators.sizes import spread
+from duebook.operators.skew import find_hot_keys
 from duebook.plans.monthly.cases import cases_of, live_dpd_per_case, live_dpd_rows, per_case
 from duebook.settings import Markers, Settings
 from duebook.sources import Sources
@@ -31,7 +33,7 @@ _CASE_COLUMNS = ("case_id", "client_id", "ref_number", "client_ref_number")
 def read_fields(invoices: DataFrame, markers: Markers) -> DataFrame:
     """Add the title code, accrual date text, due date text and days past due of each description."""
     capitals = {"original_capital": "invoice_original_capital", "actual_capital": "invoice_actual_capital"}
-    return invoices.withColumnsRenamed(capitals).withColumns(
+    return spread(invoices.withColumnsRenamed(capitals), "case_id").withColumns(
         {
             "update_date": F.to_date("update_date"),
             "codigo_titulo": title_code("description", markers),
@@ -71,15 +73,24 @@ def repair_dates(fields: DataFrame) -> DataFrame:
 
 def stage_invoices(invoices: DataFrame, cases: DataFrame, attributes: DataFrame, settings: Settings) -> DataFrame:
     """The invoices of `cases` with their fields, once for each live days-past-due row of the case."""
+    fields, cases = read_fields(invoices, settings.markers).drop("description"), cases.select(*_CASE_COLUMNS)
     live = live_dpd_rows(attributes, settings.attribute_type).select("case_id", "live_dpd")
-    with_live = cases.select(*_CASE_COLUMNS).join(live, "case_id", "left")
-    return attach(read_fields(invoices, settings.markers).drop("description"), with_live, "case_id", "inner")
+    crowded = find_hot_keys(["case_id"], [live])
+    usual = ~crowded.match()
+    staged = attach(fields, cases.where(usual).join(live.where(usual), "case_id", "left"), "case_id", "inner")
+    if not crowded:
+        return staged
+    # Where it is the attribute rows of a case that are too many for one task, they look up its invoices.
+    billed = fields.where(~usual).join(cases, "case_id")
+    return staged.unionByName(attach(live.where(~usual), billed, "case_id", "inner"))
 
 
 def dedup_titles(staged: DataFrame) -> DataFrame:
     """Keep one row per case and title code, the most overdue; rows without a title all stay."""
-    winners = _most_overdue(staged.where(TITLED), F.desc_nulls_last("live_dpd"))
-    return winners.unionByName(staged.where(f"NOT {TITLED}"))
+    # The rows of an untitled invoice tie for first place. A serial number parts identical titled ones.
+    tie_breaks = {"_live": F.col("live_dpd"), "_serial": F.monotonically_increasing_id()}
+    marked = staged.withColumns({name: F.when(F.expr(TITLED), value) for name, value in tie_breaks.items()})
+    return _most_overdue(marked, *map(F.desc_nulls_last, tie_breaks)).drop(*tie_breaks)
 
 
 def title_winner(*carried: str) -> Column:
@@ -128,12 +139,12 @@ def with_age(invoices: DataFrame, as_of: date | Column) -> DataFrame:
 
 
 def _most_overdue(rows: DataFrame, *tie_breaks: Column) -> DataFrame:
-    """The first row of each case and title, where an untitled invoice is a group of its own.
+    """The rows that rank first in their case and title, where an untitled invoice is a group of its own.
 
     Spark drops the losers of each task before the shuffle, so a mass of copies is never gathered.
     """
     copies = Window.partitionBy("case_id", "codigo_titulo", F.expr(f"if({TITLED}, NULL, invoice_id)"))
-    place = F.row_number().over(copies.orderBy(F.desc_nulls_last("dpd_invoice"), "invoice_id", *tie_breaks))
+    place = F.rank().over(copies.orderBy(F.desc_nulls_last("dpd_invoice"), "invoice_id", *tie_breaks))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

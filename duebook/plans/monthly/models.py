@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +84,7 @@ class Build:
 
         with ThreadPoolExecutor(len(MODELS)) as pool:
             for name in MODELS:
-                steps[name] = pool.submit(store_after_needs, name)
+                steps[name] = pool.submit(inheritable_thread_target(self.sources.spark)(store_after_needs), name)
         failed = {name: step.exception() for name, step in steps.items() if step.exception()}
         if failed:
             skipped = [name for name in MODELS if name not in failed and steps[name].result() is None]
@@ -145,8 +146,8 @@ def _fact(
     matched = rolled_up.where("valor_pago > 0").join(matches.drop("client_id", "case_id"), "invoice_id", "left")
     totals = day_totals.selectExpr("case_id", "update_dia AS update_date", "valor_pago_total_dia")
     credited = fact.credit(attach(fact.of_month(matched, settings.as_of), totals, ["case_id", "update_date"]))
-    priced = rates.price(credited, bands)
-    return fact.describe(priced, client_cases, promises, debtors.drop("client_id"), settings.as_of)
+    details = fact.case_details(client_cases, promises, debtors)
+    return fact.complete_fact(rates.price(credited, bands), details, rolled_up, settings.as_of)
 
 
 # Published columns that repeat another or never vary.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.documents import usable_document
 from duebook.functions.money import money_sum
 from duebook.operators.components import connected_components
-from duebook.operators.joins import attach, join_null_safe
+from duebook.operators.joins import attach
 from duebook.plans.monthly.cases import of_client, with_person
 from duebook.plans.portfolio.aging import open_invoices
 from duebook.session import checkpoint
@@ -57,4 +57,4 @@ def _links(cases: DataFrame) -> DataFrame:
     contract = "concat('contract ', client_id, ' ', nullif(client_ref_number, ''))"
     holders = checkpoint(cases.selectExpr("case_id AS b", f"stack(2, {debtor}, {contract}) AS shared").dropna())
     firsts = holders.groupBy("shared").agg(F.min("b").alias("a"), F.count("*").alias("cases")).where("cases > 1")
-    return join_null_safe(holders, firsts, ["shared"], "inner").where("a <> b").select("a", "b")
+    return attach(holders, firsts, "shared", "inner").where("a <> b").select("a", "b")

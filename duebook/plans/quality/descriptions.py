@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.descriptions import line_tags
+from duebook.functions.descriptions import accrual_text, days_past_due, due_text, line_tags, title_code
+from duebook.operators.sizes import spread
 from duebook.plans.monthly.cases import with_client
 from duebook.plans.monthly.invoices import TITLED, read_fields, repair_dates
 from duebook.settings import DEFAULTS, Settings
@@ -43,7 +46,8 @@ def description_quarantine(spark: SparkSession, source: Source, settings: Settin
 def description_tag_census(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per client the tags that start the lines of descriptions, to reveal spellings that extraction misses."""
     sources = Sources(spark, source)
-    invoices = sources["invoice"].select("invoice_id", "case_id", F.sort_array(line_tags("description")).alias("tags"))
+    tags = F.sort_array(line_tags("description")).alias("tags")
+    invoices = spread(sources["invoice"], "invoice_id").select("invoice_id", "case_id", tags)
     lines = with_client(invoices, sources["collection_case"]).selectExpr("*", "posexplode_outer(tags) AS (n, tag)")
     # Equal tags of an invoice are neighbours, so its first line of each counts it without a distinct.
     census = lines.groupBy("client_id", "tag").agg(
@@ -52,3 +56,20 @@ def description_tag_census(spark: SparkSession, source: Source, settings: Settin
         F.expr("min(invoice_id) AS first_invoice_id"),
     )
     return census.where("tag <> ''").withColumn("known", F.col("tag").isin(settings.markers.tags))
+
+
+def lenient_reading_changes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the fields that come out differently when markers match in any letter case and may be missing.
+
+    That is how SQL on a case-insensitive database reads descriptions if it does not check its
+    searches, so these invoices explain why such a system's figures differ from the ones here.
+    """
+    readings = {"strict": settings.markers, "lenient": replace(settings.markers, ignore_case=True, read_unmarked=True)}
+    fields = {"title": title_code, "accrual": accrual_text, "due": due_text, "dpd": days_past_due}
+    both_ways = {
+        field: F.struct(*(read("description", markers).cast("string").alias(way) for way, markers in readings.items()))
+        for field, read in fields.items()
+    }
+    invoices = spread(Sources(spark, source)["invoice"], "invoice_id").withColumns(both_ways)
+    values = invoices.unpivot(["invoice_id", "case_id"], list(fields), "field", "value")
+    return values.where("NOT value.strict <=> value.lenient").select("invoice_id", "case_id", "field", "value.*")

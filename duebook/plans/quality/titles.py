@@ -47,7 +47,7 @@ def titles_across_cases(spark: SparkSession, source: Source, settings: Settings
         .groupBy("case_id", "codigo_titulo")
         .agg(F.count("*").alias("invoices"), F.min("invoice_id").alias("first_invoice_id"))
     )
-    owned = with_client(survivors, cases_of(sources, settings.for_all_clients()), "inner")
+    owned = with_client(survivors, cases_of(sources, settings.for_all_clients()), "inner", sources["invoice"])
     titles = owned.groupBy("client_id", F.btrim("codigo_titulo", F.lit(" \t\r")).alias("title")).agg(
         F.expr("count(*) AS survivors"),
         F.expr("count(DISTINCT case_id) AS cases"),

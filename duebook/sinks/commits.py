@@ -9,18 +9,21 @@ old result until the new one is whole. Nothing is ever deleted; `superseded` lis
 from __future__ import annotations
 
 import json
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from duebook.session import file_system, hadoop_path
+
 
 class CommitLog:
     """The commits of the result under `path`. One job at a time may write to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._hadoop_path = partial(hadoop_path, spark)
+        self._files = file_system(spark, self.path)
 
     def locate(self, name: str) -> str:
         return f"{self.path}/{name}"

@@ -27,6 +27,9 @@ class Table:
     def exists(self) -> bool:
         return bool(self.log.latest())
 
+    def holds(self, batch: int) -> bool:
+        return batch <= self.log.latest().get("batch", -1)
+
     def read(self) -> DataFrame:
         """The present rows. Later writes do not change the returned DataFrame."""
         commit = self.log.current()

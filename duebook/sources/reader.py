@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,10 @@ from duebook.sources.schemas import BUILD_SOURCES, SCHEMAS, ddl
 Source = str | Mapping[str, DataFrame]
 
 
+def table_path(folder: str, table: str) -> str:
+    return f"{str(folder).rstrip('/')}/{table}.parquet"
+
+
 class SchemaError(ValueError):
     """A source table is missing, lacks a declared column or holds it with another type."""
 
@@ -35,7 +40,7 @@ class Sources:
             if isinstance(self._source, Mapping):
                 self._tables[table] = self._source[table].select(*SCHEMAS[table])
             else:
-                self._tables[table] = self.spark.read.schema(ddl(table)).parquet(self._path(table))
+                self._tables[table] = self.spark.read.schema(ddl(table)).parquet(table_path(self._source, table))
         return self._tables[table]
 
     def stream(self, table: str, bytes_per_batch: int) -> DataFrame:
@@ -43,13 +48,14 @@ class Sources:
         if isinstance(self._source, Mapping):
             return self[table]
         # Spark streams from a single file only when a pattern names it; a folder matches it as well.
-        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path(table)).removesuffix("t") + "[t]"
+        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(self._source, table)).removesuffix("t") + "[t]"
         return self.spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
     def validate(self, tables: Iterable[str] = BUILD_SOURCES) -> Sources:
         """Raise a `SchemaError` that names every table and column which departs from its declaration."""
+        check = inheritable_thread_target(self.spark)(self._problems)
         with ThreadPoolExecutor() as pool:
-            problems = [problem for found in pool.map(self._problems, tables) for problem in found]
+            problems = [problem for found in pool.map(check, tables) for problem in found]
         if problems:
             raise SchemaError("; ".join(problems))
         return self
@@ -68,7 +74,4 @@ class Sources:
     def _as_stored(self, table: str) -> DataFrame:
         if isinstance(self._source, Mapping):
             return self._source[table]
-        return self.spark.read.parquet(self._path(table))
-
-    def _path(self, table: str) -> str:
-        return f"{str(self._source).rstrip('/')}/{table}.parquet"
+        return self.spark.read.parquet(table_path(self._source, table))

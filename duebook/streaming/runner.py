@@ -33,9 +33,17 @@ def keep_up(
     the settings ask it to keep polling. Its checkpoint lies inside the table's folder, so the two
     can only be moved or retired together.
     """
+
+    def apply_once(batch: DataFrame, number: int) -> None:
+        if table.holds(number):
+            # A replayed batch must still be computed, or Spark's own state would fall behind the table.
+            batch.write.format("noop").mode("append").save()
+        else:
+            apply(batch, number)
+
     spark = stream.sparkSession
     trigger = {"processingTime": settings.poll_every} if settings.poll_every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     with _defaults(spark, STATE_DEFAULTS):
         query = writer.option("checkpointLocation", table.log.locate("_stream")).start()
     try:
