@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.settings import month_end, month_start
+from duebook.settings import month_start
 
 # Checking the shape first keeps junk away from the cast, where each failure costs an exception.
 DAY_FIRST = r"^(0?[1-9]|[12][0-9]|3[01])\.(0?[1-9]|1[0-2])\.(?!0000)[0-9]{4}\z"
@@ -32,8 +32,13 @@ def month_parts_differ(text: str, other: str) -> Column:
 
 
 def in_month(column: str, day: date) -> Column:
-    """Whether a date lies in the month of `day`, as a range that Parquet statistics can skip by."""
-    return F.expr(f"{column} >= DATE'{month_start(day)}' AND {column} <= DATE'{month_end(day)}'")
+    """Whether a date or timestamp lies in the month of `day`."""
+    return in_months(column, day, day)
+
+
+def in_months(column: str, first: date, last: date) -> Column:
+    """Whether it lies in the months from that of `first` to that of `last`, as a range that Parquet can skip by."""
+    return F.expr(f"{column} >= DATE'{month_start(first)}' AND {column} < DATE'{month_start(last, 1)}'")
 
 
 def _date_if(text: str, shape: str, year: str, month: str, day: str) -> Column:

@@ -16,7 +16,7 @@ from duebook.functions.money import money_sum
 from duebook.functions.phases import phase_label
 from duebook.operators.groups import Groups
 from duebook.operators.joins import attach_ranges
-from duebook.plans.monthly.cases import per_case
+from duebook.plans.monthly.cases import cases_of, per_case
 from duebook.plans.monthly.fact import credit
 from duebook.plans.monthly.invoices import rolled_up_invoices
 from duebook.plans.monthly.matching import INVOICE_ORDER, SLOT, number_paid_invoices, payment_slots
@@ -103,10 +103,11 @@ def _through_months(cohorts: DataFrame, settings: Settings, offsets: range) -> D
 
 def _credited_shares(invoices: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
     """Per client, the capital credited for commission in the as-of month as a share, at most 1, of that paid off."""
-    paid = invoices.where("valor_pago > 0")
+    paid, payments = invoices.where("valor_pago > 0"), sources["payment"].where(in_month("payment_date", settings.as_of))
 
     def slots(cases: Groups) -> DataFrame:
-        return number_paid_invoices(cases.select(paid), cases).join(payment_slots(cases, sources, settings), SLOT, "left")
+        numbered = number_paid_invoices(cases.select(paid), cases)
+        return numbered.join(payment_slots(cases, payments, cases_of(sources, settings)), SLOT, "left")
 
     recovered = F.sum(F.when(in_month("update_date", settings.as_of), F.col("valor_pago"))).alias("recovered")
     clients = credit(per_case(sources, ["invoice", "payment"], slots)).groupBy("client_id")

@@ -99,7 +99,7 @@ class HotGroups(Groups):
     def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "left", within: Sequence[str] = ()) -> DataFrame:
         if within:
             return attach(rows, lookup, [*self.keys, *within], how)
-        # One row per hot group is broadcast, and there are no more of those than shuffle partitions.
+        # One row per hot group is broadcast, and there are at most two of those per shuffle partition.
         return rows.join(F.broadcast(self.select(lookup)), list(self.keys), how)
 
     def arrange(self, rows: DataFrame) -> DataFrame:

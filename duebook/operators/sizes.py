@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from duebook.session import task_count
+from duebook.session import checkpoint, task_count
 
 # Spark reads a Parquet table of this size with one or two tasks, however many cores are idle.
 UNSPLIT_BYTES = range(1 << 20, 8 << 20)
@@ -25,6 +25,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return stored_bytes(lookup) <= threshold
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A selective `lookup` in a form whose true size is known, which may be small although its tables are not."""
+    return lookup if fits_broadcast(lookup) else checkpoint(lookup)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Hand a small table to all cores ahead of costly work on each row. Any other is left as it is."""
     spark = rows.sparkSession

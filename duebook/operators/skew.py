@@ -17,9 +17,9 @@ from duebook.operators.sizes import stored_bytes
 from duebook.session import task_count
 
 ROWS_PER_TASK = "spark.duebook.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 100_000
+DEFAULT_ROWS_PER_TASK = 250_000
 # Tables whose files take no more than this many bytes for each row of one task are not searched.
-UNSEARCHED_BYTES_PER_ROW = 80
+UNSEARCHED_BYTES_PER_ROW = 32
 # Keys looked at per hot key's worth of rows: enough to know its size within about 5%.
 SAMPLED_KEYS = 400
 
@@ -49,17 +49,18 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def find_hot_keys(columns: Sequence[str], tables: Sequence[DataFrame]) -> HotKeys:
-    """The keys with more rows in `tables` than `rows_per_task` and than one task's even share.
+    """The keys with more rows in `tables` than `rows_per_task` and than half a task's even share.
 
-    Only the key columns are read. There cannot be more such keys than tasks, and the sample that
-    finds them has `SAMPLED_KEYS` rows per task, so neither grows with the data.
+    Only the key columns are read. There are at most two such keys per task, and the sample that
+    finds them has `SAMPLED_KEYS` rows for each, so neither grows with the data.
     """
     spark, columns = tables[0].sparkSession, tuple(columns)
     if sum(map(stored_bytes, tables)) <= rows_per_task(spark) * UNSEARCHED_BYTES_PER_ROW:
         return HotKeys(columns)
     keys = reduce(DataFrame.union, (table.select(*columns) for table in tables))
-    limit = max(rows_per_task(spark), keys.count() / task_count(spark))
+    most = 2 * task_count(spark)
+    limit = max(rows_per_task(spark), keys.count() / most)
     fraction = min(1.0, SAMPLED_KEYS / limit)
     sizes = keys.sample(fraction, seed=0).groupBy(*columns).agg(F.count("*").alias("_rows"))
     hot = sizes.where(F.col("_rows") > limit * fraction).orderBy(F.desc("_rows")).drop("_rows")
-    return HotKeys(columns, tuple(map(tuple, hot.take(task_count(spark)))))
+    return HotKeys(columns, tuple(map(tuple, hot.take(most))))

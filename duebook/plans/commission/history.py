@@ -10,12 +10,13 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.dates import in_months
 from duebook.functions.money import money
 from duebook.operators.groups import Groups
 from duebook.plans.monthly.cases import of_client, per_case
 from duebook.plans.monthly.fact import credit
-from duebook.plans.monthly.invoices import with_age
-from duebook.plans.monthly.matching import SLOT, invoice_slots, payment_slots
+from duebook.plans.monthly.invoices import with_details
+from duebook.plans.monthly.matching import SLOT, active_cases, invoice_slots, payment_slots
 from duebook.plans.monthly.rates import price
 from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings, month_end, month_ends
@@ -39,13 +40,13 @@ def priced_history(sources: Sources, settings: Settings, days: Sequence[date]) -
     The numbering of the invoices does not depend on the month. Each invoice therefore looks up the
     payments at its position, at most one per month, and is repeated only for the months it counts in.
     """
-    span = settings.on(max(days))
+    known = active_cases(sources, settings.on(max(days)), since=min(days))
+    payments = sources["payment"].where(in_months("payment_date", min(days), max(days)))
 
     def slots(cases: Groups) -> DataFrame:
         by_month = F.expr("map_from_entries(collect_list(struct(month, struct(payment_id, payed_capital))))")
-        payments = payment_slots(cases, sources, span, since=min(days).replace(day=1))
-        positions = payments.groupBy(*SLOT).agg(by_month.alias("payments"))
-        return invoice_slots(cases, sources, span).join(positions, SLOT, "left")
+        positions = payment_slots(cases, payments, known).groupBy(*SLOT).agg(by_month.alias("payments"))
+        return invoice_slots(cases, sources["invoice"], known, settings.markers).join(positions, SLOT, "left")
 
     months = "array_union(nvl(map_keys(payments), array()), array(last_day(update_date)))"
     as_of = F.create_map(*(F.lit(value) for day in days for value in (month_end(day), day)))
@@ -55,7 +56,7 @@ def priced_history(sources: Sources, settings: Settings, days: Sequence[date]) -
         .withColumns({"data_carga": as_of[F.col("month")], "payment": F.expr("payments[month]")})
         .where("data_carga IS NOT NULL")
     )
-    credited = credit(with_age(dated.select("*", "payment.*"), F.col("data_carga")))
+    credited = credit(with_details(dated.select("*", "payment.*"), F.col("data_carga")))
     return price(credited, of_client(sources["commission_by_dpd"], settings.client_id), valid_on="data_carga")
 
 

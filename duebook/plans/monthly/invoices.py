@@ -15,11 +15,12 @@ from duebook.operators.groups import Groups
 from duebook.operators.joins import attach
 from duebook.operators.sizes import spread
 from duebook.operators.skew import find_hot_keys
-from duebook.plans.monthly.cases import cases_of, live_dpd_per_case, live_dpd_rows, per_case
+from duebook.plans.monthly.cases import CASE_COLUMNS, known_cases, live_dpd_rows, per_case
 from duebook.settings import Markers, Settings
 from duebook.sources import Sources
 
 TITLED = "coalesce(codigo_titulo, '') <> ''"
+PAID_AMOUNT = "invoice_original_capital - invoice_actual_capital"
 PAID_IN_FULL, PAID_IN_PART, UNPAID = "PAGO TOTAL", "PAGO PARCIAL", "EM ABERTO"
 # The invoices that a job needs, by their source columns.
 ALL = "true"
@@ -27,7 +28,7 @@ BILLED = "original_capital > 0"
 PAID = "original_capital > actual_capital"
 OPEN = "actual_capital > 0"
 
-_CASE_COLUMNS = ("case_id", "client_id", "ref_number", "client_ref_number")
+_DATE_TEXTS = ("competencia_raw", "vencimento_raw")
 
 
 def read_fields(invoices: DataFrame, markers: Markers) -> DataFrame:
@@ -73,7 +74,7 @@ def repair_dates(fields: DataFrame) -> DataFrame:
 
 def stage_invoices(invoices: DataFrame, cases: DataFrame, attributes: DataFrame, settings: Settings) -> DataFrame:
     """The invoices of `cases` with their fields, once for each live days-past-due row of the case."""
-    fields, cases = read_fields(invoices, settings.markers).drop("description"), cases.select(*_CASE_COLUMNS)
+    fields, cases = read_fields(invoices, settings.markers).drop("description"), cases.select(*CASE_COLUMNS)
     live = live_dpd_rows(attributes, settings.attribute_type).select("case_id", "live_dpd")
     crowded = find_hot_keys(["case_id"], [live])
     usual = ~crowded.match()
@@ -103,28 +104,37 @@ def roll_up(deduplicated: DataFrame, as_of: date) -> DataFrame:
     shared = [column for column in deduplicated.columns if column != "live_dpd"]
     untitled = deduplicated.where(f"NOT {TITLED}").groupBy(*shared)
     folded = untitled.agg(F.expr("count(*) AS copies"), F.expr("max(live_dpd) AS live_dpd"))
-    return with_age(_summarise(deduplicated.where(TITLED).selectExpr("*", "1L AS copies").unionByName(folded)), as_of)
+    invoices = deduplicated.where(TITLED).selectExpr("*", "1L AS copies").unionByName(folded)
+    return _summarise(_with_paid(invoices), as_of)
 
 
 def rolled_up_invoices(sources: Sources, settings: Settings, only: str = ALL) -> DataFrame:
-    """The rolled-up invoices of the selected clients, with `client_id`, straight from the sources."""
-    return per_case(sources, ["invoice"], lambda cases: invoices_of(cases, sources, settings, only))
+    """What staging, repair, deduplication and `roll_up` give for the selected clients, straight from the sources."""
+    known = known_cases(sources, settings)
 
+    def surviving(cases: Groups) -> DataFrame:
+        return surviving_invoices(cases, sources["invoice"], known, settings.markers, only)
 
-def invoices_of(cases: Groups, sources: Sources, settings: Settings, only: str = ALL) -> DataFrame:
-    """What staging, repair, deduplication and `roll_up` give for `cases`, with one shuffle of the invoices.
+    return with_details(per_case(sources, ["invoice"], surviving), settings.as_of)
+
+
+def surviving_invoices(cases: Groups, invoices: DataFrame, known: DataFrame, markers: Markers, only: str) -> DataFrame:
+    """The invoices of `known` cases that deduplication keeps, with their `valor_pago`, in one shuffle.
 
     An invoice is not repeated for each attribute row of its case only to be folded again: the
-    number of those rows is carried along as a weight. Invoices that fail `only` still compete for
+    number of those rows is carried along as `copies`. Invoices that fail `only` still compete for
     their title, but their dates are never read.
     """
-    live = live_dpd_per_case(cases.select(sources["case_attribute"]), settings.attribute_type)
-    known = cases.attach(cases_of(sources, settings).select(*_CASE_COLUMNS), live)
-    fields = read_fields(cases.select(sources["invoice"]).withColumn("wanted", F.expr(only)), settings.markers)
-    needed = fields.withColumns({raw: F.expr(f"if(wanted, {raw}, NULL)") for raw in ("competencia_raw", "vencimento_raw")})
+    fields = read_fields(cases.select(invoices).withColumn("wanted", F.expr(only)), markers)
+    needed = fields.withColumns({text: F.expr(f"if(wanted, {text}, NULL)") for text in _DATE_TEXTS})
     survivors = _most_overdue(cases.arrange(cases.attach(needed, known, "inner"))).where("wanted")
     weighted = survivors.withColumn("copies", F.expr(f"if({TITLED}, 1, nvl(attribute_rows, 1))"))
-    return with_age(_summarise(repair_dates(weighted)), settings.as_of)
+    return _with_paid(weighted.drop("description", "wanted", "attribute_rows"))
+
+
+def with_details(survivors: DataFrame, as_of: date | Column) -> DataFrame:
+    """Complete surviving invoices with their dates, totals, status and age. Done last, it is done for fewest rows."""
+    return _summarise(repair_dates(survivors), as_of)
 
 
 def with_age(invoices: DataFrame, as_of: date | Column) -> DataFrame:
@@ -148,27 +158,28 @@ def _most_overdue(rows: DataFrame, *tie_breaks: Column) -> DataFrame:
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def _summarise(invoices: DataFrame) -> DataFrame:
-    """Totals, status and titles of invoices that each stand for `copies` staged rows."""
-    original, actual = "invoice_original_capital", "invoice_actual_capital"
-    status = f"""CASE WHEN {actual} = 0 THEN '{PAID_IN_FULL}'
-                      WHEN {actual} < {original} THEN '{PAID_IN_PART}'
+def _with_paid(invoices: DataFrame) -> DataFrame:
+    return invoices.withColumn("valor_pago", _total(PAID_AMOUNT))
+
+
+def _summarise(invoices: DataFrame, as_of: date | Column) -> DataFrame:
+    status = f"""CASE WHEN invoice_actual_capital = 0 THEN '{PAID_IN_FULL}'
+                      WHEN invoice_actual_capital < invoice_original_capital THEN '{PAID_IN_PART}'
                       ELSE '{UNPAID}' END"""
-    # Only untitled invoices have copies, so a list of several titles is nothing but separators.
-    titles = "concat(codigo_titulo, repeat(',', CAST(copies - 1 AS int)))"
-    return invoices.select(
-        *_CASE_COLUMNS,
-        "invoice_id",
-        "invoice_number",
-        money(f"copies * {actual}").alias("actual_capital_total"),
-        money(f"copies * {original}").alias("original_capital_total"),
-        money(f"copies * ({original} - {actual})").alias("valor_pago"),
-        F.expr(f"{status} AS status_pagamento"),
-        "live_dpd",
-        "dpd_invoice",
-        F.expr("competencia_description AS competencia"),
-        "vencimento_original",
-        F.expr("vencimento_description AS data_vencimento"),
-        "update_date",
-        F.expr(f"{titles} AS codigo_titulo"),
+    summarised = invoices.withColumns(
+        {
+            "actual_capital_total": _total("invoice_actual_capital"),
+            "original_capital_total": _total("invoice_original_capital"),
+            "status_pagamento": F.expr(status),
+            "competencia": F.col("competencia_description"),
+            "data_vencimento": F.col("vencimento_description"),
+            # Only untitled invoices have copies, so a list of several titles is nothing but separators.
+            "codigo_titulo": F.expr("concat(codigo_titulo, repeat(',', CAST(copies - 1 AS int)))"),
+        }
     )
+    return with_age(summarised, as_of)
+
+
+def _total(amount: str) -> Column:
+    """An amount summed over the `copies` staged rows that an invoice stands for."""
+    return money(f"if(copies = 1, {amount}, copies * ({amount}))")

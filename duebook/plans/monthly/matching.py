@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import in_month
+from duebook.functions.dates import in_month, in_months
 from duebook.functions.money import money
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
-from duebook.plans.monthly.cases import cases_of, per_case
-from duebook.plans.monthly.invoices import PAID, invoices_of
-from duebook.settings import Settings
+from duebook.operators.sizes import measured
+from duebook.plans.monthly.cases import known_cases, per_case
+from duebook.plans.monthly.invoices import PAID, surviving_invoices, with_details
+from duebook.settings import Markers, Settings
 from duebook.sources import Sources
 
 # Every column takes part, so that only identical rows tie and the match is repeatable.
@@ -58,22 +59,37 @@ def number_paid_invoices(paid: DataFrame, cases: Groups) -> DataFrame:
     return cases.overall(numbered, ["update_date"], valor_pago_total_dia=F.sum("valor_pago"))
 
 
-def invoice_slots(cases: Groups, sources: Sources, settings: Settings) -> DataFrame:
-    """The numbered invoices of `cases` on which something was paid, in any month."""
-    return number_paid_invoices(invoices_of(cases, sources, settings, PAID), cases)
+def invoice_slots(cases: Groups, invoices: DataFrame, known: DataFrame, markers: Markers) -> DataFrame:
+    """The numbered invoices of `known` cases on which something was paid, in any month."""
+    return number_paid_invoices(surviving_invoices(cases, invoices, known, markers, PAID), cases)
 
 
-def payment_slots(cases: Groups, sources: Sources, settings: Settings, since: date | None = None) -> DataFrame:
-    """The payment rows of the as-of month, or of all months `since`, with their `position` in case and `month`."""
-    dated = sources["payment"].where(F.col("payment_date").between(since or settings.month_start, settings.month_end))
-    own = cases.attach(cases.select(dated), cases_of(sources, settings).select("case_id"), "left_semi")
+def payment_slots(cases: Groups, payments: DataFrame, known: DataFrame) -> DataFrame:
+    """The payment rows of `known` cases with their `position` in the case and `month`."""
+    own = cases.attach(cases.select(payments), known.select("case_id"), "left_semi")
     return cases.number(own.withColumn("month", F.last_day("payment_date")), "position", PAYMENT_ORDER, ["month"])
 
 
+def active_cases(sources: Sources, settings: Settings, since: date, paying_only: bool = False) -> DataFrame:
+    """The known cases with a payment or a paid-off invoice in the months from that of `since` to the as-of month.
+
+    No other case can earn commission in them. Most of a book is dormant, so this spares most
+    invoices the sorting, and while these cases are few enough to broadcast, parsing and shuffle too.
+    """
+    active = sources["payment"].where(in_months("payment_date", since, settings.as_of)).select("case_id")
+    if not paying_only:
+        paid_off = sources["invoice"].where(in_months("update_date", since, settings.as_of)).where(PAID)
+        active = active.union(paid_off.select("case_id"))
+    return measured(known_cases(sources, settings).join(active.distinct(), "case_id", "left_semi"))
+
+
 def filled_slots(sources: Sources, settings: Settings, how: str = "inner") -> DataFrame:
-    """The paid invoices joined to the month's payments by position, straight from the sources."""
+    """The paid invoices of the month's active cases, joined to its payments by position, straight from the sources."""
+    known = active_cases(sources, settings, settings.as_of, paying_only=how == "inner")
+    payments = sources["payment"].where(in_month("payment_date", settings.as_of))
 
     def slots(cases: Groups) -> DataFrame:
-        return invoice_slots(cases, sources, settings).join(payment_slots(cases, sources, settings), SLOT, how)
+        invoices = invoice_slots(cases, sources["invoice"], known, settings.markers)
+        return invoices.join(payment_slots(cases, payments, known), SLOT, how)
 
-    return per_case(sources, ["invoice", "payment"], slots)
+    return with_details(per_case(sources, ["invoice", "payment"], slots), settings.as_of)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import money
 from duebook.operators.groups import Groups
+from duebook.operators.joins import attach
 from duebook.plans.monthly.cases import cases_of, live_dpd_rows, per_case, with_client
-from duebook.plans.monthly.invoices import TITLED, read_fields, title_winner
+from duebook.plans.monthly.invoices import PAID_AMOUNT, TITLED, read_fields, title_winner
+from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings
 from duebook.sources import Source, Sources
 
-PAID_AMOUNT = "invoice_original_capital - invoice_actual_capital"
-
 
 def discarded_titles(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the invoices that deduplication drops, with the survivor, and flag those whose payment thereby vanishes."""
@@ -66,17 +66,15 @@ def attribute_fanout(spark: SparkSession, source: Source, settings: Settings = D
         .agg(F.expr("count(*) AS attribute_rows"), F.expr("count(DISTINCT case_attribute_value) AS distinct_values"))
         .where("attribute_rows > 1")
     )
-    untitled = (
-        read_fields(sources["invoice"], settings.markers)
-        .where(f"NOT {TITLED}")
-        .groupBy("case_id")
-        .agg(
-            F.expr("count(*) AS invoices"),
-            F.expr("sum(invoice_original_capital) AS capital"),
-            F.expr(f"sum({PAID_AMOUNT}) AS paid"),
-        )
+    affected = checkpoint(sources["collection_case"].select("case_id", "client_id").join(repeated, "case_id"))
+    invoices = read_fields(sources["invoice"], settings.markers)
+    # A filter on the title would run before the join, and so read the descriptions of all other cases too.
+    untitled = attach(invoices, affected, "case_id", "inner").groupBy("case_id").agg(
+        F.expr(f"count_if(NOT {TITLED}) AS invoices"),
+        F.expr(f"sum(invoice_original_capital) FILTER (WHERE NOT {TITLED}) AS capital"),
+        F.expr(f"sum({PAID_AMOUNT}) FILTER (WHERE NOT {TITLED}) AS paid"),
     )
-    cases = sources["collection_case"].join(repeated, "case_id").join(untitled, "case_id", "left")
+    cases = affected.join(untitled, "case_id", "left")
     return cases.select(
         "case_id",
         "client_id",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from duebook.functions.money import money_sum
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import join_null_safe
-from duebook.plans.monthly.cases import cases_of, per_case, with_client
+from duebook.plans.monthly.cases import cases_of, known_cases, per_case, with_client
 from duebook.plans.monthly.fact import credit
+from duebook.plans.monthly.invoices import with_details
 from duebook.plans.monthly.matching import PAYMENT_ORDER, SLOT, invoice_slots, payments_of_month
 from duebook.plans.monthly.rates import bands_in_force, price
 from duebook.settings import DEFAULTS, Settings
@@ -66,8 +67,9 @@ def stream_commission(spark: SparkSession, source: Source, settings: Settings =
     received, slots = warehouse.table(layer, "payments"), warehouse.table(layer, "invoices")
     bands = bands_in_force(sources["commission_by_dpd"], settings.client_id, settings.as_of)
     if not slots.exists():
-        numbered = per_case(sources, ["invoice"], lambda cases: invoice_slots(cases, sources, settings))
-        slots.replace(numbered.select(SLOT_COLUMNS))
+        invoices, known = sources["invoice"], known_cases(sources, settings)
+        numbered = per_case(sources, ["invoice"], lambda cases: invoice_slots(cases, invoices, known, settings.markers))
+        slots.replace(with_details(numbered, settings.as_of).select(SLOT_COLUMNS))
 
     def rematch(batch: DataFrame, number: int | None) -> None:
         named = received.append(batch, number).last_written().select("case_id").distinct()
