@@ -42,4 +42,5 @@ def in_months(column: str, first: date, last: date) -> Column:
 
 
 def _date_if(text: str, shape: str, year: str, month: str, day: str) -> Column:
-    return F.expr(f"CASE WHEN {text} RLIKE r'{shape}' THEN try_cast(concat({year}, '-', {month}, '-', {day}) AS date) END")
+    iso = f"concat({year}, '-', {month}, '-', {day})"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{shape}' THEN try_cast({iso} AS date) END")

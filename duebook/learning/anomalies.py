@@ -33,7 +33,9 @@ TRAITS = {
     "due_after_accrual": _doublings("datediff(vencimento_description, competencia_description) div 31"),
     "update_after_accrual": _doublings("floor(datediff(update_date, competencia_description) / 365)"),
     # The day of the import, as the days past due imply it, cannot lie after the last update.
-    "dpd_against_dates": _doublings("least(bigint(datediff(update_date, vencimento_description)) - dpd_invoice, 0) / 30"),
+    "dpd_against_dates": _doublings(
+        "least(bigint(datediff(update_date, vencimento_description)) - dpd_invoice, 0) / 30"
+    ),
     "text_length": _doublings("length(description)"),
     "title_length": "length(codigo_titulo) / 2",
     "due_text_length": "length(vencimento_raw) / 2",
@@ -48,7 +50,7 @@ def invoice_anomaly_scores(spark: SparkSession, source: Source, settings: Settin
     """
     sources = Sources(spark, source)
     fields = repair_dates(read_fields(sources["invoice"], settings.markers))
-    values = fields.selectExpr("invoice_id", "case_id", *(f"double({value}) AS {name}" for name, value in TRAITS.items()))
+    values = fields.withColumns({name: F.expr(value).cast("double") for name, value in TRAITS.items()})
     bins = [f"{n * BINS} + {_bin(name)} AS {name}" for n, name in enumerate(TRAITS)]
     binned = with_client(values.selectExpr("invoice_id", "case_id", *bins), sources["collection_case"])
     invoices = checkpoint(binned.drop("case_known"))
@@ -77,6 +79,7 @@ def _surprises(invoices: DataFrame) -> DataFrame:
     counts = invoices.select("client_id", F.explode(F.array(*TRAITS)).alias("bin")).groupBy("client_id", "bin").count()
     commonest = F.max("count").over(Window.partitionBy("client_id", F.expr(f"bin div {BINS}")))
     entries = counts.repartition("client_id").withColumn("surprise", F.ln(commonest / F.col("count")))
-    clients = entries.groupBy("client_id").agg(F.expr("map_from_entries(collect_list(struct(bin, surprise))) AS by_bin"))
+    by_bin = F.expr("map_from_entries(collect_list(struct(bin, surprise)))")
+    clients = entries.groupBy("client_id").agg(by_bin.alias("by_bin"))
     dense = f"transform(sequence(0, {len(TRAITS) * BINS - 1}), bin -> by_bin[bin]) AS surprises"
     return checkpoint(clients.selectExpr("client_id", dense))

@@ -75,11 +75,15 @@ def promise_histories(sources: Sources, settings: Settings) -> DataFrame:
     def histories(cases: Groups) -> DataFrame:
         outcomes = judge(sources["promise"], current_payments(sources["payment"]), cases, settings.as_of)
         examples = outcomes.selectExpr("case_id", *TERMS, "int(outcome = 'kept') AS kept", "contact_date AS day")
+        # A promise sorts before the events of its own day, which have no `kept`, and so does not see them.
         timeline = cases.running(
             examples.unionByName(cases.select(events), allowMissingColumns=True),
             order=["day", F.asc_nulls_last("kept")],
             within=[],
-            sums={"earlier_payments": F.expr("int(payment IS NOT NULL)"), "earlier_promises": F.expr("int(is_contact)")},
+            sums={
+                "earlier_payments": F.expr("int(payment IS NOT NULL)"),
+                "earlier_promises": F.expr("int(is_contact IS NOT NULL)"),
+            },
             maxima={"last_payment": F.col("payment")},
         )
         statuses = sources["collection_case"].select("case_id", "case_statute_id")
@@ -94,7 +98,8 @@ def payment_propensity_model(spark: SparkSession, source: Source, settings: Sett
     The model learns from how the cases stood at the start of the months before, and which then paid.
     """
     months = [month_start(settings.as_of, -back) for back in range(TRAINING_MONTHS + 1)]
-    standings, is_current = checkpoint(case_standings(Sources(spark, source), months)), F.col("month") == months[0]
+    standings = checkpoint(case_standings(Sources(spark, source), months))
+    is_current = F.col("month") == settings.month_start
     model = PAYMENT_PROPENSITY.train(standings.where(~is_current), Warehouse(spark, settings))
     return PAYMENT_PROPENSITY.score(standings.where(is_current), model).select("case_id", "paid", "p_paid")
 

@@ -70,7 +70,7 @@ def _forecast(back: int, totals: dict[int, float], damping: float, memory: float
 
 
 def _monthly_growth(totals: Sequence[float]) -> float:
-    """The usual ratio of a month to the one before, over `totals` from the latest back, kept within halving and doubling."""
+    """The usual ratio of a month to the one before, between 0.5 and 2. `totals` go from the latest back."""
     steps = [(later, earlier) for later, earlier in zip(totals, totals[1:]) if earlier > 0]
     growth = sum(later for later, _ in steps) / sum(earlier for _, earlier in steps) if steps else 1.0
     return min(max(growth, 0.5), 2.0)

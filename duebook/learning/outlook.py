@@ -31,8 +31,10 @@ CREDIBLE_INVOICES = 100
 COHORT = ["client_id", "dpd_final"]
 
 
-def commission_outlook(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months: int = 12) -> DataFrame:
-    """Project each client's commission month by month, ageing its open debt through the bands at learned recovery rates.
+def commission_outlook(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months: int = 12
+) -> DataFrame:
+    """Project each client's monthly commission by ageing its open debt through the bands at learned recovery rates.
 
     Matching by position credits less than is recovered, so the commission is scaled by the share
     credited in the as-of month. `unpriced_recovery` is the part that no band of the schedule covers.
@@ -85,7 +87,9 @@ def _debt_by_fate(invoices: DataFrame, settings: Settings) -> DataFrame:
     paid_in = f"int(months_between(trunc(update_date, 'month'), DATE'{settings.month_start}'))"
     fates = f"stack(2, if({paid_in} > 0, 1, {paid_in}), valor_pago, 1, actual_capital_total) AS (paid_in, capital)"
     parts = invoices.selectExpr(*COHORT, fates).where(f"capital > 0 AND paid_in > {-LEARNING_MONTHS}")
-    return parts.groupBy(*COHORT, "paid_in").agg(F.expr("count(*) AS invoices"), F.expr("double(sum(capital)) AS capital"))
+    return parts.groupBy(*COHORT, "paid_in").agg(
+        F.expr("count(*) AS invoices"), F.expr("double(sum(capital)) AS capital")
+    )
 
 
 def _through_months(cohorts: DataFrame, settings: Settings, offsets: range) -> DataFrame:
@@ -103,7 +107,8 @@ def _through_months(cohorts: DataFrame, settings: Settings, offsets: range) -> D
 
 def _credited_shares(invoices: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
     """Per client, the capital credited for commission in the as-of month as a share, at most 1, of that paid off."""
-    paid, payments = invoices.where("valor_pago > 0"), sources["payment"].where(in_month("payment_date", settings.as_of))
+    paid = invoices.where("valor_pago > 0")
+    payments = sources["payment"].where(in_month("payment_date", settings.as_of))
 
     def slots(cases: Groups) -> DataFrame:
         numbered = number_paid_invoices(cases.select(paid), cases)

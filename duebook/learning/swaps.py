@@ -34,13 +34,12 @@ def due_swap_model(spark: SparkSession, source: Source, settings: Settings = DEF
     """
     sources = Sources(spark, source)
     reviews = sources["due_date_review"].where(F.col("review_date") < settings.month_start)
-    examples = checkpoint(due_date_evidence(sources["invoice"].join(reviews, "invoice_id"), settings.markers, "swapped"))
-    model = DUE_SWAP.train(examples, Warehouse(spark, settings))
-    scored = DUE_SWAP.score(due_date_evidence(sources["invoice"], settings.markers), model)
-    return scored.select("invoice_id", "rule_swapped", "p_swapped")
+    evidence = checkpoint(due_date_evidence(sources["invoice"], settings.markers))
+    model = DUE_SWAP.train(evidence.join(reviews, "invoice_id"), Warehouse(spark, settings))
+    return DUE_SWAP.score(evidence, model).select("invoice_id", "rule_swapped", "p_swapped")
 
 
-def due_date_evidence(invoices: DataFrame, markers: Markers, *kept: str) -> DataFrame:
+def due_date_evidence(invoices: DataFrame, markers: Markers) -> DataFrame:
     """For each invoice with a due text, what speaks for either of its first two numbers being the month."""
     numbers = read_fields(invoices, markers).where("vencimento_raw <> ''").select(
         "*",
@@ -52,6 +51,7 @@ def due_date_evidence(invoices: DataFrame, markers: Markers, *kept: str) -> Data
         parse_month_first("vencimento_raw").alias("month_first"),
     )
 
+    # Months from the accrual month to a number read as a month: 0, 1, 2 for more, and 3 without an accrual.
     def lag(month: str) -> str:
         return f"if({month} <= 12, least(pmod({month} - accrual_month, 12), if(accrual_month IS NULL, 3, 2)), NULL)"
 
@@ -61,7 +61,6 @@ def due_date_evidence(invoices: DataFrame, markers: Markers, *kept: str) -> Data
 
     return numbers.selectExpr(
         "invoice_id",
-        *kept,
         "rule_swapped",
         "first_number",
         "second_number",

@@ -11,7 +11,14 @@ from duebook.operators.groups import Groups
 from duebook.operators.pairing import pair_nearest
 from duebook.plans.cash.ledger import current_payments
 from duebook.plans.monthly.cases import known_cases, per_case
-from duebook.plans.monthly.invoices import BILLED, PAID, rolled_up_invoices, surviving_invoices, with_details
+from duebook.plans.monthly.invoices import (
+    BILLED,
+    PAID,
+    contenders,
+    rolled_up_invoices,
+    surviving_invoices,
+    with_details,
+)
 from duebook.settings import DEFAULTS, Settings
 from duebook.sources import Source, Sources
 
@@ -23,13 +30,18 @@ def same_day_payment_split(spark: SparkSession, source: Source, settings: Settin
     """Split each case's cash of a day over the invoices settled that day, in proportion and without losing a cent."""
     sources = Sources(spark, source)
     known = known_cases(sources, settings.for_all_clients())
+    fields = contenders(sources["invoice"], settings.markers, PAID)
+    cash = (
+        current_payments(sources["payment"])
+        .groupBy("case_id", F.col("payment_date").alias("paid_on"))
+        .agg(money("sum(payed_capital)").alias("day_cash"))
+        .where("day_cash > 0")
+    )
 
     def split(cases: Groups) -> DataFrame:
-        payments = cases.select(current_payments(sources["payment"])).withColumnRenamed("payment_date", "paid_on")
-        cash = payments.groupBy("case_id", "paid_on").agg(money("sum(payed_capital)").alias("day_cash"))
-        invoices = surviving_invoices(cases, sources["invoice"], known, settings.markers, PAID)
-        settled = invoices.selectExpr("invoice_id", "case_id", "update_date AS paid_on", "valor_pago")
-        funded = cases.attach(cases.reusable(settled), cases.reusable(cash.where("day_cash > 0")), "inner", ["paid_on"])
+        invoices = surviving_invoices(cases, fields, known)
+        settled = cases.reusable(invoices.selectExpr("invoice_id", "case_id", "update_date AS paid_on", "valor_pago"))
+        funded = cases.attach(settled, cases.reusable(cases.select(cash)), "inner", within=["paid_on"])
         return apportion(funded, cases, ["paid_on"], total="day_cash", weight="valor_pago", tie_break="invoice_id")
 
     return per_case(sources, ["invoice"], split).select("invoice_id", "case_id", "paid_on", "day_cash", "share")
@@ -39,14 +51,15 @@ def oldest_first_allocation(spark: SparkSession, source: Source, settings: Setti
     """Allocate each case's payments to its invoices by amount, oldest debt first; a surplus has no invoice."""
     sources = Sources(spark, source)
     known = known_cases(sources, settings.for_all_clients())
-    received = current_payments(sources["payment"]).where(
-        f"case_id IS NOT NULL AND payed_capital > 0 AND payment_date <= DATE'{settings.as_of}'"
+    fields = contenders(sources["invoice"], settings.markers, BILLED)
+    payments = (
+        current_payments(sources["payment"])
+        .where(f"case_id IS NOT NULL AND payed_capital > 0 AND payment_date <= DATE'{settings.as_of}'")
+        .selectExpr("case_id", "payment_id AS id", "payed_capital AS amount", "payment_date AS day")
     )
-    payments = received.selectExpr("case_id", "payment_id AS id", "payed_capital AS amount", "payment_date AS day")
 
     def allocate(cases: Groups) -> DataFrame:
-        billed = surviving_invoices(cases, sources["invoice"], known, settings.markers, BILLED)
-        debts = with_details(billed, settings.as_of).selectExpr(
+        debts = with_details(surviving_invoices(cases, fields, known), settings.as_of).selectExpr(
             "case_id", "invoice_id AS id", "original_capital_total AS amount", "data_vencimento AS day"
         )
         return fill_in_order(payments, debts, cases)

@@ -17,9 +17,9 @@ def duplicate_payment_imports(spark: SparkSession, source: Source, settings: Set
     same = ["case_id", "payment_date", "payed_capital"]
     postings = Sources(spark, source)["payment"].where("payed_capital > 0").dropna(subset=same)
     # Ids and files are made distinct side by side, which two distinct counts would do with a third copy.
-    marks = postings.selectExpr(*same, "stack(2, payment_id, NULL, NULL, nullif(pay_insert_filename, '')) AS (id, file)")
     imports = (
-        marks.distinct()
+        postings.selectExpr(*same, "stack(2, payment_id, NULL, NULL, nullif(pay_insert_filename, '')) AS (id, file)")
+        .distinct()
         .groupBy(same)
         .agg(F.count("id").alias("payments"), F.min("id").alias("first_payment_id"), F.count("file").alias("files"))
     )

@@ -36,7 +36,11 @@ SERIES = [*DAY, "series"]
 
 
 def invoice_set_match(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, max_gap_days: int = MAX_GAP_DAYS, passes: int = 2
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    max_gap_days: int = MAX_GAP_DAYS,
+    passes: int = 2,
 ) -> DataFrame:
     """Explain each payment by a set of its case's invoices whose paid amounts add up to it exactly.
 
@@ -74,8 +78,10 @@ def _lay_out(invoices: DataFrame) -> DataFrame:
     def laid_out(cases: Groups) -> DataFrame:
         order, paid = ["invoice_id"], F.col("valor_pago")
         in_case = cases.number(cases.select(invoices), "position", order)
-        in_day = cases.number(in_case, "in_day", order, ["update_date"]).withColumn("series", F.expr("position - in_day"))
-        runs = cases.running_sum(in_day, order, SERIES[1:], run_size=F.lit(1), run_paid=paid)
+        in_day = cases.number(in_case, "in_day", order, ["update_date"])
+        # The two numbers advance together for as long as no invoice of another day comes between.
+        in_series = in_day.withColumn("series", F.expr("position - in_day"))
+        runs = cases.running_sum(in_series, order, SERIES[1:], run_size=F.lit(1), run_paid=paid)
         return cases.overall(runs, ["update_date"], day_size=F.count("*"), day_paid=F.sum(paid))
 
     return per_group(["case_id"], [invoices], laid_out)

@@ -39,7 +39,9 @@ def overcredited_invoices(spark: SparkSession, source: Source, settings: Setting
     """
     credits = _billed(Sources(spark, source), settings).where("credited IS NOT NULL")
     invoices = credits.groupBy(*INVOICE, "valor_pago").agg(
-        F.count("*").alias("months"), money_sum("credited").alias("credited"), money_sum("commission").alias("commission")
+        F.count("*").alias("months"),
+        money_sum("credited").alias("credited"),
+        money_sum("commission").alias("commission"),
     )
     return invoices.withColumn("excess", money("credited - valor_pago")).where("excess > 0")
 

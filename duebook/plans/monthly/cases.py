@@ -14,7 +14,8 @@ from duebook.operators.joins import attach
 from duebook.settings import Settings
 from duebook.sources import Sources
 
-CASE_COLUMNS = ("case_id", "client_id", "ref_number", "client_ref_number")
+# What an invoice takes over from its case.
+INHERITED = ("case_id", "client_id", "ref_number", "client_ref_number")
 
 
 def per_case(sources: Sources, tables: Sequence[str], plan: Callable[[Groups], DataFrame]) -> DataFrame:
@@ -59,7 +60,7 @@ def live_dpd_per_case(attributes: DataFrame, attribute_type: int) -> DataFrame:
 def known_cases(sources: Sources, settings: Settings) -> DataFrame:
     """The selected cases with what their invoices inherit: client, references and live days past due."""
     live = live_dpd_per_case(sources["case_attribute"], settings.attribute_type)
-    return cases_of(sources, settings).select(*CASE_COLUMNS).join(live, "case_id", "left")
+    return cases_of(sources, settings).select(*INHERITED).join(live, "case_id", "left")
 
 
 def with_person(cases: DataFrame, debtors: DataFrame, persons: DataFrame, how: str = "left") -> DataFrame:

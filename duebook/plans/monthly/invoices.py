@@ -13,9 +13,9 @@ from duebook.functions.money import money
 from duebook.functions.phases import phase_label
 from duebook.operators.groups import Groups
 from duebook.operators.joins import attach
-from duebook.operators.sizes import spread
+from duebook.operators.sizes import fits_broadcast, spread
 from duebook.operators.skew import find_hot_keys
-from duebook.plans.monthly.cases import CASE_COLUMNS, known_cases, live_dpd_rows, per_case
+from duebook.plans.monthly.cases import INHERITED, known_cases, live_dpd_rows, per_case
 from duebook.settings import Markers, Settings
 from duebook.sources import Sources
 
@@ -74,7 +74,8 @@ def repair_dates(fields: DataFrame) -> DataFrame:
 
 def stage_invoices(invoices: DataFrame, cases: DataFrame, attributes: DataFrame, settings: Settings) -> DataFrame:
     """The invoices of `cases` with their fields, once for each live days-past-due row of the case."""
-    fields, cases = read_fields(invoices, settings.markers).drop("description"), cases.select(*CASE_COLUMNS)
+    cases = cases.select(*INHERITED)
+    fields = read_fields(invoices, settings.markers).drop("description")
     live = live_dpd_rows(attributes, settings.attribute_type).select("case_id", "live_dpd")
     crowded = find_hot_keys(["case_id"], [live])
     usual = ~crowded.match()
@@ -111,25 +112,24 @@ def roll_up(deduplicated: DataFrame, as_of: date) -> DataFrame:
 def rolled_up_invoices(sources: Sources, settings: Settings, only: str = ALL) -> DataFrame:
     """What staging, repair, deduplication and `roll_up` give for the selected clients, straight from the sources."""
     known = known_cases(sources, settings)
+    fields = contenders(sources["invoice"], settings.markers, only)
+    if fits_broadcast(known):
+        # With no join to share a shuffle with, the invoices are spread by title, which splits any case.
+        survivors = _survivors(attach(fields, known, "case_id", "inner"))
+    else:
+        survivors = per_case(sources, ["invoice"], lambda cases: surviving_invoices(cases, fields, known))
+    return with_details(survivors, settings.as_of)
 
-    def surviving(cases: Groups) -> DataFrame:
-        return surviving_invoices(cases, sources["invoice"], known, settings.markers, only)
 
-    return with_details(per_case(sources, ["invoice"], surviving), settings.as_of)
+def contenders(invoices: DataFrame, markers: Markers, only: str) -> DataFrame:
+    """All invoices with their fields. Those that fail `only` compete for their title, but their dates are not read."""
+    fields = read_fields(invoices.withColumn("wanted", F.expr(only)), markers).drop("description")
+    return fields.withColumns({text: F.expr(f"if(wanted, {text}, NULL)") for text in _DATE_TEXTS})
 
 
-def surviving_invoices(cases: Groups, invoices: DataFrame, known: DataFrame, markers: Markers, only: str) -> DataFrame:
-    """The invoices of `known` cases that deduplication keeps, with their `valor_pago`, in one shuffle.
-
-    An invoice is not repeated for each attribute row of its case only to be folded again: the
-    number of those rows is carried along as `copies`. Invoices that fail `only` still compete for
-    their title, but their dates are never read.
-    """
-    fields = read_fields(cases.select(invoices).withColumn("wanted", F.expr(only)), markers)
-    needed = fields.withColumns({text: F.expr(f"if(wanted, {text}, NULL)") for text in _DATE_TEXTS})
-    survivors = _most_overdue(cases.arrange(cases.attach(needed, known, "inner"))).where("wanted")
-    weighted = survivors.withColumn("copies", F.expr(f"if({TITLED}, 1, nvl(attribute_rows, 1))"))
-    return _with_paid(weighted.drop("description", "wanted", "attribute_rows"))
+def surviving_invoices(cases: Groups, fields: DataFrame, known: DataFrame) -> DataFrame:
+    """The wanted `contenders` of `known` cases that deduplication keeps, in the one shuffle that the join needs."""
+    return _survivors(cases.arrange(cases.attach(cases.select(fields), known, "inner")))
 
 
 def with_details(survivors: DataFrame, as_of: date | Column) -> DataFrame:
@@ -148,6 +148,17 @@ def with_age(invoices: DataFrame, as_of: date | Column) -> DataFrame:
     )
 
 
+def _survivors(fields: DataFrame) -> DataFrame:
+    """The wanted invoices that win their title, with what was paid on them.
+
+    An invoice is not repeated for each attribute row of its case only to be folded again: the
+    number of those rows is carried along as `copies`.
+    """
+    winners = _most_overdue(fields).where("wanted")
+    weighted = winners.withColumn("copies", F.expr(f"if({TITLED}, 1, nvl(attribute_rows, 1))"))
+    return _with_paid(weighted.drop("wanted", "attribute_rows"))
+
+
 def _most_overdue(rows: DataFrame, *tie_breaks: Column) -> DataFrame:
     """The rows that rank first in their case and title, where an untitled invoice is a group of its own.
 
@@ -170,6 +181,7 @@ def _summarise(invoices: DataFrame, as_of: date | Column) -> DataFrame:
         {
             "actual_capital_total": _total("invoice_actual_capital"),
             "original_capital_total": _total("invoice_original_capital"),
+            "valor_pago_invoice": F.col("valor_pago"),
             "status_pagamento": F.expr(status),
             "competencia": F.col("competencia_description"),
             "data_vencimento": F.col("vencimento_description"),

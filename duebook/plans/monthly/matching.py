@@ -11,9 +11,9 @@ from duebook.functions.dates import in_month, in_months
 from duebook.functions.money import money
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
-from duebook.operators.sizes import measured
 from duebook.plans.monthly.cases import known_cases, per_case
-from duebook.plans.monthly.invoices import PAID, surviving_invoices, with_details
+from duebook.plans.monthly.invoices import PAID, contenders, surviving_invoices, with_details
+from duebook.session import checkpoint
 from duebook.settings import Markers, Settings
 from duebook.sources import Sources
 
@@ -61,7 +61,7 @@ def number_paid_invoices(paid: DataFrame, cases: Groups) -> DataFrame:
 
 def invoice_slots(cases: Groups, invoices: DataFrame, known: DataFrame, markers: Markers) -> DataFrame:
     """The numbered invoices of `known` cases on which something was paid, in any month."""
-    return number_paid_invoices(surviving_invoices(cases, invoices, known, markers, PAID), cases)
+    return number_paid_invoices(surviving_invoices(cases, contenders(invoices, markers, PAID), known), cases)
 
 
 def payment_slots(cases: Groups, payments: DataFrame, known: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def active_cases(sources: Sources, settings: Settings, since: date, paying_only:
     if not paying_only:
         paid_off = sources["invoice"].where(in_months("update_date", since, settings.as_of)).where(PAID)
         active = active.union(paid_off.select("case_id"))
-    return measured(known_cases(sources, settings).join(active.distinct(), "case_id", "left_semi"))
+    return checkpoint(known_cases(sources, settings).join(active.distinct(), "case_id", "left_semi"))
 
 
 def filled_slots(sources: Sources, settings: Settings, how: str = "inner") -> DataFrame:

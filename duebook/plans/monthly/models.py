@@ -1,220 +1,156 @@
-"""The twelve tables of the monthly build: their layers, columns and what each is made from."""
+"""The twelve tables of the monthly build: their layers, their columns and what each is made from."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import attach
 from duebook.plans.monthly import cases, fact, invoices, matching, rates
-from duebook.settings import Settings
-from duebook.sinks import Table, Warehouse
-from duebook.sources import Source, Sources
 
-log = logging.getLogger(__name__)
+if TYPE_CHECKING:
+    from duebook.plans.monthly.build import Build
 
+type Recipe = Callable[[Build], DataFrame]
 
-class BuildError(RuntimeError):
-    """Some tables could not be rebuilt. They and those that depend on them keep their old versions."""
-
-    def __init__(self, failed: dict[str, BaseException], skipped: Sequence[str]):
-        self.failed, self.skipped = failed, list(skipped)
-        super().__init__(f"failed: {', '.join(failed)}; skipped: {', '.join(skipped) or 'none'}")
+CASE_COLUMNS = "case_id ref_number client_ref_number case_statute_id debtor_id".split()
+INVOICE_COLUMNS = (
+    "case_id ref_number client_ref_number live_dpd invoice_id invoice_number update_date "
+    "invoice_original_capital invoice_actual_capital codigo_titulo"
+).split()
+TEXT_FIELDS = ["competencia_raw", "vencimento_raw", "dpd_invoice"]
+PARSED_FIELDS = ["dpd_invoice", "competencia_description", "vencimento_original", "vencimento_description"]
+ROLLUP_COLUMNS = (
+    "case_id ref_number client_ref_number invoice_id invoice_number actual_capital_total original_capital_total "
+    "valor_pago valor_pago_invoice status_pagamento live_dpd dpd_invoice competencia vencimento_original "
+    "data_vencimento update_date dpd_final codigo_titulo fase"
+).split()
+PAYMENT_COLUMNS = (
+    "case_id payment_id payment_date payed_capital payment_insert_date payment_insert_time "
+    "pay_insert_filename payment_insert_user"
+).split()
 
 
 @dataclass(frozen=True)
 class Model:
-    """A table, made by `make` from the tables in `needs`.
+    """A table that holds the `columns` of what `make` derives from the tables in `needs`.
 
-    Where a table alone is asked for, `shortcut` makes the same rows from the sources in fewer steps.
+    Where the table is asked for alone, `shortcut` makes the same rows from the sources in fewer steps.
     """
 
     layer: str
     columns: Sequence[str]
-    make: Callable[..., DataFrame]
-    needs: tuple[str, ...] = ()
-    shortcut: Callable[[Sources, Settings], DataFrame] | None = None
-
-
-class Build:
-    """One client's tables for one as-of date."""
-
-    def __init__(self, spark: SparkSession, source: Source, settings: Settings):
-        self.client_id = settings.one_client()
-        self.sources = Sources(spark, source)
-        self.settings = settings
-        self.warehouse = Warehouse(spark, settings)
-        self._stored: dict[str, DataFrame] = {}
-
-    def table(self, name: str) -> Table:
-        return self.warehouse.table(MODELS[name].layer, name)
-
-    def rows(self, name: str) -> DataFrame:
-        """A table's rows with their client: read back if this build has stored them, else derived."""
-        model = MODELS[name]
-        if name in self._stored:
-            return self._stored[name].withColumn("client_id", F.lit(self.client_id).cast("bigint"))
-        if model.shortcut and not self._stored.keys() >= set(model.needs):
-            return model.shortcut(self.sources, self.settings)
-        return model.make(self.sources, self.settings, *map(self.rows, model.needs))
+    make: Recipe
+    needs: Sequence[str]
+    shortcut: Recipe | None
 
-    def store(self, name: str) -> DataFrame:
-        """Replace one table and return what it now holds."""
-        rows = self.rows(name)
-        columns = [_DERIVED.get(column, column) for column in MODELS[name].columns]
-        self._stored[name] = self.table(name).replace(rows.selectExpr(*columns)).read()
-        log.info("replaced %s/%s", MODELS[name].layer, name)
-        return self._stored[name]
 
-    def store_all(self) -> dict[str, DataFrame]:
-        """Check the sources, then replace every table as soon as those it needs are stored."""
-        self.sources.validate()
-        steps: dict[str, Future] = {}
-
-        def store_after_needs(name: str) -> DataFrame | None:
-            needs = [steps[need] for need in MODELS[name].needs]
-            ready = all(need.exception() is None and need.result() is not None for need in needs)
-            return self.store(name) if ready else None
+# Every table comes after those it needs.
+MODELS: dict[str, Model] = {}
 
-        with ThreadPoolExecutor(len(MODELS)) as pool:
-            for name in MODELS:
-                steps[name] = pool.submit(inheritable_thread_target(self.sources.spark)(store_after_needs), name)
-        failed = {name: step.exception() for name, step in steps.items() if step.exception()}
-        if failed:
-            skipped = [name for name in MODELS if name not in failed and steps[name].result() is None]
-            raise BuildError(failed, skipped) from next(iter(failed.values()))
-        return {name: step.result() for name, step in steps.items()}
 
+def model(
+    layer: str, columns: Sequence[str], needs: Sequence[str] = (), shortcut: Recipe | None = None
+) -> Callable[[Recipe], Recipe]:
+    """Declare the table that the decorated function makes and is named after."""
 
-def _debtors(sources: Sources, settings: Settings, client_cases: DataFrame) -> DataFrame:
-    return cases.classify_debtors(client_cases, sources["debtor"], sources["persons"])
+    def declare(make: Recipe) -> Recipe:
+        MODELS[make.__name__] = Model(layer, columns, make, needs, shortcut)
+        return make
 
+    return declare
 
-def _promises(sources: Sources, settings: Settings) -> DataFrame:
-    return cases.promise_maxima(cases.of_client(sources["promise"], settings.client_id))
 
+@model("staging", CASE_COLUMNS)
+def client_cases(build: Build) -> DataFrame:
+    return cases.cases_of(build.sources, build.settings)
 
-def _bands(sources: Sources, settings: Settings) -> DataFrame:
-    return rates.bands_in_force(sources["commission_by_dpd"], settings.client_id, settings.as_of)
 
+@model("staging", INVOICE_COLUMNS + TEXT_FIELDS, needs=["client_cases"])
+def invoice_fields(build: Build) -> DataFrame:
+    attributes = build.sources["case_attribute"]
+    return invoices.stage_invoices(build.sources["invoice"], build.rows("client_cases"), attributes, build.settings)
 
-def _payments(sources: Sources, settings: Settings, client_cases: DataFrame) -> DataFrame:
-    return matching.payments_of_month(sources["payment"], client_cases, settings.as_of)
 
+@model("intermediate", INVOICE_COLUMNS + PARSED_FIELDS, needs=["invoice_fields"])
+def invoice_due_repair(build: Build) -> DataFrame:
+    return invoices.repair_dates(build.rows("invoice_fields"))
 
-def _fields(sources: Sources, settings: Settings, client_cases: DataFrame) -> DataFrame:
-    return invoices.stage_invoices(sources["invoice"], client_cases, sources["case_attribute"], settings)
 
+@model("intermediate", INVOICE_COLUMNS + PARSED_FIELDS + ["rn_titulo"], needs=["invoice_due_repair"])
+def invoice_title_dedup(build: Build) -> DataFrame:
+    return invoices.dedup_titles(build.rows("invoice_due_repair")).withColumn("rn_titulo", F.lit(1))
 
-def _repaired(sources: Sources, settings: Settings, fields: DataFrame) -> DataFrame:
-    return invoices.repair_dates(fields)
 
+@model("intermediate", ["case_id", "case_statute_id", "persons_born_number", "documento_tipo"], needs=["client_cases"])
+def debtor_documents(build: Build) -> DataFrame:
+    return cases.classify_debtors(build.rows("client_cases"), build.sources["debtor"], build.sources["persons"])
 
-def _deduplicated(sources: Sources, settings: Settings, repaired: DataFrame) -> DataFrame:
-    return invoices.dedup_titles(repaired)
 
+@model("intermediate", ["case_id", "promise_date", "promise_capital", "contact_date"])
+def case_promises(build: Build) -> DataFrame:
+    return cases.promise_maxima(cases.of_client(build.sources["promise"], build.client_id))
 
-def _rolled_up(sources: Sources, settings: Settings, deduplicated: DataFrame) -> DataFrame:
-    return invoices.roll_up(deduplicated, settings.as_of)
 
+@model("intermediate", [*rates.BAND_BOUNDS, "commission_rate"])
+def active_commission_bands(build: Build) -> DataFrame:
+    return rates.bands_in_force(build.sources["commission_by_dpd"], build.client_id, build.settings.as_of)
 
-def _day_totals(sources: Sources, settings: Settings, rolled_up: DataFrame) -> DataFrame:
-    return matching.paid_per_day(rolled_up)
 
+@model("intermediate", PAYMENT_COLUMNS, needs=["client_cases"])
+def month_payments(build: Build) -> DataFrame:
+    return matching.payments_of_month(build.sources["payment"], build.rows("client_cases"), build.settings.as_of)
 
-def _matches(sources: Sources, settings: Settings, rolled_up: DataFrame, payments: DataFrame) -> DataFrame:
-    return matching.match_by_position(rolled_up, payments)
 
+@model(
+    "intermediate",
+    ROLLUP_COLUMNS,
+    needs=["invoice_title_dedup"],
+    shortcut=lambda build: invoices.rolled_up_invoices(build.sources, build.settings),
+)
+def invoice_rollup(build: Build) -> DataFrame:
+    return invoices.roll_up(build.rows("invoice_title_dedup"), build.settings.as_of)
 
-def _fact(
-    sources: Sources,
-    settings: Settings,
-    client_cases: DataFrame,
-    rolled_up: DataFrame,
-    matches: DataFrame,
-    day_totals: DataFrame,
-    bands: DataFrame,
-    promises: DataFrame,
-    debtors: DataFrame,
-) -> DataFrame:
-    matched = rolled_up.where("valor_pago > 0").join(matches.drop("client_id", "case_id"), "invoice_id", "left")
-    totals = day_totals.selectExpr("case_id", "update_dia AS update_date", "valor_pago_total_dia")
-    credited = fact.credit(attach(fact.of_month(matched, settings.as_of), totals, ["case_id", "update_date"]))
-    details = fact.case_details(client_cases, promises, debtors)
-    return fact.complete_fact(rates.price(credited, bands), details, rolled_up, settings.as_of)
 
+@model("intermediate", ["case_id", "update_dia", "valor_pago_total_dia"], needs=["invoice_rollup"])
+def daily_paid_totals(build: Build) -> DataFrame:
+    return matching.paid_per_day(build.rows("invoice_rollup"))
 
-# Published columns that repeat another or never vary.
-_DERIVED = {"rn_titulo": "1 AS rn_titulo", "valor_pago_invoice": "valor_pago AS valor_pago_invoice"}
 
-_STAGED = (
-    "case_id ref_number client_ref_number live_dpd invoice_id invoice_number update_date "
-    "invoice_original_capital invoice_actual_capital codigo_titulo"
+@model(
+    "intermediate",
+    ["invoice_id", *PAYMENT_COLUMNS],
+    needs=["invoice_rollup", "month_payments"],
+    shortcut=lambda build: matching.filled_slots(build.sources, build.settings),
 )
-_REPAIRED = f"{_STAGED} dpd_invoice competencia_description vencimento_original vencimento_description"
-_ROLLED_UP = (
-    "case_id ref_number client_ref_number invoice_id invoice_number actual_capital_total original_capital_total "
-    "valor_pago valor_pago_invoice status_pagamento live_dpd dpd_invoice competencia vencimento_original "
-    "data_vencimento update_date dpd_final codigo_titulo fase"
-)
-_PAYMENT = (
-    "case_id payment_id payment_date payed_capital payment_insert_date payment_insert_time "
-    "pay_insert_filename payment_insert_user"
+def payment_invoice_match(build: Build) -> DataFrame:
+    return matching.match_by_position(build.rows("invoice_rollup"), build.rows("month_payments"))
+
+
+@model(
+    "marts",
+    fact.FACT_COLUMNS,
+    needs=[
+        "client_cases",
+        "invoice_rollup",
+        "payment_invoice_match",
+        "daily_paid_totals",
+        "active_commission_bands",
+        "case_promises",
+        "debtor_documents",
+    ],
+    shortcut=lambda build: fact.fact_rows(build.sources, build.settings),
 )
-
-# Every table comes after those it needs.
-MODELS: dict[str, Model] = {
-    "client_cases": Model(
-        "staging", "case_id ref_number client_ref_number case_statute_id debtor_id".split(), cases.cases_of
-    ),
-    "invoice_fields": Model(
-        "staging", f"{_STAGED} competencia_raw vencimento_raw dpd_invoice".split(), _fields, ("client_cases",)
-    ),
-    "invoice_due_repair": Model("intermediate", _REPAIRED.split(), _repaired, ("invoice_fields",)),
-    "invoice_title_dedup": Model(
-        "intermediate", f"{_REPAIRED} rn_titulo".split(), _deduplicated, ("invoice_due_repair",)
-    ),
-    "debtor_documents": Model(
-        "intermediate",
-        "case_id case_statute_id persons_born_number documento_tipo".split(),
-        _debtors,
-        ("client_cases",),
-    ),
-    "case_promises": Model("intermediate", "case_id promise_date promise_capital contact_date".split(), _promises),
-    "active_commission_bands": Model("intermediate", [*rates.BAND_BOUNDS, "commission_rate"], _bands),
-    "month_payments": Model("intermediate", _PAYMENT.split(), _payments, ("client_cases",)),
-    "invoice_rollup": Model(
-        "intermediate", _ROLLED_UP.split(), _rolled_up, ("invoice_title_dedup",), invoices.rolled_up_invoices
-    ),
-    "daily_paid_totals": Model(
-        "intermediate", "case_id update_dia valor_pago_total_dia".split(), _day_totals, ("invoice_rollup",)
-    ),
-    "payment_invoice_match": Model(
-        "intermediate",
-        f"invoice_id {_PAYMENT}".split(),
-        _matches,
-        ("invoice_rollup", "month_payments"),
-        matching.filled_slots,
-    ),
-    "commission_fact": Model(
-        "marts",
-        fact.FACT_COLUMNS,
-        _fact,
-        (
-            "client_cases",
-            "invoice_rollup",
-            "payment_invoice_match",
-            "daily_paid_totals",
-            "active_commission_bands",
-            "case_promises",
-            "debtor_documents",
-        ),
-        fact.fact_rows,
-    ),
-}
+def commission_fact(build: Build) -> DataFrame:
+    as_of = build.settings.as_of
+    paid = build.rows("invoice_rollup").where("valor_pago > 0")
+    matched = paid.join(build.rows("payment_invoice_match").drop("client_id", "case_id"), "invoice_id", "left")
+    totals = build.rows("daily_paid_totals").selectExpr("case_id", "update_dia AS update_date", "valor_pago_total_dia")
+    with_totals = attach(fact.of_month(matched, as_of), totals, ["case_id", "update_date"], skewed_like=paid)
+    priced = rates.price(fact.credit(with_totals), build.rows("active_commission_bands"))
+    details = fact.case_details(build.rows("client_cases"), build.rows("case_promises"), build.rows("debtor_documents"))
+    return fact.complete_fact(priced, details, paid, as_of)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money, money_sum
-from duebook.plans.monthly.models import Build
+from duebook.plans.monthly.build import Build
 from duebook.settings import DEFAULTS, Settings
 from duebook.sinks import Report, Warehouse
 from duebook.sources import Source

@@ -17,12 +17,16 @@ from duebook.sources import Source, Sources
 
 
 def debtor_exposure(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Total each debtor's open debt across cases and clients, knowing the debtor by tax number however it is written."""
+    """Total each debtor's open debt across cases and clients, by tax number however it is written."""
     sources = Sources(spark, source)
     debts = (
         open_invoices(sources, settings)
         .groupBy("case_id")
-        .agg(F.count("*").alias("invoices"), F.sum("actual_capital_total").alias("owed"), F.max("dpd_final").alias("dpd"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.sum("actual_capital_total").alias("owed"),
+            F.max("dpd_final").alias("dpd"),
+        )
     )
     cases = of_client(_documented_cases(sources), None).where("document IS NOT NULL").join(debts, "case_id", "left")
     return cases.groupBy("document").agg(

@@ -50,8 +50,8 @@ def orphan_references(spark: SparkSession, source: Source, settings: Settings =
 
     def orphans(target: str, key: str) -> DataFrame:
         referring = REFERENCES[target, key]
-        ids = _union(sources[name].selectExpr(f"{n} AS link", f"{key} AS missing_id") for n, name in enumerate(referring))
-        counted = ids.groupBy("link", "missing_id").agg(F.count("*").alias("referring_rows"))
+        ids = _union(sources[name].select(F.lit(n).alias("link"), key) for n, name in enumerate(referring))
+        counted = ids.groupBy("link", F.col(key).alias("missing_id")).agg(F.count("*").alias("referring_rows"))
         missing = counted.join(sources[target].select(key), F.col("missing_id") == F.col(key), "left_anti")
         return missing.withColumn("link", F.lit([f"{name}.{key}" for name in referring])[F.col("link")])
 
@@ -60,12 +60,13 @@ def orphan_references(spark: SparkSession, source: Source, settings: Settings =
 
 def document_quality(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per client the debtors' tax numbers that are missing or malformed, and the class they get regardless."""
-    sources, number, known = Sources(spark, source), "persons_born_number", F.isnotnull("persons_id")
+    sources = Sources(spark, source)
+    known = F.isnotnull("persons_id")
     cases = with_person(sources["collection_case"], sources["debtor"], sources["persons"])
     return cases.groupBy(
         "client_id",
-        F.when(known, document_verdict(number)).otherwise("no_person").alias("verdict"),
-        F.when(known, document_type(number)).alias("documento_tipo"),
+        F.when(known, document_verdict("persons_born_number")).otherwise("no_person").alias("verdict"),
+        F.when(known, document_type("persons_born_number")).alias("documento_tipo"),
     ).agg(F.expr("count(*) AS cases"), F.expr("count(DISTINCT persons_id) AS persons"))
 
 

@@ -17,18 +17,20 @@ class Table:
     """A stored table that changes completely or not at all.
 
     A write that is given a `batch` number is skipped if the table already holds that batch, which
-    makes the replay of a micro-batch after a stop harmless.
+    makes the replay of a micro-batch after a stop harmless. Each addition has a folder of its own;
+    once there are `max_folders`, they are rewritten as one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_folders: int = 1000):
         self.spark = spark
         self.log = CommitLog(spark, path)
+        self.max_folders = max_folders
 
     def exists(self) -> bool:
         return bool(self.log.latest())
 
-    def holds(self, batch: int) -> bool:
-        return batch <= self.log.latest().get("batch", -1)
+    def holds(self, batch: int | None) -> bool:
+        return batch is not None and batch <= self.log.latest().get("batch", -1)
 
     def read(self) -> DataFrame:
         """The present rows. Later writes do not change the returned DataFrame."""
@@ -41,19 +43,22 @@ class Table:
         return self._scan(commit, commit["folders"][-1:])
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> Self:
-        return self._store(self.log.latest(), [], rows, batch)
+        return self if self.holds(batch) else self._store(self.log.latest(), [], rows, batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> Self:
+    def append(self, rows: DataFrame, batch: int | None = None, **details) -> Self:
+        if self.holds(batch):
+            return self
         previous = self.log.latest()
-        return self._store(previous, previous.get("folders", []), rows, batch)
+        if len(previous.get("folders", [])) >= self.max_folders:
+            previous = self.replace(self.read()).log.latest()
+        return self._store(previous, previous.get("folders", []), rows, batch, **details)
 
     def _store(self, previous: dict, kept: list[str], rows: DataFrame, batch: int | None, **details) -> Self:
         """Write `rows` and commit them together with the folders in `kept`."""
-        held = previous.get("batch", -1)
-        if batch is None or batch > held:
-            written = self._write(rows, self.log.new_folder(previous))
-            details = {"schema": rows.schema.jsonValue(), "batch": held if batch is None else batch, **details}
-            self.log.commit(previous, kept + written, **details)
+        written = self._write(rows, self.log.new_folder(previous))
+        details.setdefault("schema", rows.schema.jsonValue())
+        details["batch"] = previous.get("batch", -1) if batch is None else batch
+        self.log.commit(previous, kept + written, **details)
         return self
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
@@ -100,14 +105,13 @@ class PartitionedTable(Table):
 class KeyedTable(Table):
     """A table that takes upserts and removals by key, at a cost that follows the size of the change.
 
-    Changes are stored beside the table and applied when it is read. After `max_changes` of them,
-    they are folded in. Null is a key like any other; a key may have several rows, which change together.
+    Changes are appended to the table and applied when it is read, until they are folded in. Null is
+    a key like any other; a key may have several rows, which change together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 16):
+        super().__init__(spark, path, max_folders)
         self.keys = list(keys)
-        self.max_changes = max_changes
 
     def read(self) -> DataFrame:
         commit = self.log.current()
@@ -124,13 +128,11 @@ class KeyedTable(Table):
         previous = self.log.latest()
         if not previous:
             return self.replace(rows, batch)
-        if len(previous["folders"]) > self.max_changes:
-            return self.replace(self.read()).upsert(rows, batch, removed)
         changes = rows
         if removed is not None:
             changes = rows.unionByName(removed.selectExpr(*self.keys, "true AS _removed"), allowMissingColumns=True)
         changes = changes.withColumn("_change", F.lit(previous["version"]).cast("long"))
-        return self._store(previous, previous["folders"], changes, batch, schema=rows.schema.jsonValue())
+        return self.append(changes, batch, schema=rows.schema.jsonValue())
 
 
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:

@@ -32,7 +32,8 @@ def stream_daily_collections(spark: SparkSession, source: Source, settings: Sett
     original, so a batch reads only the part of that table which its own dates span.
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, settings)
-    totals, seen = warehouse.table("streams", "daily_collections"), warehouse.table("streams", "seen_postings")
+    totals = warehouse.table("streams", "daily_collections")
+    seen = warehouse.table("streams", "seen_postings")
 
     def add(batch: DataFrame, number: int | None) -> None:
         unseen = batch.distinct()
@@ -64,7 +65,8 @@ def stream_commission(spark: SparkSession, source: Source, settings: Settings =
     sources, warehouse = Sources(spark, source), Warehouse(spark, settings)
     layer = f"streams/commission_{settings.one_client()}_{settings.as_of}"
     commission = warehouse.keyed_table(layer, "commission", ["invoice_id"])
-    received, slots = warehouse.table(layer, "payments"), warehouse.table(layer, "invoices")
+    received = warehouse.table(layer, "payments")
+    slots = warehouse.table(layer, "invoices")
     bands = bands_in_force(sources["commission_by_dpd"], settings.client_id, settings.as_of)
     if not slots.exists():
         invoices, known = sources["invoice"], known_cases(sources, settings)
@@ -82,4 +84,5 @@ def stream_commission(spark: SparkSession, source: Source, settings: Settings =
         commission.upsert(price(credit(matched), bands).select(COMMISSION_COLUMNS), number)
 
     stream = sources.stream("payment", settings.bytes_per_batch)
-    return keep_up(commission, payments_of_month(stream, cases_of(sources, settings), settings.as_of), rematch, settings)
+    payments = payments_of_month(stream, cases_of(sources, settings), settings.as_of)
+    return keep_up(commission, payments, rematch, settings)

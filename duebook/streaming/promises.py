@@ -33,7 +33,8 @@ def stream_broken_promises(spark: SparkSession, source: Source, settings: Settin
     not yet due, so the same stream serves any as-of date.
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, settings)
-    unpaid, paid_days = warehouse.keyed_table("streams", "unpaid_promises", PROMISE), warehouse.table("streams", "paid_days")
+    unpaid = warehouse.keyed_table("streams", "unpaid_promises", PROMISE)
+    paid_days = warehouse.table("streams", "paid_days")
     promises = sources.stream("promise", settings.bytes_per_batch).where("contact_date <= promise_date")
     payments = sources.stream("payment", settings.bytes_per_batch).where("payed_capital > 0")
     events = promises.select(*PROMISE, "promise_capital").unionByName(

@@ -2,7 +2,8 @@
 
 Spark's checkpoint remembers which files make up each micro-batch and replays an unfinished one
 after a stop. The tables remember the last batch they hold and skip it the second time. No stream
-has a watermark: a row counts however late it comes.
+has a watermark: a row counts however late it comes. Tables that are not streamed are read as they
+were when the job started.
 """
 
 from __future__ import annotations

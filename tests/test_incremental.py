@@ -41,7 +41,8 @@ def stop_at_commit(monkeypatch, table: str, after: bool):
         if doomed:
             raise ConnectionError("machine lost")
 
-    with monkeypatch.context() as patch, pytest.raises((ConnectionError, StreamingQueryException), match="machine lost"):
+    dies = pytest.raises((ConnectionError, StreamingQueryException), match="machine lost")
+    with monkeypatch.context() as patch, dies:
         patch.setattr(CommitLog, "commit", commit_and_die)
         yield
 

@@ -14,6 +14,7 @@ from duebook import Settings
 from duebook.jobs import JOBS
 from duebook.learning.behaviour import promise_histories
 from duebook.learning.swaps import DUE_SWAP, due_date_evidence
+from duebook.plans.promises.tracking import TERMS
 from duebook.sinks import Warehouse
 from duebook.sources import SCHEMAS, Sources
 from tests.brute_force import area_under_curve
@@ -61,7 +62,8 @@ def test_a_stored_model_scores_as_it_did_when_trained(spark, scored, sample, tra
 def test_promise_model_beats_ranking_by_amount(scored, sample):
     rows, outcomes = scored("promise_kept_model"), defined("promise_outcomes", sample)
     current = [row for row in outcomes if row["contact_date"] >= january(1) and row["promise_date"] <= january(31)]
-    assert sorted(row[:5] for row in rows) == sorted((*[*row.values()][:4], row["outcome"] == "kept") for row in current)
+    kept = {tuple(row[name] for name in ("case_id", *TERMS)): row["outcome"] == "kept" for row in current}
+    assert sorted((row[:4], row.kept) for row in rows) == sorted(kept.items())
     labels = [row.kept for row in rows]
     by_amount = area_under_curve(labels, [-row.promise_capital for row in rows])
     assert area_under_curve(labels, [row.p_kept for row in rows]) > by_amount + 0.1
@@ -95,11 +97,12 @@ def test_a_promise_is_described_only_by_the_days_before_it(at_scale, awkward, se
     promises = read_rows(awkward, "promise")
 
     def earlier(rows: list[dict], column: str, promise) -> int:
-        return sum(row["case_id"] == promise.case_id and (row[column] or date.max) < promise.contact_date for row in rows)
+        days = [row[column] for row in rows if row["case_id"] == promise.case_id and row[column]]
+        return sum(day < promise.contact_date for day in days)
 
     for promise in promise_histories(Sources(at_scale, awkward), settings).collect():
         assert promise.earlier_payments == earlier(payments, "payment_date", promise)
-        assert (promise.earlier_promises or 0) == earlier(promises, "contact_date", promise)
+        assert promise.earlier_promises == earlier(promises, "contact_date", promise)
 
 
 @pytest.mark.parametrize("job", ["due_swap_model", "promise_kept_model", "payment_propensity_model"])
@@ -153,8 +156,8 @@ def test_planted_import_errors_rank_first(either_plan, tmp_path):
     invoices = [invoice(n, 1, 70 + n) for n in range(50)] + [invoice(n, 2, 9000) for n in range(50, 80)]
     invoices += [invoice(100, 1, 9000), invoice(101, 2, 9000, due="10.07.2032"), {"invoice_id": 102}]
     cases = [{"case_id": 1, "client_id": 7}, {"case_id": 2, "client_id": 8}]
-    scores = JOBS["invoice_anomaly_scores"](either_plan, write_tables(tmp_path, collection_case=cases, invoice=invoices))
-    rows = scores.orderBy("score", ascending=False).collect()
+    folder = write_tables(tmp_path, collection_case=cases, invoice=invoices)
+    rows = JOBS["invoice_anomaly_scores"](either_plan, folder).orderBy("score", ascending=False).collect()
     assert len({(row.client_id, row.place) for row in rows}) == len(invoices)
     odd = {(row.invoice_id, row.place, row.oddest_trait) for row in rows[:2]}
     assert odd == {(100, 1, "amount"), (101, 1, "due_after_accrual")}

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from duebook.plans.commission.agency import agency_fact, client_statements, commission_all_clients
 from duebook.plans.commission.agency import commission_client_rerun as rerun_client
-from duebook.plans.monthly.models import MODELS, Build, BuildError
+from duebook.plans.monthly.build import Build, BuildError
+from duebook.plans.monthly.models import MODELS
 from duebook.plans.monthly.reports import build_and_publish, detail_report, publish_reports
 from duebook.plans.monthly.tables import commission_fact
 from duebook.sinks import Warehouse
@@ -33,7 +34,8 @@ def invoice(number: int, text: str, billed: str, owed: str, updated: int) -> dic
 
 def band(first: int, last: int, rate: str) -> dict:
     bounds = {"dpd_on_payment_day_from": first, "dpd_on_payment_day_to": last}
-    return {"client_id": 516, **bounds, "commission_rate": Decimal(rate), "date_from": january(1), "date_to": january(31)}
+    validity = {"date_from": january(1), "date_to": january(31)}
+    return {"client_id": 516, "commission_rate": Decimal(rate), **bounds, **validity}
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +67,7 @@ def read_csv(path: str) -> list[list[str]]:
 
 def test_fact_of_the_worked_month(spark, month, settings):
     fact = commission_fact(spark, month, settings)
-    columns = ["invoice_id", "data_vencimento", "dpd_final", "payment_id", "payed_capital_proporcional", "valor_comissao"]
+    columns = "invoice_id data_vencimento dpd_final payment_id payed_capital_proporcional valor_comissao".split()
     # Invoice 2 repeats title A, 5 was paid last month and finds no payment, and 6 is unpaid.
     expected = [
         (1, date(2023, 12, 10), 52, 12, Decimal("33.37"), Decimal("3.67")),
@@ -91,7 +93,7 @@ def test_tables_built_from_one_another_equal_their_definitions(either_plan, awkw
 
 
 def test_a_failed_table_keeps_its_old_version_and_holds_back_the_reports(spark, month, empty, settings, monkeypatch):
-    def fail_in_a_task(*inputs):
+    def fail_in_a_task(build):
         return spark.range(1).select(*(F.raise_error("id").cast("int").alias(name) for name in rollup.columns))
 
     first_run, rollup = build_and_publish(spark, month, settings).collect(), MODELS["invoice_rollup"]
@@ -101,8 +103,8 @@ def test_a_failed_table_keeps_its_old_version_and_holds_back_the_reports(spark,
         build_and_publish(spark, empty, settings)
     assert list(stop.value.failed) == ["invoice_rollup"]
     assert stop.value.skipped == ["daily_paid_totals", "payment_invoice_match", "commission_fact"]
-    counts = {name: build.table(name).read().count() for name in ("month_payments", "invoice_rollup", "commission_fact")}
-    assert counts == {"month_payments": 0, "invoice_rollup": 5, "commission_fact": 3}
+    counts = {"month_payments": 0, "invoice_rollup": 5, "commission_fact": 3}
+    assert {name: build.table(name).read().count() for name in counts} == counts
     assert build.warehouse.report("detail").read().count() == 3
     assert build_and_publish(spark, month, settings).collect() == first_run == [("01/2024", 3, Decimal("11.67"))]
 

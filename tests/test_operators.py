@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from decimal import Decimal
-from itertools import accumulate, pairwise, zip_longest
+from itertools import pairwise, zip_longest
 from random import Random
 
 import pytest
@@ -114,7 +114,8 @@ def test_latest_event_and_sum_within_period(either_plan):
     def own(key, first, last):
         return [(day, amount) for other, day, amount in events if other == key and first <= day <= last]
 
-    latest = per_group(["key"], [happened], lambda keys: attach_latest(asked, happened, keys, "last", ["day", "amount"]))
+    terms = ["day", "amount"]
+    latest = per_group(["key"], [happened], lambda keys: attach_latest(asked, happened, keys, "last", terms))
     assert_same_rows(latest, [(*row, *max(own(row[0], january(0), row[2]), default=(None, None))) for row in periods])
     bounds = ("first", "last")
     sums = per_group(["key"], [happened], lambda keys: sum_between(asked, happened, keys, bounds, "day", "amount"))
@@ -133,13 +134,15 @@ def test_filling_in_order_equals_handing_over_cent_by_cent(either_plan):
         return [n for _, n, amount in in_order for _ in range(int(amount / CENT))]
 
     pieces = Counter((key, *ids) for key in range(8) for ids in zip_longest(cents(supplies, key), cents(demands, key)))
-    sides = [frame(either_plan, rows, "key long, id long, amount decimal(18,2), day date") for rows in (supplies, demands)]
+    schema = "key long, id long, amount decimal(18,2), day date"
+    sides = [frame(either_plan, rows, schema) for rows in (supplies, demands)]
     filled = per_group(["key"], sides, lambda groups: fill_in_order(*sides, groups))
     assert_same_rows(filled, [(*piece, count * CENT) for piece, count in pieces.items() if piece[1] is not None])
 
 
 def test_apportioning_gives_spare_cents_to_the_largest_remainders(spark):
-    rows = [(1, n, Decimal("1.00"), Decimal(1)) for n in (3, 1, 2)] + [(2, 4, CENT, Decimal(1)), (2, 5, CENT, Decimal(2))]
+    rows = [(1, n, Decimal("1.00"), Decimal(1)) for n in (3, 1, 2)]
+    rows += [(2, 4, CENT, Decimal(1)), (2, 5, CENT, Decimal(2))]
     table = frame(spark, rows, "key long, n long, total decimal(28,2), weight decimal(28,2)")
     shares = per_group(["key"], [table], lambda groups: apportion(table, groups, [], "total", "weight", "n"))
     assert dict(shares.select("n", "share").collect()) == {1: 34 * CENT, 2: 33 * CENT, 3: 33 * CENT, 4: 0, 5: CENT}

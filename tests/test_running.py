@@ -25,7 +25,8 @@ def test_a_job_is_run_and_its_stored_fact_published(spark, awkward, tmp_path):
     main(["commission_fact", "--source", awkward, *store, "--client", "7", "--as-of", "2023-12-31", "--output", output])
     assert_as_defined(spark.read.parquet(output), "commission_fact", awkward, settings)
     main(["publish", *store, "--rows-per-file", "1"])
-    assert len(Warehouse(spark, settings).report("detail").files()) == len(defined("commission_fact", awkward, settings))
+    files = Warehouse(spark, settings).report("detail").files()
+    assert len(files) == len(defined("commission_fact", awkward, settings))
 
 
 def test_a_jobs_own_parameters_are_options(spark, awkward, capsys):

@@ -29,12 +29,12 @@ def test_a_table_can_be_rebuilt_from_itself_and_survives_a_failed_write(spark, t
     assert len(table.log.superseded()) == 2
 
 
-def test_a_replayed_batch_is_skipped(spark, tmp_path, pairs):
-    table = Table(spark, str(tmp_path))
-    for number, value in ((0, "a"), (1, "b"), (1, "b")):
-        table.append(pairs((number, value)), number)
-    assert_same_rows(table.read(), [(0, "a"), (1, "b")])
-    assert_same_rows(table.last_written(), [(1, "b")])
+def test_a_replayed_batch_is_skipped_also_when_folders_are_due_to_be_merged(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), max_folders=2)
+    for number in (0, 1, 1, 2, 2):
+        assert_same_rows(table.append(pairs((number, "a")), number).last_written(), [(number, "a")])
+    assert_same_rows(table.read(), [(0, "a"), (1, "a"), (2, "a")])
+    assert len(table.log.current()["folders"]) == 2
 
 
 def test_the_later_of_two_rival_writers_fails(spark, tmp_path):
@@ -55,7 +55,7 @@ def test_partitions_are_replaced_or_emptied_alone(spark, tmp_path, pairs):
 
 
 def test_upserts_and_removals_before_and_after_they_are_folded_in(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_folders=3)
     table.upsert(pairs((1, "a"), (1, "b"), (2, "c"), (None, "d")))
     table.upsert(pairs((1, "e"), (None, "f")), removed=pairs((2, None)))
     assert_same_rows(table.read(), [(1, "e"), (None, "f")])

@@ -60,7 +60,8 @@ def test_an_extract_holds_every_row_with_the_declared_types(spark, jdbc, tmp_pat
     assert_same_rows(sources["case_attribute"], [(1, 560, "5"), (1, 560, "5"), (None, 112, ""), (900, None, None)])
     posting = (1, 2, date(2024, 1, 31), Decimal("12.5"), date(2024, 2, 1), "08:05:00", None, "clerk")
     assert_same_rows(sources["payment"], [posting])
-    assert_same_rows(sources["invoice"], [(1, 2, "3", datetime(2024, 1, 31, 23, 59, 59), Decimal("9.99"), None, "NN: ç")])
+    bill = (1, 2, "3", datetime(2024, 1, 31, 23, 59, 59), Decimal("9.99"), None, "NN: ç")
+    assert_same_rows(sources["invoice"], [bill])
     assert sources["debtor"].isEmpty()
 
 
