@@ -24,17 +24,18 @@ BINS = 2 * REACH + 2
 
 
 def _doublings(value: str) -> str:
-    return f"sign({value}) * log2(1 + abs({value}))"
+    """About one step for each doubling of a SQL expression, on either side of 0."""
+    return f"asinh({value}) * log2(e())"
 
 
 TRAITS = {
-    "amount": _doublings("double(invoice_original_capital)"),
+    "amount": _doublings("invoice_original_capital"),
     "balance": "ceil(2 * try_divide(double(invoice_actual_capital), double(invoice_original_capital)))",
     "due_after_accrual": _doublings("datediff(vencimento_description, competencia_description) div 31"),
     "update_after_accrual": _doublings("floor(datediff(update_date, competencia_description) / 365)"),
     # The day of the import, as the days past due imply it, cannot lie after the last update.
     "dpd_against_dates": _doublings(
-        "least(bigint(datediff(update_date, vencimento_description)) - dpd_invoice, 0) / 30"
+        "greatest(bigint(dpd_invoice) - datediff(update_date, vencimento_description), 0) / 30"
     ),
     "text_length": _doublings("length(description)"),
     "title_length": "length(codigo_titulo) / 2",
@@ -50,18 +51,18 @@ def invoice_anomaly_scores(spark: SparkSession, source: Source, settings: Settin
     """
     sources = Sources(spark, source)
     fields = repair_dates(read_fields(sources["invoice"], settings.markers))
-    values = fields.withColumns({name: F.expr(value).cast("double") for name, value in TRAITS.items()})
-    bins = [f"{n * BINS} + {_bin(name)} AS {name}" for n, name in enumerate(TRAITS)]
-    binned = with_client(values.selectExpr("invoice_id", "case_id", *bins), sources["collection_case"])
-    invoices = checkpoint(binned.drop("case_known"))
-    surprises = [f"surprises[{name}]" for name in TRAITS]
-    oddest = " ".join(f"WHEN {surprise} THEN '{name}'" for name, surprise in zip(TRAITS, surprises))
-    scored = attach(invoices, _surprises(invoices), "client_id", null_safe=True).selectExpr(
+    traits = fields.selectExpr("invoice_id", "case_id", *(f"rint({value}) AS {name}" for name, value in TRAITS.items()))
+    invoices = checkpoint(with_client(traits, sources["collection_case"]).drop("case_known"))
+    binned = invoices.withColumns({name: _bin(name) + n * BINS for n, name in enumerate(TRAITS)})
+
+    surprises = {name: f"surprises[{name}]" for name in TRAITS}
+    oddest = " ".join(f"WHEN {surprise} THEN '{name}'" for name, surprise in surprises.items())
+    scored = attach(binned, _surprises(binned), "client_id", null_safe=True).selectExpr(
         "client_id",
         "case_id",
         "invoice_id",
-        f"{' + '.join(surprises)} AS score",
-        f"CASE greatest({', '.join(surprises)}) WHEN 0 THEN NULL {oddest} END AS oddest_trait",
+        f"{' + '.join(surprises.values())} AS score",
+        f"CASE greatest({', '.join(surprises.values())}) WHEN 0 THEN NULL {oddest} END AS oddest_trait",
     )
 
     def ranked(clients: Groups) -> DataFrame:
@@ -70,8 +71,8 @@ def invoice_anomaly_scores(spark: SparkSession, source: Source, settings: Settin
     return per_group(["client_id"], [invoices], ranked)
 
 
-def _bin(value: str) -> str:
-    return f"if({value} IS NULL, {BINS - 1}, {REACH} + int(rint(greatest({-REACH}, least({REACH}, {value})))))"
+def _bin(trait: str) -> Column:
+    return F.expr(f"if({trait} IS NULL, {BINS - 1}, {REACH} + int(greatest({-REACH}, least({REACH}, {trait}))))")
 
 
 def _surprises(invoices: DataFrame) -> DataFrame:

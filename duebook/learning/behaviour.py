@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import in_month
+from duebook.functions.dates import in_month, in_months
 from duebook.learning.classifier import Classifier, band, magnitude
 from duebook.operators.groups import Groups
 from duebook.plans.cash.ledger import current_payments
@@ -106,18 +106,28 @@ def payment_propensity_model(spark: SparkSession, source: Source, settings: Sett
 
 def case_standings(sources: Sources, months: Sequence[date]) -> DataFrame:
     """Each case as it stood on each of the first days `months`, and whether it `paid` in that month."""
-    month = F.explode(F.lit(list(months))).alias("month")
     payments = sources["payment"].where("payed_capital > 0").select("case_id", "payment_date")
-    events = payments.unionByName(sources["promise"], allowMissingColumns=True).select("*", month)
-    activity = events.groupBy("case_id", "month").agg(
-        F.expr("count_if(payment_date < month) AS payments"),
-        F.expr("count_if(payment_date < month AND payment_date >= add_months(month, -2)) AS recent_payments"),
-        F.expr("max(payment_date) FILTER (WHERE payment_date < month) AS last_payment_date"),
-        F.expr("count_if(contact_date < month) AS promises"),
-        F.expr("max(contact_date) FILTER (WHERE contact_date < month) AS last_contact_date"),
-        F.expr("max(promise_date) FILTER (WHERE contact_date < month) AS last_promise_date"),
-        F.expr("max(int(payment_date BETWEEN month AND last_day(month))) AS paid"),
+    events = payments.unionByName(sources["promise"], allowMissingColumns=True)
+    activity = events.groupBy("case_id").agg(F.array(*map(_standing, months)).alias("standings"))
+    return (
+        sources["collection_case"]
+        .join(activity, "case_id", "left")
+        .select("*", F.posexplode(F.lit(list(months))).alias("n", "month"))
+        .withColumn("standing", F.expr("standings[n]"))
+        .select("case_id", "case_statute_id", "month", "standing.*")
+        .fillna(0, ["payments", "recent_payments", "promises", "paid"])
+    )
+
+
+def _standing(month: date) -> Column:
+    """Aggregates a case's payments and promises to what was known of it on the first day of a month."""
+    paid_before, promised_before = F.col("payment_date") < month, F.col("contact_date") < month
+    return F.struct(
+        F.count_if(paid_before).alias("payments"),
+        F.count_if(in_months("payment_date", month_start(month, -2), month_start(month, -1))).alias("recent_payments"),
+        F.max(F.when(paid_before, F.col("payment_date"))).alias("last_payment_date"),
+        F.count_if(promised_before).alias("promises"),
+        F.max(F.when(promised_before, F.col("contact_date"))).alias("last_contact_date"),
+        F.max(F.when(promised_before, F.col("promise_date"))).alias("last_promise_date"),
+        F.max(in_month("payment_date", month).cast("int")).alias("paid"),
     )
-    cases = sources["collection_case"].select("case_id", "case_statute_id", month)
-    counts = ["payments", "recent_payments", "promises", "paid"]
-    return cases.join(activity, ["case_id", "month"], "left").fillna(0, counts)

@@ -11,6 +11,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from duebook.session import checkpoint
 from duebook.sinks import Warehouse
 
 FEATURE_SLOTS = 1 << 13
@@ -51,7 +52,7 @@ class Classifier:
         # One featureless example of each label keeps the fit finite when there are few labels or none.
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(f"int(id) AS {self.label}")
         rows = self._with_features(examples).select(self.label, *self._columns).unionByName(prior, True)
-        counted = rows.groupBy(rows.columns).count().sortWithinPartitions(rows.columns)
+        counted = checkpoint(rows.groupBy(rows.columns).count().sortWithinPartitions(rows.columns))
         hasher = FeatureHasher(inputCols=self._columns, outputCol="features", numFeatures=FEATURE_SLOTS)
         regression = LogisticRegression(
             labelCol=self.label, weightCol="count", maxIter=MAX_ITERATIONS, regParam=REGULARISATION, tol=TOLERANCE

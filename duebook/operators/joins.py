@@ -34,8 +34,8 @@ def attach(
 
     how: any join that never keeps an unmatched lookup row: 'left', 'inner', 'left_semi', 'left_anti'.
     null_safe: let null keys match one another.
-    skewed_like: the table in which to look for hot keys where `rows` are costly to compute. A stream
-        cannot be searched; adaptive execution splits the oversized partitions of its batches.
+    skewed_like: the table in which to look for hot keys, where `rows` are costly to compute or are
+        a stream. Keys that turn hot later are left to the skew join of adaptive execution.
     """
     keys = [on] if isinstance(on, str) else list(on)
     searched = rows if skewed_like is None else skewed_like

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The monthly run alone generates several hundred classes; Spark keeps 100 by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods beyond this size, which parsing a whole description can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -29,13 +29,14 @@ def invoice_intake(warehouse: Warehouse) -> PartitionedTable:
 
 def stream_invoice_intake(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Extract and repair the fields of invoices as they arrive, and set unusable ones aside with their text."""
-    sources, intake = Sources(spark, source), invoice_intake(Warehouse(spark, settings))
+    sources = Sources(spark, source)
+    intake = invoice_intake(Warehouse(spark, settings))
     fields = repair_dates(read_fields(sources.stream("invoice", settings.bytes_per_batch), settings.markers))
     route = """CASE WHEN case_known IS NULL THEN 'unknown_case'
                     WHEN vencimento_description IS NULL THEN 'no_due_date'
                     ELSE 'accepted' END"""
-    routed = with_client(fields, sources["collection_case"]).withColumn("route", F.expr(route))
-    rows = routed.selectExpr(
+    owned = with_client(fields, sources["collection_case"], skewed_like=sources["invoice"])
+    rows = owned.withColumn("route", F.expr(route)).selectExpr(
         *INTAKE_COLUMNS,
         "if(route = 'accepted', NULL, description) AS description",
         f"if(route = 'accepted', '{STAGING}', '{QUARANTINE}') AS destination",

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.dates import in_month
 from duebook.functions.money import money_sum
 from duebook.operators.groups import Groups, per_group
-from duebook.operators.joins import join_null_safe
+from duebook.operators.joins import attach, join_null_safe
 from duebook.plans.monthly.cases import cases_of, known_cases, per_case, with_client
 from duebook.plans.monthly.fact import credit
 from duebook.plans.monthly.invoices import with_details
-from duebook.plans.monthly.matching import PAYMENT_ORDER, SLOT, invoice_slots, payments_of_month
+from duebook.plans.monthly.matching import PAYMENT_ORDER, SLOT, invoice_slots
 from duebook.plans.monthly.rates import bands_in_force, price
 from duebook.settings import DEFAULTS, Settings
 from duebook.sinks import Warehouse
@@ -83,6 +84,6 @@ def stream_commission(spark: SparkSession, source: Source, settings: Settings =
         matched = slots.read().join(per_group(["case_id"], [stored], positions), SLOT)
         commission.upsert(price(credit(matched), bands).select(COMMISSION_COLUMNS), number)
 
-    stream = sources.stream("payment", settings.bytes_per_batch)
-    payments = payments_of_month(stream, cases_of(sources, settings), settings.as_of)
+    of_month = sources.stream("payment", settings.bytes_per_batch).where(in_month("payment_date", settings.as_of))
+    payments = attach(of_month, cases_of(sources, settings), "case_id", "left_semi", skewed_like=sources["payment"])
     return keep_up(commission, payments, rematch, settings)

@@ -56,7 +56,8 @@ def test_filters_reach_the_files(spark, sample, settings, plan):
     text = plan(fact_rows(Sources(spark, sample), settings))
     assert all("EqualTo(client_id,516)" in scan for scan in scans(text, "collection_case") + scans(text, "promise"))
     assert "GreaterThanOrEqual(payment_date,2024-01-01)" in scans(text, "payment")[0]
-    assert "EqualTo(case_attribute_type_id,560)" in scans(text, "case_attribute")[0]
+    [attributes] = scans(plan(rolled_up_invoices(Sources(spark, sample), settings)), "case_attribute")
+    assert "EqualTo(case_attribute_type_id,560)" in attributes
 
 
 def test_only_lookups_are_broadcast_and_only_while_they_are_small(spark, unbroadcast, sample, settings, plan):
