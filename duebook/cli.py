@@ -1,4 +1,4 @@
-"""The command line: one command per job, and three around them."""
+"""The command line: one command per job, and four around them."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from duebook.jobs import JOBS, TOPICS, Job, summary
+from duebook.plans.monthly.models import MODELS
 from duebook.plans.monthly.reports import ROWS_PER_FILE, publish_reports
 from duebook.session import build_session
 from duebook.settings import DEFAULTS, Markers, Settings
 from duebook.sinks import Warehouse
+from duebook.sinks.database import export_tables
 from duebook.sources import BUILD_SOURCES
 from duebook.sources.database import CONNECTIONS, extract_tables
 
@@ -36,8 +36,13 @@ def _list(arguments: Namespace) -> None:
 
 def _extract(arguments: Namespace) -> None:
     names = {table: table for table in BUILD_SOURCES} | dict(arguments.table)
-    jdbc = {"url": arguments.url, **dict(arguments.option)}
-    extract_tables(build_session(), jdbc, names, arguments.to, arguments.connections)
+    extract_tables(build_session(), _jdbc(arguments), names, arguments.to, arguments.connections)
+
+
+def _export(arguments: Namespace) -> None:
+    warehouse = Warehouse(build_session(), Settings(warehouse=arguments.warehouse))
+    tables = [(MODELS[name].layer, name) for name in arguments.table or MODELS]
+    export_tables(warehouse, _jdbc(arguments), tables, arguments.connections)
 
 
 def _publish(arguments: Namespace) -> None:
@@ -57,12 +62,9 @@ def _run(arguments: Namespace) -> None:
         poll_every=arguments.poll_every,
     )
     own = {parameter.name: getattr(arguments, parameter.name) for parameter in _own_parameters(job)}
-    _deliver(job(build_session(), arguments.source, settings, **own), arguments.output)
-
-
-def _deliver(result: DataFrame, folder: str | None) -> None:
-    if folder:
-        result.write.parquet(folder)
+    result = job(build_session(), arguments.source, settings, **own)
+    if arguments.output:
+        result.write.parquet(arguments.output)
     else:
         result.show(truncate=False)
 
@@ -74,12 +76,17 @@ def _parser() -> ArgumentParser:
 
     extract = commands.add_parser("extract", help="copy the source tables from a database into a new folder")
     extract.set_defaults(action=_extract)
-    extract.add_argument("--url", required=True, help="the database's JDBC URL")
+    _add_database_options(extract)
     extract.add_argument("--to", required=True, metavar="FOLDER")
-    extract.add_argument("--connections", type=int, default=CONNECTIONS, help="parallel reads per table")
-    pairs = {"type": _pair, "action": "append", "default": []}
-    extract.add_argument("--table", metavar="SOURCE=NAME", help="a table with another name in the database", **pairs)
-    extract.add_argument("--option", metavar="KEY=VALUE", help="an option of Spark's JDBC reader", **pairs)
+    extract.add_argument(
+        "--table", metavar="SOURCE=NAME", type=_pair, action="append", default=[], help="its name in the database"
+    )
+
+    export = commands.add_parser("export", help="copy the stored tables of the monthly build into a database")
+    export.set_defaults(action=_export)
+    _add_database_options(export)
+    export.add_argument("--warehouse", required=True, metavar="FOLDER")
+    export.add_argument("--table", choices=MODELS, metavar="NAME", action="append", help="all twelve by default")
 
     publish = commands.add_parser("publish", help="publish both reports from the fact as it is stored")
     publish.set_defaults(action=_publish)
@@ -99,7 +106,7 @@ def _add_job_options(command: ArgumentParser, job: Job) -> None:
     command.add_argument("--reports", metavar="FOLDER", help="where reports go; under the warehouse by default")
     command.add_argument("--output", metavar="FOLDER", help="a new folder for the result, which is otherwise shown")
     command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="today by default")
-    command.add_argument("--client", type=int, default=DEFAULTS.client_id)
+    command.add_argument("--client", type=_client, default=DEFAULTS.client_id, help="an id, or 'all'")
     command.add_argument("--attribute-type", type=int, default=DEFAULTS.attribute_type)
     command.add_argument("--ignore-case", action="store_true", help="match markers in any letter case")
     command.add_argument("--read-unmarked", action="store_true", help="read a field by position without its marker")
@@ -109,11 +116,25 @@ def _add_job_options(command: ArgumentParser, job: Job) -> None:
         command.add_argument(option, type=PARSERS[parameter.annotation], default=parameter.default)
 
 
+def _add_database_options(command: ArgumentParser) -> None:
+    command.add_argument("--url", required=True, help="the database's JDBC URL")
+    command.add_argument("--connections", type=int, default=CONNECTIONS, help="how many are open at a time")
+    command.add_argument("--option", metavar="KEY=VALUE", type=_pair, action="append", default=[], help="a JDBC option")
+
+
+def _jdbc(arguments: Namespace) -> dict[str, str]:
+    return {"url": arguments.url, **dict(arguments.option)}
+
+
 def _own_parameters(job: Job) -> list[inspect.Parameter]:
     """What a job takes beyond session, source and settings."""
     return list(inspect.signature(job).parameters.values())[3:]
 
 
+def _client(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value

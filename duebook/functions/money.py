@@ -29,8 +29,9 @@ def prorate(amount: str, part: str, whole: str) -> Column:
     Decimal division would round to six places first and so tip some amounts over the half cent;
     integer division does not.
     """
-    cents = f"(100 * abs({amount}) * {part} + 0.5 * {whole}) div {whole}"
-    return money(f"if({amount} < 0, -0.01, 0.01) * ({cents})")
+    half_cents = f"CAST(200 * abs({amount}) AS decimal(30,0))"
+    share_in_cents = f"({half_cents} * {part} + {whole}) div (2 * {whole})"
+    return money(f"if({amount} < 0, -0.01, 0.01) * ({share_in_cents})")
 
 
 def apply_rate(amount: str, rate: str) -> Column:

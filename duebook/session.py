@@ -9,28 +9,38 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The monthly run alone generates several hundred classes; Spark keeps 100 by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# No result depends on these, and whatever the cluster sets takes precedence.
+TUNING_DEFAULTS = {
     # Split a join partition from twice the median on, rather than five times.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hashing instead of sorting when every partition of the lookup side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The monthly run alone generates several hundred classes; Spark keeps 100 by default.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets methods beyond this size, which parsing a whole description can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with `SESSION_DEFAULTS`, overridden by `conf`."""
-    builder = SparkSession.builder.appName("duebook").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session that is tuned for these jobs, except where `conf` says otherwise."""
+    builder = SparkSession.builder.appName("duebook").config(map={**STARTUP_SETTINGS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, TUNING_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Fill in the settings that the session leaves open, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,11 +8,11 @@ were when the job started.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from duebook.session import set_defaults
 from duebook.settings import Settings
 from duebook.sinks import Table
 
@@ -45,8 +45,13 @@ def keep_up(
     spark = stream.sparkSession
     trigger = {"processingTime": settings.poll_every} if settings.poll_every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    with _defaults(spark, STATE_DEFAULTS):
+    # A query copies the settings as it starts, after which the session gets its own back.
+    borrowed = set_defaults(spark, STATE_DEFAULTS)
+    try:
         query = writer.option("checkpointLocation", table.log.locate("_stream")).start()
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
@@ -54,16 +59,3 @@ def keep_up(
     if not table.exists():
         apply(spark.createDataFrame([], stream.schema), None)
     return table.read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as a starting query copies them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -26,6 +26,13 @@ def merge_overlapping(sets: Iterable[Iterable]) -> set[frozenset]:
     return set(group_of.values())
 
 
+def subset_sums(amounts: Iterable) -> set:
+    sums = {0}
+    for amount in amounts:
+        sums |= {total + amount for total in sums}
+    return sums
+
+
 def area_under_curve(labels: Sequence[int], scores: Sequence) -> float:
     """The share of pairs of a positive and a negative example that the scores order rightly; ties count half."""
     positives, negatives = ([score for own, score in zip(labels, scores) if own == label] for label in (1, 0))

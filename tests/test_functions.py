@@ -142,7 +142,8 @@ def test_shares_and_commissions_equal_exact_fractions(spark):
 
     random = Random(1)
     # The third lies a hair below half a cent, which a quotient of six places would round up.
-    cents = [(1, 1, 2), (-1, 1, 2), (1, 49_999_999, 100_000_000), (10010, 1, 3), (0, 5, 5), (10**15, 10**15, 10**17)]
+    cents = [(1, 1, 2), (-1, 1, 2), (1, 49_999_999, 100_000_000), (10010, 1, 3), (0, 5, 5)]
+    cents += [(10**18 - 1, 2 * 10**18 - 2, 10**20)]
     cents += [(random.randint(-9999, 9999), part, part + random.randrange(9)) for part in range(1, 300)]
     rows = [(*(Decimal(value) / 100 for value in row), Decimal("0.125")) for row in cents]
     amounts = spark.createDataFrame(rows, "paid decimal(18,2), part decimal(28,2), whole decimal(38,2), r decimal(9,4)")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
+from functools import cache
 
 import pytest
 
 from duebook.jobs import JOBS
-from tests.brute_force import accept_in_order, merge_overlapping
+from tests.brute_force import accept_in_order, merge_overlapping, subset_sums
 from tests.support import assert_same_rows, defined, january, write_tables
 
 
@@ -19,6 +20,20 @@ def scenario(request):
     return tuple(map(request.getfixturevalue, request.param))
 
 
+@pytest.fixture(scope="module")
+def invoice_sets(spark):
+    """The rows of `invoice_set_match` for a folder of tables, by payment."""
+
+    @cache
+    def by_payment(folder: str) -> dict[int, list]:
+        sets = defaultdict(list)
+        for row in JOBS["invoice_set_match"](spark, folder).collect():
+            sets[row.payment_id].append(row)
+        return sets
+
+    return by_payment
+
+
 def test_nearest_date_match(scenario):
     columns = ["gap_days", "payment_id", "invoice_id", "case_id", "amount"]
     candidates = [tuple(row[name] for name in columns) for row in defined("nearest_date_candidates", scenario[1])]
@@ -59,13 +74,11 @@ def test_percentiles_are_within_one_percent_of_rank(scenario):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_invoice_sets_add_up_and_never_share_an_invoice(spark, request, tables):
+def test_invoice_sets_add_up_and_never_share_an_invoice(invoice_sets, request, tables):
     folder = request.getfixturevalue(tables)
     invoices = {row["invoice_id"]: row for row in defined("numbered_invoices", folder)}
     ledger = {row["payment_id"]: row for row in defined("payment_ledger_upsert", folder)}
-    sets = defaultdict(list)
-    for row in JOBS["invoice_set_match"](spark, folder).collect():
-        sets[row.payment_id].append(row)
+    sets = invoice_sets(folder)
     assert set(sets) == {number for number, payment in ledger.items() if (payment["payed_capital"] or 0) > 0}
     explained = {number: rows for number, rows in sets.items() if rows[0].basis != "unexplained"}
     assert any(len(rows) > 1 for rows in explained.values())
@@ -77,6 +90,21 @@ def test_invoice_sets_add_up_and_never_share_an_invoice(spark, request, tables):
         assert {row.set_size for row in rows} == {len(rows)}
 
 
+def test_trying_every_subset_would_explain_hardly_any_more_payments(invoice_sets, sample):
+    sets = invoice_sets(sample).values()
+    taken = {row.invoice_id for rows in sets for row in rows}
+    free = defaultdict(list)
+    for invoice in defined("numbered_invoices", sample):
+        if invoice["invoice_id"] not in taken and invoice["update_date"]:
+            free[invoice["case_id"]].append((invoice["update_date"], invoice["valor_pago"]))
+    missed = 0
+    for payment, *_ in sets:
+        if payment.basis == "unexplained" and payment.payment_date:
+            near = [paid for day, paid in free[payment.case_id] if abs(day - payment.payment_date).days <= 5]
+            missed += payment.payed_capital in subset_sums(near)
+    assert missed < 0.01 * sum(len(rows) > 1 for rows in sets)
+
+
 def test_planted_invoice_sets_are_recovered(spark, tmp_path):
     paid = [(10, 10), (25, 10), (7, 20), (40, 10), (11, 28), (13, 28), (17, 28)]
     invoices = [

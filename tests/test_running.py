@@ -8,7 +8,7 @@ import pytest
 
 from duebook.cli import main
 from duebook.jobs import JOBS
-from duebook.session import checkpoint, shared_folder
+from duebook.session import checkpoint, set_defaults, shared_folder
 from duebook.settings import Settings, month_end, month_ends
 from duebook.sinks import Warehouse
 from tests.support import assert_as_defined, defined
@@ -50,3 +50,9 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+def test_defaults_yield_to_what_the_session_sets(spark):
+    session, own, other = spark.newSession(), "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    assert set_defaults(session, {own: "77", other: "1m"}) == [other]
+    assert (session.conf.get(own), session.conf.get(other)) == (spark.conf.get(own), "1m")

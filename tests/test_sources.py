@@ -1,4 +1,4 @@
-"""Reading and checking the source tables."""
+"""Reading and checking the source tables, and the way from and to a database."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.cli import main
 from duebook.jobs import JOBS
 from duebook.sources import BUILD_SOURCES, SchemaError, Sources
 from duebook.sources.database import extract_tables, read_table
@@ -69,3 +70,12 @@ def test_a_database_table_is_read_in_parallel_and_checked(spark, jdbc):
     assert read_table(spark, jdbc, "case_attribute", "attributes", connections=3).rdd.getNumPartitions() == 3
     with pytest.raises(SchemaError, match="debtors.persons_born_number is missing"):
         read_table(spark, jdbc, "persons", "debtors")
+
+
+def test_an_export_replaces_the_rows_of_the_last(spark, jdbc, awkward, settings):
+    fact = JOBS["commission_fact"](spark, awkward, settings).collect()
+    for _ in range(2):
+        main(["export", "--url", jdbc["url"], "--warehouse", settings.warehouse, "--table", "commission_fact"])
+    # JDBC dates follow the historical calendar, which skips from 4 to 15 October 1582.
+    expected = [[date(1582, 10, 15) if cell == date(1582, 10, 10) else cell for cell in row] for row in fact]
+    assert_same_rows(spark.read.jdbc(jdbc["url"], "marts.commission_fact"), expected)
