@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from string import ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The last day of each phase, and the commission percent printed in its label. The rate that is
-# applied comes from the client's schedule and may differ.
-LAST_DAYS = (30, 60, 90, 120, 180, 240, 270, 300, 330, 360, 540, 720, 1440, 1800, 99999)
-PERCENTS = (6, 11, 13, 15, 18, 20, 21, 22, 24, 28, 30, 35, 40, 40, 40)
-
 
 class Phase(NamedTuple):
     letter: str
@@ -25,7 +19,25 @@ class Phase(NamedTuple):
         return f"{self.letter} - {self.first_day} A {self.last_day} | {self.percent}%"
 
 
-PHASES = tuple(map(Phase, ascii_uppercase, (1, *(day + 1 for day in LAST_DAYS)), LAST_DAYS, PERCENTS))
+# Each phase's inclusive range of days past due, and the commission percent printed in its label.
+# The rate that is applied comes from the client's schedule and may differ.
+PHASES = (
+    Phase("A", 1, 30, 6),
+    Phase("B", 31, 60, 11),
+    Phase("C", 61, 90, 13),
+    Phase("D", 91, 120, 15),
+    Phase("E", 121, 180, 18),
+    Phase("F", 181, 240, 20),
+    Phase("G", 241, 270, 21),
+    Phase("H", 271, 300, 22),
+    Phase("I", 301, 330, 24),
+    Phase("J", 331, 360, 28),
+    Phase("K", 361, 540, 30),
+    Phase("L", 541, 720, 35),
+    Phase("M", 721, 1440, 40),
+    Phase("N", 1441, 1800, 40),
+    Phase("O", 1801, 99999, 40),
+)
 
 
 def phase_label(days_late: str) -> Column:

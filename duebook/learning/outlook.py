@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import in_month
 from duebook.functions.money import money_sum
 from duebook.functions.phases import phase_label
-from duebook.operators.groups import Groups
+from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach_ranges
-from duebook.plans.monthly.cases import cases_of, per_case
+from duebook.plans.monthly.cases import cases_of
 from duebook.plans.monthly.fact import credit
 from duebook.plans.monthly.invoices import rolled_up_invoices
 from duebook.plans.monthly.matching import INVOICE_ORDER, SLOT, number_paid_invoices, payment_slots
@@ -115,6 +115,6 @@ def _credited_shares(invoices: DataFrame, sources: Sources, settings: Settings)
         return numbered.join(payment_slots(cases, payments, cases_of(sources, settings)), SLOT, "left")
 
     recovered = F.sum(F.when(in_month("update_date", settings.as_of), F.col("valor_pago"))).alias("recovered")
-    clients = credit(per_case(sources, ["invoice", "payment"], slots)).groupBy("client_id")
+    clients = credit(per_group(["case_id"], [paid, payments], slots)).groupBy("client_id")
     totals = clients.agg(money_sum("payed_capital_proporcional").alias("credited"), recovered).where("recovered > 0")
     return totals.selectExpr("client_id", "least(greatest(double(credited) / recovered, 0), 1) AS credited_share")

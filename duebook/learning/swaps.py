@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_parts_differ, parse_day_first, parse_month_first
 from duebook.learning.classifier import Classifier
+from duebook.operators.sizes import spread
 from duebook.plans.monthly.invoices import read_fields
 from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Markers, Settings
@@ -34,7 +35,7 @@ def due_swap_model(spark: SparkSession, source: Source, settings: Settings = DEF
     """
     sources = Sources(spark, source)
     reviews = sources["due_date_review"].where(F.col("review_date") < settings.month_start)
-    evidence = checkpoint(due_date_evidence(sources["invoice"], settings.markers))
+    evidence = checkpoint(due_date_evidence(spread(sources["invoice"]), settings.markers))
     model = DUE_SWAP.train(evidence.join(reviews, "invoice_id"), Warehouse(spark, settings))
     return DUE_SWAP.score(evidence, model).select("invoice_id", "rule_swapped", "p_swapped")
 

@@ -25,9 +25,9 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return stored_bytes(lookup) <= threshold
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Hand a small table to all cores ahead of costly work on each row. Any other is left as it is."""
-    spark = rows.sparkSession
-    if stored_bytes(rows) not in UNSPLIT_BYTES:
-        return rows
-    return rows.repartition(min(spark.sparkContext.defaultParallelism, task_count(spark)), key)
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores by its first column, ahead of costly work per row; leave any other."""
+    spark = table.sparkSession
+    if stored_bytes(table) not in UNSPLIT_BYTES:
+        return table
+    return table.repartition(min(spark.sparkContext.defaultParallelism, task_count(spark)), table.columns[0])

@@ -20,7 +20,7 @@ ROWS_PER_TASK = "spark.duebook.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 # Tables whose files take no more than this many bytes for each row of one task are not searched.
 UNSEARCHED_BYTES_PER_ROW = 32
-# Keys looked at per hot key's worth of rows: enough to know its size within about 5%.
+# Keys sampled per task's worth of rows: enough to know the size of a hot key within about 5%.
 SAMPLED_KEYS = 400
 
 
@@ -51,16 +51,23 @@ def rows_per_task(spark: SparkSession) -> int:
 def find_hot_keys(columns: Sequence[str], tables: Sequence[DataFrame]) -> HotKeys:
     """The keys with more rows in `tables` than `rows_per_task` and than half a task's even share.
 
-    Only the key columns are read. There are at most two such keys per task, and the sample that
-    finds them has `SAMPLED_KEYS` rows for each, so neither grows with the data.
+    Only the key columns are read, and only a sample of them is counted. There are at most two such
+    keys per task, so the result does not grow with the data.
     """
     spark, columns = tables[0].sparkSession, tuple(columns)
-    if sum(map(stored_bytes, tables)) <= rows_per_task(spark) * UNSEARCHED_BYTES_PER_ROW:
+    limit = rows_per_task(spark)
+    if sum(map(stored_bytes, tables)) <= limit * UNSEARCHED_BYTES_PER_ROW:
         return HotKeys(columns)
-    keys = reduce(DataFrame.union, (table.select(*columns) for table in tables))
     most = 2 * task_count(spark)
-    limit = max(rows_per_task(spark), keys.count() / most)
     fraction = min(1.0, SAMPLED_KEYS / limit)
-    sizes = keys.sample(fraction, seed=0).groupBy(*columns).agg(F.count("*").alias("_rows"))
-    hot = sizes.where(F.col("_rows") > limit * fraction).orderBy(F.desc("_rows")).drop("_rows")
-    return HotKeys(columns, tuple(map(tuple, hot.take(most))))
+    large = (
+        reduce(DataFrame.union, (table.select(*columns) for table in tables))
+        .sample(fraction, seed=0)
+        .groupingSets([columns, []], *columns)
+        .agg(F.count("*").alias("_rows"), F.grouping_id().alias("_is_total"))
+        .where(F.col("_rows") > limit * fraction)
+        .orderBy(F.desc("_is_total"), F.desc("_rows"))
+        .take(1 + most)
+    )
+    hot = (key[: len(columns)] for key in large[1:] if key["_rows"] * most > large[0]["_rows"])
+    return HotKeys(columns, tuple(hot))

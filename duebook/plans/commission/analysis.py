@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money, money_sum, ratio
@@ -23,9 +23,17 @@ def commission_cube(spark: SparkSession, source: Source, settings: Settings = DE
     be added up like any other figure, and no sixteenfold copy of the fact is shuffled.
     """
     sources, settings = Sources(spark, source), settings.for_all_clients()
-    case, invoice = ["client_id", "case_id"], ["fase", "status_pagamento"]
-    per_case = priced_invoices(sources, settings).groupingSets(_cube(case, *invoice), *case, *invoice)
-    case_cells = per_case.agg(
+    of_invoice = ["fase", "status_pagamento"]
+    of_case = ["client_id", "documento_tipo"]
+    figures = {
+        "fact_rows": F.sum("fact_rows"),
+        "cases": F.sum("cases"),
+        "credited": money_sum("credited"),
+        "commission": money_sum("commission"),
+    }
+    totals = [total.alias(name) for name, total in figures.items()]
+
+    per_case = _cube(priced_invoices(sources, settings), ["client_id", "case_id"], *of_invoice).agg(
         F.expr("4 * grouping(fase) + grouping(status_pagamento) AS left_out"),
         F.expr("count(*) AS fact_rows"),
         F.expr("1L AS cases"),
@@ -33,15 +41,12 @@ def commission_cube(spark: SparkSession, source: Source, settings: Settings = DE
         F.expr("sum(valor_comissao) AS commission"),
     )
     debtors = classify_debtors(cases_of(sources, settings), sources["debtor"], sources["persons"])
-    counts = [F.sum(figure).alias(figure) for figure in ("fact_rows", "cases")]
-    figures = counts + [money_sum(figure).alias(figure) for figure in ("credited", "commission")]
-    kept, owner = ["left_out", *invoice], ["client_id", "documento_tipo"]
-    cells = case_cells.join(debtors, "case_id", "left").groupBy(*kept, *owner).agg(*figures)
-    cube = cells.groupingSets(_cube(kept, *owner), *kept, *owner).agg(
-        F.expr("8 * grouping(client_id) + 2 * grouping(documento_tipo) AS also_left_out"), *figures
+    cells = per_case.join(debtors, "case_id", "left").groupBy("left_out", *of_invoice, *of_case).agg(*totals)
+    cube = _cube(cells, ["left_out", *of_invoice], *of_case).agg(
+        F.expr("8 * grouping(client_id) + 2 * grouping(documento_tipo) AS also_left_out"), *totals
     )
-    return cube.withColumn("left_out", F.expr("left_out + also_left_out")).select(
-        "left_out client_id fase documento_tipo status_pagamento fact_rows cases credited commission".split()
+    return cube.selectExpr(
+        "left_out + also_left_out AS left_out", "client_id", "fase", "documento_tipo", "status_pagamento", *figures
     )
 
 
@@ -89,5 +94,6 @@ def _earning(sources: Sources, settings: Settings, *per: str) -> DataFrame:
     return totals.where("commission > 0")
 
 
-def _cube(kept: list[str], first: str, second: str) -> list[list[str]]:
-    return [[*kept, first, second], [*kept, first], [*kept, second], kept]
+def _cube(rows: DataFrame, kept: list[str], first: str, second: str) -> GroupedData:
+    """Group by the columns `kept` together with both, either and neither of two more."""
+    return rows.groupingSets([[*kept, first, second], [*kept, first], [*kept, second], kept], *kept, first, second)

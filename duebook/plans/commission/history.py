@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import in_months
 from duebook.functions.money import money
-from duebook.operators.groups import Groups
-from duebook.plans.monthly.cases import of_client, per_case
+from duebook.operators.groups import Groups, per_group
+from duebook.plans.monthly.cases import of_client
 from duebook.plans.monthly.fact import credit
 from duebook.plans.monthly.invoices import with_details
 from duebook.plans.monthly.matching import SLOT, active_cases, invoice_slots, payment_slots
@@ -27,10 +27,18 @@ log = logging.getLogger(__name__)
 
 # A year, and the same month of the year before.
 HISTORY_MONTHS = 13
-HISTORY_COLUMNS = (
-    "data_carga case_id invoice_id valor_pago dpd_final fase payment_id payed_capital_proporcional commission_rate "
-    "valor_comissao"
-).split()
+HISTORY_COLUMNS = [
+    "data_carga",
+    "case_id",
+    "invoice_id",
+    "valor_pago",
+    "dpd_final",
+    "fase",
+    "payment_id",
+    "payed_capital_proporcional",
+    "commission_rate",
+    "valor_comissao",
+]
 STATE_COLUMNS = ("payment_id", "fase", "commission")
 
 
@@ -51,7 +59,7 @@ def priced_history(sources: Sources, settings: Settings, days: Sequence[date]) -
     months = "array_union(nvl(map_keys(payments), array()), array(last_day(update_date)))"
     as_of = F.create_map(*(F.lit(value) for day in days for value in (month_end(day), day)))
     dated = (
-        per_case(sources, ["invoice", "payment"], slots)
+        per_group(["case_id"], [sources["invoice"], payments], slots)
         .withColumn("month", F.explode(F.expr(months)))
         .withColumns({"data_carga": as_of[F.col("month")], "payment": F.expr("payments[month]")})
         .where("data_carga IS NOT NULL")

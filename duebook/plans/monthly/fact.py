@@ -16,13 +16,44 @@ from duebook.plans.monthly.rates import bands_in_force, price
 from duebook.settings import Settings
 from duebook.sources import Sources
 
-FACT_COLUMNS = (
-    "case_id ref_number client_ref_number invoice_id invoice_number original_capital_total actual_capital_total "
-    "valor_pago status_pagamento competencia vencimento_original data_vencimento codigo_titulo dpd_invoice live_dpd "
-    "dpd_final fase update_date promise_date promise_capital contact_date case_statute_id persons_born_number "
-    "documento_tipo payment_id payment_date payed_capital_original payed_capital_proporcional commission_rate "
-    "valor_comissao payment_insert_date payment_insert_time pay_insert_filename payment_insert_user data_carga"
-).split()
+# The columns of the fact, in the order in which the detail report shows them.
+FACT_COLUMNS = [
+    "case_id",
+    "ref_number",
+    "client_ref_number",
+    "invoice_id",
+    "invoice_number",
+    "original_capital_total",
+    "actual_capital_total",
+    "valor_pago",
+    "status_pagamento",
+    "competencia",
+    "vencimento_original",
+    "data_vencimento",
+    "codigo_titulo",
+    "dpd_invoice",
+    "live_dpd",
+    "dpd_final",
+    "fase",
+    "update_date",
+    "promise_date",
+    "promise_capital",
+    "contact_date",
+    "case_statute_id",
+    "persons_born_number",
+    "documento_tipo",
+    "payment_id",
+    "payment_date",
+    "payed_capital_original",
+    "payed_capital_proporcional",
+    "commission_rate",
+    "valor_comissao",
+    "payment_insert_date",
+    "payment_insert_time",
+    "pay_insert_filename",
+    "payment_insert_user",
+    "data_carga",
+]
 
 
 def of_month(invoices: DataFrame, as_of: date) -> DataFrame:

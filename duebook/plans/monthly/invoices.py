@@ -34,7 +34,7 @@ _DATE_TEXTS = ("competencia_raw", "vencimento_raw")
 def read_fields(invoices: DataFrame, markers: Markers) -> DataFrame:
     """Add the title code, accrual date text, due date text and days past due of each description."""
     capitals = {"original_capital": "invoice_original_capital", "actual_capital": "invoice_actual_capital"}
-    return spread(invoices.withColumnsRenamed(capitals), "case_id").withColumns(
+    return invoices.withColumnsRenamed(capitals).withColumns(
         {
             "update_date": F.to_date("update_date"),
             "codigo_titulo": title_code("description", markers),
@@ -75,7 +75,7 @@ def repair_dates(fields: DataFrame) -> DataFrame:
 def stage_invoices(invoices: DataFrame, cases: DataFrame, attributes: DataFrame, settings: Settings) -> DataFrame:
     """The invoices of `cases` with their fields, once for each live days-past-due row of the case."""
     cases = cases.select(*INHERITED)
-    fields = read_fields(invoices, settings.markers).drop("description")
+    fields = read_fields(spread(invoices), settings.markers).drop("description")
     live = live_dpd_rows(attributes, settings.attribute_type).select("case_id", "live_dpd")
     crowded = find_hot_keys(["case_id"], [live])
     usual = ~crowded.match()
@@ -112,7 +112,7 @@ def roll_up(deduplicated: DataFrame, as_of: date) -> DataFrame:
 def rolled_up_invoices(sources: Sources, settings: Settings, only: str = ALL) -> DataFrame:
     """What staging, repair, deduplication and `roll_up` give for the selected clients, straight from the sources."""
     known = known_cases(sources, settings)
-    fields = contenders(sources["invoice"], settings.markers, only)
+    fields = contenders(spread(sources["invoice"]), settings.markers, only)
     if fits_broadcast(known):
         # With no join to share a shuffle with, the invoices are spread by title, which splits any case.
         survivors = _survivors(attach(fields, known, "case_id", "inner"))

@@ -11,7 +11,7 @@ from duebook.functions.dates import in_month, in_months
 from duebook.functions.money import money
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
-from duebook.plans.monthly.cases import known_cases, per_case
+from duebook.plans.monthly.cases import known_cases
 from duebook.plans.monthly.invoices import PAID, contenders, surviving_invoices, with_details
 from duebook.session import checkpoint
 from duebook.settings import Markers, Settings
@@ -92,4 +92,4 @@ def filled_slots(sources: Sources, settings: Settings, how: str = "inner") -> Da
         invoices = invoice_slots(cases, sources["invoice"], known, settings.markers)
         return invoices.join(payment_slots(cases, payments, known), SLOT, how)
 
-    return with_details(per_case(sources, ["invoice", "payment"], slots), settings.as_of)
+    return with_details(per_group(["case_id"], [sources["invoice"], payments], slots), settings.as_of)

@@ -17,22 +17,53 @@ if TYPE_CHECKING:
 
 type Recipe = Callable[[Build], DataFrame]
 
-CASE_COLUMNS = "case_id ref_number client_ref_number case_statute_id debtor_id".split()
-INVOICE_COLUMNS = (
-    "case_id ref_number client_ref_number live_dpd invoice_id invoice_number update_date "
-    "invoice_original_capital invoice_actual_capital codigo_titulo"
-).split()
+# The columns of the stored tables, in the order that their readers know.
+CASE_COLUMNS = ["case_id", "ref_number", "client_ref_number", "case_statute_id", "debtor_id"]
+INVOICE_COLUMNS = [
+    "case_id",
+    "ref_number",
+    "client_ref_number",
+    "live_dpd",
+    "invoice_id",
+    "invoice_number",
+    "update_date",
+    "invoice_original_capital",
+    "invoice_actual_capital",
+    "codigo_titulo",
+]
 TEXT_FIELDS = ["competencia_raw", "vencimento_raw", "dpd_invoice"]
 PARSED_FIELDS = ["dpd_invoice", "competencia_description", "vencimento_original", "vencimento_description"]
-ROLLUP_COLUMNS = (
-    "case_id ref_number client_ref_number invoice_id invoice_number actual_capital_total original_capital_total "
-    "valor_pago valor_pago_invoice status_pagamento live_dpd dpd_invoice competencia vencimento_original "
-    "data_vencimento update_date dpd_final codigo_titulo fase"
-).split()
-PAYMENT_COLUMNS = (
-    "case_id payment_id payment_date payed_capital payment_insert_date payment_insert_time "
-    "pay_insert_filename payment_insert_user"
-).split()
+ROLLUP_COLUMNS = [
+    "case_id",
+    "ref_number",
+    "client_ref_number",
+    "invoice_id",
+    "invoice_number",
+    "actual_capital_total",
+    "original_capital_total",
+    "valor_pago",
+    "valor_pago_invoice",
+    "status_pagamento",
+    "live_dpd",
+    "dpd_invoice",
+    "competencia",
+    "vencimento_original",
+    "data_vencimento",
+    "update_date",
+    "dpd_final",
+    "codigo_titulo",
+    "fase",
+]
+PAYMENT_COLUMNS = [
+    "case_id",
+    "payment_id",
+    "payment_date",
+    "payed_capital",
+    "payment_insert_date",
+    "payment_insert_time",
+    "pay_insert_filename",
+    "payment_insert_user",
+]
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.phases import phase_label
+from duebook.operators.sizes import spread
 from duebook.plans.monthly.cases import with_client
 from duebook.plans.monthly.invoices import read_fields, repair_dates, rolled_up_invoices
 from duebook.settings import DEFAULTS, Settings
@@ -15,7 +16,7 @@ from duebook.sources import Source, Sources
 def due_repair_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per client and accrual month how often due dates were kept, swapped, guessed or lost."""
     sources = Sources(spark, source)
-    repaired = repair_dates(read_fields(sources["invoice"], settings.markers)).selectExpr(
+    repaired = repair_dates(read_fields(spread(sources["invoice"]), settings.markers)).selectExpr(
         "case_id",
         "trunc(competencia_description, 'month') AS accrual_month",
         "due_outcome AS outcome",

@@ -13,10 +13,17 @@ from duebook.sources import Source, Sources
 from duebook.streaming.runner import keep_up
 
 STAGING, QUARANTINE = "staging", "quarantine"
-INTAKE_COLUMNS = (
-    "invoice_id case_id client_id codigo_titulo dpd_invoice competencia_description vencimento_original "
-    "vencimento_description route"
-).split()
+INTAKE_COLUMNS = [
+    "invoice_id",
+    "case_id",
+    "client_id",
+    "codigo_titulo",
+    "dpd_invoice",
+    "competencia_description",
+    "vencimento_original",
+    "vencimento_description",
+    "route",
+]
 
 
 def invoice_intake(warehouse: Warehouse) -> PartitionedTable:

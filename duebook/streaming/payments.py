@@ -20,10 +20,16 @@ from duebook.sources import Source, Sources
 from duebook.streaming.runner import keep_up
 
 SLOT_COLUMNS = [*SLOT, "client_id", "invoice_id", "update_date", "valor_pago", "valor_pago_total_dia", "dpd_final"]
-COMMISSION_COLUMNS = (
-    "case_id invoice_id payment_id payment_date payed_capital_original payed_capital_proporcional commission_rate "
-    "valor_comissao"
-).split()
+COMMISSION_COLUMNS = [
+    "case_id",
+    "invoice_id",
+    "payment_id",
+    "payment_date",
+    "payed_capital_original",
+    "payed_capital_proporcional",
+    "commission_rate",
+    "valor_comissao",
+]
 
 
 def stream_daily_collections(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

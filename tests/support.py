@@ -50,11 +50,12 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
 
 
 def add_file(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
-    """Let one more file of a source table arrive."""
+    """Let one more file of a source table arrive. Spark does not see it before it is whole."""
     files = Path(folder, f"{table}.parquet")
     files.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in SCHEMAS[table].items()})
-    pq.write_table(pa.Table.from_pylist(rows, schema), files / f"{len(list(files.iterdir()))}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), files / "_arriving")
+    (files / "_arriving").rename(files / f"{len(list(files.iterdir()))}.parquet")
 
 
 def read_rows(folder: str, table: str) -> list[dict]:

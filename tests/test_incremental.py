@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
@@ -62,6 +64,30 @@ def test_stream_loses_and_doubles_nothing_over_batches_and_stops(spark, tmp_path
     assert_as_defined(JOBS[job](spark, folder, replace(settings, bytes_per_batch=1)), job, folder)
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, settings):
+    promises = awkward_tables()["promise"]
+    folder = write_tables(tmp_path / "source", promise=promises[:100])
+    table = Warehouse(spark, settings).table("streams", "case_promises")
+
+    def await_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not table.holds(number):
+            assert not run.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(JOBS["stream_case_promises"], spark, folder, replace(settings, poll_every="100 milliseconds"))
+        try:
+            await_batch(0)
+            add_file(folder, "promise", promises[100:])
+            await_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_as_defined(run.result(), "stream_case_promises", folder)
+
+
 def test_ledger_takes_batches_in_any_order_and_twice(spark, awkward, settings):
     postings = Sources(spark, awkward)["payment"]
     ledger = Warehouse(spark, settings).keyed_table("marts", "ledger", ["payment_id"])
