@@ -43,6 +43,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         agency.client_statements,
         history.commission_backfill,
         history.commission_fact_merge,
+        corrections.commission_true_up,
         corrections.commission_clawbacks,
         corrections.overcredited_invoices,
         pricing.commission_on_payment_day,

@@ -1,4 +1,4 @@
-"""Commission of past months that should not stand: on cash that was reversed, or on more than was paid."""
+"""Billed commission that should not stand: cash came late or was reversed, or more was credited than paid."""
 
 from __future__ import annotations
 
@@ -7,15 +7,49 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import in_month
 from duebook.functions.money import money, money_sum
+from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
 from duebook.plans.cash.ledger import traced_reversals
 from duebook.plans.commission.history import HISTORY_MONTHS, priced_history
+from duebook.plans.monthly.cases import known_cases
+from duebook.plans.monthly.fact import credit
+from duebook.plans.monthly.invoices import with_details
+from duebook.plans.monthly.matching import PAYMENT_ORDER, SLOT, invoice_slots
+from duebook.plans.monthly.rates import bands_in_force, price
+from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings, month_end, month_ends
 from duebook.sources import Source, Sources
 
 INVOICE = ["client_id", "case_id", "invoice_id"]
 
 
+def commission_true_up(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show per case how the month's commission changes through payments that were posted after the as-of date.
+
+    `billed` is what a run on that date saw, and `earned` what it gives now. A late payment can move
+    the others to different invoices, so the difference need not be its own commission and may be negative.
+    """
+    sources, settings = Sources(spark, source), settings.for_all_clients()
+    payments = sources["payment"].where(in_month("payment_date", settings.as_of))
+    late = F.col("payment_insert_date") > settings.as_of
+    affected = payments.where(late).select("case_id").distinct()
+    known = checkpoint(known_cases(sources, settings).join(affected, "case_id", "left_semi"))
+    runs = payments.withColumn("run", F.explode(F.when(late, F.lit(["now"])).otherwise(F.lit(["then", "now"]))))
+
+    def slots(cases: Groups) -> DataFrame:
+        own = cases.attach(cases.select(runs), known.select("case_id"), "left_semi")
+        numbered = cases.number(own, "position", PAYMENT_ORDER, within=["run"])
+        return invoice_slots(cases, sources["invoice"], known, settings.markers).join(numbered, SLOT)
+
+    matched = with_details(per_group(["case_id"], [sources["invoice"], payments], slots), settings.as_of)
+    priced = price(credit(matched), bands_in_force(sources["commission_by_dpd"], None, settings.as_of))
+    totals = priced.groupBy("client_id", "case_id").agg(
+        money_sum("if(run = 'then', valor_comissao, NULL)").alias("billed"),
+        money_sum("if(run = 'now', valor_comissao, NULL)").alias("earned"),
+    )
+    return totals.withColumn("true_up", money("earned - billed")).where("true_up <> 0")
+
+
 def commission_clawbacks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the commission of the last twelve month ends that rests on payments reversed in the as-of month.
 
@@ -50,5 +84,5 @@ def _billed(sources: Sources, settings: Settings) -> DataFrame:
     """Every client's credit and commission per invoice, as of the as-of date and of the month ends before it."""
     closed = month_ends(month_end(settings.as_of, 1 - HISTORY_MONTHS), month_end(settings.as_of, -1))
     priced = priced_history(sources, settings.for_all_clients(), [*closed, settings.as_of])
-    credit = ["data_carga", "payment_id", F.col("payed_capital_proporcional").alias("credited")]
-    return priced.groupBy(*INVOICE, "valor_pago", *credit).agg(money("sum(valor_comissao)").alias("commission"))
+    month = ["data_carga", "payment_id", F.col("payed_capital_proporcional").alias("credited")]
+    return priced.groupBy(*INVOICE, "valor_pago", *month).agg(money("sum(valor_comissao)").alias("commission"))

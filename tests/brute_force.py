@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from datetime import date
+
+import numpy as np
+
+from duebook.functions.phases import PHASES
+from duebook.settings import month_end
 
 
 def accept_in_order(candidates: Iterable[tuple]) -> list[tuple]:
@@ -38,3 +45,47 @@ def area_under_curve(labels: Sequence[int], scores: Sequence) -> float:
     positives, negatives = ([score for own, score in zip(labels, scores) if own == label] for label in (1, 0))
     right = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
     return right / (len(positives) * len(negatives))
+
+
+def run_off(invoices: Sequence[dict], bands: Sequence[dict], as_of: date) -> dict[tuple[int, int], np.ndarray]:
+    """Opening capital, recovery, unpriced recovery and commission by client and month after a month end."""
+    debts = [
+        (invoice["client_id"], invoice["dpd_final"], float(amount), paid_on)
+        for invoice in invoices
+        for amount, paid_on in (
+            (invoice["valor_pago"], invoice["update_date"]),
+            (invoice["actual_capital_total"], date.max),
+        )
+        if paid_on and (amount or 0) > 0
+    ]
+    bands = [tuple(band.values()) for band in bands if None not in band.values()]
+
+    def age(dpd: int | None, month: int) -> float:
+        return np.nan if dpd is None else dpd + (month_end(as_of, month) - as_of).days
+
+    def opening_phase(dpd: int | None, month: int) -> str:
+        return "".join(phase.letter for phase in PHASES if phase.first_day <= age(dpd, month - 1) <= phase.last_day)
+
+    seen = defaultdict(lambda: np.zeros(3))
+    for client, dpd, amount, paid_on in debts:
+        for month in (-2, -1, 0):
+            for owner in (client, "all") if paid_on > month_end(as_of, month - 1) else ():
+                seen[owner, opening_phase(dpd, month)] += (1, amount, amount * (paid_on <= month_end(as_of, month)))
+
+    def recovery_rate(client: int, phase: str) -> float:
+        own, pooled = (seen[owner, phase][2] / (seen[owner, phase][1] or 1) for owner in (client, "all"))
+        count = seen[client, phase][0]
+        return (count * own + 100 * pooled) / (count + 100)
+
+    totals = defaultdict(lambda: np.zeros(4))
+    for client, dpd, owed, _ in (debt for debt in debts if debt[-1] > as_of):
+        for month in range(1, 13):
+            recovery = owed * recovery_rate(client, opening_phase(dpd, month))
+            rates = [
+                float(rate)
+                for owner, low, high, rate, first, last in bands
+                if owner == client and low <= age(dpd, month) <= high and first <= month_end(as_of, month) <= last
+            ]
+            totals[client, month] += (owed, recovery, 0 if rates else recovery, recovery * sum(rates))
+            owed -= recovery
+    return totals

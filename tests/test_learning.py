@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
@@ -17,7 +18,7 @@ from duebook.learning.swaps import DUE_SWAP, due_date_evidence
 from duebook.plans.promises.tracking import TERMS
 from duebook.sinks import Warehouse
 from duebook.sources import SCHEMAS, Sources
-from tests.brute_force import area_under_curve
+from tests.brute_force import area_under_curve, run_off
 from tests.support import assert_same_rows, defined, january, read_rows, write_tables
 
 # The column that tells when a row of a table became known.
@@ -42,6 +43,11 @@ def known_before(day: date, folder: str, target) -> str:
     return write_tables(target, **tables)
 
 
+def cash_between(folder: str, first: date, last: date) -> list[dict]:
+    payments = [row for row in read_rows(folder, "payment") if row["payment_date"] and row["payed_capital"]]
+    return [row for row in payments if first <= row["payment_date"] <= last]
+
+
 def test_swap_model_beats_the_rule_and_the_mean(scored, sample):
     reviews = read_rows(sample, "due_date_review")
     mean = fmean(review["swapped"] for review in reviews if review["review_date"] < january(1))
@@ -105,10 +111,39 @@ def test_a_promise_is_described_only_by_the_days_before_it(at_scale, awkward, se
         assert promise.earlier_promises == earlier(promises, "contact_date", promise)
 
 
-@pytest.mark.parametrize("job", ["due_swap_model", "promise_kept_model", "payment_propensity_model"])
-def test_chances_are_valid_on_awkward_tables(spark, awkward, job):
-    chances = [row[-1] for row in JOBS[job](spark, awkward).collect()]
-    assert chances and all(0 <= chance <= 1 for chance in chances)
+def test_every_due_text_is_scored_beside_the_verdict_of_the_rule(spark, awkward):
+    rows = JOBS["due_swap_model"](spark, awkward).collect()
+    dated = [invoice for invoice in defined("described_invoices", awkward) if invoice["vencimento_raw"]]
+    assert sorted(row[:2] for row in rows) == sorted((row["invoice_id"], row["months_differ"]) for row in dated)
+    assert all(0 <= row.p_swapped <= 1 for row in rows)
+
+
+def test_awkward_promises_get_valid_chances(spark, awkward):
+    rows = JOBS["promise_kept_model"](spark, awkward).collect()
+    assert rows and all(0 <= row.p_kept <= 1 for row in rows)
+
+
+def test_every_case_is_scored_beside_whether_it_paid(spark, awkward):
+    rows = JOBS["payment_propensity_model"](spark, awkward).collect()
+    paid = {row["case_id"] for row in cash_between(awkward, january(1), january(31)) if row["payed_capital"] > 0}
+    cases = [case["case_id"] for case in read_rows(awkward, "collection_case")]
+    assert sorted(row[:2] for row in rows) == [(case, case in paid) for case in cases]
+    assert all(0 <= row.p_paid <= 1 for row in rows)
+
+
+def test_every_client_gets_a_forecast_beside_its_actual_and_mean_cash(spark, awkward):
+    client_of = {case["case_id"]: case["client_id"] for case in read_rows(awkward, "collection_case")}
+
+    def cash(client: int, first: date, last: date) -> Decimal:
+        own = [row for row in cash_between(awkward, first, last) if client_of.get(row["case_id"]) == client]
+        return sum(row["payed_capital"] for row in own)
+
+    rows = JOBS["collections_forecast"](spark, awkward).collect()
+    assert sorted(row.client_id for row in rows) == [7, 8, 516]
+    for client, actual, baseline, forecast in rows:
+        assert actual == cash(client, january(1), january(31))
+        assert baseline == pytest.approx(float(cash(client, date(2023, 10, 1), january(0))) / 3)
+        assert 0 <= forecast < math.inf
 
 
 def test_outlook_of_a_debt_of_which_half_is_paid_every_month(spark, tmp_path):
@@ -134,17 +169,20 @@ def test_outlook_of_a_debt_of_which_half_is_paid_every_month(spark, tmp_path):
     assert_same_rows(JOBS["commission_outlook"](spark, folder, months=3), expected)
 
 
-def test_outlook_starts_from_all_open_debt_and_never_recovers_more(at_scale, awkward):
-    owed = defaultdict(Decimal)
-    for invoice in defined("cleaned_invoices", awkward):
-        paid_later = invoice["valor_pago"] if (invoice["update_date"] or date.min) > january(31) else 0
-        owed[invoice["client_id"]] += max(invoice["actual_capital_total"] or 0, 0) + max(paid_later or 0, 0)
-    months = sorted(JOBS["commission_outlook"](at_scale, awkward).collect())
-    assert len(months) == 12 * len(owed)
-    for month in months:
-        assert month.opening_capital == pytest.approx(owed[month.client_id])
-        assert 0 <= month.expected_recovery <= month.opening_capital
-        owed[month.client_id] -= month.expected_recovery
+def test_outlook_equals_following_every_invoice_month_by_month(at_scale, awkward):
+    expected = run_off(defined("cleaned_invoices", awkward), read_rows(awkward, "commission_by_dpd"), january(31))
+    credited, paid_off = defaultdict(float), defaultdict(float)
+    for invoice in defined("credited_history", awkward):
+        if invoice["data_carga"] == january(31):
+            credited[invoice["client_id"]] += float(invoice["payed_capital_proporcional"] or 0)
+            if january(1) <= (invoice["update_date"] or date.min) <= january(31):
+                paid_off[invoice["client_id"]] += float(invoice["valor_pago"])
+    rows = JOBS["commission_outlook"](at_scale, awkward).collect()
+    assert sorted(row[:2] for row in rows) == sorted(expected)
+    for client, months_ahead, _, *figures in rows:
+        *capital, commission = expected[client, months_ahead]
+        share = min(max(credited[client] / paid_off[client], 0), 1)
+        assert list(map(float, figures)) == pytest.approx([*capital, commission * share], abs=0.01, rel=1e-9)
 
 
 def test_planted_import_errors_rank_first(either_plan, tmp_path):
@@ -162,3 +200,4 @@ def test_planted_import_errors_rank_first(either_plan, tmp_path):
     odd = {(row.invoice_id, row.place, row.oddest_trait) for row in rows[:2]}
     assert odd == {(100, 1, "amount"), (101, 1, "due_after_accrual")}
     assert rows[1].score > 5 * rows[2].score
+    assert {row.invoice_id: row.score for row in rows}[101] == pytest.approx(math.log(30 / 1))
