@@ -18,9 +18,9 @@ from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach_ranges
 from duebook.plans.monthly.cases import cases_of
 from duebook.plans.monthly.fact import credit
-from duebook.plans.monthly.invoices import rolled_up_invoices
 from duebook.plans.monthly.matching import INVOICE_ORDER, SLOT, number_paid_invoices, payment_slots
 from duebook.plans.monthly.rates import BAND_BOUNDS
+from duebook.plans.monthly.rollup import rolled_up_invoices
 from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings, month_end
 from duebook.sources import Source, Sources

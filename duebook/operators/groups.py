@@ -112,22 +112,12 @@ class HotGroups(Groups):
         keys = [*self.keys, *within]
         sliced = _slice(rows, [*keys, *order])
         local = super().running(sliced, order, [*within, "_slice"], sums, maxima)
-        per_slice = sliced.groupBy(*keys, "_slice").agg(*_named(_aggregates(sums, maxima)))
-        before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = per_slice.select(
-            *keys,
-            "_slice",
-            F.count("_slice").over(before).alias("_slices_before"),
-            *(F.sum(name).over(before).alias(f"_before_{name}") for name in sums),
-            *(F.max(name).over(before).alias(f"_before_{name}") for name in maxima),
-        ).where("_slices_before > 0")
         completed = {name: F.greatest(name, f"_before_{name}") for name in maxima}
         for name in sums:
-            own, earlier = F.col(name), F.col(f"_before_{name}").cast(local.schema[name].dataType)
-            completed[name] = F.coalesce(own + earlier, own, earlier).cast(local.schema[name].dataType)
-        # Slices are consecutive ranges, so each continues at most one group of the slice before
-        # it: fewer rows are broadcast than there are slices, whatever the size of the data.
-        joined = join_null_safe(local, F.broadcast(carried), [*keys, "_slice"])
+            kind = local.schema[name].dataType
+            own, earlier = F.col(name), F.col(f"_before_{name}").cast(kind)
+            completed[name] = F.coalesce(own + earlier, own, earlier).cast(kind)
+        joined = join_null_safe(local, F.broadcast(_carried(sliced, keys, sums, maxima)), [*keys, "_slice"])
         return joined.withColumns(completed).select(local.columns).drop("_slice")
 
     def overall(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column) -> DataFrame:
@@ -146,6 +136,23 @@ def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def _carried(sliced: DataFrame, keys: Sequence[str], sums: dict[str, Column], maxima: dict[str, Column]) -> DataFrame:
+    """For each slice that continues a group, the sums and maxima of that group's earlier slices.
+
+    Slices are consecutive ranges, so each continues at most one group: there are fewer rows than
+    slices, whatever the size of the data.
+    """
+    per_slice = sliced.groupBy(*keys, "_slice").agg(*_named(_aggregates(sums, maxima)))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return per_slice.select(
+        *keys,
+        "_slice",
+        F.count("_slice").over(before).alias("_slices_before"),
+        *(F.sum(name).over(before).alias(f"_before_{name}") for name in sums),
+        *(F.max(name).over(before).alias(f"_before_{name}") for name in maxima),
+    ).where("_slices_before > 0")
+
+
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
     """Number consecutive, evenly sized ranges of `order` as `_slice`.
 

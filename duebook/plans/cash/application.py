@@ -11,14 +11,7 @@ from duebook.operators.groups import Groups
 from duebook.operators.pairing import pair_nearest
 from duebook.plans.cash.ledger import current_payments
 from duebook.plans.monthly.cases import known_cases, per_case
-from duebook.plans.monthly.invoices import (
-    BILLED,
-    PAID,
-    contenders,
-    rolled_up_invoices,
-    surviving_invoices,
-    with_details,
-)
+from duebook.plans.monthly.rollup import BILLED, PAID, contenders, rolled_up_invoices, surviving_invoices, with_details
 from duebook.settings import DEFAULTS, Settings
 from duebook.sources import Source, Sources
 

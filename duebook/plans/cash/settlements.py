@@ -25,7 +25,7 @@ from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
 from duebook.operators.pairing import pair_nearest
 from duebook.plans.cash.application import MAX_GAP_DAYS, receipts
-from duebook.plans.monthly.invoices import PAID, rolled_up_invoices
+from duebook.plans.monthly.rollup import PAID, rolled_up_invoices
 from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings
 from duebook.sources import Source, Sources

@@ -13,9 +13,9 @@ from duebook.plans.cash.ledger import traced_reversals
 from duebook.plans.commission.history import HISTORY_MONTHS, priced_history
 from duebook.plans.monthly.cases import known_cases
 from duebook.plans.monthly.fact import credit
-from duebook.plans.monthly.invoices import with_details
 from duebook.plans.monthly.matching import PAYMENT_ORDER, SLOT, invoice_slots
 from duebook.plans.monthly.rates import bands_in_force, price
+from duebook.plans.monthly.rollup import with_details
 from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings, month_end, month_ends
 from duebook.sources import Source, Sources

@@ -15,9 +15,9 @@ from duebook.functions.money import money
 from duebook.operators.groups import Groups, per_group
 from duebook.plans.monthly.cases import of_client
 from duebook.plans.monthly.fact import credit
-from duebook.plans.monthly.invoices import with_details
 from duebook.plans.monthly.matching import SLOT, active_cases, invoice_slots, payment_slots
 from duebook.plans.monthly.rates import price
+from duebook.plans.monthly.rollup import with_details
 from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings, month_end, month_ends
 from duebook.sinks import KeyedTable, Warehouse, clustered_by

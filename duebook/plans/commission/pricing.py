@@ -12,8 +12,8 @@ from duebook.functions.phases import PHASES, label_rate
 from duebook.operators.joins import attach_ranges
 from duebook.plans.monthly.cases import cases_of
 from duebook.plans.monthly.fact import credited_invoices, priced_invoices
-from duebook.plans.monthly.invoices import rolled_up_invoices
 from duebook.plans.monthly.rates import BAND_BOUNDS, bands_in_force, price
+from duebook.plans.monthly.rollup import rolled_up_invoices
 from duebook.settings import DEFAULTS, Settings
 from duebook.sources import Source, Sources
 

@@ -1,34 +1,20 @@
-"""From raw invoices to one cleaned row each: read the text, repair dates, drop copies, roll up."""
+"""Clean the invoices: read their text, repair their dates and drop the copies of a title."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_parts_differ, parse_day_first, parse_month_first
 from duebook.functions.descriptions import accrual_text, days_past_due, due_text, title_code
-from duebook.functions.money import money
-from duebook.functions.phases import phase_label
-from duebook.operators.groups import Groups
 from duebook.operators.joins import attach
-from duebook.operators.sizes import fits_broadcast, spread
+from duebook.operators.sizes import spread
 from duebook.operators.skew import find_hot_keys
-from duebook.plans.monthly.cases import INHERITED, known_cases, live_dpd_rows, per_case
+from duebook.plans.monthly.cases import INHERITED, live_dpd_rows
 from duebook.settings import Markers, Settings
-from duebook.sources import Sources
 
 TITLED = "coalesce(codigo_titulo, '') <> ''"
 PAID_AMOUNT = "invoice_original_capital - invoice_actual_capital"
-PAID_IN_FULL, PAID_IN_PART, UNPAID = "PAGO TOTAL", "PAGO PARCIAL", "EM ABERTO"
-# The invoices that a job needs, by their source columns.
-ALL = "true"
-BILLED = "original_capital > 0"
-PAID = "original_capital > actual_capital"
-OPEN = "actual_capital > 0"
-
-_DATE_TEXTS = ("competencia_raw", "vencimento_raw")
 
 
 def read_fields(invoices: DataFrame, markers: Markers) -> DataFrame:
@@ -92,74 +78,10 @@ def dedup_titles(staged: DataFrame) -> DataFrame:
     # The rows of an untitled invoice tie for first place. A serial number parts identical titled ones.
     tie_breaks = {"_live": F.col("live_dpd"), "_serial": F.monotonically_increasing_id()}
     marked = staged.withColumns({name: F.when(F.expr(TITLED), value) for name, value in tie_breaks.items()})
-    return _most_overdue(marked, *map(F.desc_nulls_last, tie_breaks)).drop(*tie_breaks)
-
-
-def title_winner(*carried: str) -> Column:
-    """Aggregates the invoices of one title to a struct of the one that deduplication keeps."""
-    return F.max(F.struct("dpd_invoice", F.bitwise_not("invoice_id").alias("seniority"), "invoice_id", *carried))
-
-
-def roll_up(deduplicated: DataFrame, as_of: date) -> DataFrame:
-    """One row per invoice. Only untitled ones have several staged rows, which differ in nothing but `live_dpd`."""
-    shared = [column for column in deduplicated.columns if column != "live_dpd"]
-    untitled = deduplicated.where(f"NOT {TITLED}").groupBy(*shared)
-    folded = untitled.agg(F.expr("count(*) AS copies"), F.expr("max(live_dpd) AS live_dpd"))
-    invoices = deduplicated.where(TITLED).selectExpr("*", "1L AS copies").unionByName(folded)
-    return _summarise(_with_paid(invoices), as_of)
-
-
-def rolled_up_invoices(sources: Sources, settings: Settings, only: str = ALL) -> DataFrame:
-    """What staging, repair, deduplication and `roll_up` give for the selected clients, straight from the sources."""
-    known = known_cases(sources, settings)
-    fields = contenders(spread(sources["invoice"]), settings.markers, only)
-    if fits_broadcast(known):
-        # With no join to share a shuffle with, the invoices are spread by title, which splits any case.
-        survivors = _survivors(attach(fields, known, "case_id", "inner"))
-    else:
-        survivors = per_case(sources, ["invoice"], lambda cases: surviving_invoices(cases, fields, known))
-    return with_details(survivors, settings.as_of)
-
-
-def contenders(invoices: DataFrame, markers: Markers, only: str) -> DataFrame:
-    """All invoices with their fields. Those that fail `only` compete for their title, but their dates are not read."""
-    fields = read_fields(invoices.withColumn("wanted", F.expr(only)), markers).drop("description")
-    return fields.withColumns({text: F.expr(f"if(wanted, {text}, NULL)") for text in _DATE_TEXTS})
-
-
-def surviving_invoices(cases: Groups, fields: DataFrame, known: DataFrame) -> DataFrame:
-    """The wanted `contenders` of `known` cases that deduplication keeps, in the one shuffle that the join needs."""
-    return _survivors(cases.arrange(cases.attach(cases.select(fields), known, "inner")))
-
-
-def with_details(survivors: DataFrame, as_of: date | Column) -> DataFrame:
-    """Complete surviving invoices with their dates, totals, status and age. Done last, it is done for fewest rows."""
-    return _summarise(repair_dates(survivors), as_of)
-
+    return most_overdue(marked, *map(F.desc_nulls_last, tie_breaks)).drop(*tie_breaks)
 
-def with_age(invoices: DataFrame, as_of: date | Column) -> DataFrame:
-    """Set `days_late`, `dpd_final` and `fase` as of a date, or of the date in a column.
 
-    Without a due date, `dpd_final` falls back on the description and then on the case's live value,
-    but the phase stays empty.
-    """
-    return invoices.withColumn("days_late", F.datediff(F.lit(as_of), "data_vencimento")).withColumns(
-        {"dpd_final": F.expr("coalesce(days_late, dpd_invoice, live_dpd)"), "fase": phase_label("days_late")}
-    )
-
-
-def _survivors(fields: DataFrame) -> DataFrame:
-    """The wanted invoices that win their title, with what was paid on them.
-
-    An invoice is not repeated for each attribute row of its case only to be folded again: the
-    number of those rows is carried along as `copies`.
-    """
-    winners = _most_overdue(fields).where("wanted")
-    weighted = winners.withColumn("copies", F.expr(f"if({TITLED}, 1, nvl(attribute_rows, 1))"))
-    return _with_paid(weighted.drop("wanted", "attribute_rows"))
-
-
-def _most_overdue(rows: DataFrame, *tie_breaks: Column) -> DataFrame:
+def most_overdue(rows: DataFrame, *tie_breaks: Column) -> DataFrame:
     """The rows that rank first in their case and title, where an untitled invoice is a group of its own.
 
     Spark drops the losers of each task before the shuffle, so a mass of copies is never gathered.
@@ -169,29 +91,6 @@ def _most_overdue(rows: DataFrame, *tie_breaks: Column) -> DataFrame:
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def _with_paid(invoices: DataFrame) -> DataFrame:
-    return invoices.withColumn("valor_pago", _total(PAID_AMOUNT))
-
-
-def _summarise(invoices: DataFrame, as_of: date | Column) -> DataFrame:
-    status = f"""CASE WHEN invoice_actual_capital = 0 THEN '{PAID_IN_FULL}'
-                      WHEN invoice_actual_capital < invoice_original_capital THEN '{PAID_IN_PART}'
-                      ELSE '{UNPAID}' END"""
-    summarised = invoices.withColumns(
-        {
-            "actual_capital_total": _total("invoice_actual_capital"),
-            "original_capital_total": _total("invoice_original_capital"),
-            "valor_pago_invoice": F.col("valor_pago"),
-            "status_pagamento": F.expr(status),
-            "competencia": F.col("competencia_description"),
-            "data_vencimento": F.col("vencimento_description"),
-            # Only untitled invoices have copies, so a list of several titles is nothing but separators.
-            "codigo_titulo": F.expr("concat(codigo_titulo, repeat(',', CAST(copies - 1 AS int)))"),
-        }
-    )
-    return with_age(summarised, as_of)
-
-
-def _total(amount: str) -> Column:
-    """An amount summed over the `copies` staged rows that an invoice stands for."""
-    return money(f"if(copies = 1, {amount}, copies * ({amount}))")
+def title_winner(*carried: str) -> Column:
+    """Aggregates the invoices of one title to a struct of the one that deduplication keeps."""
+    return F.max(F.struct("dpd_invoice", F.bitwise_not("invoice_id").alias("seniority"), "invoice_id", *carried))

@@ -12,7 +12,7 @@ from duebook.functions.money import money
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
 from duebook.plans.monthly.cases import known_cases
-from duebook.plans.monthly.invoices import PAID, contenders, surviving_invoices, with_details
+from duebook.plans.monthly.rollup import PAID, contenders, surviving_invoices, with_details
 from duebook.session import checkpoint
 from duebook.settings import Markers, Settings
 from duebook.sources import Sources

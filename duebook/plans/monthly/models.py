@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import attach
-from duebook.plans.monthly import cases, fact, invoices, matching, rates
+from duebook.plans.monthly import cases, fact, invoices, matching, rates, rollup
 
 if TYPE_CHECKING:
     from duebook.plans.monthly.build import Build
@@ -141,10 +141,10 @@ def month_payments(build: Build) -> DataFrame:
     "intermediate",
     ROLLUP_COLUMNS,
     needs=["invoice_title_dedup"],
-    shortcut=lambda build: invoices.rolled_up_invoices(build.sources, build.settings),
+    shortcut=lambda build: rollup.rolled_up_invoices(build.sources, build.settings),
 )
 def invoice_rollup(build: Build) -> DataFrame:
-    return invoices.roll_up(build.rows("invoice_title_dedup"), build.settings.as_of)
+    return rollup.roll_up(build.rows("invoice_title_dedup"), build.settings.as_of)
 
 
 @model("intermediate", ["case_id", "update_dia", "valor_pago_total_dia"], needs=["invoice_rollup"])

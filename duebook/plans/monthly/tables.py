@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.plans.monthly.build import Build
-from duebook.plans.monthly.invoices import rolled_up_invoices
 from duebook.plans.monthly.models import MODELS
+from duebook.plans.monthly.rollup import rolled_up_invoices
 from duebook.settings import DEFAULTS, Settings
 from duebook.sources import Source, Sources
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money_sum, ratio
-from duebook.plans.monthly.invoices import OPEN, PAID_IN_FULL, PAID_IN_PART, rolled_up_invoices, with_age
+from duebook.plans.monthly.rollup import OPEN, PAID_IN_FULL, PAID_IN_PART, rolled_up_invoices, with_age
 from duebook.settings import DEFAULTS, Settings, month_end
 from duebook.sources import Source, Sources
 

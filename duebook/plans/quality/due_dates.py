@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from duebook.functions.phases import phase_label
 from duebook.operators.sizes import spread
 from duebook.plans.monthly.cases import with_client
-from duebook.plans.monthly.invoices import read_fields, repair_dates, rolled_up_invoices
+from duebook.plans.monthly.invoices import read_fields, repair_dates
+from duebook.plans.monthly.rollup import rolled_up_invoices
 from duebook.settings import DEFAULTS, Settings
 from duebook.sources import Source, Sources
 

@@ -30,6 +30,7 @@ class Table:
         return bool(self.log.latest())
 
     def holds(self, batch: int | None) -> bool:
+        """Whether the write of this micro-batch has been committed."""
         return batch is not None and batch <= self.log.latest().get("batch", -1)
 
     def read(self) -> DataFrame:
@@ -43,9 +44,11 @@ class Table:
         return self._scan(commit, commit["folders"][-1:])
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> Self:
+        """Make `rows`, which may be derived from this table, its only rows."""
         return self if self.holds(batch) else self._store(self.log.latest(), [], rows, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None, **details) -> Self:
+        """Add `rows`, and record any `details` in the commit."""
         if self.holds(batch):
             return self
         previous = self.log.latest()

@@ -11,9 +11,9 @@ from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach, join_null_safe
 from duebook.plans.monthly.cases import cases_of, known_cases, per_case, with_client
 from duebook.plans.monthly.fact import credit
-from duebook.plans.monthly.invoices import with_details
 from duebook.plans.monthly.matching import PAYMENT_ORDER, SLOT, invoice_slots
 from duebook.plans.monthly.rates import bands_in_force, price
+from duebook.plans.monthly.rollup import with_details
 from duebook.settings import DEFAULTS, Settings
 from duebook.sinks import Warehouse
 from duebook.sources import Source, Sources

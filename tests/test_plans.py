@@ -9,7 +9,7 @@ import pytest
 from duebook.jobs import JOBS
 from duebook.plans.monthly.build import Build
 from duebook.plans.monthly.fact import fact_rows
-from duebook.plans.monthly.invoices import rolled_up_invoices
+from duebook.plans.monthly.rollup import rolled_up_invoices
 from duebook.sources import Sources
 
 
