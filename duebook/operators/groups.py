@@ -122,7 +122,8 @@ class HotGroups(Groups):
 
     def overall(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column) -> DataFrame:
         keys = [*self.keys, *within]
-        return attach(rows, rows.groupBy(*keys).agg(*_named(aggregates)), keys, null_safe=True)
+        # Stored, the aggregates have a known size, which is often small enough to leave `rows` where they are.
+        return attach(rows, checkpoint(rows.groupBy(*keys).agg(*_named(aggregates))), keys, null_safe=True)
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         return checkpoint(rows)

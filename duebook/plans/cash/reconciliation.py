@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import in_month
 from duebook.functions.money import money, money_sum
-from duebook.plans.monthly.fact import credit, of_month
+from duebook.plans.monthly.fact import credit
 from duebook.plans.monthly.matching import SLOT, filled_slots
 from duebook.plans.monthly.rates import bands_in_force, price
 from duebook.settings import DEFAULTS, Settings
@@ -17,8 +16,7 @@ from duebook.sources import Source, Sources
 def match_exceptions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the month's payments that found no invoice, and its paid invoices that found no payment."""
     slots = filled_slots(Sources(spark, source), settings, "full")
-    left_over = F.isnull("invoice_id") | (F.isnull("payment_id") & in_month("update_date", settings.as_of))
-    return slots.where(left_over).select(
+    return slots.where("invoice_id IS NULL OR payment_id IS NULL").select(
         *SLOT,
         F.expr("if(invoice_id IS NULL, 'payment_without_invoice', 'invoice_without_payment') AS kind"),
         "payment_id",
@@ -31,7 +29,7 @@ def match_exceptions(spark: SparkSession, source: Source, settings: Settings = D
 def case_cash_reconciliation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile each case's cash of the month with what was matched to invoices and credited for commission."""
     sources = Sources(spark, source)
-    credited = credit(of_month(filled_slots(sources, settings, "full"), settings.as_of))
+    credited = credit(filled_slots(sources, settings, "full"))
     priced = price(credited, bands_in_force(sources["commission_by_dpd"], settings.client_id, settings.as_of))
     # Overlapping bands repeat a row; only its commission may count more than once.
     slot = [*SLOT, "invoice_id", "payment_id", "payed_capital_original", "payed_capital_proporcional"]

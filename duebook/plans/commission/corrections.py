@@ -33,7 +33,7 @@ def commission_true_up(spark: SparkSession, source: Source, settings: Settings =
     payments = sources["payment"].where(in_month("payment_date", settings.as_of))
     late = F.col("payment_insert_date") > settings.as_of
     affected = payments.where(late).select("case_id").distinct()
-    known = checkpoint(known_cases(sources, settings).join(affected, "case_id", "left_semi"))
+    known = checkpoint(known_cases(sources, settings, affected))
     runs = payments.withColumn("run", F.explode(F.when(late, F.lit(["now"])).otherwise(F.lit(["then", "now"]))))
 
     def slots(cases: Groups) -> DataFrame:

@@ -50,11 +50,13 @@ def priced_history(sources: Sources, settings: Settings, days: Sequence[date]) -
     """
     known = active_cases(sources, settings.on(max(days)), since=min(days))
     payments = sources["payment"].where(in_months("payment_date", min(days), max(days)))
+    may_count = F.expr("position <= postings") | in_months("update_date", min(days), max(days))
 
     def slots(cases: Groups) -> DataFrame:
         by_month = F.expr("map_from_entries(collect_list(struct(month, struct(payment_id, payed_capital))))")
         positions = payment_slots(cases, payments, known).groupBy(*SLOT).agg(by_month.alias("payments"))
-        return invoice_slots(cases, sources["invoice"], known, settings.markers).join(positions, SLOT, "left")
+        invoices = invoice_slots(cases, sources["invoice"], known, settings.markers)
+        return invoices.where(may_count).join(positions, SLOT, "left")
 
     months = "array_union(nvl(map_keys(payments), array()), array(last_day(update_date)))"
     as_of = F.create_map(*(F.lit(value) for day in days for value in (month_end(day), day)))

@@ -57,10 +57,15 @@ def live_dpd_per_case(attributes: DataFrame, attribute_type: int) -> DataFrame:
     )
 
 
-def known_cases(sources: Sources, settings: Settings) -> DataFrame:
-    """The selected cases with what their invoices inherit: client, references and live days past due."""
-    live = live_dpd_per_case(sources["case_attribute"], settings.attribute_type)
-    return cases_of(sources, settings).select(*INHERITED).join(live, "case_id", "left")
+def known_cases(sources: Sources, settings: Settings, among: DataFrame | None = None) -> DataFrame:
+    """The selected cases with what their invoices inherit: client, case numbers and live days past due.
+
+    `among` has one row for each case that is needed, and its other columns are kept.
+    """
+    cases = cases_of(sources, settings).select(*INHERITED)
+    if among is not None:
+        cases = cases.join(among, "case_id")
+    return cases.join(live_dpd_per_case(sources["case_attribute"], settings.attribute_type), "case_id", "left")
 
 
 def with_person(cases: DataFrame, debtors: DataFrame, persons: DataFrame, how: str = "left") -> DataFrame:

@@ -86,9 +86,7 @@ def complete_fact(priced: DataFrame, details: DataFrame, invoices: DataFrame, as
 
 def credited_invoices(sources: Sources, settings: Settings, matched_only: bool = False) -> DataFrame:
     """One row per invoice of the fact, before rates repeat it; if asked, only those with a payment."""
-    if matched_only:
-        return credit(filled_slots(sources, settings))
-    return credit(of_month(filled_slots(sources, settings, "left"), settings.as_of))
+    return credit(filled_slots(sources, settings, "inner" if matched_only else "left"))
 
 
 def priced_invoices(sources: Sources, settings: Settings, matched_only: bool = False) -> DataFrame:

@@ -75,21 +75,28 @@ def active_cases(sources: Sources, settings: Settings, since: date, paying_only:
 
     No other case can earn commission in them. Most of a book is dormant, so this spares most
     invoices the sorting, and while these cases are few enough to broadcast, parsing and shuffle too.
+    `postings` counts a case's payment rows in those months: no later position can find a payment.
     """
-    active = sources["payment"].where(in_months("payment_date", since, settings.as_of)).select("case_id")
+    payments = sources["payment"].where(in_months("payment_date", since, settings.as_of))
+    activity = payments.selectExpr("case_id", "1 AS postings")
     if not paying_only:
         paid_off = sources["invoice"].where(in_months("update_date", since, settings.as_of)).where(PAID)
-        active = active.union(paid_off.select("case_id"))
-    return checkpoint(known_cases(sources, settings).join(active.distinct(), "case_id", "left_semi"))
+        activity = activity.union(paid_off.selectExpr("case_id", "0 AS postings"))
+    active = activity.groupBy("case_id").agg(F.sum("postings").alias("postings"))
+    return checkpoint(known_cases(sources, settings, active))
 
 
 def filled_slots(sources: Sources, settings: Settings, how: str = "inner") -> DataFrame:
-    """The paid invoices of the month's active cases, joined to its payments by position, straight from the sources."""
+    """The paid invoices that count in the month, joined to its payments by position, straight from the sources.
+
+    how: 'inner' for the matches alone, 'left' to keep the unmatched invoices, 'full' the payments too.
+    """
     known = active_cases(sources, settings, settings.as_of, paying_only=how == "inner")
     payments = sources["payment"].where(in_month("payment_date", settings.as_of))
+    counts = F.expr("position <= postings") | in_month("update_date", settings.as_of)
 
     def slots(cases: Groups) -> DataFrame:
-        invoices = invoice_slots(cases, sources["invoice"], known, settings.markers)
+        invoices = invoice_slots(cases, sources["invoice"], known, settings.markers).where(counts)
         return invoices.join(payment_slots(cases, payments, known), SLOT, how)
 
     return with_details(per_group(["case_id"], [sources["invoice"], payments], slots), settings.as_of)

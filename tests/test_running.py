@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from duebook.cli import main
-from duebook.jobs import JOBS
+from duebook.jobs import JOBS, summary
 from duebook.session import checkpoint, set_defaults, shared_folder
 from duebook.settings import Settings, month_end, month_ends
 from duebook.sinks import Warehouse
@@ -19,6 +20,11 @@ def test_list_names_every_job(capsys):
     assert {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.startswith(" ")} == set(JOBS)
 
 
+def test_the_written_list_of_jobs_is_up_to_date():
+    written = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name, job in JOBS.items() if f"`{name}`" not in written or summary(job) not in written] == []
+
+
 def test_a_job_is_run_and_its_stored_fact_published(spark, awkward, tmp_path):
     settings = Settings(client_id=7, as_of=date(2023, 12, 31), warehouse=str(tmp_path / "warehouse"))
     store, output = ["--warehouse", settings.warehouse], str(tmp_path / "result")
