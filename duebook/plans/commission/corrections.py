@@ -57,10 +57,11 @@ def commission_clawbacks(spark: SparkSession, source: Source, settings: Settings
     """
     sources = Sources(spark, source)
     reversals = traced_reversals(sources).where(in_month("payment_date", settings.as_of) & F.col("earlier_month"))
-    undone = reversals.groupBy(F.col("original_payment_id").alias("payment_id")).agg(
-        F.min("payment_id").alias("reversal_id")
-    )
-    closed = _billed(sources, settings).where(f"data_carga < DATE'{settings.month_start}' AND commission > 0")
+    per_original = reversals.groupBy(F.col("original_payment_id").alias("payment_id"))
+    undone = checkpoint(per_original.agg(F.min("payment_id").alias("reversal_id")))
+    posted_to = attach(sources["payment"], undone, "payment_id", "left_semi").select("case_id").distinct()
+    affected = sources.replacing(collection_case=sources["collection_case"].join(posted_to, "case_id", "left_semi"))
+    closed = _billed(affected, settings).where(f"data_carga < DATE'{settings.month_start}' AND commission > 0")
     return attach(closed, undone, "payment_id", "inner", skewed_like=sources["payment"]).selectExpr(
         *INVOICE, "data_carga AS billed_on", "payment_id", "reversal_id", "credited", "commission"
     )

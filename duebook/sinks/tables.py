@@ -21,7 +21,7 @@ class Table:
     once there are `max_folders`, they are rewritten as one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_folders: int = 1000):
+    def __init__(self, spark: SparkSession, path: str, max_folders: int | None = 1000):
         self.spark = spark
         self.log = CommitLog(spark, path)
         self.max_folders = max_folders
@@ -52,7 +52,7 @@ class Table:
         if self.holds(batch):
             return self
         previous = self.log.latest()
-        if len(previous.get("folders", [])) >= self.max_folders:
+        if self.max_folders and len(previous.get("folders", [])) >= self.max_folders:
             previous = self.replace(self.read()).log.latest()
         return self._store(previous, previous.get("folders", []), rows, batch, **details)
 
@@ -76,10 +76,10 @@ class Table:
 
 
 class PartitionedTable(Table):
-    """A table with one folder per value of `column`, each of which can be read or replaced alone."""
+    """A table whose rows for each value of `column` can be read or replaced alone, and are never rewritten."""
 
     def __init__(self, spark: SparkSession, path: str, column: str):
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_folders=None)
         self.column = column
 
     def read(self, values: Iterable | None = None) -> DataFrame:

@@ -43,6 +43,12 @@ class Sources:
                 self._tables[table] = self.spark.read.schema(ddl(table)).parquet(table_path(self._source, table))
         return self._tables[table]
 
+    def replacing(self, **tables: DataFrame) -> Sources:
+        """These sources with some tables exchanged, such as the cases for those that a job is concerned with."""
+        other = Sources(self.spark, self._source)
+        other._tables = self._tables | tables
+        return other
+
     def stream(self, table: str, bytes_per_batch: int) -> DataFrame:
         """The table as a stream of its present and future files, about `bytes_per_batch` at a time."""
         if isinstance(self._source, Mapping):

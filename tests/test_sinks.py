@@ -54,6 +54,13 @@ def test_partitions_are_replaced_or_emptied_alone(spark, tmp_path, pairs):
     assert table.read([2]).isEmpty()
 
 
+def test_appending_to_partitions_leaves_their_files_alone(spark, tmp_path, pairs):
+    table = PartitionedTable(spark, str(tmp_path), "key")
+    first_files = table.append(pairs((1, "a"), (2, "b"))).read().inputFiles()
+    assert set(table.append(pairs((1, "c"))).read().inputFiles()) > set(first_files)
+    assert_same_rows(table.read([1]), [(1, "a"), (1, "c")])
+
+
 def test_upserts_and_removals_before_and_after_they_are_folded_in(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_folders=3)
     table.upsert(pairs((1, "a"), (1, "b"), (2, "c"), (None, "d")))
