@@ -34,9 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, steps = checkpoint(edges.select("a", "b")), []
     while remaining := edges.count():
         # Ranges keep the edges of a node, and of nodes with close ids, together and still split a hub.
-        parts = edges.repartitionByRange(ceil(remaining / edges_per_task), "a", "b")
+        tasks = ceil(remaining / edges_per_task)
+        parts = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
         roots = checkpoint(parts.mapInArrow(partial(_local_roots, seed=len(steps)), "node long, root long"))
-        if remaining <= edges_per_task:
+        if tasks == 1:
             steps.append(roots.withColumnRenamed("root", "component"))
             break
         steps.append(checkpoint(roots.groupBy("node").agg(F.min("root").alias("component"))))
@@ -50,6 +51,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest place that each place can reach, given its `root` so far and new edges from `a` to `b`."""
+    root = root.copy()
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Give every node of one task's edges the first node, in a random order, that these edges connect it to."""
     ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
@@ -60,9 +71,4 @@ def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
     scrambled = ids * (np.random.default_rng(seed).integers(1 << 63) | 1)
     _, first_seen, index = np.unique(scrambled.ravel(), return_index=True, return_inverse=True)
     nodes, (a, b) = ids.ravel()[first_seen], index.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "root": nodes[root]})
+    yield pa.record_batch({"node": nodes, "root": nodes[unite(np.arange(len(nodes)), a, b)]})

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +28,8 @@ TUNING_DEFAULTS = {
     # The JVM only interprets methods beyond this size, which parsing a whole description can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+# The folders made within the innermost `temporary_steps` block.
+_open_steps: ContextVar[list[str] | None] = ContextVar("open_steps", default=None)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,6 +48,17 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for the length of the block."""
+    filled = set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which every executor can reach.
 
@@ -66,12 +82,41 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for a result that several steps read.
 
     The copy is Parquet, so that each step reads only its columns and Spark knows the true size.
-    Its folder is made here, and goes when the application ends.
+    Its folder is made here, and goes at the end of `temporary_steps` or else of the application.
     """
+    return _store_step(_open_steps.get(), rows)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the checkpoints made in the block when it ends. Yields a `checkpoint` for what must outlive it."""
+    keep, folders = partial(_store_step, _open_steps.get()), []
+    token = _open_steps.set(folders)
+    try:
+        yield keep
+    finally:
+        _open_steps.reset(token)
+        for folder in folders:
+            files, path = file_system(spark, folder), hadoop_path(spark, folder)
+            files.cancelDeleteOnExit(path)
+            files.delete(path, True)
+
+
+def transient_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder inside the shared one, which goes when the application ends."""
+    folder = scratch_folder(spark, purpose)
+    files, path = file_system(spark, folder), hadoop_path(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
+def _store_step(folders: list[str] | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("errorifexists").parquet(folder)
-    file_system(spark, folder).deleteOnExit(hadoop_path(spark, folder))
+    folder = transient_folder(spark, "step")
+    if folders is not None:
+        folders.append(folder)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
