@@ -1,0 +1,30 @@
+"""Positions in a global order, without the single task that a window over all rows would need."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from duebook.llm.corpus import free_name
+from duebook.session import checkpoint
+
+
+def with_offsets(rows: DataFrame, name: str, order: Sequence[str | Column], size: Column) -> tuple[DataFrame, int]:
+    """Add as `name` the total `size` of all earlier rows, and return the total of all rows with them.
+
+    The rows are cut into ranges of `order`, which a checkpoint pins. A mass of tied rows is split by
+    its input partitions. One total per range is collected and broadcast, however many rows there are.
+    """
+    part, before = free_name(rows, "part"), free_name(rows, "before")
+    ranged = rows.withColumn(part, F.spark_partition_id()).repartitionByRange(*order, part)
+    pinned = checkpoint(ranged.withColumn(part, F.spark_partition_id()))
+    totals = dict(sorted(pinned.groupBy(part).agg(F.sum(size)).collect()))
+    *starts, total = accumulate(totals.values(), initial=0)
+    bases = pa.table({part: pa.array(totals, pa.int32()), before: pa.array(starts, pa.int64())})
+    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = pinned.join(F.broadcast(rows.sparkSession.createDataFrame(bases)), part)
+    return placed.withColumn(name, F.col(before) + F.sum(size).over(so_far) - size).drop(part, before), total
