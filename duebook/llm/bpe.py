@@ -6,8 +6,6 @@ Ids travel as `token_ids`, a binary of little-endian unsigned 32-bit integers. N
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import closing
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import binaries_of, bytes_of, offsets_of
-from duebook.llm.bpe_queries import BpeQueries, merge_table
-from duebook.llm.corpus import Batches, annotate, read_table
-from duebook.llm.tokenizing import TextEncoder, read_ranks
+from duebook.llm.bpe_queries import BpeQueries
+from duebook.llm.corpus import annotate, per_worker, read_table
+from duebook.llm.tokenizing import read_ranks
 
 ENCODED = "n_tokens long, token_ids binary"
 DECODED = "decoded binary"
@@ -56,35 +54,27 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_queries(
     rows: DataFrame,
-    step: Callable[[Batches, BpeQueries], Batches],
+    step: Callable[[pa.RecordBatch, BpeQueries], pa.RecordBatch],
     schema: str,
     rank_file: str | None,
     **inputs: Column,
 ) -> DataFrame:
-    ranks = read_ranks(rank_file)
-    connect = partial(BpeQueries, ranks, merge_table(ranks))
+    queries = per_worker(rows.sparkSession, BpeQueries, read_ranks(rank_file))
+    return annotate(rows, lambda batches: (step(batch, queries()) for batch in batches), schema, BATCH_BYTES, **inputs)
 
-    def compute(batches: Batches) -> Batches:
-        with closing(connect()) as queries:
-            yield from step(batches, queries)
 
-    return annotate(rows, compute, schema, BATCH_BYTES, **inputs)
+def _encode(batch: pa.RecordBatch, queries: BpeQueries) -> pa.RecordBatch:
+    ids, counts = queries.encode(batch["text"])
+    return pa.record_batch({"n_tokens": counts, "token_ids": binaries_of(offsets_of(counts), ids)})
 
 
-def _encode(batches: Batches, queries: BpeQueries) -> Batches:
-    encoder = TextEncoder(queries.encode)
-    for batch in batches:
-        ids, counts = encoder.encode(batch["text"])
-        yield pa.record_batch({"n_tokens": counts, "token_ids": binaries_of(offsets_of(counts), ids)})
+def _decode(batch: pa.RecordBatch, queries: BpeQueries) -> pa.RecordBatch:
+    return pa.record_batch({"decoded": _spelled(batch["token_ids"], queries)})
 
 
-def _decode(batches: Batches, queries: BpeQueries) -> Batches:
-    return (pa.record_batch({"decoded": _spelled(batch["token_ids"], queries)}) for batch in batches)
-
-
-def _encode_and_decode(batches: Batches, queries: BpeQueries) -> Batches:
-    for batch in _encode(batches, queries):
-        yield batch.append_column("decoded", _spelled(batch["token_ids"], queries))
+def _encode_and_decode(batch: pa.RecordBatch, queries: BpeQueries) -> pa.RecordBatch:
+    encoded = _encode(batch, queries)
+    return encoded.append_column("decoded", _spelled(encoded["token_ids"], queries))
 
 
 def _spelled(token_ids: pa.Array, queries: BpeQueries) -> pa.Array:

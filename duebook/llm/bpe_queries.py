@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import regex
 
 from duebook.llm.arrays import binaries_of, bytes_of, even_slices, offsets_of, owners, ranges, run_sums
-from duebook.llm.tokenizing import SPLIT_PATTERN
+from duebook.llm.tokenizing import SPLIT_PATTERN, TextEncoder
 
 # A row also holds the token after its own, so that a step needs no window and no self-join by position.
 MERGE_UNTIL_FIXPOINT = """
@@ -50,26 +50,18 @@ LONGEST_QUERIED_PIECE = 256
 class BpeQueries:
     """Encodes and decodes by `ranks` as tiktoken does, in a private, single-threaded, in-memory database."""
 
-    def __init__(self, ranks: Mapping[bytes, int], merges: pa.Table):
+    def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks, self._split = ranks, regex.compile(SPLIT_PATTERN).findall
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(self._vocabulary).create("vocabulary")
-        self._database.from_arrow(merges).create("merges")
+        self._database.from_arrow(merge_table(ranks)).create("merges")
+        self._encoder = TextEncoder(self._encode_chunks)
 
-    def close(self) -> None:
-        self._database.close()
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
-        split = list(map(self._split, texts))
-        pieces = pa.array(list(chain.from_iterable(split)), pa.string()).cast(pa.binary())
-        piece, position, token = self._token_rows(pieces)
-        lengths = np.bincount(piece, minlength=len(pieces))
-        ids = np.empty_like(token)
-        ids[offsets_of(lengths)[piece] + position] = token
-        return ids, run_sums(lengths, offsets_of(list(map(len, split))))
+        return self._encoder.encode(texts)
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
         """The bytes of texts that have `counts` of the `ids` each."""
@@ -85,6 +77,15 @@ class BpeQueries:
             spelled.append(data)
         return binaries_of(offsets_of(sizes), np.concatenate(spelled))
 
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        split = list(map(self._split, chunks))
+        pieces = pa.array(list(chain.from_iterable(split)), pa.string()).cast(pa.binary())
+        piece, position, token = self._token_rows(pieces)
+        lengths = np.bincount(piece, minlength=len(pieces))
+        ids = np.empty_like(token)
+        ids[offsets_of(lengths)[piece] + position] = token
+        return ids, run_sums(lengths, offsets_of(list(map(len, split))))
+
     def _token_rows(self, pieces: pa.BinaryArray) -> np.ndarray:
         """Piece, position and id of every token. A piece that is a token as a whole is not taken apart."""
         sizes = pc.binary_length(pieces).to_numpy()

@@ -75,6 +75,18 @@ def parts_for(docs: DataFrame, bytes_per_part: int) -> int:
     return max(docs.sparkSession.sparkContext.defaultParallelism, ceil(size / bytes_per_part))
 
 
+def per_worker[T](spark: SparkSession, make: Callable[..., T], *arguments: object) -> Callable[[], T]:
+    """A function for tasks that gives `make(*arguments)`, which each Python worker builds once for all its tasks."""
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def made() -> T:
+        if "made" not in shared.value:
+            shared.value["made"] = make(*shared.value["arguments"])
+        return shared.value["made"]
+
+    return made
+
+
 def annotate(
     rows: DataFrame,
     compute: Callable[[Batches], Batches],

@@ -47,7 +47,7 @@ from duebook.llm.corpus import (
 )
 from duebook.llm.exchange import PACKED, bucket_of, gather, pooled, scatter
 from duebook.llm.recompression import window_anchors
-from duebook.llm.words import NOT_SPACE, Words, small_batches
+from duebook.llm.words import NOT_SPACE, Words, hash_spans, small_batches
 from duebook.session import checkpoint, temporary_defaults
 
 # About a million words, and so at most as many records.
@@ -130,7 +130,7 @@ def _window_records(batch: pa.RecordBatch, window: int) -> np.ndarray:
     row, start, end = listed_spans(batch["spans"])
     windows = end - start
     covered = ranges(words.offsets[row] + start, windows + window - 1)
-    names = window_hashes(words.hash_spans(words.starts[covered], words.ends[covered]), window)
+    names = window_hashes(hash_spans(words.data, words.starts[covered], words.ends[covered]), window)
     names = names[ranges(offsets_of(windows + window - 1)[:-1], windows)]
     return _records(batch, names, np.repeat(row, windows), ranges(start, windows), np.ones_like(names))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from duebook.llm.arrays import combine, repeats, run_sums
 from duebook.llm.corpus import annotate
-from duebook.llm.words import Words, byte_class
+from duebook.llm.words import Words, byte_class, hash_spans
 
 # Every code point has exactly one byte outside 80 to BF.
 CHARACTER_CLASSES = {
@@ -46,7 +46,7 @@ def _count_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     first_word = np.searchsorted(words.starts, starts)
     worded = first_word < np.searchsorted(words.starts, ends)
     row = words.rows[first_word[worded]]
-    _, chosen = repeats(combine(words.hash_spans(starts[worded], ends[worded]), row))
+    _, chosen = repeats(combine(hash_spans(words.data, starts[worded], ends[worded]), row))
     return np.bincount(row, minlength=len(words.counts)), np.bincount(row[~chosen], minlength=len(words.counts))
 
 

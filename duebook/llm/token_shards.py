@@ -16,7 +16,7 @@ and then again by tasks that look up where in the stream their own rows start.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import binaries_of, bytes_of, offsets_of, owners, ranges
-from duebook.llm.corpus import FREE_SHUFFLES, Batches, read_table, row_key
+from duebook.llm.corpus import FREE_SHUFFLES, ROW_KEY_TYPE, Batches, per_worker, read_table, row_key
 from duebook.llm.feistel import Permutation
 from duebook.llm.files import locate, read_file, write_file
 from duebook.llm.numbering import with_offsets
@@ -101,15 +101,17 @@ def write_token_shards(
     spark, ranks, index = docs.sparkSession, read_ranks(rank_file), f"{folder}/index"
     if file_system(spark, index).exists(hadoop_path(spark, index)):
         raise FileExistsError(f"{folder} already holds a dataset")
-    end_of_text, starts = max(ranks.values()) + 1, transient_folder(spark, "starts")
+    end_of_text, encoder = max(ranks.values()) + 1, per_worker(spark, _encoder, ranks)
+    starts = transient_folder(spark, "starts")
     # Both passes must split the input alike, also if executors come or go in between.
     same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     with temporary_defaults(spark, FREE_SHUFFLES | same_splits), temporary_steps(spark):
         texts = _repeatable(docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), "text"))
-        n_tokens = _write_starts(texts, ranks, starts)
+        n_tokens = _write_starts(texts, encoder, starts)
         dtype = "<u2" if end_of_text < 1 << 16 else "<u4"
         layout = Layout(n_tokens, sequence_length, sequences_per_shard, end_of_text, dtype, seed)
-        parts = texts.mapInArrow(partial(_cut, ranks=ranks, starts=starts, layout=layout), f"{PLACE}, tokens binary")
+        cut = partial(_cut, encoder=encoder, starts=starts, layout=layout)
+        parts = texts.mapInArrow(cut, f"{PLACE}, tokens binary")
         ranged = parts.repartitionById(max(1, layout.n_shards), F.col("shard").cast("int"))
         write = partial(_write_shard, folder=folder, layout=layout)
         written = ranged.withColumn("tokens_crc32", F.crc32("tokens")).mapInArrow(write, f"{PLACE}, tokens_crc32 long")
@@ -140,10 +142,10 @@ def _repeatable(texts: DataFrame) -> DataFrame:
     return checkpoint(texts) if "Exchange" in texts._jdf.queryExecution().executedPlan().toString() else texts
 
 
-def _write_starts(texts: DataFrame, ranks: Mapping[bytes, int], folder: str) -> int:
+def _write_starts(texts: DataFrame, encoder: Callable[[], TextEncoder], folder: str) -> int:
     """Store per input partition where in the stream each row starts, and return the length of the stream."""
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, origin long, row long, n_tokens long"
-    lengths = checkpoint(texts.mapInArrow(partial(_measure, ranks=ranks), schema))
+    schema = f"key {ROW_KEY_TYPE}, origin long, row long, n_tokens long"
+    lengths = checkpoint(texts.mapInArrow(partial(_measure, encoder=encoder), schema))
     placed, n_tokens = with_offsets(lengths, "start", ["key", "origin", "row"], F.col("n_tokens"))
     rows = placed.select("origin", "row", "key.hash", "start").repartition("origin")
     rows.write.mode("append").partitionBy("origin").parquet(folder)
@@ -160,12 +162,12 @@ def _encoder(ranks: Mapping[bytes, int]) -> TextEncoder:
     return TextEncoder(encode_chunks)
 
 
-def _measure(batches: Batches, ranks: Mapping[bytes, int]) -> Batches:
-    encoder, origin, seen = _encoder(ranks), TaskContext.get().partitionId(), 0
+def _measure(batches: Batches, encoder: Callable[[], TextEncoder]) -> Batches:
+    origin, seen = TaskContext.get().partitionId(), 0
     for batch in small_batches(batches, BATCH_BYTES):
         row, seen = np.arange(seen, seen + len(batch)), seen + len(batch)
         place = {"key": batch["key"], "origin": np.full_like(row, origin), "row": row}
-        yield pa.record_batch(place | {"n_tokens": encoder.count(batch["text"]) + 1})
+        yield pa.record_batch(place | {"n_tokens": encoder().count(batch["text"]) + 1})
 
 
 def _with_starts(batches: Batches, folder: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -180,11 +182,11 @@ def _with_starts(batches: Batches, folder: str) -> Iterator[tuple[pa.RecordBatch
         yield batch, rows["start"].to_numpy()
 
 
-def _cut(batches: Batches, ranks: Mapping[bytes, int], starts: str, layout: Layout) -> Batches:
+def _cut(batches: Batches, encoder: Callable[[], TextEncoder], starts: str, layout: Layout) -> Batches:
     """Tokenize documents, and cut them wherever the stream passes from one sequence to the next."""
-    encoder, length = _encoder(ranks), layout.sequence_length
+    length = layout.sequence_length
     for batch, start in _with_starts(small_batches(batches, BATCH_BYTES), starts):
-        ids, counts = encoder.encode(batch["text"])
+        ids, counts = encoder().encode(batch["text"])
         tokens = np.insert(ids.astype(layout.dtype), np.cumsum(counts), layout.end_of_text)
         n_parts = (start + counts) // length - start // length + 1
         row, sequence = owners(n_parts), ranges(start // length, n_parts)

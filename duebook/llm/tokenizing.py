@@ -10,8 +10,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from duebook.llm.arrays import binaries_of, bytes_of, offsets_of, ranges, run_sums
-from duebook.llm.words import byte_class
+from duebook.llm.arrays import binaries_of, bytes_of, offsets_of, ranges, run_sums, top_bits
+from duebook.llm.words import byte_class, hash_spans
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pieces that are encoded on their own: contractions, letters, digits, other signs and white space.
@@ -21,7 +21,6 @@ LETTER = byte_class(rb"[A-Za-z]")
 NO_LETTER = byte_class(rb"[^A-Za-z\x80-\xFF]")
 # The last byte but one of every white space character beyond ASCII.
 WIDE_SPACE_MARK = byte_class(rb"[\x80\x81\x9A\xC2]")
-REMEMBERED_BYTES = 8 << 20
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -33,52 +32,66 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return ranks
 
 
-def chunks_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts wherever a look at three bytes shows that a piece ends. Returns the chunks and each text's offsets.
+def chunk_bounds(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
+    """The ends of texts, and the places in them at which a look at three bytes shows that a piece ends.
 
-    `SPLIT_PATTERN` finds the same pieces in a chunk alone as within its text, and most chunks are one piece.
+    `SPLIT_PATTERN` finds the same pieces in such a chunk alone as within its text. Most chunks are one piece.
     """
-    data, offsets = bytes_of(texts)
-    classes = map(data.tobytes().translate, (SPACE, LETTER, NO_LETTER, WIDE_SPACE_MARK))
+    classes = map(data.translate, (SPACE, LETTER, NO_LETTER, WIDE_SPACE_MARK))
     space, letter, no_letter, mark = (np.frombuffer(members, bool) for members in classes)
     cut = np.zeros(len(data) + 1, bool)
     cut[2:-1] = (space[2:] > (space[1:-1] | mark[:-2])) | (no_letter[2:] & letter[1:-1])
-    cut[offsets] = True
-    cuts = np.flatnonzero(cut)
-    return binaries_of(cuts, data).view(pa.string()), np.searchsorted(cuts, offsets)
+    cut[text_offsets] = True
+    return np.flatnonzero(cut)
 
 
 class TextEncoder:
     """Encodes batches of texts, and calls `encode_chunks` only for the chunks that it has not seen lately.
 
-    `encode_chunks` returns the ids of all its chunks end to end, and how many each has.
+    `encode_chunks` returns the ids of all its chunks end to end, and how many each has. Chunks are
+    remembered by a 64-bit hash, in a table with linear probing that is emptied when it is full.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self._encode_chunks = encode_chunks
-        self._forget()
+    def __init__(self, encode_chunks: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], table_bits: int = 21):
+        self._encode_chunks, self._least_bits = encode_chunks, table_bits
+        self._forget(table_bits)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. Null has none."""
-        chunk, offsets = self._known_chunks(texts)
-        lengths = self._lengths[chunk]
-        return self._ids[ranges(offsets_of(self._lengths)[chunk], lengths)], run_sums(lengths, offsets)
+        start, length, offsets = self._look_up(texts)
+        return self._ids[ranges(start, length)], run_sums(length, offsets)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """How many ids each text has."""
-        chunk, offsets = self._known_chunks(texts)
-        return run_sums(self._lengths[chunk], offsets)
-
-    def _known_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._chunks.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        (chunks, offsets), known = chunks_of(texts), len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = numbered.dictionary
-        if len(self._chunks) > known:
-            ids, lengths = self._encode_chunks(self._chunks[known:].to_numpy(zero_copy_only=False).tolist())
-            self._ids, self._lengths = np.append(self._ids, ids.astype("<u4")), np.append(self._lengths, lengths)
-        return numbered.indices.to_numpy()[known:], offsets
-
-    def _forget(self) -> None:
-        self._chunks, self._ids, self._lengths = pa.array([], pa.string()), np.empty(0, "<u4"), np.empty(0, np.int64)
+        return run_sums(*self._look_up(texts)[1:])
+
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each chunk start and how many they are, and each text's offset among the chunks."""
+        array, text_offsets = bytes_of(texts)
+        bounds = chunk_bounds(data := array.tobytes(), text_offsets)
+        slot = self._slots(hash_spans(data, bounds[:-1], bounds[1:]) | 1)
+        unknown = np.flatnonzero(self._spans[slot, 1] == 0)
+        if len(unknown):
+            new, first = np.unique(slot[unknown], return_index=True)
+            chunks = binaries_of(bounds, array).view(pa.string()).take(unknown[first])
+            ids, lengths = self._encode_chunks(chunks.to_numpy(zero_copy_only=False).tolist())
+            self._spans[new] = np.column_stack([len(self._ids) + offsets_of(lengths)[:-1], lengths])
+            self._ids, self._filled = np.append(self._ids, ids.astype("<u4")), self._filled + len(new)
+        return *self._spans.take(slot, axis=0).T, np.searchsorted(bounds, text_offsets)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each of some non-zero hashes, which take a free one if they are new."""
+        if self._filled + len(hashes) > 0.9 * len(self._hashes) or len(self._ids) > 4 * len(self._hashes):
+            self._forget(max(self._least_bits, len(hashes).bit_length() + 1))
+        slot = top_bits(hashes, self._bits)
+        probing = np.flatnonzero(self._hashes[slot] != hashes)
+        while len(probing):
+            free = probing[self._hashes[slot[probing]] == 0]
+            self._hashes[slot[free]] = hashes[free]
+            probing = probing[self._hashes[slot[probing]] != hashes[probing]]
+            slot[probing] = (slot[probing] + 1) & len(self._hashes) - 1
+        return slot
+
+    def _forget(self, bits: int) -> None:
+        self._bits, self._filled, self._ids = bits, 0, np.empty(0, "<u4")
+        self._hashes, self._spans = np.zeros(1 << bits, np.int64), np.zeros((1 << bits, 2), np.int32)

@@ -30,7 +30,7 @@ from duebook.llm.corpus import (
 )
 from duebook.llm.exchange import PACKED, bucket_of, gather, pooled, scatter, summed
 from duebook.llm.factorization_machine import FactorizationMachine, SparseRows
-from duebook.llm.words import ALPHANUMERIC, Words, small_batches
+from duebook.llm.words import ALPHANUMERIC, Words, hash_spans, small_batches
 from duebook.session import checkpoint, temporary_defaults, temporary_steps
 
 STEM_BYTES = (5, 7)
@@ -101,7 +101,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     for size in STEM_BYTES:
         long = np.flatnonzero(words.ends - words.starts >= size)
         rows.append(words.rows[long])
-        hashes.append(~words.hash_spans(words.starts[long], words.starts[long] + size))
+        hashes.append(~hash_spans(words.data, words.starts[long], words.starts[long] + size))
     return np.concatenate(rows), np.concatenate(hashes)
 
 

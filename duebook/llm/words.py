@@ -61,7 +61,7 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self.hash_spans(self.starts, self.ends)
+        return hash_spans(self.data, self.starts, self.ends)
 
     def bytes_in(self, members: bytes) -> np.ndarray:
         """True for each byte of `data` that belongs to a `byte_class`."""
@@ -76,14 +76,15 @@ class Words:
         first = self.window_starts(size)
         return first, window_hashes(self.hashes, size)[first]
 
-    def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A hash of each span of `data`, taken eight bytes at a time."""
-        eight_at = np.ndarray(len(self.data) + 1, "<i8", self.data + bytes(8), strides=(1,))
-        lengths = ends - starts
-        hashes = mix((eight_at[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths * GOLDEN)
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) >> 3
-        span, skipped = np.repeat(long, further), ranges(1, further) << 3
-        chunks = eight_at[starts[span] + skipped] & LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
-        hashes[long] += np.add.reduceat(mix(chunks + mix(skipped)), offsets_of(further)[:-1])
-        return hashes
+
+def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of `data`, taken eight bytes at a time."""
+    eight_at = np.ndarray(len(data) + 1, "<i8", data + bytes(8), strides=(1,))
+    lengths = ends - starts
+    hashes = mix((eight_at[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths * GOLDEN)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    span, skipped = np.repeat(long, further), ranges(1, further) << 3
+    chunks = eight_at[starts[span] + skipped] & LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
+    hashes[long] += np.add.reduceat(mix(chunks + mix(skipped)), offsets_of(further)[:-1])
+    return hashes
