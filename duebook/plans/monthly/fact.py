@@ -97,6 +97,7 @@ def priced_invoices(sources: Sources, settings: Settings, matched_only: bool = F
 
 def fact_rows(sources: Sources, settings: Settings) -> DataFrame:
     """The fact of the selected clients, with `client_id`, straight from the sources."""
+    sources.validate()
     promises = promise_maxima(of_client(sources["promise"], settings.client_id))
     cases = cases_of(sources, settings)
     debtors = classify_debtors(cases, sources["debtor"], sources["persons"])

@@ -27,7 +27,8 @@ class SchemaError(ValueError):
 class Sources:
     """The source tables of one run, by name: `sources["invoice"]`.
 
-    Each table's files are listed once, so all steps of a run see the same rows.
+    Each table is checked against its declaration when it is first used, because Spark would read a
+    missing column as nulls. Its files are listed once, so all steps of a run see the same rows.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
@@ -36,11 +37,8 @@ class Sources:
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._tables:
-            if isinstance(self._source, Mapping):
-                self._tables[table] = self._source[table].select(*SCHEMAS[table])
-            else:
-                self._tables[table] = self.spark.read.schema(ddl(table)).parquet(table_path(self._source, table))
+        if problems := self._load(table):
+            raise SchemaError("; ".join(problems))
         return self._tables[table]
 
     def replacing(self, **tables: DataFrame) -> Sources:
@@ -51,6 +49,8 @@ class Sources:
 
     def stream(self, table: str, bytes_per_batch: int) -> DataFrame:
         """The table as a stream of its present and future files, about `bytes_per_batch` at a time."""
+        if problems := self._load(table, may_be_empty=True):
+            raise SchemaError("; ".join(problems))
         if isinstance(self._source, Mapping):
             return self[table]
         # Spark streams from a single file only when a pattern names it; a folder matches it as well.
@@ -58,26 +58,36 @@ class Sources:
         return self.spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
     def validate(self, tables: Iterable[str] = BUILD_SOURCES) -> Sources:
-        """Raise a `SchemaError` that names every table and column which departs from its declaration."""
-        check = inheritable_thread_target(self.spark)(self._problems)
+        """Load `tables` side by side, and raise a `SchemaError` that names every departure from their declarations."""
+        load = inheritable_thread_target(self.spark)(self._load)
         with ThreadPoolExecutor() as pool:
-            problems = [problem for found in pool.map(check, tables) for problem in found]
+            problems = [problem for found in pool.map(load, tables) for problem in found]
         if problems:
             raise SchemaError("; ".join(problems))
         return self
 
-    def _problems(self, table: str) -> list[str]:
-        try:
-            stored = dict(self._as_stored(table).dtypes)
-        except (AnalysisException, KeyError):
+    def _load(self, table: str, may_be_empty: bool = False) -> list[str]:
+        """Keep the table if it is as declared, and else return what is wrong with it."""
+        if table in self._tables:
+            return []
+        if (rows := self._as_stored(table, may_be_empty)) is None:
             return [f"table {table} is missing"]
-        return [
+        stored = dict(rows.dtypes)
+        problems = [
             f"{table}.{column} is {stored.get(column, 'missing')}, expected {kind}"
             for column, kind in SCHEMAS[table].items()
             if stored.get(column) != kind
         ]
+        if not problems:
+            self._tables[table] = rows if list(stored) == list(SCHEMAS[table]) else rows.select(*SCHEMAS[table])
+        return problems
 
-    def _as_stored(self, table: str) -> DataFrame:
+    def _as_stored(self, table: str, may_be_empty: bool) -> DataFrame | None:
         if isinstance(self._source, Mapping):
-            return self._source[table]
-        return self.spark.read.parquet(table_path(self._source, table))
+            return self._source.get(table)
+        path = table_path(self._source, table)
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as error:
+            awaits_files = may_be_empty and error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            return self.spark.read.schema(ddl(table)).parquet(path) if awaits_files else None

@@ -1,7 +1,7 @@
 """Declared columns of the source tables.
 
-Only the ids of cases, invoices, debtors, persons and reviews are unique. Every other column may be
-null, repeat, or point to a row that does not exist.
+Only the ids of cases, invoices, debtors, persons, reviews and changes are unique. Every other column
+may be null, repeat, or point to a row that does not exist.
 """
 
 SCHEMAS: dict[str, dict[str, str]] = {
@@ -65,10 +65,16 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "review_date": "date",
         "swapped": "int",
     },
+    "balance_change": {
+        "change_id": "bigint",
+        "invoice_id": "bigint",
+        "changed_at": "timestamp_ntz",
+        "balance": "decimal(18,2)",
+    },
 }
 
-# The tables that the monthly commission build reads; the reviews only serve as training labels.
-BUILD_SOURCES = tuple(name for name in SCHEMAS if name != "due_date_review")
+# The tables that the monthly commission build reads. Reviews are training labels, and balance changes history.
+BUILD_SOURCES = tuple(name for name in SCHEMAS if name not in ("due_date_review", "balance_change"))
 
 
 def ddl(table: str) -> str:

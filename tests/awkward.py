@@ -2,7 +2,8 @@
 
 All values are made up for the tests, the tax numbers and the deliberately corrupted texts included.
 They come from small pools, so ties, copies and equal amounts are everywhere. Case 1 holds over a
-third of the invoices, payments and promises, case 2 of the attributes, and debtor 1 of the cases.
+third of the invoices, payments and promises, case 2 of the attributes, debtor 1 of the cases, and
+invoice 1 of the balance changes.
 """
 
 from __future__ import annotations
@@ -97,6 +98,15 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         dates = {"promise_date": pick(DAYS), "contact_date": pick(DAYS)}
         return {"client_id": pick(CLIENTS), "case_id": case_id(), "promise_capital": pick(AMOUNTS), **dates}
 
+    def balance_change(number: int) -> dict:
+        day = pick(DAYS)
+        return {
+            "change_id": number,
+            "invoice_id": 1 if random.random() < 0.34 else pick([*range(-20, 600), None]),
+            "changed_at": day and datetime.combine(day, pick([time.min, time.max])),
+            "balance": pick([Decimal(0), pick(AMOUNTS)]),
+        }
+
     reversed_later = [
         payment() | {"case_id": number, "payment_date": day, "payed_capital": Decimal(amount)}
         for number in range(3, 20)
@@ -128,6 +138,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "due_date_review": [
             {"invoice_id": number, "review_date": pick(DAYS[:-1]), "swapped": pick([0, 1])} for number in range(60)
         ],
+        "balance_change": [balance_change(number) for number in range(2500)],
     }
 
 

@@ -28,7 +28,7 @@ ARROW_TYPES = {
     "decimal(18,2)": pa.decimal128(18, 2),
     "decimal(9,4)": pa.decimal128(9, 4),
 }
-SPARK_TYPES = {"varchar": "string", "integer": "int"}
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def january(day: int) -> date:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +51,23 @@ def test_every_departure_from_the_declared_schemas_is_named(spark, awkward, tmp_
         assert problem in str(error.value)
 
 
+@pytest.mark.parametrize("job", ["commission_fact", "detail_report", "phase_summary_report", "stream_commission"])
+def test_a_renamed_column_stops_a_job_before_it_replaces_anything(spark, awkward, tmp_path, settings, job):
+    shutil.copytree(awkward, broken := tmp_path / "broken", ignore=shutil.ignore_patterns("payment.parquet"))
+    renamed = Sources(spark, awkward)["payment"].withColumnRenamed("payed_capital", "paid_capital")
+    renamed.write.parquet(str(broken / "payment.parquet"))
+    JOBS[job](spark, awkward, settings)
+    stored = set(Path(settings.warehouse).rglob("*"))
+    with pytest.raises(SchemaError, match="payment.payed_capital is missing"):
+        JOBS[job](spark, str(broken), settings)
+    assert set(Path(settings.warehouse).rglob("*")) == stored
+
+
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "promise.parquet").mkdir()
+    assert JOBS["stream_case_promises"](spark, str(tmp_path)).isEmpty()
+
+
 def test_dataframes_serve_as_sources(spark, awkward):
     tables = {table: Sources(spark, awkward)[table].withColumn("unused", F.lit(0)) for table in BUILD_SOURCES}
     assert_as_defined(JOBS["invoice_phase"](spark, tables), "invoice_phase", awkward)
