@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
-from duebook.operators.sizes import spread
 from duebook.plans.monthly.cases import with_client
 from duebook.plans.monthly.invoices import read_fields, repair_dates
 from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings
 from duebook.sources import Source, Sources
 
-# A trait's value is rounded and kept within this distance of 0. One more bin takes the nulls.
-REACH = 20
+# A trait's value is rounded and kept within this distance of 0, which is more doublings than the largest
+# possible amount has. One more bin takes the nulls.
+REACH = 56
 BINS = 2 * REACH + 2
 
 
@@ -51,7 +51,7 @@ def invoice_anomaly_scores(spark: SparkSession, source: Source, settings: Settin
     Invoices without a known client are compared with one another.
     """
     sources = Sources(spark, source)
-    fields = repair_dates(read_fields(spread(sources["invoice"]), settings.markers))
+    fields = repair_dates(read_fields(sources["invoice"], settings.markers))
     traits = fields.selectExpr("invoice_id", "case_id", *(f"rint({value}) AS {name}" for name, value in TRAITS.items()))
     invoices = checkpoint(with_client(traits, sources["collection_case"]).drop("case_known"))
     binned = invoices.withColumns({name: _bin(name) + n * BINS for n, name in enumerate(TRAITS)})

@@ -4,11 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from duebook.session import task_count
-
-# Spark reads a Parquet table of this size with one or two tasks, however many cores are idle.
-UNSPLIT_BYTES = range(1 << 20, 8 << 20)
-
 
 def stored_bytes(rows: DataFrame) -> int:
     """The size of all the tables that `rows` are made from; huge where Spark does not know it.
@@ -23,11 +18,3 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the tables behind `lookup`, which must not multiply their rows, are within the broadcast threshold."""
     threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return stored_bytes(lookup) <= threshold
-
-
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores by its first column, ahead of costly work per row; leave any other."""
-    spark = table.sparkSession
-    if stored_bytes(table) not in UNSPLIT_BYTES:
-        return table
-    return table.repartition(min(spark.sparkContext.defaultParallelism, task_count(spark)), table.columns[0])

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ UNSEARCHED_BYTES_PER_ROW = 32
 # Keys sampled per task's worth of rows: enough to know the size of a hot key within about 5%.
 SAMPLED_KEYS = 400
 
+_searched: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[tuple]]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -49,19 +52,28 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def find_hot_keys(columns: Sequence[str], tables: Sequence[DataFrame]) -> HotKeys:
-    """The keys with more rows in `tables` than `rows_per_task` and than half a task's even share.
+    """The keys with more rows in one of `tables` than `rows_per_task` and than half a task's even share.
 
-    Only the key columns are read, and only a sample of them is counted. There are at most two such
-    keys per task, so the result does not grow with the data.
+    Only the key columns are read, only a sample of them is counted, and a table is searched only once
+    for the same columns. It has at most two such keys per task, so the result does not grow with the data.
     """
-    spark, columns = tables[0].sparkSession, tuple(columns)
-    limit = rows_per_task(spark)
-    if sum(map(stored_bytes, tables)) <= limit * UNSEARCHED_BYTES_PER_ROW:
-        return HotKeys(columns)
-    most = 2 * task_count(spark)
+    columns, values = tuple(columns), {}
+    for table in tables:
+        found = _searched.setdefault(table, {})
+        if columns not in found:
+            found[columns] = _search(columns, table)
+        values |= dict.fromkeys(found[columns])
+    return HotKeys(columns, tuple(values))
+
+
+def _search(columns: tuple[str, ...], table: DataFrame) -> list[tuple]:
+    limit = rows_per_task(table.sparkSession)
+    if stored_bytes(table) <= limit * UNSEARCHED_BYTES_PER_ROW:
+        return []
+    most = 2 * task_count(table.sparkSession)
     fraction = min(1.0, SAMPLED_KEYS / limit)
     large = (
-        reduce(DataFrame.union, (table.select(*columns) for table in tables))
+        table.select(*columns)
         .sample(fraction, seed=0)
         .groupingSets([columns, []], *columns)
         .agg(F.count("*").alias("_rows"), F.grouping_id().alias("_is_total"))
@@ -69,5 +81,4 @@ def find_hot_keys(columns: Sequence[str], tables: Sequence[DataFrame]) -> HotKey
         .orderBy(F.desc("_is_total"), F.desc("_rows"))
         .take(1 + most)
     )
-    hot = (key[: len(columns)] for key in large[1:] if key["_rows"] * most > large[0]["_rows"])
-    return HotKeys(columns, tuple(hot))
+    return [key[: len(columns)] for key in large[1:] if key["_rows"] * most > large[0]["_rows"]]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_parts_differ, parse_day_first, parse_month_first
 from duebook.functions.descriptions import accrual_text, days_past_due, due_text, title_code
 from duebook.operators.joins import attach
-from duebook.operators.sizes import spread
 from duebook.operators.skew import find_hot_keys
 from duebook.plans.monthly.cases import INHERITED, live_dpd_rows
 from duebook.settings import Markers, Settings
@@ -61,7 +62,7 @@ def repair_dates(fields: DataFrame) -> DataFrame:
 def stage_invoices(invoices: DataFrame, cases: DataFrame, attributes: DataFrame, settings: Settings) -> DataFrame:
     """The invoices of `cases` with their fields, once for each live days-past-due row of the case."""
     cases = cases.select(*INHERITED)
-    fields = read_fields(spread(invoices), settings.markers).drop("description")
+    fields = read_fields(invoices, settings.markers).drop("description")
     live = live_dpd_rows(attributes, settings.attribute_type).select("case_id", "live_dpd")
     crowded = find_hot_keys(["case_id"], [live])
     usual = ~crowded.match()
@@ -81,12 +82,12 @@ def dedup_titles(staged: DataFrame) -> DataFrame:
     return most_overdue(marked, *map(F.desc_nulls_last, tie_breaks)).drop(*tie_breaks)
 
 
-def most_overdue(rows: DataFrame, *tie_breaks: Column) -> DataFrame:
+def most_overdue(rows: DataFrame, *tie_breaks: Column, within: Sequence[str] = ()) -> DataFrame:
     """The rows that rank first in their case and title, where an untitled invoice is a group of its own.
 
     Spark drops the losers of each task before the shuffle, so a mass of copies is never gathered.
     """
-    copies = Window.partitionBy("case_id", "codigo_titulo", F.expr(f"if({TITLED}, NULL, invoice_id)"))
+    copies = Window.partitionBy("case_id", *within, "codigo_titulo", F.expr(f"if({TITLED}, NULL, invoice_id)"))
     place = F.rank().over(copies.orderBy(F.desc_nulls_last("dpd_invoice"), "invoice_id", *tie_breaks))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -53,10 +54,10 @@ def match_by_position(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     return per_group(["case_id"], [invoices, payments], matches)
 
 
-def number_paid_invoices(paid: DataFrame, cases: Groups) -> DataFrame:
+def number_paid_invoices(paid: DataFrame, cases: Groups, within: Sequence[str] = ()) -> DataFrame:
     """Add each paid invoice's `position` in its case, and what the case paid off on the day of its update."""
-    numbered = cases.number(paid, "position", INVOICE_ORDER)
-    return cases.overall(numbered, ["update_date"], valor_pago_total_dia=F.sum("valor_pago"))
+    numbered = cases.number(paid, "position", INVOICE_ORDER, within)
+    return cases.overall(numbered, [*within, "update_date"], valor_pago_total_dia=F.sum("valor_pago"))
 
 
 def invoice_slots(cases: Groups, invoices: DataFrame, known: DataFrame, markers: Markers) -> DataFrame:

@@ -8,6 +8,7 @@ shuffle, and a job that needs further windows per case puts them between its thr
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from duebook.functions.money import money
 from duebook.functions.phases import phase_label
 from duebook.operators.groups import Groups
 from duebook.operators.joins import attach
-from duebook.operators.sizes import fits_broadcast, spread
+from duebook.operators.sizes import fits_broadcast
 from duebook.plans.monthly.cases import known_cases, per_case
 from duebook.plans.monthly.invoices import PAID_AMOUNT, TITLED, most_overdue, read_fields, repair_dates
 from duebook.settings import Markers, Settings
@@ -49,10 +50,10 @@ def roll_up(deduplicated: DataFrame, as_of: date) -> DataFrame:
 def rolled_up_invoices(sources: Sources, settings: Settings, only: str = ALL) -> DataFrame:
     """What staging, repair, deduplication and `roll_up` give for the selected clients, straight from the sources."""
     known = known_cases(sources, settings)
-    fields = contenders(spread(sources["invoice"]), settings.markers, only)
+    fields = contenders(sources["invoice"], settings.markers, only)
     if fits_broadcast(known):
         # With no join to share a shuffle with, the invoices are spread by title, which splits any case.
-        survivors = _survivors(attach(fields, known, "case_id", "inner"))
+        survivors = title_survivors(attach(fields, known, "case_id", "inner"))
     else:
         survivors = per_case(sources, ["invoice"], lambda cases: surviving_invoices(cases, fields, known))
     return with_details(survivors, settings.as_of)
@@ -66,7 +67,7 @@ def contenders(invoices: DataFrame, markers: Markers, only: str) -> DataFrame:
 
 def surviving_invoices(cases: Groups, fields: DataFrame, known: DataFrame) -> DataFrame:
     """The wanted `contenders` of `known` cases that deduplication keeps, in the one shuffle that the join needs."""
-    return _survivors(cases.arrange(cases.attach(cases.select(fields), known, "inner")))
+    return title_survivors(cases.arrange(cases.attach(cases.select(fields), known, "inner")))
 
 
 def with_details(survivors: DataFrame, as_of: date | Column) -> DataFrame:
@@ -85,13 +86,13 @@ def with_age(invoices: DataFrame, as_of: date | Column) -> DataFrame:
     )
 
 
-def _survivors(fields: DataFrame) -> DataFrame:
-    """The wanted invoices that win their title, with what was paid on them.
+def title_survivors(fields: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The wanted invoices that win their title among those with equal `within`, with what was paid on them.
 
     An invoice is not repeated for each attribute row of its case only to be folded again: the
     number of those rows is carried along as `copies`.
     """
-    winners = most_overdue(fields).where("wanted")
+    winners = most_overdue(fields, within=within).where("wanted")
     weighted = winners.withColumn("copies", F.expr(f"if({TITLED}, 1, nvl(attribute_rows, 1))"))
     return _with_paid(weighted.drop("wanted", "attribute_rows"))
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.descriptions import accrual_text, days_past_due, due_text, line_tags, title_code
-from duebook.operators.sizes import spread
 from duebook.plans.monthly.cases import with_client
 from duebook.plans.monthly.invoices import TITLED, read_fields, repair_dates
 from duebook.settings import DEFAULTS, Settings
@@ -35,7 +34,7 @@ def screened_invoices(warehouse: Warehouse) -> PartitionedTable:
 
 def description_quarantine(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Set aside the invoices whose text lacks a usable title, accrual date, due date or days past due, saying which."""
-    invoices = spread(Sources(spark, source)["invoice"])
+    invoices = Sources(spark, source)["invoice"]
     fields = repair_dates(read_fields(invoices.withColumn("invoice", F.struct("*")), settings.markers))
     flagged = fields.selectExpr("invoice.*", *(f"{rule} AS {flag}" for flag, rule in FLAGS.items()))
     routed = flagged.withColumn("destination", F.expr(f"if({' OR '.join(FLAGS)}, '{QUARANTINE}', '{CLEAN}')"))
@@ -47,7 +46,7 @@ def description_tag_census(spark: SparkSession, source: Source, settings: Settin
     """Count per client the tags that start the lines of descriptions, to reveal spellings that extraction misses."""
     sources = Sources(spark, source)
     tags = F.sort_array(line_tags("description")).alias("tags")
-    invoices = spread(sources["invoice"]).select("invoice_id", "case_id", tags)
+    invoices = sources["invoice"].select("invoice_id", "case_id", tags)
     lines = with_client(invoices, sources["collection_case"]).selectExpr("*", "posexplode_outer(tags) AS (n, tag)")
     # Equal tags of an invoice are neighbours, so its first line of each counts it without a distinct.
     census = lines.groupBy("client_id", "tag").agg(
@@ -70,6 +69,6 @@ def lenient_reading_changes(spark: SparkSession, source: Source, settings: Setti
         field: F.struct(*(read("description", markers).cast("string").alias(way) for way, markers in readings.items()))
         for field, read in fields.items()
     }
-    invoices = spread(Sources(spark, source)["invoice"]).withColumns(both_ways)
+    invoices = Sources(spark, source)["invoice"].withColumns(both_ways)
     values = invoices.unpivot(["invoice_id", "case_id"], list(fields), "field", "value")
     return values.where("NOT value.strict <=> value.lenient").select("invoice_id", "case_id", "field", "value.*")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from duebook.jobs import JOBS
+from duebook.operators import skew
 from duebook.plans.monthly.build import Build
 from duebook.plans.monthly.fact import fact_rows
 from duebook.plans.monthly.rollup import rolled_up_invoices
@@ -52,6 +54,14 @@ def test_fact_reads_the_large_tables_once_and_stays_in_the_jvm(spark, sample, se
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", text)
 
 
+def test_fact_with_a_hot_case_searches_the_invoices_once(at_scale, awkward, settings, plan, monkeypatch):
+    sources, search = Sources(at_scale, awkward), Mock(wraps=skew._search)
+    monkeypatch.setattr(skew, "_search", search)
+    text = plan(fact_rows(sources, settings))
+    assert sum(call.args[1] is sources["invoice"] for call in search.call_args_list) == 1
+    assert len(scans(text, "invoice")) == 1
+
+
 def test_filters_reach_the_files(spark, sample, settings, plan):
     text = plan(fact_rows(Sources(spark, sample), settings))
     assert all("EqualTo(client_id,516)" in scan for scan in scans(text, "collection_case") + scans(text, "promise"))
