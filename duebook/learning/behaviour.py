@@ -21,7 +21,6 @@ from duebook.sources import Source, Sources
 
 # Debtors mostly pay monthly until they stop, so the days around one month of silence tell most.
 SILENT_DAYS = (7, 14, 21, 28, 35, 42, 60, 90)
-TRAINING_MONTHS = 2
 
 PROMISE_KEPT = Classifier(
     "promise_kept",
@@ -92,12 +91,17 @@ def promise_histories(sources: Sources, settings: Settings) -> DataFrame:
     return per_case(sources, ["promise", "payment"], histories)
 
 
-def payment_propensity_model(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def payment_propensity_model(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, training_months: int = 2
+) -> DataFrame:
     """Score every case by its chance of paying in the as-of month, as seen at its start, beside whether it did.
 
-    The model learns from how the cases stood at the start of the months before, and which then paid.
+    The model learns from how the cases stood at the start of the `training_months` before, and which
+    then paid. That is one labelled row per case and month; each row's features cover all history.
     """
-    months = [month_start(settings.as_of, -back) for back in range(TRAINING_MONTHS + 1)]
+    if training_months < 1:
+        raise ValueError("the model needs at least one month to learn from")
+    months = [month_start(settings.as_of, -back) for back in range(training_months + 1)]
     standings = checkpoint(case_standings(Sources(spark, source), months))
     is_current = F.col("month") == settings.month_start
     model = PAYMENT_PROPENSITY.train(standings.where(~is_current), Warehouse(spark, settings))

@@ -19,23 +19,32 @@ from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings, month_start
 from duebook.sources import Source, Sources
 
-LOOKBACK_MONTHS = 7
-BACKTEST_MONTHS = 5
 BASELINE_MONTHS = 3
 # The part of the monthly growth that is carried forward, and the weight of a month against the next.
 DAMPINGS = (0.0, 0.5, 0.8, 1.0)
 MEMORIES = (0.3, 0.6, 0.9)
 
 
-def collections_forecast(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast each client's cash of the as-of month from the months before, beside a plain mean and the actual."""
-    known = range(1, LOOKBACK_MONTHS + BACKTEST_MONTHS + 1)
+def collections_forecast(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    lookback_months: int = 7,
+    backtest_months: int = 5,
+) -> DataFrame:
+    """Forecast each client's cash of the as-of month from the months before, beside a plain mean and the actual.
+
+    A forecast weighs the `lookback_months` before it, with weights that did best in the last `backtest_months`.
+    """
+    if lookback_months < 2 or backtest_months < 1:
+        raise ValueError("a trend needs two months to look back on, and one to be tested in")
+    known = range(1, lookback_months + backtest_months + 1)
     clients = checkpoint(_cash_by_month(Sources(spark, source), settings, known[-1]))
     totals = dict(zip(known, clients.selectExpr(*(f"nvl(sum({_received(back)}), 0)" for back in known)).first()))
 
     def backtest_error(damping: float, memory: float) -> str:
-        months = range(1, BACKTEST_MONTHS + 1)
-        errors = (f"abs({_forecast(back, totals, damping, memory)} - cash_{back})" for back in months)
+        months = range(1, backtest_months + 1)
+        errors = (f"abs({_forecast(n, lookback_months, totals, damping, memory)} - cash_{n})" for n in months)
         return f"nvl(sum({' + '.join(errors)}), 0)"
 
     choices = list(product(DAMPINGS, MEMORIES))
@@ -45,7 +54,7 @@ def collections_forecast(spark: SparkSession, source: Source, settings: Settings
         "client_id",
         "cash_0 AS actual",
         f"double({recent}) / {BASELINE_MONTHS} AS baseline",
-        f"{_forecast(0, totals, *best)} AS forecast",
+        f"{_forecast(0, lookback_months, totals, *best)} AS forecast",
     )
 
 
@@ -60,9 +69,9 @@ def _cash_by_month(sources: Sources, settings: Settings, months: int) -> DataFra
     return rows.groupBy("client_id").agg(*columns)
 
 
-def _forecast(back: int, totals: dict[int, float], damping: float, memory: float) -> str:
+def _forecast(back: int, lookback: int, totals: dict[int, float], damping: float, memory: float) -> str:
     """A client's forecast for `back` months before the as-of month, as a weighted sum of its earlier months."""
-    earlier = range(back + 1, back + LOOKBACK_MONTHS + 1)
+    earlier = range(back + 1, back + lookback + 1)
     expected = totals[back + 1] * _monthly_growth([totals[month] for month in earlier]) ** damping
     remembered = sum(memory**month * totals[month] for month in earlier)
     scale = expected / remembered if remembered else 0.0

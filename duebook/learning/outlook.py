@@ -25,25 +25,27 @@ from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings, month_end
 from duebook.sources import Source, Sources
 
-LEARNING_MONTHS = 3
 # A client's own recovery rate and that of all clients weigh the same at this many invoice-months.
 CREDIBLE_INVOICES = 100
 COHORT = ["client_id", "dpd_final"]
 
 
 def commission_outlook(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months: int = 12
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months: int = 12, learning_months: int = 3
 ) -> DataFrame:
     """Project each client's monthly commission by ageing its open debt through the bands at learned recovery rates.
 
     Matching by position credits less than is recovered, so the commission is scaled by the share
     credited in the as-of month. `unpriced_recovery` is the part that no band of the schedule covers.
+    The rates are those of the last `learning_months`, the as-of month included.
     """
+    if learning_months < 1:
+        raise ValueError("recovery rates need at least one month to learn from")
     sources, settings = Sources(spark, source), settings.for_all_clients()
     needed = [*COHORT, "case_id", *INVOICE_ORDER, "update_date", "valor_pago", "actual_capital_total"]
     invoices = checkpoint(rolled_up_invoices(sources, settings).select(needed))
-    debt = checkpoint(_debt_by_fate(invoices, settings))
-    recovered = run_off(debt, recovery_rates(debt, settings), settings, months)
+    debt = checkpoint(_debt_by_fate(invoices, settings, learning_months))
+    recovered = run_off(debt, recovery_rates(debt, settings, learning_months), settings, months)
     valid = F.expr("month_end BETWEEN date_from AND date_to")
     rated = attach_ranges(recovered, sources["commission_by_dpd"], "client_id", "dpd_at_end", BAND_BOUNDS, valid)
     # Overlapping bands each earn commission, as they do in the fact.
@@ -57,9 +59,9 @@ def commission_outlook(
     )
 
 
-def recovery_rates(debt: DataFrame, settings: Settings) -> DataFrame:
+def recovery_rates(debt: DataFrame, settings: Settings, learning_months: int) -> DataFrame:
     """Per client and phase, the share of the debt open at the start of a recent month that was paid in it."""
-    months = _through_months(debt, settings, range(1 - LEARNING_MONTHS, 1)).where("paid_in >= months_ahead")
+    months = _through_months(debt, settings, range(1 - learning_months, 1)).where("paid_in >= months_ahead")
     observed = months.groupBy("client_id", "fase").agg(
         F.expr("sum(invoices) AS invoices"),
         F.expr("sum(capital) AS exposed"),
@@ -82,11 +84,11 @@ def run_off(debt: DataFrame, rates: DataFrame, settings: Settings, months: int)
     )
 
 
-def _debt_by_fate(invoices: DataFrame, settings: Settings) -> DataFrame:
+def _debt_by_fate(invoices: DataFrame, settings: Settings, learning_months: int) -> DataFrame:
     """Each cohort's capital by the month it was `paid_in`: 0 is the as-of month, and 1 is later or not yet."""
     paid_in = f"int(months_between(trunc(update_date, 'month'), DATE'{settings.month_start}'))"
     fates = f"stack(2, if({paid_in} > 0, 1, {paid_in}), valor_pago, 1, actual_capital_total) AS (paid_in, capital)"
-    parts = invoices.selectExpr(*COHORT, fates).where(f"capital > 0 AND paid_in > {-LEARNING_MONTHS}")
+    parts = invoices.selectExpr(*COHORT, fates).where(f"capital > 0 AND paid_in > {-learning_months}")
     return parts.groupBy(*COHORT, "paid_in").agg(
         F.expr("count(*) AS invoices"), F.expr("double(sum(capital)) AS capital")
     )

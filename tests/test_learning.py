@@ -201,3 +201,23 @@ def test_planted_import_errors_rank_first(either_plan, tmp_path):
     assert odd == {(100, 1, "amount"), (101, 1, "due_after_accrual")}
     assert rows[1].score > 5 * rows[2].score
     assert {row.invoice_id: row.score for row in rows}[101] == pytest.approx(math.log(30 / 1))
+
+
+def test_amounts_in_the_millions_are_still_told_apart(spark, tmp_path):
+    invoices = [{"invoice_id": n, "original_capital": Decimal(10**6 if n else 10**12)} for n in range(20)]
+    first = JOBS["invoice_anomaly_scores"](spark, write_tables(tmp_path, invoice=invoices)).orderBy("place").first()
+    assert (first.invoice_id, first.oddest_trait) == (0, "amount")
+
+
+@pytest.mark.parametrize(
+    ("job", "window", "column"),
+    [
+        ("payment_propensity_model", {"training_months": 4}, "p_paid"),
+        ("collections_forecast", {"lookback_months": 2}, "forecast"),
+        ("collections_forecast", {"backtest_months": 1}, "forecast"),
+        ("commission_outlook", {"learning_months": 6}, "expected_recovery"),
+    ],
+)
+def test_the_months_learned_from_are_a_parameter(spark, scored, sample, job, window, column):
+    changed = sum(row[column] for row in JOBS[job](spark, sample, **window).collect())
+    assert changed != pytest.approx(sum(row[column] for row in scored(job)))
