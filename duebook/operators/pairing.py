@@ -44,17 +44,31 @@ def pair_nearest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap
     def pairs(groups: Groups) -> DataFrame:
         if isinstance(groups, HotGroups):
             return _pair_gap_by_gap(groups.select(items), groups, max_gap)
-        return _pair_in_tasks(groups.select(items), keys, range(max_gap + 1))
+        return _pair_ordinary(groups.select(items), keys, max_gap)
 
     return per_group(keys, [items], pairs)
 
 
+def _pair_ordinary(items: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    """Pair groups that each fit into a task. Where one side has a single item, its best candidate is the only pair."""
+    group, sides = Window.partitionBy(*keys), {}
+    for side, flag in (("left", 1), ("right", 0)):
+        item = F.expr(f"if(is_left = {flag}, struct(id, day), NULL)")
+        sides |= {f"{side}s": F.count(item).over(group), f"{side}_item": F.coalesce(item, F.max(item).over(group))}
+    counted = items.withColumns(sides)
+    candidates = counted.where("least(lefts, rights) = 1").selectExpr(
+        *keys, "left_item.id AS left_id", "right_item.id AS right_id", "bigint(abs(left_item.day - right_item.day)) gap"
+    )
+    best = F.min(F.struct("gap", "left_id", "right_id")).alias("best")
+    uncontested = candidates.where(F.col("gap") <= max_gap).groupBy(*keys).agg(best).select(*keys, "best.*")
+    contested = _pair_in_tasks(counted.where("least(lefts, rights) > 1"), keys, range(max_gap + 1))
+    return contested.drop("right_day").unionByName(uncontested)
+
+
 def _pair_in_tasks(items: DataFrame, keys: Sequence[str], gaps: Sequence[int]) -> DataFrame:
-    """Pair groups that each fit into a task, in one sorted pass over those that have both sides."""
-    group = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    two_sided = items.withColumn("lefts", F.avg("is_left").over(group)).where("lefts > 0 AND lefts < 1")
-    ordered = two_sided.repartition(*keys).sortWithinPartitions(*keys, "id").select(*keys, "id", "day", "is_left")
-    names = [*keys, *PAIR_COLUMNS]
+    """Go through the items of each group in turn, which takes the whole group into one task."""
+    ordered = items.repartition(*keys).sortWithinPartitions(*keys, "id").select(*keys, "id", "day", "is_left")
+    names = [*keys, *PAIR_COLUMNS, "right_day"]
     return ordered.mapInArrow(partial(_pair_sorted, names=names, gaps=gaps), ", ".join(f"{n} long" for n in names))
 
 
@@ -63,23 +77,47 @@ def _pair_gap_by_gap(items: DataFrame, groups: Groups, max_gap: int) -> DataFram
 
     At one distance, the days form chains in which left and right alternate. In a chain of up to
     three days every left item can take every right one, so the nth takes the nth: a join on
-    position, however many there are. A longer chain is worked off from the front, in bounded blocks.
+    position, however many there are. A longer chain is worked off from the front, page by page.
     """
-    keys, found = groups.keys, []
+    keys, found, page_size = groups.keys, [], rows_per_task(items.sparkSession)
     for gap in range(max_gap + 1):
-        while not (chains := checkpoint(_chains(items, keys, gap))).isEmpty():
-            chained = attach(items, chains, [*keys, "day", "is_left"], "inner")
-            queues = chained.withColumn("queue", F.expr("if(is_long AND is_left = 0, day, NULL)"))
-            queued = checkpoint(groups.number(queues, "turn", ["id"], ["chain", "is_left", "queue"]))
-            in_blocks = _pair_in_tasks(_front_block(queued.where("is_long"), keys, gap), [*keys, "chain"], [gap])
-            pairs = checkpoint(_pair_by_turn(queued.where("NOT is_long"), keys, gap).union(in_blocks.drop("chain")))
-            taken = pairs.selectExpr(*keys, "stack(2, left_id, 1, right_id, 0) AS (id, is_left)")
-            items = checkpoint(items.join(taken, taken.columns, "left_anti"))
-            found.append(pairs)
+        if (chains := checkpoint(_chains(items, keys, gap))).isEmpty():
+            continue
+        chained = attach(items, chains, [*keys, "day", "is_left"], "inner")
+        queues = chained.withColumn("queue", F.expr("if(is_long AND is_left = 0, day, NULL)"))
+        numbered = groups.number(queues, "turn", ["id"], ["chain", "is_left", "queue"])
+        queued = checkpoint(numbered.selectExpr("*", f"if(is_long, (turn - 1) div {page_size}, -1) AS page"), "page")
+        paged = _pair_page_by_page(queued, chains.where("is_long AND is_left = 0"), keys, gap)
+        pairs = checkpoint(reduce(DataFrame.union, paged, _pair_by_turn(queued.where("page = -1"), keys, gap)))
+        taken = pairs.selectExpr(*keys, "stack(2, left_id, 1, right_id, 0) AS (id, is_left)")
+        items = checkpoint(items.join(taken, taken.columns, "left_anti"))
+        found.append(pairs)
     nothing = items.limit(0).select(*keys, *(F.col("id").alias(name) for name in PAIR_COLUMNS))
     return reduce(DataFrame.union, found, nothing)
 
 
+def _pair_page_by_page(queued: DataFrame, right_days: DataFrame, keys: Sequence[str], gap: int) -> Iterator[DataFrame]:
+    """The pairs of each page of left items, with the right items at the front of the days that it reaches.
+
+    All that passes from one page to the next is how many items of each day are `taken`. That is one
+    row per hot group and day of the calendar, so it is broadcast, and a step reads only its own pages.
+    """
+    page_size, day = rows_per_task(queued.sparkSession), [*keys, "day"]
+    fronts = right_days.selectExpr(*day, "0L AS taken")
+    for page in range(queued.agg(F.max("page")).first()[0] + 1):
+        lefts = queued.where(f"page = {page} AND is_left = 1")
+        reached = lefts.selectExpr(*keys, f"explode(array(day - {gap}, day + {gap})) AS day").groupBy(day).count()
+        wanted = reached.join(F.broadcast(fronts), day)
+        pages = f"explode(sequence(taken div {page_size}, (taken + count - 1) div {page_size}))"
+        on_pages = F.col("page").isin([row[0] for row in wanted.selectExpr(pages).distinct().collect()])
+        rights = queued.where(on_pages).where("is_left = 0").join(F.broadcast(wanted), day)
+        block = lefts.unionByName(rights.where("turn - taken BETWEEN 1 AND count").select(lefts.columns))
+        pairs = checkpoint(_pair_in_tasks(block, [*keys, "chain"], [gap]))
+        advances = fronts.union(pairs.selectExpr(*keys, "int(right_day)", "1L"))
+        fronts = checkpoint(advances.groupBy(day).agg(F.sum("taken").alias("taken")))
+        yield pairs.select(*keys, *PAIR_COLUMNS)
+
+
 def _chains(items: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """The days that have the other side `gap` days away, each with the first day of its `chain`."""
     # These windows sort days, not items, so the calendar bounds them.
@@ -99,23 +137,15 @@ def _pair_by_turn(queued: DataFrame, keys: Sequence[str], gap: int) -> DataFrame
     return turns.dropna().selectExpr(*keys, "left_id", "right_id", f"{gap}L AS gap")
 
 
-def _front_block(queued: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """The first left items of each chain, and as many right items of each day as they could take."""
-    lefts = queued.where(f"is_left = 1 AND turn <= {rows_per_task(queued.sparkSession)}")
-    wanted = lefts.selectExpr(*keys, f"explode(array(day - {gap}, day + {gap})) AS day").groupBy(*keys, "day").count()
-    rights = attach(queued.where("is_left = 0"), wanted, [*keys, "day"], "inner").where("turn <= count")
-    return lefts.unionByName(rights.drop("count"))
-
-
 def _pair_sorted(batches: Iterator[pa.RecordBatch], names: list[str], gaps: Sequence[int]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(column.to_numpy().tolist() for column in batch.columns)))
-    groups = groupby(rows, itemgetter(slice(len(names) - len(PAIR_COLUMNS))))
+    groups = groupby(rows, itemgetter(slice(names.index("left_id"))))
     pairs = (key + pair for key, items in groups for pair in _pair_group(items, gaps))
     for batch in batched(pairs, PAIRS_PER_BATCH):
         yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*batch)], names)
 
 
-def _pair_group(items: Iterable[tuple], gaps: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+def _pair_group(items: Iterable[tuple], gaps: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
     waiting, free = [], defaultdict(deque)
     for *_, item, day, is_left in items:
         if is_left:
@@ -125,8 +155,8 @@ def _pair_group(items: Iterable[tuple], gaps: Sequence[int]) -> Iterator[tuple[i
     for gap in gaps:
         turn, waiting = waiting, []
         for item, day in turn:
-            queues = [queue for queue in (free.get(day - gap), free.get(day + gap)) if queue]
-            if queues:
-                yield item, min(queues, key=itemgetter(0)).popleft(), gap
+            if fronts := [(free[other][0], other) for other in (day - gap, day + gap) if free.get(other)]:
+                _, other = min(fronts)
+                yield item, free[other].popleft(), gap, other
             else:
                 waiting.append((item, day))

@@ -1,7 +1,7 @@
 """Explain a payment by the set of invoices that it settled.
 
-Among the subsets of a large case's invoices, one adds up to almost any amount by chance, so a sum
-alone explains nothing. The sets tried are those in which debt is really settled, at any size:
+Among the subsets of a large case's invoices, one adds up to almost any amount by chance. So the sets
+in which debt is usually settled come first, at any size:
 
 - `day`: all the invoices that the case paid off on one day;
 - `run`: the first invoices of a series, that is of invoices imported one after another and paid off
@@ -10,55 +10,57 @@ alone explains nothing. The sets tried are those in which debt is really settled
 
 There are at most two such sets per invoice, and any two are either disjoint or nested. Sets and
 payments are paired by amount and nearest day; where two nested sets both find a payment, the larger
-keeps its invoices. A further pass forms the same sets anew from the invoices that are left.
+keeps its invoices. The sets are formed anew from what is left until they explain nothing more.
+
+Then every subset of the free invoices near a payment's day is considered. The payment takes the
+`subset` if exactly one fits. It is `ambiguous` if several do, and `unexplained` only if none does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from duebook.functions.money import cents
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
 from duebook.operators.pairing import pair_nearest
+from duebook.operators.subsets import find_set
 from duebook.plans.cash.application import MAX_GAP_DAYS, receipts
 from duebook.plans.monthly.rollup import PAID, rolled_up_invoices
-from duebook.session import checkpoint
+from duebook.session import checkpoint, temporary_steps
 from duebook.settings import DEFAULTS, Settings
 from duebook.sources import Source, Sources
 
 INVOICE = ["case_id", "invoice_id", "update_date", "valor_pago"]
 DAY = ["case_id", "update_date"]
 SERIES = [*DAY, "series"]
+AMOUNT = ["case_id", "day", "cents"]
+CLAIM = ["set_size", "basis", "payment_id"]
 
 
 def invoice_set_match(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    max_gap_days: int = MAX_GAP_DAYS,
-    passes: int = 2,
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, max_gap_days: int = MAX_GAP_DAYS
 ) -> DataFrame:
     """Explain each payment by a set of its case's invoices whose paid amounts add up to it exactly.
 
-    There is one row per payment and invoice of its set, and no invoice comes twice. A payment that
-    no set explains has one row with the basis 'unexplained'.
+    There is one row per payment and invoice of its set, and no invoice comes twice. A payment without
+    a set has one row, with the basis 'ambiguous' or 'unexplained'.
     """
     sources = Sources(spark, source)
-    payments = waiting = checkpoint(receipts(sources))
-    free = rolled_up_invoices(sources, settings.for_all_clients(), PAID).select(INVOICE).dropna()
-    free, found = checkpoint(free), []
-    for _ in range(passes):
-        claimed = checkpoint(_claim(checkpoint(_lay_out(free)), waiting, max_gap_days))
-        found.append(claimed.where("payment_id IS NOT NULL"))
-        free = claimed.where("payment_id IS NULL").select(INVOICE)
-        waiting = waiting.join(found[-1].selectExpr("payment_id AS id").distinct(), "id", "left_anti")
+    payments = checkpoint(receipts(sources))
+    paid = rolled_up_invoices(sources, settings.for_all_clients(), PAID).select(INVOICE).dropna()
+    with temporary_steps(spark) as keep:
+        claims = keep(reduce(DataFrame.unionByName, _claims(checkpoint(paid), payments.dropna(), max_gap_days)))
     payment = ["id AS payment_id", "day", "cents"]
-    explained = attach(reduce(DataFrame.union, found), payments.selectExpr(*payment), "payment_id", "inner")
-    unexplained = waiting.selectExpr("case_id", *payment, "'unexplained' AS basis")
+    explained = attach(claims, payments.selectExpr(*payment), "payment_id", "inner")
+    unexplained = _without(payments, claims).selectExpr("case_id", *payment, "'unexplained' AS basis")
     return explained.unionByName(unexplained, allowMissingColumns=True).selectExpr(
         "case_id",
         "payment_id",
@@ -72,6 +74,86 @@ def invoice_set_match(
     )
 
 
+def _claims(invoices: DataFrame, payments: DataFrame, max_gap_days: int) -> list[DataFrame]:
+    """Rows of `INVOICE` and `CLAIM` for the invoices that payments take, and one for each ambiguous payment."""
+    found, free, waiting = [], invoices, payments
+    while not found or not found[-1].isEmpty():
+        found.append(checkpoint(_claim_usual_sets(checkpoint(_lay_out(free)), waiting, max_gap_days)))
+        free, waiting = _still_open(free, waiting, found[-1])
+    usual = reduce(DataFrame.union, found)
+    free, waiting = invoices.join(usual, "invoice_id", "left_anti"), _without(payments, usual)
+    while not waiting.isEmpty():
+        verdicts = checkpoint(_search_subsets(free, waiting, max_gap_days))
+        subsets = checkpoint(_claim_only_subsets(free, verdicts.where("sets = 1"), max_gap_days))
+        # Where a case gave invoices away, its other payments are searched again.
+        several = verdicts.where("sets > 1").join(subsets.select("case_id").distinct(), "case_id", "left_anti")
+        ambiguous = attach(waiting, several.select(AMOUNT), AMOUNT, "left_semi")
+        marked = ambiguous.selectExpr("case_id", "id AS payment_id", "'ambiguous' AS basis")
+        found.append(subsets.unionByName(marked, allowMissingColumns=True))
+        free, waiting = _still_open(free, waiting, subsets)
+    return found
+
+
+def _without(payments: DataFrame, claims: DataFrame) -> DataFrame:
+    return payments.join(claims.selectExpr("payment_id AS id").distinct(), "id", "left_anti")
+
+
+def _still_open(invoices: DataFrame, payments: DataFrame, claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is left of the cases that `claims` changed and that still have a waiting payment. No other can change."""
+    if claims.isEmpty():
+        return invoices.limit(0), payments.limit(0)
+    changed = attach(payments, claims.select("case_id").distinct(), "case_id", "left_semi")
+    waiting = checkpoint(_without(changed, claims))
+    needed = attach(invoices, waiting.select("case_id").distinct(), "case_id", "left_semi")
+    return checkpoint(needed.join(claims, "invoice_id", "left_anti")), waiting
+
+
+def _near_days(day: str, max_gap_days: int) -> Column:
+    return F.explode(F.sequence(F.date_sub(day, max_gap_days), F.date_add(day, max_gap_days)))
+
+
+def _search_subsets(invoices: DataFrame, payments: DataFrame, max_gap_days: int) -> DataFrame:
+    """For each amount that a case paid on a day: its first `payment_id`, the `sets` that fit and their `amounts`.
+
+    The search sees each amount once, with its count, and none above the day's largest payment. So the
+    range of amounts bounds its input, however many invoices and payments the case has.
+    """
+    first_payments = payments.groupBy(AMOUNT).agg(F.min("id").alias("payment_id"))
+    asked = first_payments.groupBy("case_id", "day").agg(
+        F.collect_list(F.struct("cents", "payment_id")).alias("targets"), F.max("cents").alias("largest")
+    )
+    counted = invoices.groupBy(*DAY, cents("valor_pago").alias("cents")).count()
+    near = counted.withColumn("day", _near_days("update_date", max_gap_days))
+    usable = near.join(asked.drop("targets"), ["case_id", "day"]).where("cents <= largest")
+    amounts = usable.groupBy(AMOUNT).agg(F.sum("count").alias("items"))
+    stocks = amounts.groupBy("case_id", "day").agg(F.collect_list(F.array("cents", "items")).alias("stock"))
+    schema = "case_id long, day date, cents long, payment_id long, sets long, amounts array<long>"
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            verdicts = []
+            for case_id, day, stock, targets in zip(*batch.columns):
+                stock = sorted(stock.as_py())
+                for target in targets.as_py():
+                    sets, amounts = find_set(stock, target["cents"])
+                    verdicts.append({"case_id": case_id, "day": day, **target, "sets": sets, "amounts": amounts})
+            yield pa.RecordBatch.from_pylist(verdicts, fields)
+
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return stocks.join(asked.drop("largest"), ["case_id", "day"]).mapInArrow(search, schema)
+
+
+def _claim_only_subsets(invoices: DataFrame, verdicts: DataFrame, max_gap_days: int) -> DataFrame:
+    """The invoices of the only fitting sets. Where such sets overlap, the smallest payment id goes first."""
+    parts = verdicts.select("case_id", "payment_id", "day", F.explode("amounts").alias("cents"))
+    wanted = parts.withColumn("update_date", _near_days("day", max_gap_days))
+    members = checkpoint(invoices.withColumn("cents", cents("valor_pago")).join(wanted, [*DAY, "cents"]))
+    contested = members.withColumn("first", F.min("payment_id").over(Window.partitionBy("invoice_id")))
+    sets = contested.groupBy("payment_id").agg(F.count("*").alias("set_size"), F.min("first").alias("first"))
+    won = attach(members, sets.where("first = payment_id"), "payment_id", "inner")
+    return won.withColumn("basis", F.lit("subset")).select(*INVOICE, *CLAIM)
+
+
 def _lay_out(invoices: DataFrame) -> DataFrame:
     """Add each invoice's `position` in its case, its `series`, and the size and sum of its run and of its day."""
 
@@ -87,8 +169,8 @@ def _lay_out(invoices: DataFrame) -> DataFrame:
     return per_group(["case_id"], [invoices], laid_out)
 
 
-def _claim(invoices: DataFrame, payments: DataFrame, max_gap_days: int) -> DataFrame:
-    """Give each laid-out invoice the `payment_id`, `basis` and `set_size` of the largest paid set that holds it."""
+def _claim_usual_sets(invoices: DataFrame, payments: DataFrame, max_gap_days: int) -> DataFrame:
+    """The laid-out invoices that lie in a paid set, each with the `CLAIM` of the largest such set."""
     # Every set is listed by its last invoice, and only once if two kinds describe the same invoices.
     kinds = """stack(3, 0, 'day', day_size, if(in_day = day_size AND run_size < day_size, day_paid, NULL),
                         1, 'run', run_size, run_paid,
@@ -102,4 +184,4 @@ def _claim(invoices: DataFrame, payments: DataFrame, max_gap_days: int) -> DataF
         largest = paid.where(F.col("basis") == basis).groupBy(keys).agg(F.max("claim").alias(f"by_{basis}"))
         invoices = attach(invoices, largest, keys)
     claim = F.expr("coalesce(by_day, if(run_size <= by_run.set_size, by_run, NULL), by_invoice)")
-    return invoices.withColumn("claim", claim).select(*INVOICE, "claim.*")
+    return invoices.withColumn("claim", claim).where("claim IS NOT NULL").select(*INVOICE, "claim.*")

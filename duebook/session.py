@@ -78,13 +78,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into the shared folder, for a result that several steps read.
 
     The copy is Parquet, so that each step reads only its columns and Spark knows the true size.
+    A step that filters on the columns `partition_by` does not even open the other files.
     Its folder is made here, and goes at the end of `temporary_steps` or else of the application.
     """
-    return _store_step(_open_steps.get(), rows)
+    return _store_step(_open_steps.get(), rows, *partition_by)
 
 
 @contextmanager
@@ -111,12 +112,12 @@ def transient_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def _store_step(folders: list[str] | None, rows: DataFrame) -> DataFrame:
+def _store_step(folders: list[str] | None, rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     folder = transient_folder(spark, "step")
     if folders is not None:
         folders.append(folder)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

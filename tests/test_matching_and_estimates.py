@@ -80,7 +80,7 @@ def test_invoice_sets_add_up_and_never_share_an_invoice(invoice_sets, request, t
     ledger = {row["payment_id"]: row for row in defined("payment_ledger_upsert", folder)}
     sets = invoice_sets(folder)
     assert set(sets) == {number for number, payment in ledger.items() if (payment["payed_capital"] or 0) > 0}
-    explained = {number: rows for number, rows in sets.items() if rows[0].basis != "unexplained"}
+    explained = {number: rows for number, rows in sets.items() if rows[0].set_size}
     assert any(len(rows) > 1 for rows in explained.values())
     for number, rows in explained.items():
         payment, settled = ledger[number], [invoices.pop(row.invoice_id) for row in rows]
@@ -90,7 +90,7 @@ def test_invoice_sets_add_up_and_never_share_an_invoice(invoice_sets, request, t
         assert {row.set_size for row in rows} == {len(rows)}
 
 
-def test_trying_every_subset_would_explain_hardly_any_more_payments(invoice_sets, sample):
+def test_trying_every_subset_explains_no_more_payments(invoice_sets, sample):
     sets = invoice_sets(sample).values()
     taken = {row.invoice_id for rows in sets for row in rows}
     free = defaultdict(list)
@@ -102,27 +102,48 @@ def test_trying_every_subset_would_explain_hardly_any_more_payments(invoice_sets
         if payment.basis == "unexplained" and payment.payment_date:
             near = [paid for day, paid in free[payment.case_id] if abs(day - payment.payment_date).days <= 5]
             missed += payment.payed_capital in subset_sums(near)
-    assert missed < 0.01 * sum(len(rows) > 1 for rows in sets)
-
-
-def test_planted_invoice_sets_are_recovered(spark, tmp_path):
-    paid = [(10, 10), (25, 10), (7, 20), (40, 10), (11, 28), (13, 28), (17, 28)]
-    invoices = [
-        {"invoice_id": n, "case_id": 1, "update_date": datetime(2024, 1, day), "original_capital": Decimal(amount)}
-        for n, (amount, day) in enumerate(paid, 1)
-    ]
-    payments = [
-        {"payment_id": n, "case_id": 1, "payment_date": january(day), "payed_capital": Decimal(amount)}
-        for n, (amount, day) in enumerate([(75, 9), (7, 20), (24, 28), (17, 27), (7, 1), (99, 10)], 101)
-    ]
-    folder = write_tables(
-        tmp_path,
-        collection_case=[{"case_id": 1, "client_id": 7}],
-        invoice=[invoice | {"actual_capital": Decimal(0)} for invoice in invoices],
-        payment=payments,
-    )
-    expected = [(101, 1), (101, 2), (101, 4), (102, 3), (103, 5), (103, 6), (104, 7), (105, None), (106, None)]
-    assert_same_rows(JOBS["invoice_set_match"](spark, folder).select("payment_id", "invoice_id"), expected)
+    assert missed == 0
+
+
+# Per case: each invoice's amount and day, and each payment's amount and day with its invoices' amounts or its basis.
+PLANTED_SETS = {
+    1: (
+        [(10, 10), (25, 10), (7, 20), (40, 10), (11, 28), (13, 28), (17, 28)],
+        [(75, 9, [10, 25, 40]), (7, 20, [7]), (24, 28, [11, 13]), (17, 27, [17]), (7, 1, "unexplained")]
+        + [(99, 10, "unexplained")],
+    ),
+    2: (
+        [(amount, 10) for amount in (101, 203, 307, 409, 503, 601)],
+        [(304, 10, [101, 203]), (716, 10, [307, 409]), (1104, 10, [503, 601])],
+    ),
+    3: ([(100, 10), (250, 11)], [(350, 10, [100, 250])]),
+    4: ([(1, 10), (2, 11), (3, 12), (4, 13)], [(5, 12, "ambiguous")]),
+    # The second payment has only one set, and that leaves only one for the first and none for the third.
+    5: (
+        [(10, 10), (20, 11), (30, 12), (40, 13), (101, 14)],
+        [(50, 12, [20, 30]), (111, 12, [10, 101]), (121, 12, "unexplained")],
+    ),
+    6: (
+        [(1, 9), *((1000 + 10 * n, 8 + n % 7) for n in range(600))],
+        [(1001, 9, [1, 1000]), (20_003, 11, "unexplained"), (20_000, 11, "ambiguous")],
+    ),
+}
+
+
+def test_planted_invoice_sets_are_recovered(invoice_sets, tmp_path):
+    invoices, payments, expected = [], [], []
+    for case, (settled, received) in PLANTED_SETS.items():
+        for amount, day in settled:
+            paid = {"update_date": datetime(2024, 1, day), "original_capital": Decimal(amount)}
+            invoices.append({"invoice_id": len(invoices), "case_id": case, "actual_capital": Decimal(0), **paid})
+        for amount, day, outcome in received:
+            paid = {"payment_date": january(day), "payed_capital": Decimal(amount)}
+            payments.append({"payment_id": len(payments), "case_id": case, **paid})
+            expected.append(outcome)
+    cases = [{"case_id": case, "client_id": 7} for case in PLANTED_SETS]
+    sets = invoice_sets(write_tables(tmp_path, collection_case=cases, invoice=invoices, payment=payments))
+    found = [sets[number] for number in range(len(payments))]
+    assert [sorted(row.valor_pago for row in rows) if rows[0].set_size else rows[0].basis for rows in found] == expected
 
 
 def test_lenient_reading_changes(spark, tmp_path):

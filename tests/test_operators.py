@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from decimal import Decimal
-from itertools import pairwise, zip_longest
+from itertools import combinations, pairwise, zip_longest
 from random import Random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators import pairing
 from duebook.operators.allocation import apportion, fill_in_order
 from duebook.operators.components import connected_components
 from duebook.operators.groups import per_group
 from duebook.operators.joins import attach, attach_ranges
+from duebook.operators.numbering import with_offsets
 from duebook.operators.pairing import pair_nearest
 from duebook.operators.ranking import leaders
 from duebook.operators.skew import find_hot_keys
+from duebook.operators.subsets import find_set
 from duebook.operators.timelines import attach_latest, sum_between
+from duebook.session import checkpoint
 from tests.brute_force import accept_in_order, merge_overlapping
 from tests.support import assert_same_rows, frame, january
 
@@ -161,6 +167,42 @@ def test_nearest_pairs_equal_going_through_all_candidates(either_plan):
     assert_same_rows(pair_nearest(*sides, ["key"], 2), expected)
 
 
+def test_a_hot_group_on_a_long_chain_of_days_costs_rows_in_proportion(at_scale, monkeypatch):
+    written = []
+
+    def counted_checkpoint(rows: DataFrame, *partition_by: str) -> DataFrame:
+        stored = checkpoint(rows, *partition_by)
+        written.append(sum(pq.read_metadata(urlparse(file).path).num_rows for file in stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(pairing, "checkpoint", counted_checkpoint)
+    random, size = Random(7), 96
+    left, right = ([(1, n, january(random.randrange(side, 20, 2))) for n in range(size)] for side in (0, 1))
+    candidates = [(1, a[1], b[1]) for a in left for b in right if abs(a[2] - b[2]).days == 1]
+    sides = [frame(at_scale, rows, "key long, id long, day date") for rows in (left, right)]
+    assert_same_rows(pair_nearest(*sides, ["key"], 1).select("gap", "left_id", "right_id"), accept_in_order(candidates))
+    # The items are written twice and the pairs twice. Each page adds only one row per day.
+    assert sum(written) < 8 * size
+
+
+@pytest.mark.parametrize("unit", [1, 10**12 + 1])
+def test_subset_search_equals_trying_every_subset(unit):
+    random = Random(8)
+    for _ in range(400):
+        amounts = [random.randint(1, 12) * random.choice([1, unit]) for _ in range(random.randrange(8))]
+        target = sum(random.sample(amounts, len(amounts) // 2)) + random.choice([0, 0, 1]) or 1
+        subsets = [chosen for size in range(8) for chosen in combinations(amounts, size) if sum(chosen) == target]
+        sets, found = find_set(sorted(Counter(amounts).items()), target)
+        assert sets == min(len(subsets), 2) and set(found) == set(subsets[0] if sets == 1 else [])
+
+
+def test_offsets_follow_the_global_order_also_through_a_mass_of_ties(many_tasks):
+    keys = skewed_keys(400)
+    placed, total = with_offsets(frame(many_tasks, zip(keys), "part long"), "start", ["part"], F.lit(2))
+    assert total == 800
+    assert_same_rows(placed, zip(sorted(keys, key=lambda key: key or 0), range(0, 800, 2)))
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_edges(either_plan):
     random = Random(6)
     edges = [*pairwise(random.sample(range(-100, 100), 120)), *((1000, n) for n in range(1000, 1040))]

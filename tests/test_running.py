@@ -9,7 +9,7 @@ import pytest
 
 from duebook.cli import main
 from duebook.jobs import JOBS, summary
-from duebook.session import checkpoint, set_defaults, shared_folder
+from duebook.session import checkpoint, set_defaults, shared_folder, temporary_steps
 from duebook.settings import Settings, month_end, month_ends
 from duebook.sinks import Warehouse
 from tests.support import assert_as_defined, defined
@@ -50,6 +50,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_temporary_steps_are_freed_but_for_what_is_kept(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with temporary_steps(spark) as keep:
+        kept = keep(checkpoint(checkpoint(spark.range(3))))
+    assert len(set(shared.iterdir()) - before) == 1 and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *key: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
