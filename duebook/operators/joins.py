@@ -15,6 +15,23 @@ from duebook.session import task_count
 # after about five years, so no range is ever repeated more than `LAST_BIN + 2` times.
 BIN_DAYS = 30
 LAST_BIN = 61
+PUSHED_KEYS = 10_000
+
+
+class Wanted:
+    """The non-null values that a batch has in a whole-number `key`, to fetch the stored rows that it concerns.
+
+    Up to `PUSHED_KEYS` values become a filter by which Parquet skips pages and row groups. More are joined.
+    """
+
+    def __init__(self, batch: DataFrame, key: str):
+        self._key, self._keys = key, batch.select(key).dropna().distinct()
+        self._listed = [str(value) for (value,) in self._keys.take(PUSHED_KEYS + 1)]
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        if len(self._listed) > PUSHED_KEYS:
+            return attach(rows, self._keys, self._key, "left_semi")
+        return rows.where(f"{self._key} IN ({', '.join(self._listed) or 'NULL'})")
 
 
 def attach(

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.groups import Groups
+from duebook.operators.joins import Wanted
 from duebook.plans.monthly.cases import per_case
+from duebook.session import checkpoint, temporary_steps
 from duebook.settings import DEFAULTS, Settings
 from duebook.sinks import KeyedTable, Warehouse
 from duebook.sources import SCHEMAS, Source, Sources
@@ -28,18 +30,23 @@ def merge_postings(ledger: KeyedTable, postings: DataFrame) -> None:
     """Insert the new payments of a batch of postings and update the known ones.
 
     A stored row competes with the batch like any other posting. So batches may come in any order
-    or twice, and an older posting never replaces a newer one.
+    or twice, and an older posting never replaces a newer one. Only rows that change are written.
     """
-    rows = _as_ledger_rows(postings)
-    if ledger.exists():
-        rows = rows.unionByName(ledger.read().join(postings.select("payment_id").distinct(), "payment_id", "left_semi"))
-    ledger.upsert(_latest(rows, [*POSTING_ORDER, *POSTED_BY]).select(LEDGER_COLUMNS))
+    rows, order = _as_ledger_rows(postings), [*POSTING_ORDER, *POSTED_BY]
+    if not ledger.exists():
+        ledger.replace(_latest(rows, order).select(LEDGER_COLUMNS))
+        return
+    with temporary_steps(postings.sparkSession):
+        stored = checkpoint(ledger.read_for(Wanted(postings, "payment_id")))
+        changed = checkpoint(_latest(rows.unionByName(stored), order).select(LEDGER_COLUMNS).subtract(stored))
+        if not changed.isEmpty():
+            ledger.upsert(changed)
 
 
 def payment_ledger_upsert(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the postings into the stored ledger: first those of closed months, then those of the open one and later."""
     postings = Sources(spark, source)["payment"]
-    ledger = Warehouse(spark, settings).keyed_table("marts", "payment_ledger", ["payment_id"])
+    ledger = Warehouse(spark, settings).keyed_table("marts", "payment_ledger", ["payment_id"], sorted_by="payment_id")
     posted_on = F.col("payment_insert_date")
     for batch in (posted_on.isNull() | (posted_on < settings.month_start), posted_on >= settings.month_start):
         merge_postings(ledger, postings.where(batch))

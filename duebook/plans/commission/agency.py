@@ -23,9 +23,15 @@ def commission_all_clients(spark: SparkSession, source: Source, settings: Settin
 
 
 def commission_client_rerun(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rebuild one client's part of the fact of all clients, after a correction, and leave the others as they are."""
-    fact, client = fact_rows(Sources(spark, source), settings), [settings.one_client()]
-    return agency_fact(Warehouse(spark, settings)).replace_partitions(fact, client).read(client)
+    """Rebuild one client's part of the fact of all clients, after a correction, and leave the others as they are.
+
+    The as-of date must be that of the stored fact, which would otherwise mix two runs.
+    """
+    table, client = agency_fact(Warehouse(spark, settings)), [settings.one_client()]
+    stored = table.read().select("data_carga").first() if table.exists() else None
+    if stored and stored.data_carga != settings.as_of:
+        raise ValueError(f"the stored fact is as of {stored.data_carga}, not {settings.as_of}")
+    return table.replace_partitions(fact_rows(Sources(spark, source), settings), client).read(client)
 
 
 def client_statements(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

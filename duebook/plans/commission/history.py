@@ -20,7 +20,7 @@ from duebook.plans.monthly.rates import price
 from duebook.plans.monthly.rollup import with_details
 from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings, month_end, month_ends
-from duebook.sinks import KeyedTable, Warehouse, clustered_by
+from duebook.sinks import Warehouse, clustered_by
 from duebook.sources import Source, Sources
 
 log = logging.getLogger(__name__)
@@ -103,33 +103,37 @@ def commission_backfill(
 def commission_fact_merge(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring the stored commission per invoice to the as-of date, and list the inserts, updates and deletes.
 
-    On the first run, the table starts out as of the end of the month before.
+    On the first run, the table starts out as of the end of the month before. The list is stored
+    under the as-of date before it is applied, so a run that finds nothing left to do returns it again.
     """
-    name = f"invoice_commission_{settings.one_client()}"
-    table = Warehouse(spark, settings).keyed_table("marts", name, ["invoice_id"])
+    warehouse, name = Warehouse(spark, settings), f"invoice_commission_{settings.one_client()}"
+    table = warehouse.keyed_table("marts", name, ["invoice_id"])
+    listed = warehouse.partitioned_table("marts", f"{name}_changes", "data_carga")
     opening = [] if table.exists() else [month_end(settings.as_of, -1)]
     priced = priced_history(Sources(spark, source), settings, [*opening, settings.as_of])
     per_invoice = priced.groupBy("data_carga", "invoice_id", "payment_id", "fase")
     states = checkpoint(per_invoice.agg(money("sum(valor_comissao)").alias("commission")))
     for day in opening:
         table.replace(_state_on(states, day))
-    return merge_state(table, _state_on(states, settings.as_of))
+    changes = checkpoint(_differences(table.read(), _state_on(states, settings.as_of)))
+    if not listed.exists() or not changes.isEmpty():
+        listed.replace_partitions(changes.withColumn("data_carga", F.lit(settings.as_of)), [settings.as_of])
+        present = changes.where("new IS NOT NULL").select("invoice_id", "new.*")
+        table.upsert(present, removed=changes.where("new IS NULL"))
+    return listed.read([settings.as_of]).selectExpr(
+        "invoice_id",
+        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change_type",
+        *(f"{side}.{column} AS {side}_{column}" for column in STATE_COLUMNS for side in ("old", "new")),
+    )
 
 
-def merge_state(table: KeyedTable, state: DataFrame) -> DataFrame:
-    """Make `table` equal `state` by writing only what differs, in one commit, and return those changes."""
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The invoices whose `old` and `new` state differ; either is null where the invoice is absent."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("invoice_id", F.struct(*STATE_COLUMNS).alias(name))
 
-    both = side(table.read(), "old").join(side(state, "new"), "invoice_id", "full")
-    changes = checkpoint(both.where("NOT old <=> new"))
-    table.upsert(changes.where("new IS NOT NULL").select("invoice_id", "new.*"), removed=changes.where("new IS NULL"))
-    return changes.selectExpr(
-        "invoice_id",
-        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change_type",
-        *(f"{name}.{column} AS {name}_{column}" for column in STATE_COLUMNS for name in ("old", "new")),
-    )
+    return side(old, "old").join(side(new, "new"), "invoice_id", "full").where("NOT old <=> new")
 
 
 def _state_on(states: DataFrame, day: date) -> DataFrame:

@@ -12,6 +12,7 @@ import json
 from functools import partial
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from duebook.session import file_system, hadoop_path
@@ -24,6 +25,7 @@ class CommitLog:
         self.path = path.rstrip("/")
         self._hadoop_path = partial(hadoop_path, spark)
         self._files = file_system(spark, self.path)
+        self._seen_version = 0
 
     def locate(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -34,10 +36,9 @@ class CommitLog:
 
     def latest(self) -> dict:
         """The newest commit; empty if nothing was committed yet."""
-        commits = self._files.globStatus(self._hadoop_path(self.locate("_commits/*.json")))
-        if not commits:
+        if not (version := self._newest_version()):
             return {}
-        stream = self._files.open(commits[len(commits) - 1].getPath())
+        stream = self._files.open(self._commit_file(version))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -53,7 +54,7 @@ class CommitLog:
     def commit(self, previous: dict, folders: list[str], **details) -> None:
         """Make `folders` the result, as the successor of the commit `previous`."""
         version = previous.get("version", 0) + 1
-        target = self._hadoop_path(self.locate(f"_commits/{version:012d}.json"))
+        target = self._commit_file(version)
         draft = self._hadoop_path(self.locate(f"_commits/{uuid4().hex}.draft"))
         stream = self._files.create(draft)
         try:
@@ -72,3 +73,16 @@ class CommitLog:
         """The folders of earlier and unfinished writes, which a retention job may remove."""
         live = {folder.split("/")[0] for folder in self.latest().get("folders", [])}
         return [self.locate(name) for name in self.names() if name not in live]
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a search onward from the last one seen takes the place of a listing."""
+        version, step = self._seen_version, 1
+        while self._files.exists(self._commit_file(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._files.exists(self._commit_file(version + step))
+        self._seen_version = version
+        return version
+
+    def _commit_file(self, version: int) -> JavaObject:
+        return self._hadoop_path(self.locate(f"_commits/{version:012d}.json"))

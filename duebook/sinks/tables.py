@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.operators.joins import join_null_safe
+from duebook.operators.joins import Wanted, join_null_safe
 from duebook.sinks.commits import CommitLog
 
+# The row groups of a sorted table are this small, because each is read or skipped as a whole.
+SKIPPABLE_BYTES = 4 << 20
+
 
 class Table:
     """A stored table that changes completely or not at all.
 
     A write that is given a `batch` number is skipped if the table already holds that batch, which
     makes the replay of a micro-batch after a stop harmless. Each addition has a folder of its own;
-    once there are `max_folders`, they are rewritten as one.
+    once there are `max_folders`, they are rewritten as one. Files are kept in the order of the column
+    `sorted_by`, so that `read_for` can skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_folders: int | None = 1000):
+    def __init__(self, spark: SparkSession, path: str, max_folders: int | None = 1000, sorted_by: str | None = None):
         self.spark = spark
         self.log = CommitLog(spark, path)
         self.max_folders = max_folders
+        self.sorted_by = sorted_by
 
     def exists(self) -> bool:
         return bool(self.log.latest())
@@ -35,17 +40,24 @@ class Table:
 
     def read(self) -> DataFrame:
         """The present rows. Later writes do not change the returned DataFrame."""
-        commit = self.log.current()
-        return self._scan(commit, commit["folders"])
+        return self._read(lambda rows: rows)
+
+    def read_for(self, wanted: Wanted) -> DataFrame:
+        """The present rows that have a `wanted` key."""
+        return self._read(wanted.select)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write added."""
         commit = self.log.current()
         return self._scan(commit, commit["folders"][-1:])
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> Self:
-        """Make `rows`, which may be derived from this table, its only rows."""
-        return self if self.holds(batch) else self._store(self.log.latest(), [], rows, batch)
+    def replace(self, rows: DataFrame, batch: int | None = None, **notes) -> Self:
+        """Make `rows`, which may be derived from this table, its only rows, and commit any `notes` with them."""
+        return self if self.holds(batch) else self._store(self.log.latest(), [], rows, batch, notes=notes)
+
+    def notes(self) -> dict:
+        """What the latest write noted."""
+        return self.log.latest().get("notes", {})
 
     def append(self, rows: DataFrame, batch: int | None = None, **details) -> Self:
         """Add `rows`, and record any `details` in the commit."""
@@ -56,6 +68,10 @@ class Table:
             previous = self.replace(self.read()).log.latest()
         return self._store(previous, previous.get("folders", []), rows, batch, **details)
 
+    def _read(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        commit = self.log.current()
+        return select(self._scan(commit, commit["folders"]))
+
     def _store(self, previous: dict, kept: list[str], rows: DataFrame, batch: int | None, **details) -> Self:
         """Write `rows` and commit them together with the folders in `kept`."""
         written = self._write(rows, self.log.new_folder(previous))
@@ -65,7 +81,11 @@ class Table:
         return self
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        rows.write.parquet(self.log.locate(folder))
+        writer = rows.write
+        if self.sorted_by:
+            ordered = clustered_by(rows, self.sorted_by).sortWithinPartitions(self.sorted_by)
+            writer = ordered.write.option("parquet.block.size", SKIPPABLE_BYTES)
+        writer.parquet(self.log.locate(folder))
         return [folder]
 
     def _scan(self, commit: dict, folders: Sequence[str], **extra_columns: str) -> DataFrame:
@@ -97,9 +117,6 @@ class PartitionedTable(Table):
         kept = [folder for folder in previous.get("folders", []) if _value_of(folder) not in replaced]
         return self._store(previous, kept, rows.where(F.col(self.column).isin(list(values))), None, notes=notes)
 
-    def notes(self) -> dict:
-        return self.log.latest().get("notes", {})
-
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         rows.withColumn("part", F.col(self.column)).write.parquet(self.log.locate(folder), partitionBy="part")
         return [f"{folder}/{name}" for name in self.log.names(folder)]
@@ -112,17 +129,19 @@ class KeyedTable(Table):
     a key like any other; a key may have several rows, which change together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 16):
-        super().__init__(spark, path, max_folders)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 16, sorted_by: str | None = None
+    ):
+        super().__init__(spark, path, max_folders, sorted_by)
         self.keys = list(keys)
 
-    def read(self) -> DataFrame:
+    def _read(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
         commit = self.log.current()
         if len(commit["folders"]) == 1:
-            return self._scan(commit, commit["folders"])
-        changes = self._scan(commit, commit["folders"][1:], _change="long")
+            return select(self._scan(commit, commit["folders"]))
+        changes = select(self._scan(commit, commit["folders"][1:], _change="long"))
         newest = changes.groupBy(*self.keys).agg(F.max("_change").alias("_newest"))
-        versions = self._scan(commit, commit["folders"], _change="long", _removed="boolean")
+        versions = select(self._scan(commit, commit["folders"], _change="long", _removed="boolean"))
         current = join_null_safe(versions, newest, self.keys).where("_change <=> _newest AND _removed IS NULL")
         return current.drop("_change", "_newest", "_removed")
 

@@ -22,17 +22,29 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
+        self.is_trial = not settings.warehouse
         self.root = str(settings.warehouse or scratch_folder(spark, "trial")).rstrip("/")
         self.reports = str(settings.reports or f"{self.root}/reports").rstrip("/")
 
-    def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+    def table(self, layer: str, name: str, sorted_by: str | None = None) -> Table:
+        return Table(self.spark, f"{self.root}/{layer}/{name}", sorted_by=sorted_by)
+
+    def register(self, layer: str, name: str) -> None:
+        """Point the view `<layer>.<name>` of Spark's catalog at a replaced table's present rows, unless on trial."""
+        if self.is_trial:
+            return
+        log = self.table(layer, name).log
+        [folder] = log.current()["folders"]
+        location = f"{self.root}/{layer}".replace("'", r"\'")
+        files = log.locate(folder).replace("`", "``")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{files}`")
 
     def partitioned_table(self, layer: str, name: str, column: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/{layer}/{name}", column)
 
-    def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{layer}/{name}", keys)
+    def keyed_table(self, layer: str, name: str, keys: Sequence[str], sorted_by: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{layer}/{name}", keys, sorted_by=sorted_by)
 
     def report(self, name: str) -> Report:
         return Report(self.spark, f"{self.reports}/{name}")

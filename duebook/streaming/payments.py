@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import in_month
 from duebook.functions.money import money_sum
 from duebook.operators.groups import Groups, per_group
-from duebook.operators.joins import attach, join_null_safe
+from duebook.operators.joins import Wanted, attach
 from duebook.plans.monthly.cases import cases_of, known_cases, per_case, with_client
 from duebook.plans.monthly.fact import credit
 from duebook.plans.monthly.matching import PAYMENT_ORDER, SLOT, invoice_slots
@@ -35,45 +35,32 @@ COMMISSION_COLUMNS = [
 def stream_daily_collections(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each client's posted cash per day up to date, counting a redelivered row once however late it returns.
 
-    The rows seen so far are kept in a table rather than in stream state. A copy has the date of its
-    original, so a batch reads only the part of that table which its own dates span.
+    The rows seen so far and the totals are stream state, of which a batch touches only its own keys.
     """
-    sources, warehouse = Sources(spark, source), Warehouse(spark, settings)
-    totals = warehouse.table("streams", "daily_collections")
-    seen = warehouse.table("streams", "seen_postings")
-
-    def add(batch: DataFrame, number: int | None) -> None:
-        unseen = batch.distinct()
-        if seen.exists():
-            span = F.col("payment_date").between(*batch.agg(F.min("payment_date"), F.max("payment_date")).first())
-            unseen = join_null_safe(unseen, seen.read().where(span), batch.columns, "left_anti")
-        postings = with_client(seen.append(unseen, number).last_written(), sources["collection_case"])
-        parts = postings.selectExpr(
-            "client_id", "payment_date", "1L AS postings", "payed_capital AS posted", "payed_capital AS largest"
-        )
-        if totals.exists():
-            parts = parts.unionByName(totals.read())
-        days = parts.groupBy("client_id", "payment_date").agg(
-            F.sum("postings").alias("postings"), money_sum("posted").alias("posted"), F.max("largest").alias("largest")
-        )
-        totals.replace(days, number)
-
-    dated = sources.stream("payment", settings.bytes_per_batch).where("payment_date IS NOT NULL")
-    return keep_up(totals, dated, add, settings)
+    sources, day = Sources(spark, source), ["client_id", "payment_date"]
+    unseen = sources.stream("payment", settings.bytes_per_batch).where("payment_date IS NOT NULL").dropDuplicates()
+    postings = with_client(unseen, sources["collection_case"], skewed_like=sources["payment"])
+    changed = postings.groupBy(day).agg(
+        F.count("*").alias("postings"),
+        money_sum("payed_capital").alias("posted"),
+        F.max("payed_capital").alias("largest"),
+    )
+    totals = Warehouse(spark, settings).keyed_table("streams", "daily_collections", day)
+    return keep_up(totals, changed, totals.upsert, settings)
 
 
 def stream_commission(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the client's commission of the month up to date as payments arrive, in whatever order.
 
-    The paid invoices are numbered and stored once, when the stream first starts. A batch then
-    renumbers the payments of the cases it names and replaces the rows of their invoices. Payments
+    The paid invoices are numbered and stored once, when the stream first starts. A batch then reads
+    only the cases it names, renumbers their payments and replaces the rows of their invoices. Payments
     only ever add positions, so an invoice that had a row gets a new one and nothing is left behind.
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, settings)
     layer = f"streams/commission_{settings.one_client()}_{settings.as_of}"
     commission = warehouse.keyed_table(layer, "commission", ["invoice_id"])
-    received = warehouse.table(layer, "payments")
-    slots = warehouse.table(layer, "invoices")
+    received = warehouse.table(layer, "payments", sorted_by="case_id")
+    slots = warehouse.table(layer, "invoices", sorted_by="case_id")
     bands = bands_in_force(sources["commission_by_dpd"], settings.client_id, settings.as_of)
     if not slots.exists():
         invoices, known = sources["invoice"], known_cases(sources, settings)
@@ -81,13 +68,13 @@ def stream_commission(spark: SparkSession, source: Source, settings: Settings =
         slots.replace(with_details(numbered, settings.as_of).select(SLOT_COLUMNS))
 
     def rematch(batch: DataFrame, number: int | None) -> None:
-        named = received.append(batch, number).last_written().select("case_id").distinct()
-        stored = received.read()
+        named = Wanted(received.append(batch, number).last_written(), "case_id")
+        stored = received.read_for(named)
 
         def positions(cases: Groups) -> DataFrame:
-            return cases.number(cases.attach(cases.select(stored), named, "left_semi"), "position", PAYMENT_ORDER)
+            return cases.number(cases.select(stored), "position", PAYMENT_ORDER)
 
-        matched = slots.read().join(per_group(["case_id"], [stored], positions), SLOT)
+        matched = slots.read_for(named).join(per_group(["case_id"], [stored], positions), SLOT)
         commission.upsert(price(credit(matched), bands).select(COMMISSION_COLUMNS), number)
 
     of_month = sources.stream("payment", settings.bytes_per_batch).where(in_month("payment_date", settings.as_of))

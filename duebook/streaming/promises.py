@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.groups import Groups, per_group
-from duebook.operators.joins import attach
+from duebook.operators.joins import Wanted
 from duebook.operators.timelines import attach_latest
 from duebook.plans.monthly.cases import promise_maxima
 from duebook.session import checkpoint
@@ -29,12 +29,12 @@ def stream_broken_promises(spark: SparkSession, source: Source, settings: Settin
     """Keep a call list of the promises that fell due without any payment, from the promise and payment streams.
 
     Two tables are the memory: the days on which each case paid, and the promises with no such day
-    so far. A batch rechecks only the cases it names. The stored list also holds promises that are
+    so far. A batch reads only the cases it names. The stored list also holds promises that are
     not yet due, so the same stream serves any as-of date.
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, settings)
-    unpaid = warehouse.keyed_table("streams", "unpaid_promises", PROMISE)
-    paid_days = warehouse.table("streams", "paid_days")
+    unpaid = warehouse.keyed_table("streams", "unpaid_promises", PROMISE, sorted_by="case_id")
+    paid_days = warehouse.table("streams", "paid_days", sorted_by="case_id")
     promises = sources.stream("promise", settings.bytes_per_batch).where("contact_date <= promise_date")
     payments = sources.stream("payment", settings.bytes_per_batch).where("payed_capital > 0")
     events = promises.select(*PROMISE, "promise_capital").unionByName(
@@ -43,12 +43,11 @@ def stream_broken_promises(spark: SparkSession, source: Source, settings: Settin
 
     def recheck(batch: DataFrame, number: int | None) -> None:
         arrived = checkpoint(batch.distinct())
-        days = paid_days.append(arrived.select("case_id", "payment_date").dropna(), number).read()
+        named = Wanted(arrived, "case_id")
+        days = paid_days.append(arrived.select("case_id", "payment_date").dropna(), number).read_for(named)
         candidates = arrived.where("payment_date IS NULL").drop("payment_date")
         if unpaid.exists():
-            named = arrived.select("case_id").distinct()
-            days = attach(days, named, "case_id", "left_semi")
-            candidates = candidates.unionByName(attach(unpaid.read(), named, "case_id", "left_semi"))
+            candidates = candidates.unionByName(unpaid.read_for(named))
         checked = checkpoint(_check_for_payment(candidates, days))
         unpaid.upsert(checked.where("NOT paid").drop("paid"), number, removed=checked.where("paid"))
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from duebook.session import set_defaults
+from duebook.session import temporary_defaults, temporary_steps
 from duebook.settings import Settings
 from duebook.sinks import Table
 
@@ -40,18 +40,15 @@ def keep_up(
             # A replayed batch must still be computed, or Spark's own state would fall behind the table.
             batch.write.format("noop").mode("append").save()
         else:
-            apply(batch, number)
+            with temporary_steps(batch.sparkSession):
+                apply(batch, number)
 
     spark = stream.sparkSession
     trigger = {"processingTime": settings.poll_every} if settings.poll_every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     # A query copies the settings as it starts, after which the session gets its own back.
-    borrowed = set_defaults(spark, STATE_DEFAULTS)
-    try:
+    with temporary_defaults(spark, STATE_DEFAULTS):
         query = writer.option("checkpointLocation", table.log.locate("_stream")).start()
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
