@@ -51,9 +51,10 @@ class Build:
         return model.make(self)
 
     def store(self, name: str) -> DataFrame:
-        """Replace one table and return what it now holds."""
+        """Replace one table, name it in the catalog, and return what it now holds."""
         rows = self.rows(name).select(*MODELS[name].columns)
-        self._stored[name] = self.table(name).replace(rows).read()
+        self._stored[name] = self.table(name).replace(rows, month=f"{self.settings.as_of:%m/%Y}").read()
+        self.warehouse.register(MODELS[name].layer, name)
         log.info("replaced %s/%s", MODELS[name].layer, name)
         return self._stored[name]
 

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money, money_sum
+from duebook.operators.numbering import with_offsets
+from duebook.operators.skew import rows_per_task
 from duebook.plans.monthly.build import Build
 from duebook.settings import DEFAULTS, Settings
 from duebook.sinks import Report, Warehouse
+from duebook.sinks.text import read_text, replace_text
 from duebook.sources import Source
 
 log = logging.getLogger(__name__)
@@ -27,16 +33,24 @@ SUMMARY_HEADERS = {
     "commission_rate": "TAXA COMISSÃO",
     "valor_comissao": "VALOR COMISSÃO (R$)",
 }
+DETAIL_ORDER = ("case_id", "invoice_number")
+# The manifest has one line of JSON for each file of the two reports, in reading order.
+MANIFEST = "manifest.jsonl"
+MANIFEST_FIELDS = pa.schema(
+    {"report": pa.string(), "file_no": pa.int32(), "mes_ref": pa.string()}
+    | dict.fromkeys(["first_row", "row_count", "first_case_id", "last_case_id"], pa.int64())
+    | {"path": pa.string()}
+)
 
 
 def detail_cells(fact: DataFrame) -> DataFrame:
-    """The fact as text, ordered by case and invoice number, with day-first dates and blanks for nulls."""
+    """The fact as text, with day-first dates and blanks for nulls."""
 
     def cell(column: str, kind: str) -> str:
         text = f"date_format({column}, '{DATE_FORMAT}')" if kind == "date" else f"CAST({column} AS string)"
         return f"coalesce({text}, '') AS {column}"
 
-    return fact.orderBy("case_id", "invoice_number").selectExpr(*(cell(*column) for column in fact.dtypes))
+    return fact.selectExpr(*(cell(*column) for column in fact.dtypes))
 
 
 def summarise_phases(fact: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -77,18 +91,26 @@ def summary_cells(lines: DataFrame, *kept: str) -> DataFrame:
     return lines.select(*kept, *(F.col(column).alias(header) for column, header in SUMMARY_HEADERS.items()))
 
 
-def publish_detail(fact: DataFrame, report: Report, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Replace the detail report and return its cells."""
-    cells = detail_cells(fact)
+def publish_detail(fact: DataFrame, report: Report, rows_per_file: int = ROWS_PER_FILE) -> list[dict]:
+    """Replace the detail report by ordered files of exactly `rows_per_file` rows but the last, and describe them."""
+    numbered, total = _numbered_in_whole_files(fact, rows_per_file)
+    cells = detail_cells(numbered.drop("line"))
     report.publish(cells.toDF(*(column.upper().replace("_", " ") for column in cells.columns)), rows_per_file)
     log.info("published %s", report.folder())
-    return cells
+    is_edge = f"line % {rows_per_file} IN (0, {rows_per_file - 1}) OR line = {total - 1}"
+    case_at = dict(numbered.where(is_edge).select("line", "case_id").collect())
+    spans = [(first, min(first + rows_per_file, total)) for first in range(0, max(total, 1), rows_per_file)]
+    return [
+        {"first_row": first + 1, "row_count": end - first}
+        | {"first_case_id": case_at.get(first), "last_case_id": case_at.get(end - 1), "path": path}
+        for (first, end), path in zip(spans, report.files(), strict=True)
+    ]
 
 
 def publish_summary(fact: DataFrame, report: Report) -> DataFrame:
-    """Replace the summary report and return its lines."""
-    lines = summarise_phases(fact).orderBy("line_no")
-    report.publish(summary_cells(lines))
+    """Replace the summary report and return its lines, of which there is one per phase at most and the total."""
+    lines = fact.sparkSession.createDataFrame(summarise_phases(fact).toArrow().sort_by("line_no"))
+    report.publish(summary_cells(lines).coalesce(1))
     log.info("published %s", report.folder())
     return lines
 
@@ -98,7 +120,9 @@ def detail_report(
 ) -> DataFrame:
     """Rebuild the fact and publish it as an ordered all-text CSV report, in files of `rows_per_file` rows."""
     build = Build(spark, source, settings)
-    return publish_detail(build.store("commission_fact"), build.warehouse.report("detail"), rows_per_file)
+    fact = build.store("commission_fact")
+    publish_detail(fact, build.warehouse.report("detail"), rows_per_file)
+    return detail_cells(fact)
 
 
 def phase_summary_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -108,16 +132,26 @@ def phase_summary_report(spark: SparkSession, source: Source, settings: Settings
 
 
 def publish_reports(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Publish both reports from the fact as it is stored, and state what the published files add up to."""
-    fact = warehouse.table("marts", "commission_fact").read()
-    detail, summary = warehouse.report("detail"), warehouse.report("summary")
-    publish_detail(fact, detail, rows_per_file)
-    publish_summary(fact, summary)
-    total = summary.read().toDF(*SUMMARY_HEADERS).where(f"fase = '{TOTAL}'")
-    published = detail.read().select(F.lit(1).alias("detail_row"))
-    return published.unionByName(total, allowMissingColumns=True).agg(
-        F.count("detail_row").alias("report_rows"), money("max(valor_comissao)").alias("total_commission")
+    """Publish both reports from the fact as it is stored, then their manifest, and state what they add up to."""
+    table, summary = warehouse.table("marts", "commission_fact"), warehouse.report("summary")
+    fact, month = table.read(), table.notes().get("month")
+    detail_files = publish_detail(fact, warehouse.report("detail"), rows_per_file)
+    lines = publish_summary(fact, summary)
+    summary_files = [{"first_row": 1, "row_count": len(lines.collect()), "path": path} for path in summary.files()]
+    manifest = "".join(
+        json.dumps({"report": report, "file_no": number, "mes_ref": month} | file) + "\n"
+        for report, files in (("detail", detail_files), ("summary", summary_files))
+        for number, file in enumerate(files, start=1)
     )
+    replace_text(warehouse.spark, f"{warehouse.reports}/{MANIFEST}", manifest)
+    report_rows = F.lit(sum(file["row_count"] for file in detail_files)).cast("long").alias("report_rows")
+    return lines.where(f"fase = '{TOTAL}'").select(report_rows, money("valor_comissao").alias("total_commission"))
+
+
+def read_manifest(warehouse: Warehouse) -> DataFrame:
+    """The files of the last pair of reports that was published whole."""
+    lines = read_text(warehouse.spark, f"{warehouse.reports}/{MANIFEST}").splitlines()
+    return warehouse.spark.createDataFrame(pa.Table.from_pylist(list(map(json.loads, lines)), MANIFEST_FIELDS))
 
 
 def build_and_publish(
@@ -130,3 +164,16 @@ def build_and_publish(
     build = Build(spark, source, settings)
     build.store_all()
     return publish_reports(build.warehouse, rows_per_file).selectExpr(f"'{settings.as_of:%m/%Y}' AS mes_ref", "*")
+
+
+def _numbered_in_whole_files(fact: DataFrame, rows_per_file: int) -> tuple[DataFrame, int]:
+    """The fact in report order with its `line` from 0, so laid out that no file spans two tasks; and its size."""
+    if rows_per_file < 1:
+        raise ValueError("a file must have room for a row")
+    task_rows = rows_per_file * ceil(rows_per_task(fact.sparkSession) / rows_per_file)
+    if (total := fact.count()) <= task_rows:
+        ordered = fact.coalesce(1).sortWithinPartitions(*DETAIL_ORDER)
+        return ordered.withColumn("line", F.monotonically_increasing_id()), total
+    numbered, _ = with_offsets(fact, "line", DETAIL_ORDER, F.lit(1))
+    task = F.expr(f"int(line div {task_rows})")
+    return numbered.repartitionById(ceil(total / task_rows), task).sortWithinPartitions("line"), total

@@ -6,15 +6,18 @@ import csv
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from duebook.plans.commission.agency import agency_fact, client_statements, commission_all_clients
 from duebook.plans.commission.agency import commission_client_rerun as rerun_client
+from duebook.plans.monthly import reports
 from duebook.plans.monthly.build import Build, BuildError
+from duebook.plans.monthly.handover import warehouse_catalog
 from duebook.plans.monthly.models import MODELS
-from duebook.plans.monthly.reports import build_and_publish, detail_report, publish_reports
+from duebook.plans.monthly.reports import build_and_publish, detail_report, publish_reports, read_manifest
 from duebook.plans.monthly.tables import commission_fact
 from duebook.sinks import Warehouse
 from tests.support import assert_as_defined, assert_same_rows, defined, january, write_tables
@@ -109,14 +112,12 @@ def test_a_failed_table_keeps_its_old_version_and_holds_back_the_reports(spark,
     assert build_and_publish(spark, month, settings).collect() == first_run == [("01/2024", 3, Decimal("11.67"))]
 
 
-def test_detail_files_hold_every_cell_in_order(spark, awkward, settings):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    cells = detail_report(session, awkward, settings, rows_per_file=7)
-    report = Warehouse(spark, settings).report("detail")
+def test_detail_files_hold_every_cell_in_order(either_plan, awkward, settings):
+    cells = detail_report(either_plan, awkward, settings, rows_per_file=7)
+    report = Warehouse(either_plan, settings).report("detail")
     files = [read_csv(path) for path in report.files()]
     assert {tuple(file[0][:3]) for file in files} == {("CASE ID", "REF NUMBER", "CLIENT REF NUMBER")}
-    assert max(len(file[1:]) for file in files) == 7
+    assert {len(file[1:]) for file in files[:-1]} == {7} and len(files[-1][1:]) <= 7
     written = [row for file in files for row in file[1:]]
     assert written == sorted(written, key=lambda row: (int(row[0]), row[4]))
     assert_same_rows(cells, written)
@@ -143,6 +144,38 @@ def test_rerunning_one_client_leaves_the_others(spark, awkward, month, settings)
     rerun = rerun_client(spark, month, settings).collect()
     assert len(rerun) == 3
     assert_same_rows(agency_fact(Warehouse(spark, settings)).read(), others + rerun)
+    with pytest.raises(ValueError, match="as of 2024-01-31"):
+        rerun_client(spark, month, settings.on(january(40)))
+
+
+def test_names_in_the_catalog_show_only_the_second_run(spark, month, settings):
+    catalog, expected = warehouse_catalog(spark, month, settings), []
+    for name, model in MODELS.items():
+        table, rows = spark.table(f"{model.layer}.{name}"), defined(name, month)
+        assert_as_defined(table, name, month)
+        for position, (column, kind) in enumerate(table.dtypes, start=1):
+            nulls = sum(row[column] is None for row in rows)
+            expected.append((model.layer, name, position, column, kind, len(rows), nulls))
+    assert_same_rows(catalog, expected)
+
+
+def test_the_manifest_changes_only_once_both_reports_are_whole(spark, month, settings, monkeypatch):
+    def listed() -> list[tuple]:
+        files = read_manifest(warehouse).collect()
+        assert [len(read_csv(file.path)) - 1 for file in files] == [file.row_count for file in files]
+        return [(file.report, file.mes_ref, file.first_row, file.row_count) for file in files]
+
+    warehouse = Warehouse(spark, settings)
+    commission_fact(spark, month, settings.on(january(0)))
+    publish_reports(warehouse)
+    commission_fact(spark, month, settings)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(reports, "publish_summary", Mock(side_effect=ConnectionError))
+        publish_reports(warehouse)
+    # No band is valid in December, so that summary has only its total.
+    assert listed() == [("detail", "12/2023", 1, 2), ("summary", "12/2023", 1, 1)]
+    publish_reports(warehouse, rows_per_file=2)
+    assert listed() == [("detail", "01/2024", 1, 2), ("detail", "01/2024", 3, 1), ("summary", "01/2024", 1, 3)]
 
 
 def test_a_single_client_table_refuses_all_clients(spark, month, settings):
