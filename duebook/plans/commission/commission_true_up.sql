@@ -1,23 +1,7 @@
-WITH on_time AS (
-    SELECT case_id, payed_capital, row_number() OVER (PARTITION BY case_id ORDER BY position) AS position
-    FROM numbered_payments
-    WHERE month_end = last_day($as_of) AND (payment_insert_date > $as_of) IS NOT TRUE
-), shares AS (
-    SELECT client_id, case_id, dpd_final,
-        (abs(payed_capital) * 100::HUGEINT)::HUGEINT * (valor_pago * 100)::HUGEINT AS dividend,
-        (day_total * 100)::HUGEINT AS divisor,
-        sign(payed_capital) * (dividend // divisor + (2 * (dividend % divisor) >= divisor)::INTEGER) * 0.01 AS share
-    FROM numbered_invoices JOIN on_time USING (case_id, position)
-    WHERE update_date IS NOT NULL
-), entries AS (
-    SELECT client_id, case_id, round(share * commission_rate, 2) AS earned_then
-    FROM shares JOIN commission_by_dpd USING (client_id)
-    WHERE $as_of BETWEEN date_from AND date_to AND dpd_final BETWEEN dpd_on_payment_day_from AND dpd_on_payment_day_to
-    UNION ALL BY NAME
-    SELECT client_id, case_id, valor_comissao FROM commission_all_clients
-)
-SELECT client_id, case_id, coalesce(sum(earned_then), 0)::DECIMAL(28, 2) AS billed,
-    coalesce(sum(valor_comissao), 0)::DECIMAL(28, 2) AS earned, (earned - billed)::DECIMAL(28, 2) AS true_up
-FROM entries
+SELECT client_id, case_id, coalesce(sum(commission) FILTER (run = 'billed'), 0)::DECIMAL(28, 2) AS billed,
+    coalesce(sum(commission) FILTER (run = 'earned'), 0)::DECIMAL(28, 2) AS earned,
+    (earned - billed)::DECIMAL(28, 2) AS true_up
+FROM monthly_credits
+WHERE billed_on = $as_of
 GROUP BY client_id, case_id
 HAVING earned <> billed

@@ -1,4 +1,7 @@
-"""Billed commission that should not stand: cash came late or was reversed, or more was credited than paid."""
+"""Billed commission that should not stand: cash came late or was reversed, or more was credited than paid.
+
+`billing` says what counts as billed, and what as earned.
+"""
 
 from __future__ import annotations
 
@@ -7,73 +10,61 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import in_month
 from duebook.functions.money import money, money_sum
-from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
 from duebook.plans.cash.ledger import traced_reversals
-from duebook.plans.commission.history import HISTORY_MONTHS, priced_history
-from duebook.plans.monthly.cases import known_cases
-from duebook.plans.monthly.fact import credit
-from duebook.plans.monthly.matching import PAYMENT_ORDER, SLOT, invoice_slots
-from duebook.plans.monthly.rates import bands_in_force, price
-from duebook.plans.monthly.rollup import with_details
+from duebook.plans.commission.billing import INVOICE, billed_and_earned_postings, billed_postings, monthly_credits
 from duebook.session import checkpoint
-from duebook.settings import DEFAULTS, Settings, month_end, month_ends
+from duebook.settings import DEFAULTS, Settings, month_end, month_start
 from duebook.sources import Source, Sources
 
-INVOICE = ["client_id", "case_id", "invoice_id"]
-
 
 def commission_true_up(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per case how the month's commission changes through payments that were posted after the as-of date.
 
-    `billed` is what a run on that date saw, and `earned` what it gives now. A late payment can move
-    the others to different invoices, so the difference need not be its own commission and may be negative.
+    A correction takes the place of the posting it corrects. A late payment can move the others to
+    different invoices, so the difference need not be its own commission and may be negative.
     """
-    sources, settings = Sources(spark, source), settings.for_all_clients()
-    payments = sources["payment"].where(in_month("payment_date", settings.as_of))
-    late = F.col("payment_insert_date") > settings.as_of
-    affected = payments.where(late).select("case_id").distinct()
-    known = checkpoint(known_cases(sources, settings, affected))
-    runs = payments.withColumn("run", F.explode(F.when(late, F.lit(["now"])).otherwise(F.lit(["then", "now"]))))
-
-    def slots(cases: Groups) -> DataFrame:
-        own = cases.attach(cases.select(runs), known.select("case_id"), "left_semi")
-        numbered = cases.number(own, "position", PAYMENT_ORDER, within=["run"])
-        return invoice_slots(cases, sources["invoice"], known, settings.markers).join(numbered, SLOT)
-
-    matched = with_details(per_group(["case_id"], [sources["invoice"], payments], slots), settings.as_of)
-    priced = price(credit(matched), bands_in_force(sources["commission_by_dpd"], None, settings.as_of))
-    totals = priced.groupBy("client_id", "case_id").agg(
-        money_sum("if(run = 'then', valor_comissao, NULL)").alias("billed"),
-        money_sum("if(run = 'now', valor_comissao, NULL)").alias("earned"),
-    )
-    return totals.withColumn("true_up", money("earned - billed")).where("true_up <> 0")
+    sources = Sources(spark, source)
+    postings = billed_and_earned_postings(sources["payment"], settings.month_start, settings.as_of)
+    credits = monthly_credits(sources, settings, postings, affected=postings.where("differs"))
+    return _compare_runs(credits, "client_id", "case_id").where("true_up <> 0")
 
 
-def commission_clawbacks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the commission of the last twelve month ends that rests on payments reversed in the as-of month.
+def commission_clawbacks(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, closed_months: int = 12
+) -> DataFrame:
+    """List the commission of the last `closed_months` that rests on payments reversed in the as-of month.
 
-    A payment that is reversed several times is taken back once, by the reversal with the smallest id.
+    `billed` is what the run of `month_end` billed on the payment, and `true_up` what only a true-up can
+    have added or taken off. A payment that is reversed several times is taken back once, by the
+    reversal with the smallest id.
     """
     sources = Sources(spark, source)
     reversals = traced_reversals(sources).where(in_month("payment_date", settings.as_of) & F.col("earlier_month"))
     per_original = reversals.groupBy(F.col("original_payment_id").alias("payment_id"))
     undone = checkpoint(per_original.agg(F.min("payment_id").alias("reversal_id")))
-    posted_to = attach(sources["payment"], undone, "payment_id", "left_semi").select("case_id").distinct()
-    affected = sources.replacing(collection_case=sources["collection_case"].join(posted_to, "case_id", "left_semi"))
-    closed = _billed(affected, settings).where(f"data_carga < DATE'{settings.month_start}' AND commission > 0")
-    return attach(closed, undone, "payment_id", "inner", skewed_like=sources["payment"]).selectExpr(
-        *INVOICE, "data_carga AS billed_on", "payment_id", "reversal_id", "credited", "commission"
-    )
+    closed = month_start(settings.as_of, -closed_months), month_end(settings.as_of, -1)
+    postings = billed_and_earned_postings(sources["payment"], *closed)
+    affected = attach(postings, undone, "payment_id", "left_semi")
+    credits = monthly_credits(sources, settings, postings, affected).withColumnRenamed("billed_on", "month_end")
+    reversed_credits = attach(credits, undone, "payment_id", "inner", skewed_like=postings)
+    compared = _compare_runs(reversed_credits, *INVOICE, "month_end", "payment_id", "reversal_id")
+    return compared.where("billed > 0 OR earned > 0").drop("earned")
 
 
-def overcredited_invoices(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the invoices that thirteen monthly runs together credit with more than was ever paid on them.
+def overcredited_invoices(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, closed_months: int = 12
+) -> DataFrame:
+    """Find the invoices that the monthly runs together credited with more than any of them saw paid on them.
 
     Positions start anew each month, so a case's first paid invoice takes the first payment of every month.
+    The runs are that of the as-of date and those of the `closed_months` before it.
     """
-    credits = _billed(Sources(spark, source), settings).where("credited IS NOT NULL")
-    invoices = credits.groupBy(*INVOICE, "valor_pago").agg(
+    sources = Sources(spark, source)
+    postings = billed_postings(sources["payment"], month_start(settings.as_of, -closed_months), settings.as_of)
+    credits = monthly_credits(sources, settings, postings, affected=postings).where("credited IS NOT NULL")
+    invoices = credits.groupBy(INVOICE).agg(
+        F.max("valor_pago").alias("valor_pago"),
         F.count("*").alias("months"),
         money_sum("credited").alias("credited"),
         money_sum("commission").alias("commission"),
@@ -81,9 +72,6 @@ def overcredited_invoices(spark: SparkSession, source: Source, settings: Setting
     return invoices.withColumn("excess", money("credited - valor_pago")).where("excess > 0")
 
 
-def _billed(sources: Sources, settings: Settings) -> DataFrame:
-    """Every client's credit and commission per invoice, as of the as-of date and of the month ends before it."""
-    closed = month_ends(month_end(settings.as_of, 1 - HISTORY_MONTHS), month_end(settings.as_of, -1))
-    priced = priced_history(sources, settings.for_all_clients(), [*closed, settings.as_of])
-    month = ["data_carga", "payment_id", F.col("payed_capital_proporcional").alias("credited")]
-    return priced.groupBy(*INVOICE, "valor_pago", *month).agg(money("sum(valor_comissao)").alias("commission"))
+def _compare_runs(credits: DataFrame, *keys: str) -> DataFrame:
+    totals = (money_sum(f"if(run = '{run}', commission, NULL)").alias(run) for run in ("billed", "earned"))
+    return credits.groupBy(*keys).agg(*totals).withColumn("true_up", money("earned - billed"))
