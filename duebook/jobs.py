@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from duebook.learning import anomalies, behaviour, forecast, outlook, swaps
 from duebook.plans.cash import application, controls, ledger, reconciliation, settlements, trends
-from duebook.plans.commission import agency, analysis, corrections, history, pricing
-from duebook.plans.monthly import reports, tables
-from duebook.plans.portfolio import aging, cases, debtors
+from duebook.plans.commission import agency, analysis, billing, corrections, history, pricing
+from duebook.plans.monthly import handover, reports, tables
+from duebook.plans.portfolio import aging, balances, cases, debtors
 from duebook.plans.promises import tracking
 from duebook.plans.quality import descriptions, due_dates, integrity, titles
-from duebook.streaming import invoices, payments, promises
+from duebook.streaming import invoices, payments, periods, promises
 
 Job = Callable[..., DataFrame]
 
@@ -36,6 +36,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         tables.commission_fact,
         reports.detail_report,
         reports.phase_summary_report,
+        handover.warehouse_catalog,
+        handover.report_manifest,
     ),
     "commission": (
         agency.commission_all_clients,
@@ -43,6 +45,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         agency.client_statements,
         history.commission_backfill,
         history.commission_fact_merge,
+        billing.billed_commission_ledger,
         corrections.commission_true_up,
         corrections.commission_clawbacks,
         corrections.overcredited_invoices,
@@ -75,6 +78,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         aging.phase_migration,
         aging.recovery_by_vintage,
         aging.approx_dpd_percentiles,
+        balances.receivables_roll_forward,
+        balances.settlement_curve,
         cases.case_overview,
         cases.heavy_cases,
         debtors.debtor_exposure,
@@ -101,6 +106,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         payments.stream_commission,
         promises.stream_case_promises,
         promises.stream_broken_promises,
+        periods.stream_balance_periods,
     ),
     "learning": (
         swaps.due_swap_model,

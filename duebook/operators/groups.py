@@ -80,6 +80,11 @@ class Groups:
         so_far = Window.partitionBy(*self.keys, *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: value.over(so_far) for name, value in _aggregates(sums, maxima).items()})
 
+    def previous(self, rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+        """Add a struct of the columns `order` as the row before this one has them; null for the first row."""
+        group = Window.partitionBy(*self.keys, *within).orderBy(*order)
+        return rows.withColumn(name, F.lag(F.struct(*order)).over(group))
+
     def overall(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column) -> DataFrame:
         """Add each of `aggregates` over the row's whole group."""
         group = Window.partitionBy(*self.keys, *within)
@@ -120,6 +125,14 @@ class HotGroups(Groups):
         joined = join_null_safe(local, F.broadcast(_carried(sliced, keys, sums, maxima)), [*keys, "_slice"])
         return joined.withColumns(completed).select(local.columns).drop("_slice")
 
+    def previous(self, rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+        keys = [*self.keys, *within]
+        sliced = _slice(rows, [*keys, *order])
+        local = super().previous(sliced, name, order, [*within, "_slice"])
+        carried = _carried(sliced, keys, sums={}, maxima={name: F.struct(*order)})
+        joined = join_null_safe(local, F.broadcast(carried), [*keys, "_slice"])
+        return joined.withColumn(name, F.coalesce(name, f"_before_{name}")).select(local.columns).drop("_slice")
+
     def overall(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column) -> DataFrame:
         keys = [*self.keys, *within]
         # Stored, the aggregates have a known size, which is often small enough to leave `rows` where they are.

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from duebook.jobs import JOBS
 from duebook.plans.cash.ledger import merge_postings
 from duebook.plans.commission import history
+from duebook.session import shared_folder
 from duebook.sinks import Warehouse
 from duebook.sinks.commits import CommitLog
 from duebook.sources import Sources
@@ -28,6 +30,7 @@ STREAMS = {
     "stream_commission": (["payment"], "commission"),
     "stream_case_promises": (["promise"], "case_promises"),
     "stream_broken_promises": (["promise", "payment"], "unpaid_promises"),
+    "stream_balance_periods": (["balance_change"], "balance_periods"),
 }
 
 
@@ -61,7 +64,9 @@ def test_stream_loses_and_doubles_nothing_over_batches_and_stops(spark, tmp_path
             JOBS[job](spark, folder, settings)
     for name in streamed:
         add_file(folder, name, tables[name][2::3])
+    steps = set(Path(shared_folder(spark)).iterdir())
     assert_as_defined(JOBS[job](spark, folder, replace(settings, bytes_per_batch=1)), job, folder)
+    assert set(Path(shared_folder(spark)).iterdir()) == steps
 
 
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, settings):
@@ -94,6 +99,9 @@ def test_ledger_takes_batches_in_any_order_and_twice(spark, awkward, settings):
     for part in (2, 0, 1, 0):
         merge_postings(ledger, postings.where(f"pmod(hash(*), 3) = {part}"))
     assert_as_defined(ledger.read(), "payment_ledger_upsert", awkward)
+    before_replay = ledger.log.latest()
+    merge_postings(ledger, postings)
+    assert ledger.log.latest() == before_replay and before_replay["version"] == 3
 
 
 def test_backfill_goes_on_with_the_unfinished_months(spark, awkward, empty, settings, monkeypatch):
@@ -110,9 +118,13 @@ def test_backfill_goes_on_with_the_unfinished_months(spark, awkward, empty, sett
     assert_same_rows(table.read(), stored.where("data_carga <> '2023-12-31'").collect())
 
 
-def test_merge_leaves_the_old_state_or_the_new_and_then_has_nothing_to_do(spark, awkward, settings, monkeypatch):
+@pytest.mark.parametrize("after", [False, True])
+def test_merge_keeps_its_changes_over_a_stop_and_then_has_nothing_to_do(spark, awkward, settings, monkeypatch, after):
     history.commission_fact_merge(spark, awkward, settings.on(date(2023, 12, 31)))
-    with stop_at_commit(monkeypatch, "invoice_commission_516", after=False):
+    with stop_at_commit(monkeypatch, "invoice_commission_516", after):
         history.commission_fact_merge(spark, awkward, settings)
     assert_as_defined(history.commission_fact_merge(spark, awkward, settings), "commission_fact_merge", awkward)
-    assert history.commission_fact_merge(spark, awkward, settings).isEmpty()
+    log = Warehouse(spark, settings).table("marts", "invoice_commission_516").log
+    merged = log.latest()
+    history.commission_fact_merge(spark, awkward, settings)
+    assert log.latest() == merged
