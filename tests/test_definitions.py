@@ -14,7 +14,8 @@ from duebook.settings import DEFAULTS, Settings
 from tests.support import assert_as_defined, defined
 
 DEFINED = [name for name in JOBS if name in definitions()]
-UNDEFINED = [name for name in JOBS if name not in definitions()]
+# The catalog lists the columns of empty tables too.
+UNDEFINED = [name for name in JOBS if name not in definitions() and name != "warehouse_catalog"]
 # Session, tables and settings. The second has another client and attribute, in the middle of a month.
 SCENARIOS = {
     "sample": ("spark", "sample", DEFAULTS),

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 
+from duebook.operators.joins import PUSHED_KEYS, Wanted
 from duebook.sinks import KeyedTable, PartitionedTable, Table
 from duebook.sinks.commits import CommitLog
 from tests.support import assert_same_rows, frame
@@ -71,3 +75,28 @@ def test_upserts_and_removals_before_and_after_they_are_folded_in(spark, tmp_pat
         table.upsert(pairs((3, "h")), batch=1, removed=pairs((None, None)))
     assert_same_rows(table.read(), [(1, "e"), (2, "g"), (2, "g"), (3, "h")])
     assert len(table.log.current()["folders"]) == 2
+
+
+def test_the_newest_commit_is_found_without_listing_the_others(spark, tmp_path):
+    writer, reader = CommitLog(spark, str(tmp_path)), CommitLog(spark, str(tmp_path))
+    for version in range(1, 20):
+        writer.commit(writer.latest(), [])
+        assert CommitLog(spark, str(tmp_path)).latest()["version"] == version
+    reader._files = Mock(wraps=SimpleNamespace(exists=reader._files.exists, open=reader._files.open))
+    assert reader.latest()["version"] == 19 and reader._files.exists.call_count < 10
+
+
+def test_a_batch_of_one_key_reads_a_small_part_of_a_sorted_table(spark, tmp_path):
+    rows = spark.range(400_000).selectExpr("pmod(hash(id), 50000)::long AS key", "id")
+    table = Table(spark, str(tmp_path), sorted_by="key").replace(rows)
+    own = table.read_for(Wanted(frame(spark, [(777,), (None,)], "key long"), "key"))
+    assert_same_rows(own, rows.where("key = 777").collect())
+    scan = own._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 400_000 / 4
+
+
+def test_a_batch_of_many_keys_is_joined_instead(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), ["key"], sorted_by="key")
+    table.upsert(pairs((1, "a"), (2, "b"), (-1, "c"))).upsert(pairs((1, "d")))
+    wanted = Wanted(spark.range(PUSHED_KEYS + 1).toDF("key"), "key")
+    assert_same_rows(table.read_for(wanted), [(1, "d"), (2, "b")])
