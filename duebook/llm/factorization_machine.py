@@ -16,7 +16,7 @@ from duebook.llm.arrays import offsets_of, owners, ranges, run_sums
 
 STEPS, ROWS_PER_STEP, LEARNING_RATE = 600, 256, 0.3
 # The variances of the normal priors. That of the vectors is tight, so that a pair needs good evidence.
-WEIGHT_VARIANCE, VECTOR_VARIANCE = 4.0, 0.1
+WEIGHT_VARIANCE, VECTOR_VARIANCE = 1.0, 0.04
 
 
 class SparseRows(NamedTuple):

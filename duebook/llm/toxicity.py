@@ -37,18 +37,37 @@ STEM_BYTES = (5, 7)
 TELLING_TERMS, COMMON_TERMS = 2048, 256
 # A G statistic that chance gives to about one term in 10,000.
 LEAST_EVIDENCE = 15
+LEAST_SCALE = 0.3
 # BM25's saturation and length normalisation, and the number of words at which the latter is neutral.
 SATURATION, LENGTH_WEIGHT, TYPICAL_WORDS = 1.2, 0.75, 200
 BYTES_PER_BUCKET = 4 << 20
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class Features:
+    """The chosen `terms`, and the `scale` by which the BM25 frequency of each is multiplied."""
+
     terms: KeySet
+    scale: np.ndarray
+
+    def of(self, texts: pa.Array) -> SparseRows:
+        words = Words(texts, ALPHANUMERIC, lower=True)
+        rows, hashes = _terms(words)
+        place, feature = self.terms.find(hashes)
+        entry, count = np.unique(rows[place] << 32 | feature, return_counts=True)
+        row, feature = np.divmod(entry, 1 << 32)
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * words.counts / TYPICAL_WORDS)
+        value = self.scale[feature] * count * (SATURATION + 1) / (count + damping[row])
+        return SparseRows(offsets_of(np.bincount(row, minlength=len(texts))), feature, value)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    features: Features
     machine: FactorizationMachine
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return self.machine.probability(_features(texts, self.terms))
+        return self.machine.probability(self.features.of(texts))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 30_000, factors: int = 4) -> ToxicityModel:
@@ -62,12 +81,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 30_000
         present = binary_labels(labels, "toxic").join(docs.select("doc_id").distinct(), "doc_id")
         drawn = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(present, sample_size)), "doc_id")
         sample = checkpoint(drawn.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
-        terms = _select_terms(sample)
+        features = _select_features(sample)
         schema = "doc_id long, label int, feature array<short>, value array<float>"
-        table = sample.mapInArrow(partial(_describe, terms=terms), schema).toArrow().sort_by("doc_id")
+        table = sample.mapInArrow(partial(_describe, features=features), schema).toArrow().sort_by("doc_id")
     feature, value = table["feature"].combine_chunks(), table["value"].combine_chunks()
     rows = SparseRows(offsets_of(feature.value_lengths()), feature.flatten().to_numpy(), value.flatten().to_numpy())
-    return ToxicityModel(terms, FactorizationMachine.fit(rows, table["label"].to_numpy(), len(terms.keys), factors))
+    machine = FactorizationMachine.fit(rows, table["label"].to_numpy(), len(features.scale), factors)
+    return ToxicityModel(features, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -105,21 +125,9 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes)
 
 
-def _features(texts: pa.Array, terms: KeySet) -> SparseRows:
-    """The BM25 frequency of each of `terms` in each text."""
-    words = Words(texts, ALPHANUMERIC, lower=True)
-    rows, hashes = _terms(words)
-    place, feature = terms.find(hashes)
-    entry, count = np.unique(rows[place] << 32 | feature, return_counts=True)
-    row, feature = np.divmod(entry, 1 << 32)
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * words.counts / TYPICAL_WORDS)
-    offsets = offsets_of(np.bincount(row, minlength=len(texts)))
-    return SparseRows(offsets, feature, count * (SATURATION + 1) / (count + damping[row]))
-
-
-def _describe(batches: Batches, terms: KeySet) -> Batches:
+def _describe(batches: Batches, features: Features) -> Batches:
     for batch in small_batches(batches):
-        offsets, feature, value = _features(batch["text"], terms)
+        offsets, feature, value = features.of(batch["text"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].cast(pa.int64()),
@@ -130,7 +138,7 @@ def _describe(batches: Batches, terms: KeySet) -> Batches:
         )
 
 
-def _select_terms(sample: DataFrame) -> KeySet:
+def _select_features(sample: DataFrame) -> Features:
     n_docs, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     buckets = parts_for(sample, BYTES_PER_BUCKET)
 
@@ -140,15 +148,17 @@ def _select_terms(sample: DataFrame) -> KeySet:
 
     def shortlist(rows: pa.Table) -> pa.Table:
         term, docs, toxic = summed(gather(rows, 3))
-        evidence = _evidence(docs, toxic, n_docs, n_toxic)
+        evidence, scale = _evidence(docs, toxic, n_docs, n_toxic), _scale(docs, toxic, (n_toxic + 1) / (n_docs + 2))
         listed = np.union1d(np.flatnonzero(evidence >= LEAST_EVIDENCE), np.argsort(-docs, kind="stable")[:COMMON_TERMS])
-        return pa.table({"term": term[listed], "docs": docs[listed], "evidence": evidence[listed]})
+        return pa.table({"term": term, "docs": docs, "evidence": evidence, "scale": scale}).take(listed)
 
     counted = sample.mapInArrow(send, PACKED).groupBy("bucket")
-    candidates = checkpoint(counted.applyInArrow(shortlist, "term long, docs long, evidence double"))
+    candidates = checkpoint(counted.applyInArrow(shortlist, "term long, docs long, evidence double, scale double"))
     telling = candidates.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term")
     common = candidates.orderBy(F.desc("docs"), "term")
-    return KeySet(telling.limit(TELLING_TERMS).union(common.limit(COMMON_TERMS)).toArrow()["term"].to_numpy())
+    chosen = telling.limit(TELLING_TERMS).union(common.limit(COMMON_TERMS)).toArrow()
+    terms, first = np.unique(chosen["term"].to_numpy(), return_index=True)
+    return Features(KeySet(terms), chosen["scale"].to_numpy()[first])
 
 
 def _term_records(batch: pa.RecordBatch) -> np.ndarray:
@@ -158,6 +168,12 @@ def _term_records(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([hashes[once], np.ones_like(rows[once]), batch["label"].to_numpy()[rows[once]]])
 
 
+def _scale(docs: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
+    """Grows with how far a term moves the odds, so that few labels are not fitted by way of common words."""
+    log_odds_ratio = np.log((toxic / toxic_share + 1) / ((docs - toxic) / (1 - toxic_share) + 1))
+    return np.maximum((log_odds_ratio / 2) ** 2, LEAST_SCALE)
+
+
 def _evidence(docs: np.ndarray, toxic: np.ndarray, n_docs: int, n_toxic: int) -> np.ndarray:
     """The G statistic against independence of term and label, from the documents that have the term."""
 

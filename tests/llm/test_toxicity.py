@@ -31,7 +31,7 @@ def test_the_sample_is_bounded_and_the_same_for_any_partitioning(paired):
     (docs, labels), texts = paired, pa.array(PHRASES)
     first, second = (train_toxicity(rows, labels, sample_size=2) for rows in (docs, docs.repartition(7)))
     assert first.score(texts).tolist() == second.score(texts).tolist()
-    assert len(first.terms.keys) <= 2 * 42 * 3
+    assert len(first.features.terms.keys) <= 2 * 42 * 3
 
 
 def test_awkward_documents_and_labels_get_scores(spark):
