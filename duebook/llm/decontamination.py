@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.names import free_name
 from duebook.llm.arrays import listed_spans, lists_of, merge_spans, offsets_of, run_sums, span_lists
-from duebook.llm.corpus import SPANS, Batches, annotate, free_name, keeping_columns, read_table, row_key
-from duebook.llm.numbering import with_offsets
+from duebook.llm.corpus import SPANS, Batches, annotate, keeping_columns, read_table, row_key
 from duebook.llm.prefix_join import PrefixIndex, Windows, words_of
 from duebook.llm.words import small_batches
+from duebook.operators.numbering import with_offsets
 from duebook.session import checkpoint
 
 MARKS = f"n_words long, n_hit long, hits {SPANS}, item_ids array<string>"

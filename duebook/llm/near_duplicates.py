@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.names import free_name
 from duebook.llm.arrays import binaries_of, bytes_of, lists_of, mix, offsets_of, run_sums
-from duebook.llm.corpus import FREE_SHUFFLES, Batches, annotate, free_name, read_table, row_key
+from duebook.llm.corpus import FREE_SHUFFLES, Batches, annotate, read_table, row_key
 from duebook.llm.linking import PairTest, link_within_groups
 from duebook.llm.minhash import Sensitivity, band_keys, differing_bits, min_hashes, odd_sketches, shingle_sets
 from duebook.llm.words import small_batches
