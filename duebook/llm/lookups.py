@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,10 +105,12 @@ def _shuffled_lookup(
             sender, number = np.full(keys.shape[1], block["bucket"][0].as_py()), np.arange(keys.shape[1])
             yield scatter(files.route(keys), np.vstack([sender, number, keys]))
 
-    def answer(questions: pa.Table) -> pa.Table:
-        records = gather(questions, 2 + files.key_fields)
-        values = files.open(questions["bucket"][0].as_py())(records[2:])
-        return pa.table(scatter(records[0], np.vstack([records[1], values])))
+    def answer(batches: Batches) -> Batches:
+        opened = lru_cache(maxsize=1)(files.open)
+        for questions in small_batches(batches, column="records"):
+            for shard in questions["bucket"].unique().to_pylist():
+                records = gather(questions.filter(pc.equal(questions["bucket"], shard)), 2 + files.key_fields)
+                yield scatter(records[0], np.vstack([records[1], opened(shard)(records[2:])]))
 
     def extend(block: pa.Table, answers: pa.Table) -> pa.Table:
         state, records = gather(block, fields), gather(answers, 1 + files.value_fields)
@@ -115,7 +118,9 @@ def _shuffled_lookup(
         state = np.vstack([state, records[1:, np.argsort(records[0])[asked]]])
         return pa.table(_block(block["bucket"][0].as_py(), state, block["doc_ids"][0].values))
 
-    answers = blocks.mapInArrow(ask, PACKED).groupBy("bucket").applyInArrow(answer, PACKED)
+    # Any task can open any shard, so Spark is free to split the questions to a popular one.
+    questions = blocks.mapInArrow(ask, PACKED).hint("rebalance", F.col("bucket")).sortWithinPartitions("bucket")
+    answers = questions.mapInArrow(answer, PACKED)
     return blocks.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(extend, BLOCK)
 
 
