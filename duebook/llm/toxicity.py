@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import KeySet, combine, lists_of, offsets_of, repeats
@@ -79,7 +79,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 30_000
     spark = docs.sparkSession
     with temporary_defaults(spark, FREE_SHUFFLES), temporary_steps(spark):
         present = binary_labels(labels, "toxic").join(docs.select("doc_id").distinct(), "doc_id")
-        drawn = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(present, sample_size)), "doc_id")
+        drawn_ids = checkpoint(bounded_sample(present, sample_size))
+        drawn = docs.select("doc_id", "text").join(F.broadcast(drawn_ids), "doc_id")
         sample = checkpoint(drawn.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
         features = _select_features(sample)
         schema = "doc_id long, label int, feature array<short>, value array<float>"
@@ -108,11 +109,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return keeping_columns(docs, lambda rows: score_toxicity(rows, model).where("predicted = 0"))
 
 
+def corpus_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model of a corpus's own labels, of which a fifth is held out to measure it by."""
+    labels = read_table(spark, sf_dir, "labels").where(~_is_held_out())
+    return train_toxicity(read_table(spark, sf_dir, "documents"), labels)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The toxicity of every document, learned without the labels of a held-out fifth."""
-    docs, held_out = read_table(spark, sf_dir, "documents"), fold(5).eqNullSafe(0)
-    model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    """The toxicity of every document under `corpus_model`, and whether its label was held out."""
+    scored = score_toxicity(read_table(spark, sf_dir, "documents"), corpus_model(spark, sf_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def _is_held_out() -> Column:
+    return fold(5).eqNullSafe(0)
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
