@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import binaries_of, bytes_of, offsets_of
 from duebook.llm.bpe_queries import BpeQueries
 from duebook.llm.corpus import annotate, per_worker, read_table
-from duebook.llm.tokenizing import read_ranks
+from duebook.llm.tokenizing import read_ranks, valid_text
 
 ENCODED = "n_tokens long, token_ids binary"
 DECODED = "decoded binary"
@@ -28,7 +28,7 @@ def encode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     Null and empty texts have no ids. Every row is encoded, repeated or not, and no rows give no rows.
     Columns with the added names are replaced.
     """
-    return _with_queries(docs, _encode, ENCODED, rank_file)
+    return _with_queries(docs, _encode, ENCODED, rank_file, text=valid_text())
 
 
 def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """`decode(encode(docs))` in one Python process per task instead of two."""
-    return _with_queries(docs, _encode_and_decode, f"{ENCODED}, {DECODED}", rank_file)
+    return _with_queries(docs, _encode_and_decode, f"{ENCODED}, {DECODED}", rank_file, text=valid_text())
 
 
 def with_digests(decoded: DataFrame) -> DataFrame:

@@ -10,13 +10,25 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 from duebook.llm.arrays import lists_of
+from duebook.session import file_system, hadoop_path
+
+
+def unused_folder(spark: SparkSession, folder: str, marker: str) -> str:
+    """`folder` with the file system that Spark means by it, unless it already holds the file or folder `marker`."""
+    files = file_system(spark, folder)
+    if files.exists(hadoop_path(spark, f"{folder}/{marker}")):
+        raise FileExistsError(f"{folder} already holds {marker}")
+    return files.makeQualified(hadoop_path(spark, folder)).toString()
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI or plain path, and the path within it."""
-    return fs.FileSystem.from_uri(path if urlparse(path).scheme else os.path.abspath(path))
+    if is_mounted(path):
+        return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
+    return fs.FileSystem.from_uri(path)
 
 
 def is_mounted(path: str) -> bool:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import ranges, run_sums, sorted_distinct, top_bits
 from duebook.llm.corpus import FREE_SHUFFLES, Batches, fold, parts_for, read_table
 from duebook.llm.exchange import PACKED, gather, pooled, scatter, summed
-from duebook.llm.files import is_mounted, read_file, write_file
+from duebook.llm.files import is_mounted, read_file, unused_folder, write_file
 from duebook.llm.lookups import TokenJob, run_lookups
 from duebook.llm.ngram_trie import NO_WORD, WEIGHTS, Trie, Vocabulary
 from duebook.llm.words import Words, small_batches
@@ -64,6 +64,7 @@ def train_language_model(
     """
     if order < 2:
         raise ValueError("the model needs n-grams of at least two words")
+    folder = unused_folder(docs.sparkSession, folder, "model.json")
     vocabulary = Vocabulary(folder, parts_for(docs, BYTES_PER_VOCABULARY_SHARD))
     trie = Trie(folder, parts_for(docs, BYTES_PER_TRIE_SHARD), order)
     with temporary_defaults(docs.sparkSession, FREE_SHUFFLES):

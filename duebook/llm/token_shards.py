@@ -32,18 +32,11 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import binaries_of, bytes_of, offsets_of, owners, ranges
 from duebook.llm.corpus import FREE_SHUFFLES, ROW_KEY_TYPE, Batches, per_worker, read_table, row_key
 from duebook.llm.feistel import Permutation
-from duebook.llm.files import locate, read_file, write_file
-from duebook.llm.tokenizing import SPLIT_PATTERN, TextEncoder, read_ranks
+from duebook.llm.files import locate, read_file, unused_folder, write_file
+from duebook.llm.tokenizing import SPLIT_PATTERN, TextEncoder, read_ranks, valid_text
 from duebook.llm.words import small_batches
 from duebook.operators.numbering import with_offsets
-from duebook.session import (
-    checkpoint,
-    file_system,
-    hadoop_path,
-    temporary_defaults,
-    temporary_steps,
-    transient_folder,
-)
+from duebook.session import checkpoint, temporary_defaults, temporary_steps, transient_folder
 
 BATCH_BYTES = 2 << 20
 PLACE = "doc_id long, first_token long, n_tokens long, slot long, shard long, byte_offset long"
@@ -98,15 +91,14 @@ def write_token_shards(
     """
     if min(sequence_length, sequences_per_shard) < 1:
         raise ValueError("a sequence needs at least one token, and a shard one sequence")
-    spark, ranks, index = docs.sparkSession, read_ranks(rank_file), f"{folder}/index"
-    if file_system(spark, index).exists(hadoop_path(spark, index)):
-        raise FileExistsError(f"{folder} already holds a dataset")
+    spark, ranks = docs.sparkSession, read_ranks(rank_file)
+    folder = unused_folder(spark, folder, "index")
     end_of_text, encoder = max(ranks.values()) + 1, per_worker(spark, _encoder, ranks)
-    starts = transient_folder(spark, "starts")
+    index, starts = f"{folder}/index", transient_folder(spark, "starts")
     # Both passes must split the input alike, also if executors come or go in between.
     same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     with temporary_defaults(spark, FREE_SHUFFLES | same_splits), temporary_steps(spark):
-        texts = _repeatable(docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), "text"))
+        texts = _repeatable(docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), valid_text()))
         n_tokens = _write_starts(texts, encoder, starts)
         dtype = "<u2" if end_of_text < 1 << 16 else "<u4"
         layout = Layout(n_tokens, sequence_length, sequences_per_shard, end_of_text, dtype, seed)

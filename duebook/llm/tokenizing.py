@@ -9,6 +9,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from duebook.llm.arrays import binaries_of, bytes_of, offsets_of, ranges, run_sums, top_bits
 from duebook.llm.words import byte_class, hash_spans
@@ -32,6 +34,11 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return ranks
 
 
+def valid_text() -> Column:
+    """The column `text` with U+FFFD for any bytes that are not UTF-8, which Spark's strings may hold."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def chunk_bounds(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     """The ends of texts, and the places in them at which a look at three bytes shows that a piece ends.
 

@@ -45,7 +45,7 @@ def awkward_documents() -> list[Document]:
         (4, prose(2, 70)),
         (4, prose(3, 40)),
         (0, "One"),
-        (-5, "Élan ÉLAN   straße\u0085日本語 🙂\x00\x1c it's 12'll  \n\n x　 y "),
+        (-5, "Élan\u00a0ÉLAN \u2003 straße\u0085日本語 🙂\x00\x1c it's 12'll  \n\n x\u3000 y "),
         (6, "ha " * 200),
         (7, "tick tock\r\n" * 60),
         (8, prose(4, 200_000)),

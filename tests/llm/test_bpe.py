@@ -16,7 +16,7 @@ from duebook.llm.bpe_queries import BpeQueries
 from duebook.llm.tokenizing import TextEncoder, read_ranks
 from tests.llm.support import awkward_documents, bag, frame, library_encoding, prose, with_columns
 
-TRICKY = " \n\t\x1c\x85    　'stlea1٣.!éà日🙂"
+TRICKY = " \n\t\x1c\x85\u00a0\u1680\u2003\u205f\u3000'stlea1٣.!éà日🙂"
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +73,12 @@ def test_awkward_documents_make_the_round_trip(spark, packed_ids):
     )
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # Deliberately corrupted for the test.
+    broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
+    assert encode_and_decode(broken).first().decoded == "a\ufffdb".encode()
+
+
 def test_no_rows_give_no_rows(spark):
     assert encode_and_decode(frame(spark, [])).collect() == []
 

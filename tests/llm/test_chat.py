@@ -26,7 +26,8 @@ def digests_by_hand(rows: list) -> Counter:
     for conv_id, turns in conversations.items():
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        result[conv_id, len(turns), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()] = 1
+        of_lines, of_loss = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+        result[conv_id, len(turns), of_lines, len(loss), of_loss] += 1
     return result
 
 
@@ -60,7 +61,8 @@ def test_a_long_conversation_goes_on_in_further_parts(spark):
 
 
 def test_formatting_takes_one_shuffle_and_no_python(spark):
-    plan = conversation_digests(frame(spark, [(1, 0, "user", "a")], TURNS))._jdf.queryExecution().executedPlan().toString()
+    digests = conversation_digests(frame(spark, [(1, 0, "user", "a")], TURNS))
+    plan = digests._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 

@@ -48,5 +48,5 @@ def test_stages_keep_their_columns_and_survive_awkward_rows(spark, tmp_path, row
     for _, stage in STAGES[:-1]:
         types, docs = docs.dtypes, checkpoint(stage(spark, docs, folder))
         assert docs.dtypes == types
-    assert all(row[3:] == extras and row.n_chars == (row.text and len(row.text) or row.n_chars) for row in docs.collect())
+    assert all(row[2:] == (None if row.text is None else len(row.text), *extras) for row in docs.collect())
     assert bag(STAGES[-1][1](spark, docs, folder), "doc_id") == Counter((doc_id,) for doc_id, _ in set(rows))

@@ -33,7 +33,8 @@ def test_the_forest_isolates_outliers_first():
 
 @pytest.mark.parametrize("n_rows", [0, 1, 30])
 def test_a_forest_without_variety_finds_nothing_unusual(n_rows):
-    assert IsolationForest.fit(np.ones((n_rows, 2)), trees=3).anomaly(np.array([[1.0, 1], [5, 5]])).tolist() == [0.5, 0.5]
+    forest = IsolationForest.fit(np.ones((n_rows, 2)), trees=3)
+    assert forest.anomaly(np.array([[1.0, 1], [5, 5]])).tolist() == [0.5, 0.5]
 
 
 @pytest.mark.parametrize("labels", [[], [(4, 1, 0), (4, 0, 0), (8, None, 0), (None, 0, 0), (1, 0, 0)]])

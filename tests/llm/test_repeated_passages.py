@@ -56,7 +56,8 @@ def test_removal_equals_brute_force(at_scale, size):
 
 
 def test_layout_and_other_columns_stay(spark):
-    docs = with_columns(frame(spark, [(1, " a\tb\nx y z\nc  d\n"), (2, "x y  z"), (3, None)]), "key", "Spans", "removed")
+    rows = [(1, " a\tb\nx y z\nc  d\n"), (2, "x y  z"), (3, None)]
+    docs = with_columns(frame(spark, rows), "key", "Spans", "removed")
     assert bag(cut_repeated_passages(docs, window=3)) == Counter(
         (doc_id, text, "key", "Spans", "removed") for doc_id, text in [(1, " a\tb\nc  d\n"), (2, ""), (3, None)]
     )

@@ -58,5 +58,6 @@ def test_no_rows_give_no_rows(spark):
 def test_every_document_is_placed_with_its_size_and_checksum(spark, sample):
     result, docs = document_shards(spark, sample), pq.read_table(f"{sample}/documents.parquet").to_pylist()
     encoded = [(doc["doc_id"], (doc["text"] or "").encode()) for doc in docs]
-    assert bag(result, "doc_id", "size", "text_crc32") == Counter((n, len(text) + 1, crc32(text)) for n, text in encoded)
+    expected = Counter((doc_id, len(text) + 1, crc32(text)) for doc_id, text in encoded)
+    assert bag(result, "doc_id", "size", "text_crc32") == expected
     assert bag(result, "shard", "slot") == gapless(len(docs), 16)

@@ -40,7 +40,7 @@ def test_reading_resumes_at_any_slot(dataset):
 
 
 def test_the_index_points_at_each_documents_tokens(dataset):
-    parts = [part for part in pq.read_table(f"{dataset}/index").sort_by("first_token").to_pylist() if part["doc_id"] == 8]
+    parts = pq.read_table(f"{dataset}/index", filters=[("doc_id", "=", 8)]).sort_by("first_token").to_pylist()
     files = [Path(shard_file(dataset, shard)).read_bytes() for shard in range(Layout.read(dataset).n_shards)]
     stored = [files[part["shard"]][part["byte_offset"] :][: 2 * part["n_tokens"]] for part in parts]
     assert [crc32(data) for data in stored] == [part["tokens_crc32"] for part in parts]
