@@ -15,13 +15,13 @@ from duebook.llm.corpus import read_table
 from duebook.llm.decontamination import drop_contaminated
 from duebook.llm.near_duplicates import drop_near_duplicates
 from duebook.llm.repeated_passages import cut_repeated_passages
-from duebook.llm.toxicity import drop_toxic, train_toxicity
+from duebook.llm.toxicity import corpus_model, drop_toxic
 from duebook.session import checkpoint, temporary_steps
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled `docs` calls toxic. Without any labels, nothing is dropped."""
-    return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """Drop what a model of the corpus's labelled documents calls toxic. Without any labels, nothing is dropped."""
+    return drop_toxic(docs, corpus_model(spark, sf_dir))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
