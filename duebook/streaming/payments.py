@@ -9,11 +9,12 @@ from duebook.functions.dates import in_month
 from duebook.functions.money import money_sum
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import Wanted, attach
-from duebook.plans.monthly.cases import cases_of, known_cases, per_case, with_client
+from duebook.plans.monthly.cases import known_cases, per_case, with_client
 from duebook.plans.monthly.fact import credit
 from duebook.plans.monthly.matching import PAYMENT_ORDER, SLOT, invoice_slots
 from duebook.plans.monthly.rates import bands_in_force, price
 from duebook.plans.monthly.rollup import with_details
+from duebook.session import checkpoint
 from duebook.settings import DEFAULTS, Settings
 from duebook.sinks import Warehouse
 from duebook.sources import Source, Sources
@@ -35,18 +36,27 @@ COMMISSION_COLUMNS = [
 def stream_daily_collections(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each client's posted cash per day up to date, counting a redelivered row once however late it returns.
 
-    The rows seen so far and the totals are stream state, of which a batch touches only its own keys.
+    The rows seen so far are stream state, of which a batch touches only its own keys. It looks up only
+    its own cases too, and the totals are no more than a row per client and day.
     """
-    sources, day = Sources(spark, source), ["client_id", "payment_date"]
-    unseen = sources.stream("payment", settings.bytes_per_batch).where("payment_date IS NOT NULL").dropDuplicates()
-    postings = with_client(unseen, sources["collection_case"], skewed_like=sources["payment"])
-    changed = postings.groupBy(day).agg(
-        F.count("*").alias("postings"),
-        money_sum("payed_capital").alias("posted"),
-        F.max("payed_capital").alias("largest"),
-    )
-    totals = Warehouse(spark, settings).keyed_table("streams", "daily_collections", day)
-    return keep_up(totals, changed, totals.upsert, settings)
+    sources = Sources(spark, source)
+    totals = Warehouse(spark, settings).table("streams", "daily_collections")
+    cases = sources["collection_case"]
+
+    def add(batch: DataFrame, number: int | None) -> None:
+        unseen = checkpoint(batch.select("case_id", "payment_date", "payed_capital"))
+        parts = with_client(unseen, Wanted(unseen, "case_id").select(cases)).selectExpr(
+            "client_id", "payment_date", "1L AS postings", "payed_capital AS posted", "payed_capital AS largest"
+        )
+        if totals.exists():
+            parts = parts.unionByName(totals.read())
+        days = parts.groupBy("client_id", "payment_date").agg(
+            F.sum("postings").alias("postings"), money_sum("posted").alias("posted"), F.max("largest").alias("largest")
+        )
+        totals.replace(days, number)
+
+    dated = sources.stream("payment", settings.bytes_per_batch).where("payment_date IS NOT NULL")
+    return keep_up(totals, dated.dropDuplicates(), add, settings)
 
 
 def stream_commission(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,15 +78,16 @@ def stream_commission(spark: SparkSession, source: Source, settings: Settings =
         slots.replace(with_details(numbered, settings.as_of).select(SLOT_COLUMNS))
 
     def rematch(batch: DataFrame, number: int | None) -> None:
-        named = Wanted(received.append(batch, number).last_written(), "case_id")
-        stored = received.read_for(named)
+        named = Wanted(batch, "case_id")
+        paid = slots.read_for(named)
+        matchable = attach(batch, paid.where("position = 1").select("case_id"), "case_id", "left_semi")
+        stored = received.append(matchable, number).read_for(named)
 
         def positions(cases: Groups) -> DataFrame:
             return cases.number(cases.select(stored), "position", PAYMENT_ORDER)
 
-        matched = slots.read_for(named).join(per_group(["case_id"], [stored], positions), SLOT)
+        matched = paid.join(per_group(["case_id"], [stored], positions), SLOT)
         commission.upsert(price(credit(matched), bands).select(COMMISSION_COLUMNS), number)
 
     of_month = sources.stream("payment", settings.bytes_per_batch).where(in_month("payment_date", settings.as_of))
-    payments = attach(of_month, cases_of(sources, settings), "case_id", "left_semi", skewed_like=sources["payment"])
-    return keep_up(commission, payments, rematch, settings)
+    return keep_up(commission, of_month, rematch, settings)

@@ -219,5 +219,5 @@ def test_amounts_in_the_millions_are_still_told_apart(spark, tmp_path):
     ],
 )
 def test_the_months_learned_from_are_a_parameter(spark, scored, sample, job, window, column):
-    changed = sum(row[column] for row in JOBS[job](spark, sample, **window).collect())
-    assert changed != pytest.approx(sum(row[column] for row in scored(job)))
+    changed = sorted(row[column] for row in JOBS[job](spark, sample, **window).collect())
+    assert changed != pytest.approx(sorted(row[column] for row in scored(job)))
