@@ -1,4 +1,8 @@
-"""Positions in a global order, without the single task that a window over all rows would need."""
+"""Positions in a global order, without the single task that a window over all rows would need.
+
+The rows are cut into ranges of the order, which a checkpoint pins. A mass of tied rows is split by its
+input partitions. One total per range is collected and broadcast, however many rows there are.
+"""
 
 from __future__ import annotations
 
@@ -12,19 +16,38 @@ from pyspark.sql import functions as F
 from duebook.functions.names import free_name
 from duebook.session import checkpoint
 
+# `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
+IDS_PER_PARTITION = 1 << 33
 
-def with_offsets(rows: DataFrame, name: str, order: Sequence[str | Column], size: Column) -> tuple[DataFrame, int]:
-    """Add as `name` the total `size` of all earlier rows, and return the total of all rows with them.
+Order = Sequence[str | Column]
 
-    The rows are cut into ranges of `order`, which a checkpoint pins. A mass of tied rows is split by
-    its input partitions. One total per range is collected and broadcast, however many rows there are.
-    """
-    part, before = free_name(rows, "part"), free_name(rows, "before")
-    ranged = rows.withColumn(part, F.spark_partition_id()).repartitionByRange(*order, part)
-    pinned = checkpoint(ranged.withColumn(part, F.spark_partition_id()))
-    totals = dict(sorted(pinned.groupBy(part).agg(F.sum(size)).collect()))
-    *starts, total = accumulate(totals.values(), initial=0)
-    bases = pa.table({part: pa.array(totals, pa.int32()), before: pa.array(starts, pa.int64())})
+
+def with_row_numbers(rows: DataFrame, name: str, order: Order) -> tuple[DataFrame, int]:
+    """Add as `name` each row's number from 0, and return the count of all rows with them."""
+    part = free_name(rows, "part")
+    ordered = _in_ranges(rows, order, part).sortWithinPartitions(*order)
+    pinned = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id() % IDS_PER_PARTITION))
+    return _continued(pinned, name, part, pinned.groupBy(part).count())
+
+
+def with_offsets(rows: DataFrame, name: str, order: Order, size: Column) -> tuple[DataFrame, int]:
+    """Add as `name` the total `size` of all earlier rows, and return that of all. Only equal rows may tie."""
+    part = free_name(rows, "part")
+    pinned = checkpoint(_in_ranges(rows, order, part))
     so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    placed = pinned.join(F.broadcast(rows.sparkSession.createDataFrame(bases)), part)
-    return placed.withColumn(name, F.col(before) + F.sum(size).over(so_far) - size).drop(part, before), total
+    within_ranges = pinned.withColumn(name, F.sum(size).over(so_far) - size)
+    return _continued(within_ranges, name, part, pinned.groupBy(part).agg(F.sum(size)))
+
+
+def _in_ranges(rows: DataFrame, order: Order, part: str) -> DataFrame:
+    ranged = rows.withColumn(part, F.spark_partition_id()).repartitionByRange(*order, part)
+    return ranged.withColumn(part, F.spark_partition_id())
+
+
+def _continued(rows: DataFrame, name: str, part: str, totals: DataFrame) -> tuple[DataFrame, int]:
+    """Raise `name`, which starts anew in each `part`, by the `totals` of the parts before."""
+    before, per_part = free_name(rows, "before"), dict(sorted(totals.collect()))
+    *starts, total = accumulate(per_part.values(), initial=0)
+    bases = pa.table({part: pa.array(per_part, pa.int32()), before: pa.array(starts, pa.int64())})
+    based = rows.join(F.broadcast(rows.sparkSession.createDataFrame(bases)), part)
+    return based.withColumn(name, F.col(before) + F.col(name)).drop(part, before), total

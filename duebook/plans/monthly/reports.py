@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money, money_sum
-from duebook.operators.numbering import with_offsets
+from duebook.operators.numbering import with_row_numbers
 from duebook.operators.skew import rows_per_task
 from duebook.plans.monthly.build import Build
 from duebook.settings import DEFAULTS, Settings
@@ -174,6 +174,6 @@ def _numbered_in_whole_files(fact: DataFrame, rows_per_file: int) -> tuple[DataF
     if (total := fact.count()) <= task_rows:
         ordered = fact.coalesce(1).sortWithinPartitions(*DETAIL_ORDER)
         return ordered.withColumn("line", F.monotonically_increasing_id()), total
-    numbered, _ = with_offsets(fact, "line", DETAIL_ORDER, F.lit(1))
+    numbered, _ = with_row_numbers(fact, "line", DETAIL_ORDER)
     task = F.expr(f"int(line div {task_rows})")
     return numbered.repartitionById(ceil(total / task_rows), task).sortWithinPartitions("line"), total

@@ -18,7 +18,7 @@ from duebook.operators.allocation import apportion, fill_in_order
 from duebook.operators.components import connected_components
 from duebook.operators.groups import per_group
 from duebook.operators.joins import attach, attach_ranges
-from duebook.operators.numbering import with_offsets
+from duebook.operators.numbering import with_offsets, with_row_numbers
 from duebook.operators.pairing import pair_nearest
 from duebook.operators.ranking import leaders
 from duebook.operators.skew import find_hot_keys
@@ -196,11 +196,14 @@ def test_subset_search_equals_trying_every_subset(unit):
         assert sets == min(len(subsets), 2) and set(found) == set(subsets[0] if sets == 1 else [])
 
 
-def test_offsets_follow_the_global_order_also_through_a_mass_of_ties(many_tasks):
+def test_numbers_and_offsets_follow_the_global_order_also_through_a_mass_of_ties(many_tasks):
     keys = skewed_keys(400)
-    placed, total = with_offsets(frame(many_tasks, zip(keys), "part long"), "start", ["part"], F.lit(2))
-    assert total == 800
-    assert_same_rows(placed, zip(sorted(keys, key=lambda key: key or 0), range(0, 800, 2)))
+    rows, ordered = frame(many_tasks, zip(keys), "part long"), sorted(keys, key=lambda key: key or 0)
+    numbered, count = with_row_numbers(rows, "number", ["part"])
+    placed, total = with_offsets(rows, "start", ["part"], F.lit(2))
+    assert (count, total) == (400, 800)
+    assert_same_rows(numbered, zip(ordered, range(400)))
+    assert_same_rows(placed, zip(ordered, range(0, 800, 2)))
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_edges(either_plan):
