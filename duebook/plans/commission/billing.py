@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import money
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
+from duebook.operators.sizes import fits_broadcast
 from duebook.plans.cash.ledger import current_payments
 from duebook.plans.monthly.cases import known_cases, of_client
 from duebook.plans.monthly.fact import credit
@@ -69,6 +70,8 @@ def monthly_credits(sources: Sources, settings: Settings, postings: DataFrame, a
     months = affected.groupBy("case_id").agg(F.collect_set("billed_on").alias("months"))
     known = checkpoint(known_cases(sources, settings.for_all_clients(), months))
     fields = read_fields(sources["invoice"], settings.markers).drop("description")
+    if fits_broadcast(known):
+        fields = attach(fields, known, "case_id", "left_semi")
     invoices = checkpoint(fields.join(_daily_balances(sources["balance_change"]), "invoice_id"))
 
     def slots(cases: Groups) -> DataFrame:
