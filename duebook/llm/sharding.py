@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from duebook.functions.names import free_name
 from duebook.llm.corpus import read_table
 from duebook.llm.feistel import Permutation
-from duebook.operators.numbering import with_offsets
+from duebook.operators.numbering import with_row_numbers
 
 
 def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_id") -> DataFrame:
@@ -28,8 +28,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
     if shards < 1:
         raise ValueError("there must be at least one shard")
     content, number = free_name(rows, "content"), free_name(rows, "number")
-    hashed = rows.drop("shard", "slot").withColumn(content, F.xxhash64("*"))
-    numbered, total = with_offsets(hashed, number, [key, content], F.lit(1))
+    hashed = rows.drop("shard", "slot").withColumn(content, F.xxhash64(F.struct("*").cast("string")))
+    numbered, total = with_row_numbers(hashed, number, [key, content])
     shuffle = Permutation(total, seed)
 
     @F.arrow_udf("long")
