@@ -36,6 +36,12 @@ def is_mounted(path: str) -> bool:
     return urlparse(path).scheme in ("", "file")
 
 
+def can_map(spark: SparkSession, folder: str, limit: int) -> bool:
+    """Whether every task can map all files of `folder` into memory, which takes at most `limit` bytes."""
+    size = file_system(spark, folder).getContentSummary(hadoop_path(spark, folder)).getLength()
+    return is_mounted(folder) and size <= limit
+
+
 def write_file(path: str, content: bytes | np.ndarray | pa.Buffer) -> None:
     """Write under a name of this attempt and then rename, so that a lost or doubled task leaves no torn file."""
     files, target = locate(path)
@@ -54,14 +60,13 @@ def read_file(path: str) -> pa.Buffer:
         return stream.read_buffer()
 
 
-def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> int:
-    """Store named arrays as an uncompressed Arrow file, and return its size."""
+def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
+    """Store named arrays as an uncompressed Arrow file."""
     row = pa.record_batch({name: lists_of([len(values)], values) for name, values in arrays.items()})
     stream = pa.BufferOutputStream()
     with pa.ipc.new_file(stream, row.schema) as writer:
         writer.write(row)
-    write_file(path, content := stream.getvalue())
-    return len(content)
+    write_file(path, stream.getvalue())
 
 
 def read_arrays(path: str) -> dict[str, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import ranges, run_sums, sorted_distinct, top_bits
 from duebook.llm.corpus import FREE_SHUFFLES, Batches, fold, parts_for, read_table
 from duebook.llm.exchange import PACKED, gather, pooled, scatter, summed
-from duebook.llm.files import is_mounted, read_file, unused_folder, write_file
+from duebook.llm.files import can_map, read_file, unused_folder, write_file
 from duebook.llm.lookups import TokenJob, run_lookups
 from duebook.llm.ngram_trie import NO_WORD, WEIGHTS, Trie, Vocabulary
 from duebook.llm.words import Words, small_batches
@@ -39,7 +39,7 @@ SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score dou
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A model in `folder`, learned from `n_tokens` tokens of which `n_distinct` differ."""
+    """A model in `folder`, learned from `n_tokens` tokens of which `n_distinct` differ, as do `n_pairs`."""
 
     folder: str
     order: int
@@ -47,7 +47,7 @@ class LanguageModel:
     trie_shards: int
     n_tokens: int
     n_distinct: int
-    n_bytes: int
+    n_pairs: int
 
     @classmethod
     def read(cls, folder: str) -> LanguageModel:
@@ -64,15 +64,16 @@ def train_language_model(
     """
     if order < 2:
         raise ValueError("the model needs n-grams of at least two words")
-    folder = unused_folder(docs.sparkSession, folder, "model.json")
+    spark = docs.sparkSession
+    folder = unused_folder(spark, folder, "model.json")
     vocabulary = Vocabulary(folder, parts_for(docs, BYTES_PER_VOCABULARY_SHARD))
     trie = Trie(folder, parts_for(docs, BYTES_PER_TRIE_SHARD), order)
-    with temporary_defaults(docs.sparkSession, FREE_SHUFFLES):
-        n_tokens, n_distinct, n_bytes = _build_vocabulary(docs, vocabulary)
+    with temporary_defaults(spark, FREE_SHUFFLES):
+        n_tokens, n_distinct = _build_vocabulary(docs, vocabulary)
         counting = TokenJob(_tokens, ID, [(_word_keys, vocabulary)], partial(_count_ngrams, trie=trie), PACKED)
-        counted = run_lookups(counting, docs, mapped=is_mounted(folder) and n_bytes <= mapped_bytes)
-        n_bytes += _build_trie(counted, vocabulary, trie)
-    model = LanguageModel(folder, order, vocabulary.shards, trie.shards, n_tokens, n_distinct, n_bytes)
+        counted = run_lookups(counting, docs, mapped=can_map(spark, folder, mapped_bytes))
+        n_pairs = _build_trie(counted, vocabulary, trie)
+    model = LanguageModel(folder, order, vocabulary.shards, trie.shards, n_tokens, n_distinct, n_pairs)
     write_file(f"{folder}/model.json", json.dumps(asdict(model), indent=2).encode())
     return model
 
@@ -88,7 +89,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, mapped_bytes: int = M
         (partial(_ngram_keys, order=model.order), Trie(model.folder, model.trie_shards, model.order)),
     ]
     scoring = TokenJob(_tokens, ID, lookups, partial(_score, model=model), SCORES)
-    return run_lookups(scoring, docs, mapped=is_mounted(model.folder) and model.n_bytes <= mapped_bytes)
+    return run_lookups(scoring, docs, mapped=can_map(docs.sparkSession, model.folder, mapped_bytes))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,8 +130,8 @@ def _per_shard(packed: DataFrame, shards: int, build: Callable[[int, pa.Table],
     return grouped.applyInArrow(lambda key, rows: build(key[0].as_py(), rows), schema)
 
 
-def _build_vocabulary(docs: DataFrame, vocabulary: Vocabulary) -> tuple[int, int, int]:
-    """Write the words, and return the number of all tokens, of distinct ones, and of bytes written."""
+def _build_vocabulary(docs: DataFrame, vocabulary: Vocabulary) -> tuple[int, int]:
+    """Write the words, and return the number of all tokens and of distinct ones."""
 
     def counted(batch: pa.RecordBatch) -> np.ndarray:
         tokens = _tokens(batch["text"])
@@ -142,11 +143,11 @@ def _build_vocabulary(docs: DataFrame, vocabulary: Vocabulary) -> tuple[int, int
 
     def write(shard: int, rows: pa.Table) -> pa.Table:
         hashes, counts = summed(gather(rows, 2))
-        n_bytes = vocabulary.write_words(shard, hashes, counts)
-        return pa.table({"n_tokens": [counts.sum()], "n_distinct": [len(hashes)], "n_bytes": [n_bytes]})
+        vocabulary.write_words(shard, hashes, counts)
+        return pa.table({"n_tokens": [counts.sum()], "n_distinct": [len(hashes)]})
 
     packed = docs.select("text").mapInArrow(send, PACKED)
-    totals = _per_shard(packed, vocabulary.shards, write, "n_tokens long, n_distinct long, n_bytes long")
+    totals = _per_shard(packed, vocabulary.shards, write, "n_tokens long, n_distinct long")
     return tuple(totals.groupBy().sum().first())
 
 
@@ -160,21 +161,20 @@ def _count_ngrams(_doc_ids: pa.Array, tokens: np.ndarray, trie: Trie) -> pa.Reco
 
 
 def _build_trie(counted: DataFrame, vocabulary: Vocabulary, trie: Trie) -> int:
-    """Write the trie, and then the words' backoff weights, which take all its shards. Returns the bytes written."""
-    n_bytes = counted.sparkSession.sparkContext.accumulator(0)
+    """Write the trie, and then the words' backoff weights, which take all its shards. Returns the distinct pairs."""
 
     def write_ngrams(shard: int, rows: pa.Table) -> pa.Table:
         records = gather(rows, trie.order + 2)
-        size, successors = trie.write(shard, records[:-2], *records[-2:])
-        n_bytes.add(size)
+        successors = trie.write(shard, records[:-2], *records[-2:])
         return pa.table(scatter(vocabulary.shard_of(successors[0]), successors))
 
     def write_backoffs(shard: int, rows: pa.Table) -> pa.Table:
-        return pa.table({"n_bytes": [vocabulary.write_backoffs(shard, *gather(rows, 2))]})
+        ids, successors = gather(rows, 2)
+        vocabulary.write_backoffs(shard, ids, successors)
+        return pa.table({"n_pairs": [successors.sum()]})
 
-    successors = _per_shard(counted, trie.shards, write_ngrams, PACKED)
-    backoff_bytes = _per_shard(successors, vocabulary.shards, write_backoffs, "n_bytes long").groupBy().sum().first()[0]
-    return backoff_bytes + n_bytes.value
+    partial_counts = _per_shard(counted, trie.shards, write_ngrams, PACKED)
+    return _per_shard(partial_counts, vocabulary.shards, write_backoffs, "n_pairs long").groupBy().sum().first()[0]
 
 
 def _score(doc_ids: pa.Array, tokens: np.ndarray, model: LanguageModel) -> pa.RecordBatch:

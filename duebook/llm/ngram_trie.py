@@ -51,17 +51,17 @@ class Vocabulary:
     def shard_of(self, ids: np.ndarray) -> np.ndarray:
         return ids % self.shards
 
-    def write_words(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> int:
-        """Store the sorted, distinct hashes of a shard with their counts, and return the size of the file."""
+    def write_words(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
+        """Store the sorted, distinct hashes of a shard with their counts."""
         arrays = encode_sequence("hashes", hashes) | encode_sequence("counts", offsets_of(counts))
-        return write_arrays(self._file("words", shard), arrays)
+        write_arrays(self._file("words", shard), arrays)
 
-    def write_backoffs(self, shard: int, ids: np.ndarray, successors: np.ndarray) -> int:
+    def write_backoffs(self, shard: int, ids: np.ndarray, successors: np.ndarray) -> None:
         """Store what discounting takes from each word, given parts of its number of distinct `successors`."""
         totals = EliasFano(read_arrays(self._file("words", shard)), "counts")
         counts = np.diff(totals[np.arange(totals.count)])
         distinct = np.bincount(ids // self.shards - 1, successors, len(counts))
-        return write_arrays(self._file("backoffs", shard), {"codes": quantise(DISCOUNT * distinct / counts)})
+        write_arrays(self._file("backoffs", shard), {"codes": quantise(DISCOUNT * distinct / counts)})
 
     def open(self, shard: int) -> Search:
         arrays = read_arrays(self._file("words", shard))
@@ -103,12 +103,10 @@ class Trie:
     def route(self, keys: np.ndarray) -> np.ndarray:
         return bucket_of(combine(mix(keys[0]), keys[1]), self.shards)
 
-    def write(
-        self, shard: int, ngrams: np.ndarray, counts: np.ndarray, first_counts: np.ndarray
-    ) -> tuple[int, np.ndarray]:
+    def write(self, shard: int, ngrams: np.ndarray, counts: np.ndarray, first_counts: np.ndarray) -> np.ndarray:
         """Build a shard from its `ngrams`, parts of their `counts`, and the count of each one's first word.
 
-        Returns the size of the file, and two rows: the first words and their distinct successors here.
+        Returns two rows: the first words, and how many distinct successors each has here.
         """
         arrays, node, n_nodes = {}, np.zeros_like(counts), 1
         stride, going_on = int(ngrams.max(initial=0)) + 1, np.arange(len(counts))
@@ -131,7 +129,8 @@ class Trie:
                 freed = np.divide(DISCOUNT * np.diff(pointers), totals, out=np.ones(len(totals)), where=totals > 0)
                 arrays[f"backoffs{depth - 1}"] = quantise(freed)
             arrays[f"probabilities{depth}"] = quantise((seen - DISCOUNT) / totals[context])
-        return write_arrays(self._file(shard), arrays), successors
+        write_arrays(self._file(shard), arrays)
+        return successors
 
     def open(self, shard: int) -> Search:
         arrays = read_arrays(self._file(shard))
