@@ -62,9 +62,14 @@ def _count_by_bitmap(stock: Stock, target: int) -> int:
     """Bit n says that at least one set, or at least two, fall short of the target by n."""
     once, twice = 1 << target, 0
     for amount, items in stock:
-        for _ in range(min(items, target // amount + 1)):
-            reached = once >> amount
-            once, twice = once | reached, twice | twice >> amount | once & reached
-            if twice & 1:
-                return SEVERAL
+        # Taking some but not all of the equal items can always be done in several ways.
+        most, covered = min(items - 1, target // amount), 1
+        with_some = once >> amount if most else 0
+        while (step := min(covered, most - covered)) > 0:
+            with_some, covered = with_some | with_some >> step * amount, covered + step
+        with_all = once >> items * amount
+        twice |= twice >> items * amount | with_some | once & with_all
+        once |= with_some | with_all
+        if twice & 1:
+            return SEVERAL
     return once & 1
