@@ -1,7 +1,7 @@
 """Remove the passages that occur more than once in a corpus, found by recompression.
 
 1. Reveal: every window gets a high-level interior symbol as its anchor (`recompression`). Only anchors
-   are shuffled, about one for ten words. A window whose anchor occurs nowhere else is unique.
+   are shuffled, about one for seven words. A window whose anchor occurs nowhere else is unique.
 2. Verify: the windows around shared anchors are named in full, and shuffled by that name.
 3. Cut: the repeated windows go back to their documents as spans of words.
 
