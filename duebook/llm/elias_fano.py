@@ -14,16 +14,15 @@ import numpy as np
 from duebook.llm.arrays import offsets_of
 
 PARTS = ("shape", "low", "high", "ones", "zeros")
-# Eight bytes, read from any byte on, hold this many bits from any bit of that byte on.
-WIDEST_LOW_PART = 56
 # The place of a byte's nth set bit, at 8 * byte + n.
-SET_BITS = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").astype(np.uint8).ravel()
+SET_BITS = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").ravel()
+EACH_BYTE = 0x0101010101010101
 
 
 def encode_sequence(name: str, values: np.ndarray) -> dict[str, np.ndarray]:
     """The arrays from which `EliasFano(arrays, name)` reads the sorted, non-negative `values`."""
     count, largest = len(values), int(values.max(initial=0))
-    width = min(WIDEST_LOW_PART, max(0, (largest // max(count, 1)).bit_length() - 1))
+    width = max(0, (largest // max(count, 1)).bit_length() - 1)
     low_part, bit = (values & (1 << width) - 1).astype(np.uint64), np.arange(count) * width
     low, shift = np.zeros(count * width // 64 + 2, np.uint64), (bit & 63).astype(np.uint8)
     np.add.at(low, bit >> 6, low_part << shift)
@@ -40,42 +39,59 @@ class EliasFano:
     """A view of the sequence `name` in some stored `arrays`."""
 
     def __init__(self, arrays: Mapping[str, np.ndarray], name: str):
-        shape, low, self._high, self._ones, self._zeros = (arrays[f"{name}.{part}"] for part in PARTS)
+        shape, self._low, self._high, self._ones, self._zeros = (arrays[f"{name}.{part}"] for part in PARTS)
         self.count, self._largest, self._width = shape.tolist()
-        self._low_from_byte = np.ndarray(low.nbytes - 7, "<i8", low, strides=(1,))
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return self._select(places, ones=True) - places - 1 << self._width | self._low_parts(places)
+        return self._value(places, self._select(places, ones=True)[0])
+
+    def with_next(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The items at `places` and those just after them, for little more than the cost of the first."""
+        bit, next_bit = self._select_with_next(places, ones=True)
+        return self._value(places, bit), self._value(places + 1, next_bit)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first item that is not below each of `values`, and whether it equals that value."""
         high = np.minimum(values >> self._width, (self._largest >> self._width) + 1)
-        low = values & (1 << self._width) - 1
-        start, end = (self._select(part, ones=False) - part for part in (high, high + 1))
-        equal, searching = np.zeros(len(values), bool), np.flatnonzero(start < end)
-        while len(searching):
-            first, last = start[searching], end[searching]
-            middle = first + last >> 1
-            excess = self._low_parts(middle) - low[searching]
-            equal[searching[excess == 0]] = True
-            start[searching] = first = np.where(excess < 0, middle + 1, first)
-            end[searching] = last = np.where(excess < 0, last, middle)
-            searching = searching[first < last]
-        return start, equal
+        opening, closing = self._select_with_next(high, ones=False)
+        start, end, low = opening - high, closing - high - 1, values & (1 << self._width) - 1
+        # The first item with the same high part mostly is the answer. The others are bisected.
+        found = self._low_parts(start)
+        further = np.flatnonzero((found < low) & (start < end))
+        below, last, wanted = start[further], end[further] - 1, low[further]
+        for power in reversed(range(int((last - below).max(initial=0)).bit_length())):
+            wide = np.flatnonzero(below + (1 << power) <= last)
+            below[wide[self._low_parts(below[wide] + (1 << power)) < wanted[wide]]] += 1 << power
+        start[further], found[further] = below + 1, self._low_parts(below + 1)
+        return start, (found == low) & (start < end)
+
+    def _value(self, places: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        high = bits - places - 1
+        return high << self._width | self._low_parts(places) if self._width else high
 
     def _low_parts(self, places: np.ndarray) -> np.ndarray:
         bit = places * self._width
-        return self._low_from_byte[bit >> 3] >> (bit & 7) & (1 << self._width) - 1
+        word, shift = bit >> 6, (bit & 63).view(np.uint64)
+        joined = self._low.take(word) >> shift | self._low[1:].take(word) << 1 << 63 - shift
+        return joined.view(np.int64) & (1 << self._width) - 1
+
+    def _select_with_next(self, ranks: np.ndarray, ones: bool) -> tuple[np.ndarray, np.ndarray]:
+        bit, word = self._select(ranks, ones)
+        rest = word >> (bit & 63).view(np.uint64) >> 1
+        next_bit, in_later_word = bit + np.bitwise_count(rest ^ rest - 1), np.flatnonzero(rest == 0)
+        next_bit[in_later_word] = self._select(ranks[in_later_word] + 1, ones)[0]
+        return bit, next_bit
 
-    def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """Where the high bits have their nth one or zero, counted from 0."""
+    def _select(self, ranks: np.ndarray, ones: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Where the high bits have their nth one or zero, counted from 0, and which of the 64 there are such."""
         directory, ranks = self._ones if ones else self._zeros, ranks.astype(np.uint32)
-        word = directory.searchsorted(ranks, "right") - 1
-        bits = self._high[word] if ones else ~self._high[word]
-        remaining, place = (ranks - directory[word]).astype(np.uint8), np.zeros(len(ranks), np.uint8)
-        for half in (np.uint32, np.uint16, np.uint8):
-            in_lower_half = np.bitwise_count(bits.astype(half))
-            beyond = (in_lower_half <= remaining).view(np.uint8)
-            skipped = beyond * np.uint8(np.iinfo(half).bits)
-            remaining, place, bits = remaining - beyond * in_lower_half, place + skipped, (bits >> skipped).astype(half)
-        return (word << 6) + (place + SET_BITS.take(bits.astype(np.uint16) * 8 + remaining))
+        number = directory.searchsorted(ranks, "right") - 1
+        word = self._high[number] if ones else ~self._high[number]
+        remaining = (ranks - directory[number]).astype(np.uint64)
+        # Each byte of `through` counts the set bits up to its own. The bytes that fall short are skipped.
+        through = np.bitwise_count(word.view(np.uint8)).view(np.uint64) * EACH_BYTE
+        short = ((remaining | 0x80) * EACH_BYTE - through) & 0x80 * EACH_BYTE
+        skipped = (short >> 4) * EACH_BYTE >> 56
+        remaining -= through << 8 >> skipped & 0xFF
+        in_byte = SET_BITS.take(((word >> skipped & 0xFF) << 3 | remaining).view(np.int64))
+        return (number << 6) + skipped.view(np.int64) + in_byte, word

@@ -28,7 +28,7 @@ from duebook.llm.exchange import PACKED, gather, scatter
 from duebook.llm.words import small_batches
 from duebook.session import checkpoint
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 5 << 20
 BLOCK = f"{PACKED}, doc_ids array<long>"
 
 Search = Callable[[np.ndarray], np.ndarray]
@@ -89,10 +89,11 @@ def run_lookups(job: TokenJob, docs: DataFrame, mapped: bool) -> DataFrame:
 def _search_shards(keys: np.ndarray, files: ShardedFiles, opened: Callable[[int], Search]) -> np.ndarray:
     shard = files.route(keys)
     order, offsets = grouped_order(shard)
-    values = np.empty((files.value_fields, len(order)), np.int64)
+    keys, values = keys.take(order, axis=1), np.empty((files.value_fields, len(order)), np.int64)
     for start, end in pairwise(offsets):
-        own = order[start:end]
-        values[:, own] = opened(int(shard[own[0]]))(keys.take(own, axis=1))
+        values[:, start:end] = opened(int(shard[order[start]]))(keys[:, start:end])
+    for field in values:
+        field[order] = field.copy()
     return values
 
 

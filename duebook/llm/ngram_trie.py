@@ -71,7 +71,8 @@ class Vocabulary:
         def search(keys: np.ndarray) -> np.ndarray:
             place, known = hashes.successor(keys[0])
             place, values = place[known], np.zeros((self.value_fields, len(known)), np.int64)
-            values[:, known] = (place + 1) * self.shards + shard, totals[place + 1] - totals[place], backoffs[place]
+            before, through = totals.with_next(place)
+            values[:, known] = (place + 1) * self.shards + shard, through - before, backoffs[place]
             return values
 
         return search
@@ -140,11 +141,11 @@ class Trie:
             codes = np.full((self.value_fields, keys.shape[1]), ZERO)
             query, node = np.arange(keys.shape[1]), np.zeros(keys.shape[1], np.int64)
             for depth, level in enumerate(levels):
-                node, found = level.find(node, keys[depth, query])
-                query, node = query[found], node[found]
+                node, found = level.find(node, keys[depth][query])
+                query, node = query.compress(found), node.compress(found)
                 if depth > 0:
                     backoff = arrays[f"backoffs{depth}"][node].astype(np.int64) if depth < self.order - 1 else 0
-                    codes[depth - 1, query] = backoff << 8 | arrays[f"probabilities{depth}"][node]
+                    codes[depth - 1][query] = backoff << 8 | arrays[f"probabilities{depth}"][node]
             return codes
 
         return search
@@ -166,10 +167,14 @@ class _Level:
 
     def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The node of each word after its context, and whether there is one. Equal neighbours share the work."""
-        new_query = run_heads(context, word)
-        context, word, query = context[new_query], word[new_query], np.cumsum(new_query) - 1
-        new_context = run_heads(context)
-        context, own = context[new_context], np.cumsum(new_context) - 1
-        start, end = self._pointers[context], self._pointers[context + 1]
+        (context, word), query = _without_repeats(context, word)
+        (context,), own = _without_repeats(context)
+        start, end = self._pointers.with_next(context)
         place, equal = self._words.successor(self._words[start][own] + word)
         return place[query] - 1, (equal & (place > start[own]) & (place <= end[own]))[query]
+
+
+def _without_repeats(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The rows that differ from the one before, and for every row its place among those."""
+    heads = run_heads(*columns)
+    return [column.compress(heads) for column in columns], np.cumsum(heads) - 1
