@@ -35,7 +35,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def row_key() -> Column:
     """A key that only repeated rows share, even where ids are null or used twice."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(doc_id, "text").alias("hash"))
+    # In the very type of a stored key, or a join would cast it and shuffle again.
+    return F.struct(F.coalesce(doc_id, F.lit(0)), F.xxhash64(doc_id, "text")).cast(ROW_KEY_TYPE)
 
 
 def fold(folds: int) -> Column:
