@@ -34,21 +34,10 @@ from duebook.llm.arrays import (
     span_lists,
     window_hashes,
 )
-from duebook.llm.corpus import (
-    FREE_SHUFFLES,
-    ROW_KEY_TYPE,
-    SPANS,
-    Batches,
-    annotate,
-    keeping_columns,
-    parts_for,
-    read_table,
-    row_key,
-)
+from duebook.llm.corpus import ROW_KEY_TYPE, SPANS, Batches, annotate, keeping_columns, parts_for, read_table, row_key
 from duebook.llm.exchange import PACKED, bucket_of, gather, pooled, scatter
 from duebook.llm.recompression import window_anchors
 from duebook.llm.words import NOT_SPACE, Words, hash_spans, small_batches
-from duebook.session import checkpoint, temporary_defaults
 
 # About a million words, and so at most as many records.
 BYTES_PER_BUCKET = 4 << 20
@@ -67,9 +56,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, keep_layout: boo
     if window < 1:
         raise ValueError("a window must have at least one word")
     key, spans = free_name(docs, "key"), free_name(docs, "spans")
-    found = repeated_windows(docs, window).toDF(key, spans)
+    keyed, buckets = docs.withColumn(key, row_key()), parts_for(docs, BYTES_PER_BUCKET)
+    revealed = _shared(keyed.select(key, "text"), partial(_anchor_records, key=key, window=window), buckets)
+    # Both joins take all columns of the documents, so that Spark serves them from one shuffle.
+    candidates = keyed.join(revealed.toDF(key, spans), key)
+    verified = _shared(candidates, partial(_window_records, key=key, spans=spans, window=window), buckets)
     cut = annotate(
-        docs.withColumn(key, row_key()).join(found, key, "left"),
+        keyed.join(verified.toDF(key, spans), key, "left"),
         partial(_cut, window=window, keep_layout=keep_layout),
         f"n_words long, n_removed long, removed {SPANS}, kept_text string",
         text=F.col("text"),
@@ -84,15 +77,6 @@ def cut_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     return keeping_columns(docs, lambda rows: remove_repeated_passages(rows, window).withColumn("text", kept))
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """For the `key` of each document that has any, the `spans` of words at which repeated windows start."""
-    texts, buckets = docs.select(row_key().alias("key"), "text"), parts_for(docs, BYTES_PER_BUCKET)
-    candidates = _shared(texts, partial(_anchor_records, window=window), buckets)
-    verified = _shared(texts.join(candidates, "key"), partial(_window_records, window=window), buckets)
-    with temporary_defaults(docs.sparkSession, FREE_SHUFFLES):
-        return checkpoint(verified)
-
-
 def passage_removal_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many words lie in repeated passages of 35 words or more, and a digest of the others."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -108,7 +92,7 @@ def _shared(texts: DataFrame, records_of: Callable[[pa.RecordBatch], np.ndarray]
     return by_document.groupBy("bucket").applyInArrow(_list_spans, f"key {ROW_KEY_TYPE}, spans {SPANS}")
 
 
-def _anchor_records(batch: pa.RecordBatch, window: int) -> np.ndarray:
+def _anchor_records(batch: pa.RecordBatch, key: str, window: int) -> np.ndarray:
     """One record per anchor, with the span from the first to the last window that chose it."""
     words = Words(batch["text"])
     starts = words.window_starts(window)
@@ -121,22 +105,22 @@ def _anchor_records(batch: pa.RecordBatch, window: int) -> np.ndarray:
     _, last = np.unique(anchor[starts[tails]], return_index=True)
     first, last = starts[heads[first]], starts[tails[last]]
     row = words.rows[first]
-    return _records(batch, names[chosen], row, first - words.offsets[row], last - first + 1)
+    return _records(batch[key], names[chosen], row, first - words.offsets[row], last - first + 1)
 
 
-def _window_records(batch: pa.RecordBatch, window: int) -> np.ndarray:
+def _window_records(batch: pa.RecordBatch, key: str, spans: str, window: int) -> np.ndarray:
     """One record for each window that starts in the candidate `spans`."""
     words = Words(batch["text"])
-    row, start, end = listed_spans(batch["spans"])
+    row, start, end = listed_spans(batch[spans])
     windows = end - start
     covered = ranges(words.offsets[row] + start, windows + window - 1)
     names = window_hashes(hash_spans(words.data, words.starts[covered], words.ends[covered]), window)
     names = names[ranges(offsets_of(windows + window - 1)[:-1], windows)]
-    return _records(batch, names, np.repeat(row, windows), ranges(start, windows), np.ones_like(names))
+    return _records(batch[key], names, np.repeat(row, windows), ranges(start, windows), np.ones_like(names))
 
 
-def _records(batch: pa.RecordBatch, name: np.ndarray, row: np.ndarray, *span: np.ndarray) -> np.ndarray:
-    return np.stack([name, *(field.to_numpy()[row] for field in batch["key"].flatten()), *span])
+def _records(keys: pa.StructArray, name: np.ndarray, row: np.ndarray, *span: np.ndarray) -> np.ndarray:
+    return np.stack([name, *(field.to_numpy()[row] for field in keys.flatten()), *span])
 
 
 def _send(batches: Batches, records_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int) -> Batches:
