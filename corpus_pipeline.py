@@ -31,8 +31,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 35 words or more that occurs twice, and count `n_chars` anew. Every row stays."""
-    cut = cut_repeated_passages(docs, window=35)
-    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
+    cut = cut_repeated_passages(docs.drop("n_chars"), window=35).withColumn("n_chars", F.length("text").cast("long"))
+    return cut.to(docs.schema.toNullable())
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
