@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -40,6 +41,16 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert texts == survivors | {n: text for n, text in labelled if n % 4}
 
 
+@pytest.mark.parametrize("stage", ["near_dedup", "substring_dedup"])
+def test_a_stage_applies_its_decisions_with_one_shuffle_of_the_texts(spark, tmp_path, stage):
+    session, folder = spark.newSession(), write_corpus(spark, tmp_path, [(1, "a"), (2, "a")], [], [])
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    result = dict(STAGES)[stage](session, session.read.parquet(f"{folder}/documents.parquet"), folder)
+    plan = session._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(?:text|first)#", plan)) == 1
+
+
 @pytest.mark.parametrize("rows", [[], awkward_documents()], ids=["empty", "awkward"])
 def test_stages_keep_their_columns_and_survive_awkward_rows(spark, tmp_path, rows):
     folder = write_corpus(spark, tmp_path, rows, [], [])
