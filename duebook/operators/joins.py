@@ -15,7 +15,7 @@ from duebook.session import task_count
 # after about five years, so no range is ever repeated more than `LAST_BIN + 2` times.
 BIN_DAYS = 30
 LAST_BIN = 61
-PUSHED_KEYS = 10_000
+PUSHED_KEYS = 1000
 
 
 class Wanted:
