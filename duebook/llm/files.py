@@ -16,12 +16,16 @@ from duebook.llm.arrays import lists_of
 from duebook.session import file_system, hadoop_path
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """`folder` with the file system that Spark means by it."""
+    return file_system(spark, folder).makeQualified(hadoop_path(spark, folder)).toString()
+
+
 def unused_folder(spark: SparkSession, folder: str, marker: str) -> str:
-    """`folder` with the file system that Spark means by it, unless it already holds the file or folder `marker`."""
-    files = file_system(spark, folder)
-    if files.exists(hadoop_path(spark, f"{folder}/{marker}")):
+    """The `qualified` folder, unless it already holds the file or folder `marker`."""
+    if file_system(spark, folder).exists(hadoop_path(spark, f"{folder}/{marker}")):
         raise FileExistsError(f"{folder} already holds {marker}")
-    return files.makeQualified(hadoop_path(spark, folder)).toString()
+    return qualified(spark, folder)
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -6,14 +6,15 @@ only set the threshold: the anomaly score that misjudges the fewest of all label
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm.corpus import binary_labels, bounded_sample, read_table
+from duebook.llm.corpus import binary_labels, bounded_sample, keeping_columns, read_table
+from duebook.llm.files import qualified, read_arrays, unused_folder, write_arrays
 from duebook.llm.isolation_forest import IsolationForest
 from duebook.llm.rule_statistics import STATISTICS, rule_statistics
 from duebook.session import checkpoint, temporary_steps
@@ -30,6 +31,7 @@ RATIOS = (
 ROWS_PER_TREE = 64
 THRESHOLD_STEPS = 1000
 ROWS_AT_ONCE = 256
+MODEL_FILE = "quality.arrow"
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,18 @@ class QualityModel:
     forest: IsolationForest
     threshold: float
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> QualityModel:
+        stored = read_arrays(f"{qualified(spark, folder)}/{MODEL_FILE}")
+        shape, threshold = stored.pop("shape"), stored.pop("rejected_from").item()
+        return cls(IsolationForest(**{name: nodes.reshape(shape) for name, nodes in stored.items()}), threshold)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the model for other corpora and later runs. A `folder` that already has one is refused."""
+        arrays = {name: nodes.ravel() for name, nodes in asdict(self.forest).items()}
+        arrays |= {"shape": np.array(self.forest.feature.shape), "rejected_from": np.array([self.threshold])}
+        write_arrays(f"{unused_folder(spark, folder, MODEL_FILE)}/{MODEL_FILE}", arrays)
+
 
 def fit_quality(statistics: DataFrame, labels: DataFrame, sample_size: int = 20_000, seed: int = 0) -> QualityModel:
     """Fit a model to stored `rule_statistics` and to `labels`, whose `quality` is 1 for a good document.
@@ -66,6 +80,11 @@ def judge_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < model.threshold))
 
 
+def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of `docs` that `judge_quality` keeps, with just their own columns."""
+    return keeping_columns(docs, lambda rows: judge_quality(rule_statistics(rows), model).where("kept"))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's rule statistics, its anomaly score, and whether it is kept."""
     statistics = checkpoint(rule_statistics(read_table(spark, sf_dir, "documents")).select("doc_id", *STATISTICS))

@@ -30,6 +30,7 @@ from duebook.llm.corpus import (
 )
 from duebook.llm.exchange import PACKED, bucket_of, gather, pooled, scatter, summed
 from duebook.llm.factorization_machine import FactorizationMachine, SparseRows
+from duebook.llm.files import qualified, read_arrays, unused_folder, write_arrays
 from duebook.llm.words import ALPHANUMERIC, Words, hash_spans, small_batches
 from duebook.session import checkpoint, temporary_defaults, temporary_steps
 
@@ -41,6 +42,7 @@ LEAST_SCALE = 0.3
 # BM25's saturation and length normalisation, and the number of words at which the latter is neutral.
 SATURATION, LENGTH_WEIGHT, TYPICAL_WORDS = 1.2, 0.75, 200
 BYTES_PER_BUCKET = 4 << 20
+MODEL_FILE = "toxicity.arrow"
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,25 @@ class ToxicityModel:
     features: Features
     machine: FactorizationMachine
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        stored = read_arrays(f"{qualified(spark, folder)}/{MODEL_FILE}")
+        machine = FactorizationMachine(stored["bias"], stored["weights"], stored["vectors"].reshape(stored["shape"]))
+        return cls(Features(KeySet(stored["terms"]), stored["scale"]), machine)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the model for other corpora and later runs. A `folder` that already has one is refused."""
+        features, machine = self.features, self.machine
+        arrays = {
+            "terms": features.terms.keys,
+            "scale": features.scale,
+            "bias": machine.bias,
+            "weights": machine.weights,
+            "vectors": machine.vectors.ravel(),
+            "shape": np.array(machine.vectors.shape),
+        }
+        write_arrays(f"{unused_folder(spark, folder, MODEL_FILE)}/{MODEL_FILE}", arrays)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         return self.machine.probability(self.features.of(texts))
 
