@@ -32,6 +32,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def files_stamp(spark: SparkSession, folder: str, name: str) -> int:
+    """A hash of the names, sizes and times of those files of a table that have rows. No column is read."""
+    files = read_table(spark, folder, name).select("_metadata.*")
+    stamps = files.select(F.xxhash64("file_path", "file_size", "file_modification_time").alias("stamp"))
+    return stamps.distinct().agg(F.bit_xor("stamp")).first()[0] or 0
+
+
 def row_key() -> Column:
     """A key that only repeated rows share, even where ids are null or used twice."""
     doc_id = F.col("doc_id").cast("long")
