@@ -7,16 +7,23 @@ stage, and no rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.bpe import encode_and_decode, with_digests
-from duebook.llm.corpus import read_table
+from duebook.llm.corpus import files_stamp, read_table
 from duebook.llm.decontamination import drop_contaminated
 from duebook.llm.near_duplicates import drop_near_duplicates
 from duebook.llm.repeated_passages import cut_repeated_passages
 from duebook.llm.toxicity import corpus_model, drop_toxic
-from duebook.session import checkpoint, temporary_steps
+from duebook.session import build_session, checkpoint, temporary_steps
+from duebook.sinks.tables import Table
+
+SOURCES = ("documents", "labels", "benchmark")
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +70,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = checkpoint(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def run_stored(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """As `run`, but every stage's rows stay in a `Table` under `folder`, so that a stopped run can go on.
+
+    A stage is skipped if its table was made from the same source files. Nothing is deleted.
+    """
+    stamps = {name: files_stamp(spark, sf_dir, name) for name in SOURCES}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        table = Table(spark, f"{folder}/{name}")
+        if table.notes() != stamps:
+            with temporary_steps(spark):
+                table.replace(stage(spark, docs, sf_dir), **stamps)
+        docs = table.read()
+    return docs
+
+
+def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many `documents` each `stage` of a finished `run_stored` kept, in the order of the stages."""
+    counts = []
+    for step, (name, _) in enumerate(STAGES, start=1):
+        kept = Table(spark, f"{folder}/{name}").read()
+        counts.append(kept.selectExpr(f"{step} AS step", f"'{name}' AS stage", "count(*) AS documents"))
+    return reduce(DataFrame.union, counts).orderBy("step")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, metavar="FOLDER", help=f"holds {', '.join(SOURCES)}")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="name it again to go on after a stop")
+    arguments, spark = parser.parse_args(argv), build_session()
+    run_stored(spark, arguments.source, arguments.output)
+    stage_counts(spark, arguments.output).show()
+
+
+if __name__ == "__main__":
+    main()
