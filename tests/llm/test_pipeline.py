@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+import corpus_pipeline
+from corpus_pipeline import STAGES, main, run, run_stored, stage_counts
 from duebook.session import checkpoint
 from tests.llm.support import BENCHMARK, LABELS, awkward_documents, bag, frame, library_encoding, prose, with_columns
 
@@ -61,3 +62,36 @@ def test_stages_keep_their_columns_and_survive_awkward_rows(spark, tmp_path, row
         assert docs.dtypes == types
     assert all(row[2:] == (None if row.text is None else len(row.text), *extras) for row in docs.collect())
     assert bag(STAGES[-1][1](spark, docs, folder), "doc_id") == Counter((doc_id,) for doc_id, _ in set(rows))
+
+
+def test_a_stored_run_keeps_the_rows_of_every_stage(spark, tmp_path):
+    docs = [(1, prose(1, 80)), (2, prose(1, 80)), (3, prose(2, 20)), (4, None)]
+    source, output = write_corpus(spark, tmp_path, docs, [], [(1, prose(2, 20))]), f"{tmp_path}/stages"
+    main(["--source", source, "--output", output])
+    assert [row.documents for row in stage_counts(spark, output).collect()] == [4, 3, 3, 2, 2]
+    n_tokens = len(library_encoding().encode_ordinary(prose(1, 80)))
+    assert bag(run_stored(spark, source, output), "doc_id", "n_tokens") == Counter([(1, n_tokens), (4, 0)])
+
+
+def test_a_stopped_run_goes_on_and_changed_sources_start_it_anew(spark, tmp_path, monkeypatch):
+    source, output, calls = write_corpus(spark, tmp_path, [(1, "a")], [], []), f"{tmp_path}/stages", []
+
+    def stage(name: str):
+        def passing(spark, docs, sf_dir):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                raise InterruptedError
+            return docs
+
+        return name, passing
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    with pytest.raises(InterruptedError):
+        run_stored(spark, source, output)
+    for _ in range(2):
+        assert run_stored(spark, source, output).count() == 1
+    assert calls == ["first", "second", "second"]
+    added = frame(spark, [(2, "b", 1)], "doc_id long, text string, n_chars long")
+    added.write.mode("append").parquet(f"{source}/documents.parquet")
+    assert run_stored(spark, source, output).count() == 2
+    assert calls[3:] == ["first", "second"]
