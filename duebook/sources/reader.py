@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.sources.drift import suspect_files
 from duebook.sources.schemas import BUILD_SOURCES, SCHEMAS, ddl
 
 # A folder with one Parquet file or folder `<table>.parquet` per table, or DataFrames by table name.
@@ -35,6 +36,7 @@ class Sources:
         self.spark = spark
         self._source = source
         self._tables: dict[str, DataFrame] = {}
+        self._with_unchecked_files: set[str] = set()
 
     def __getitem__(self, table: str) -> DataFrame:
         if problems := self._load(table):
@@ -44,7 +46,7 @@ class Sources:
     def replacing(self, **tables: DataFrame) -> Sources:
         """These sources with some tables exchanged, such as the cases for those that a job is concerned with."""
         other = Sources(self.spark, self._source)
-        other._tables = self._tables | tables
+        other._tables, other._with_unchecked_files = self._tables | tables, self._with_unchecked_files
         return other
 
     def stream(self, table: str, bytes_per_batch: int) -> DataFrame:
@@ -54,32 +56,40 @@ class Sources:
         if isinstance(self._source, Mapping):
             return self[table]
         # Spark streams from a single file only when a pattern names it; a folder matches it as well.
-        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(self._source, table)).removesuffix("t") + "[t]"
+        pattern = _literal(table_path(self._source, table)).removesuffix("t") + "[t]"
         return self.spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
     def validate(self, tables: Iterable[str] = BUILD_SOURCES) -> Sources:
-        """Load `tables` side by side, and raise a `SchemaError` that names every departure from their declarations."""
-        load = inheritable_thread_target(self.spark)(self._load)
+        """Load `tables` side by side, and raise a `SchemaError` that names every departure from their declarations.
+
+        Where mere use trusts one file to speak for a table, this also finds another that lacks a column.
+        """
+        check = inheritable_thread_target(self.spark)(lambda table: self._load(table) or self._check_files(table))
         with ThreadPoolExecutor() as pool:
-            problems = [problem for found in pool.map(load, tables) for problem in found]
+            problems = [problem for found in pool.map(check, tables) for problem in found]
         if problems:
             raise SchemaError("; ".join(problems))
         return self
 
+    def _check_files(self, table: str) -> list[str]:
+        """What is wrong with the first file of a loaded table that lacks a column."""
+        if table in self._with_unchecked_files:
+            for file in suspect_files(self.spark, table_path(self._source, table), SCHEMAS[table]):
+                if problems := _departures(table, self.spark.read.parquet(_literal(file))):
+                    return [f"{problem}, in {file}" for problem in problems]
+            self._with_unchecked_files.discard(table)
+        return []
+
     def _load(self, table: str, may_be_empty: bool = False) -> list[str]:
         """Keep the table if it is as declared, and else return what is wrong with it."""
         if table in self._tables:
             return []
         if (rows := self._as_stored(table, may_be_empty)) is None:
             return [f"table {table} is missing"]
-        stored = dict(rows.dtypes)
-        problems = [
-            f"{table}.{column} is {stored.get(column, 'missing')}, expected {kind}"
-            for column, kind in SCHEMAS[table].items()
-            if stored.get(column) != kind
-        ]
-        if not problems:
-            self._tables[table] = rows if list(stored) == list(SCHEMAS[table]) else rows.select(*SCHEMAS[table])
+        if not (problems := _departures(table, rows)):
+            self._tables[table] = rows if rows.columns == list(SCHEMAS[table]) else rows.select(*SCHEMAS[table])
+            if not isinstance(self._source, Mapping) and len(rows._jdf.inputFiles()) > 1:
+                self._with_unchecked_files.add(table)
         return problems
 
     def _as_stored(self, table: str, may_be_empty: bool) -> DataFrame | None:
@@ -91,3 +101,17 @@ class Sources:
         except AnalysisException as error:
             awaits_files = may_be_empty and error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
             return self.spark.read.schema(ddl(table)).parquet(path) if awaits_files else None
+
+
+def _departures(table: str, rows: DataFrame) -> list[str]:
+    stored = dict(rows.dtypes)
+    return [
+        f"{table}.{column} is {stored.get(column, 'missing')}, expected {kind}"
+        for column, kind in SCHEMAS[table].items()
+        if stored.get(column) != kind
+    ]
+
+
+def _literal(path: str) -> str:
+    """The pattern that matches only `path`."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
