@@ -94,16 +94,51 @@ def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def sorted_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns of non-negative `keys` in lexical order, and the place of each column among them."""
-    joined = keys[0]
-    for field in keys[1:]:
-        stride = int(field.max(initial=0)) + 1
-        if (int(joined.max(initial=0)) + 1) * stride >= 1 << 63:
-            joined = np.unique(joined, return_inverse=True)[1]
-        joined = joined * stride + field
-    order, place = np.argsort(joined), np.empty_like(joined)
-    heads = run_heads(joined[order])
+    if len(keys) == 1:
+        # Most words of a text are repeats, which a hash table removes faster than a sort.
+        encoded = pa.array(keys[0]).dictionary_encode()
+        distinct, place = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        return distinct[None], place.take(encoded.indices.to_numpy())
+    order = lexical_order(keys)
+    ordered, place = keys.take(order, axis=1), np.empty_like(order)
+    heads = run_heads(*ordered)
     place[order] = np.cumsum(heads) - 1
-    return keys.take(order[heads], axis=1), place
+    return ordered.compress(heads, axis=1), place
+
+
+def lexical_order(keys: np.ndarray) -> np.ndarray:
+    """The order of the columns of non-negative `keys`.
+
+    A plain sort of their leading bits, with their places in the bits below, is much faster than an
+    indirect one. It leaves only short runs of ties, which the remaining bits then put in order.
+    """
+    place_bits = keys.shape[1].bit_length()
+    first, *others = _digits(keys, 63 - place_bits)
+    packed = np.sort(first << place_bits | np.arange(len(first)))
+    order, known = packed & (1 << place_bits) - 1, packed >> place_bits
+    tied = np.arange(len(order))
+    for digit in others:
+        heads = run_heads(known)
+        shared = np.flatnonzero(~(heads & np.roll(heads, -1)))
+        tied = tied.take(shared)
+        known = np.cumsum(heads.take(shared)) << 63 - place_bits | digit.take(order.take(tied))
+        within = np.argsort(known, kind="stable")
+        order[tied], known = order.take(tied.take(within)), known.take(within)
+    return order
+
+
+def _digits(keys: np.ndarray, width: int) -> list[np.ndarray]:
+    """The significant bits of all fields one after another, cut into numbers of at most `width` bits."""
+    digits, room = [np.zeros(keys.shape[1], np.int64)], width
+    for field in keys:
+        left = int(field.max(initial=0)).bit_length()
+        while left:
+            if not room:
+                digits, room = [*digits, 0], width
+            taken = min(left, room)
+            left, room = left - taken, room - taken
+            digits[-1] = digits[-1] << taken | field >> left & (1 << taken) - 1
+    return digits
 
 
 def grouped_order(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

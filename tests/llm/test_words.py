@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,3 +60,13 @@ def test_a_key_set_finds_its_members_only():
     hashes = mix(np.arange(3000))
     assert KeySet(hashes[::3]).find(hashes)[0].tolist() == list(range(0, 3000, 3))
     assert not len(KeySet(hashes[:0]).find(hashes)[0])
+
+
+@pytest.mark.parametrize("bits", [(62,), (0, 0), (22, 22, 22), (62, 1, 62, 40)])
+@pytest.mark.parametrize("n_keys", [0, 1, 1024, 5000])
+def test_keys_that_differ_only_in_their_last_bits_are_told_apart(bits, n_keys):
+    random = np.random.default_rng(0)
+    keys = np.stack([random.choice([0, 1, 2, -1, -2, -3], n_keys) & (1 << width) - 1 for width in bits])
+    distinct, place = sorted_distinct(keys)
+    assert list(map(tuple, distinct.T)) == sorted(set(map(tuple, keys.T)))
+    assert np.array_equal(distinct[:, place], keys)
