@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -40,10 +40,9 @@ def is_mounted(path: str) -> bool:
     return urlparse(path).scheme in ("", "file")
 
 
-def can_map(spark: SparkSession, folder: str, limit: int) -> bool:
-    """Whether every task can map all files of `folder` into memory, which takes at most `limit` bytes."""
-    size = file_system(spark, folder).getContentSummary(hadoop_path(spark, folder)).getLength()
-    return is_mounted(folder) and size <= limit
+def can_map(paths: Sequence[str], limit: int) -> bool:
+    """Whether every task can map all these files into memory, which takes at most `limit` bytes."""
+    return all(map(is_mounted, paths)) and sum(os.path.getsize(locate(path)[1]) for path in paths) <= limit
 
 
 def write_file(path: str, content: bytes | np.ndarray | pa.Buffer) -> None:

@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import ranges, run_sums, sorted_distinct, top_bits
 from duebook.llm.corpus import FREE_SHUFFLES, Batches, fold, parts_for, read_table
 from duebook.llm.exchange import PACKED, gather, pooled, scatter, summed
-from duebook.llm.files import can_map, read_file, unused_folder, write_file
+from duebook.llm.files import read_file, unused_folder, write_file
 from duebook.llm.lookups import TokenJob, run_lookups
 from duebook.llm.ngram_trie import NO_WORD, WEIGHTS, Trie, Vocabulary
 from duebook.llm.words import Words, small_batches
@@ -33,7 +34,10 @@ END_TOKEN = 0
 # Stored bytes of documents per file of the model.
 BYTES_PER_VOCABULARY_SHARD = 32 << 20
 BYTES_PER_TRIE_SHARD = 6 << 20
-MAPPED_BYTES = 4 << 30
+# Every block of texts reads all over the mapped files, so they must fit into memory beside an executor's heap.
+MAPPED_BYTES = 1 << 30
+# A shard adds up its partial counts whenever this many more have arrived.
+UNMERGED_RECORDS = 1 << 21
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -71,7 +75,7 @@ def train_language_model(
     with temporary_defaults(spark, FREE_SHUFFLES):
         n_tokens, n_distinct = _build_vocabulary(docs, vocabulary)
         counting = TokenJob(_tokens, ID, [(_word_keys, vocabulary)], partial(_count_ngrams, trie=trie), PACKED)
-        counted = run_lookups(counting, docs, mapped=can_map(spark, folder, mapped_bytes))
+        counted = run_lookups(counting, docs, mapped_bytes)
         n_pairs = _build_trie(counted, vocabulary, trie)
     model = LanguageModel(folder, order, vocabulary.shards, trie.shards, n_tokens, n_distinct, n_pairs)
     write_file(f"{folder}/model.json", json.dumps(asdict(model), indent=2).encode())
@@ -89,7 +93,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, mapped_bytes: int = M
         (partial(_ngram_keys, order=model.order), Trie(model.folder, model.trie_shards, model.order)),
     ]
     scoring = TokenJob(_tokens, ID, lookups, partial(_score, model=model), SCORES)
-    return run_lookups(scoring, docs, mapped=can_map(docs.sparkSession, model.folder, mapped_bytes))
+    return run_lookups(scoring, docs, mapped_bytes)
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,11 +127,25 @@ def _ngram_keys(tokens: np.ndarray, order: int) -> np.ndarray:
     return np.stack([np.where(tokens[TOKENS_AFTER] >= n, np.roll(tokens[ID], -n), NO_WORD) for n in range(order)])
 
 
-def _per_shard(packed: DataFrame, shards: int, build: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Call `build` with the rows of each shard, also of one that has no records."""
+def _per_shard(
+    packed: DataFrame, shards: int, build: Callable[[int, Batches], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Call `build` with the rows of each shard as they arrive, in a task of its own, also if it has no records."""
+
+    def built(batches: Batches) -> Batches:
+        first = next(batches)
+        yield build(first["bucket"][0].as_py(), small_batches(chain([first], batches), column="records"))
+
     every_shard = packed.sparkSession.range(shards, numPartitions=1).selectExpr("id", "0L", "X''")
-    grouped = packed.union(every_shard).groupBy("bucket")
-    return grouped.applyInArrow(lambda key, rows: build(key[0].as_py(), rows), schema)
+    return packed.union(every_shard).repartitionById(shards, F.col("bucket").cast("int")).mapInArrow(built, schema)
+
+
+def _merged(rows: Batches, fields: int, merge: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The records of `rows`, merged on the way, so that a key which every block sends is not held once per block."""
+    held = np.empty((fields, 0), np.int64)
+    for arrived in pooled((gather(batch, fields) for batch in rows), UNMERGED_RECORDS):
+        held = merge(np.hstack([held, arrived])) if held.size else arrived
+    return held
 
 
 def _build_vocabulary(docs: DataFrame, vocabulary: Vocabulary) -> tuple[int, int]:
@@ -141,10 +159,10 @@ def _build_vocabulary(docs: DataFrame, vocabulary: Vocabulary) -> tuple[int, int
         for records in map(summed, pooled(map(counted, small_batches(batches)), limit=1 << 20)):
             yield scatter(vocabulary.route(records), records)
 
-    def write(shard: int, rows: pa.Table) -> pa.Table:
-        hashes, counts = summed(gather(rows, 2))
+    def write(shard: int, rows: Batches) -> pa.RecordBatch:
+        hashes, counts = summed(_merged(rows, 2, summed))
         vocabulary.write_words(shard, hashes, counts)
-        return pa.table({"n_tokens": [counts.sum()], "n_distinct": [len(hashes)]})
+        return pa.record_batch({"n_tokens": [counts.sum()], "n_distinct": [len(hashes)]})
 
     packed = docs.select("text").mapInArrow(send, PACKED)
     totals = _per_shard(packed, vocabulary.shards, write, "n_tokens long, n_distinct long")
@@ -160,18 +178,26 @@ def _count_ngrams(_doc_ids: pa.Array, tokens: np.ndarray, trie: Trie) -> pa.Reco
     return scatter(trie.route(ngrams), np.vstack([ngrams, np.bincount(own), first_counts]))
 
 
+def _summed_ngrams(records: np.ndarray) -> np.ndarray:
+    """One record for each n-gram among some records of `_count_ngrams`."""
+    ngrams, own = sorted_distinct(records[:-2])
+    first_counts = np.empty(ngrams.shape[1], np.int64)
+    first_counts[own] = records[-1]
+    return np.vstack([ngrams, np.bincount(own, records[-2]).astype(np.int64), first_counts])
+
+
 def _build_trie(counted: DataFrame, vocabulary: Vocabulary, trie: Trie) -> int:
     """Write the trie, and then the words' backoff weights, which take all its shards. Returns the distinct pairs."""
 
-    def write_ngrams(shard: int, rows: pa.Table) -> pa.Table:
-        records = gather(rows, trie.order + 2)
+    def write_ngrams(shard: int, rows: Batches) -> pa.RecordBatch:
+        records = _merged(rows, trie.order + 2, _summed_ngrams)
         successors = trie.write(shard, records[:-2], *records[-2:])
-        return pa.table(scatter(vocabulary.shard_of(successors[0]), successors))
+        return scatter(vocabulary.shard_of(successors[0]), successors)
 
-    def write_backoffs(shard: int, rows: pa.Table) -> pa.Table:
-        ids, successors = gather(rows, 2)
+    def write_backoffs(shard: int, rows: Batches) -> pa.RecordBatch:
+        ids, successors = _merged(rows, 2, summed)
         vocabulary.write_backoffs(shard, ids, successors)
-        return pa.table({"n_pairs": [successors.sum()]})
+        return pa.record_batch({"n_pairs": [successors.sum()]})
 
     partial_counts = _per_shard(counted, trie.shards, write_ngrams, PACKED)
     return _per_shard(partial_counts, vocabulary.shards, write_backoffs, "n_pairs long").groupBy().sum().first()[0]

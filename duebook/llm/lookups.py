@@ -2,7 +2,8 @@
 
 Files within a size limit are mapped into memory by every task, and no token is shuffled. Beyond the
 limit, or where files cannot be mapped, the questions travel to the shards and the answers back, so
-that a task opens one shard at a time. A block of documents asks each question only once.
+that a task opens one shard at a time. A block of documents asks each question only once. Its state is
+many times the size of its texts, so it is never stored or shuffled, but made again from the texts.
 
 The state of a block is an integer array with one row per field and one column per token. Every lookup
 appends the fields of its values.
@@ -12,26 +13,35 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache, partial
+from functools import cache, lru_cache, partial, reduce
 from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import grouped_order, lists_of, sorted_distinct
-from duebook.llm.corpus import Batches
+from duebook.llm.arrays import grouped_order, owners, sorted_distinct
+from duebook.llm.corpus import FREE_SHUFFLES, Batches, parts_for
 from duebook.llm.exchange import PACKED, gather, scatter
+from duebook.llm.files import can_map
 from duebook.llm.words import small_batches
-from duebook.session import checkpoint
+from duebook.session import checkpoint, temporary_defaults, temporary_steps
 
 BLOCK_BYTES = 5 << 20
-BLOCK = f"{PACKED}, doc_ids array<long>"
+# Stored bytes of documents whose texts, questions or answers one task takes.
+BYTES_PER_TASK = 16 << 20
+# Documents ask in up to this many waves, so that only a part of all questions lies on disk at a time.
+WAVES = 3
+TEXTS = "doc_id long, text string, block long"
+# The questions of a block to the shard `bucket` of a lookup, or the answers to them in the same order.
+MESSAGES = f"{PACKED}, block long, lookup long"
 
 Search = Callable[[np.ndarray], np.ndarray]
+Opener = Callable[[int], Search]
 
 
 class ShardedFiles(Protocol):
@@ -44,6 +54,9 @@ class ShardedFiles(Protocol):
     def open(self, shard: int) -> Search:
         """A function from keys of this shard to their values."""
 
+    def paths(self) -> list[str]:
+        """The files of all shards."""
+
 
 @dataclass(frozen=True)
 class TokenJob:
@@ -58,76 +71,89 @@ class TokenJob:
     def run_mapped(self, batches: Batches) -> Batches:
         openers = [cache(files.open) for _, files in self.lookups]
         for batch in small_batches(batches, BLOCK_BYTES):
-            state = self.first_state(batch["text"])
-            for (keys_of, files), opened in zip(self.lookups, openers):
-                keys, asked = sorted_distinct(keys_of(state))
-                state = np.vstack([state, _search_shards(keys, files, opened).take(asked, axis=1)])
-            yield self.finish(batch["doc_id"], state)
-
-    def start_blocks(self, batches: Batches) -> Batches:
-        for batch in small_batches(batches, BLOCK_BYTES):
-            yield _block(0, self.first_state(batch["text"]), batch["doc_id"])
-
-    def finish_blocks(self, batches: Batches, fields: int) -> Batches:
-        for block in _single_rows(batches):
-            yield self.finish(block["doc_ids"][0].values, gather(block, fields))
-
-
-def run_lookups(job: TokenJob, docs: DataFrame, mapped: bool) -> DataFrame:
-    """The rows that `job` makes of `docs`, with its files `mapped` by every task or else asked by shuffle."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    if mapped:
+            yield self.finish(batch["doc_id"], self._state(batch["text"], openers))
+
+    def ask(self, openers: Sequence[Opener | None], block: pa.Table, answers: pa.Table) -> pa.Table:
+        """The questions of a block for the lookup that follows those of `openers`."""
+        keys_of, files = self.lookups[len(openers)]
+        keys, _ = sorted_distinct(keys_of(self._state(block["text"].combine_chunks(), openers, answers)))
+        questions = _labelled(scatter(files.route(keys), keys), "block", block["block"][0].as_py())
+        return pa.table(_labelled(questions, "lookup", len(openers)))
+
+    def finish_block(self, openers: Sequence[Opener | None], block: pa.Table, answers: pa.Table) -> pa.Table:
+        state = self._state(block["text"].combine_chunks(), openers, answers)
+        return pa.table(self.finish(block["doc_id"].combine_chunks(), state))
+
+    def _state(self, texts: pa.Array, openers: Sequence[Opener | None], answers: pa.Table | None = None) -> np.ndarray:
+        """The state after one lookup for each of `openers`. Where that is None, the values are among `answers`."""
+        state = self.first_state(texts)
+        for lookup, ((keys_of, files), opened) in enumerate(zip(self.lookups, openers)):
+            keys, asked = sorted_distinct(keys_of(state))
+            shard = files.route(keys)
+            order, offsets = grouped_order(shard)
+            if opened:
+                keys, values = keys.take(order, axis=1), np.empty((files.value_fields, len(order)), np.int64)
+                for start, end in pairwise(offsets):
+                    values[:, start:end] = opened(int(shard[order[start]]))(keys[:, start:end])
+            else:
+                own = answers.filter(pc.equal(answers["lookup"], lookup))
+                values = gather(own.sort_by("bucket"), files.value_fields)
+            for field in values:
+                field[order] = field.copy()
+            state = np.vstack([state, values.take(asked, axis=1)])
+        return state
+
+
+def run_lookups(job: TokenJob, docs: DataFrame, mapped_bytes: int) -> DataFrame:
+    """The rows that `job` makes of `docs`. Every task maps files up to `mapped_bytes`; the rest is asked by shuffle."""
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
+    paths, openers = [], []
+    for _, files in job.lookups:
+        paths += files.paths()
+        openers.append(files.open if can_map(paths, mapped_bytes) else None)
+    if all(openers):
         return texts.mapInArrow(job.run_mapped, job.schema)
-    blocks = texts.mapInArrow(job.start_blocks, BLOCK).withColumn("bucket", F.monotonically_increasing_id())
-    fields = job.fields
-    for keys_of, files in job.lookups:
-        blocks = _shuffled_lookup(checkpoint(blocks), fields, keys_of, files)
-        fields += files.value_fields
-    return blocks.mapInArrow(partial(job.finish_blocks, fields=fields), job.schema)
-
-
-def _search_shards(keys: np.ndarray, files: ShardedFiles, opened: Callable[[int], Search]) -> np.ndarray:
-    shard = files.route(keys)
-    order, offsets = grouped_order(shard)
-    keys, values = keys.take(order, axis=1), np.empty((files.value_fields, len(order)), np.int64)
-    for start, end in pairwise(offsets):
-        values[:, start:end] = opened(int(shard[order[start]]))(keys[:, start:end])
-    for field in values:
-        field[order] = field.copy()
-    return values
-
-
-def _shuffled_lookup(
-    blocks: DataFrame, fields: int, keys_of: Callable[[np.ndarray], np.ndarray], files: ShardedFiles
-) -> DataFrame:
-    def ask(batches: Batches) -> Batches:
-        for block in _single_rows(batches):
-            keys, _ = sorted_distinct(keys_of(gather(block, fields)))
-            sender, number = np.full(keys.shape[1], block["bucket"][0].as_py()), np.arange(keys.shape[1])
-            yield scatter(files.route(keys), np.vstack([sender, number, keys]))
-
-    def answer(batches: Batches) -> Batches:
-        opened = lru_cache(maxsize=1)(files.open)
-        for questions in small_batches(batches, column="records"):
-            for shard in questions["bucket"].unique().to_pylist():
-                records = gather(questions.filter(pc.equal(questions["bucket"], shard)), 2 + files.key_fields)
-                yield scatter(records[0], np.vstack([records[1], opened(shard)(records[2:])]))
-
-    def extend(block: pa.Table, answers: pa.Table) -> pa.Table:
-        state, records = gather(block, fields), gather(answers, 1 + files.value_fields)
-        _, asked = sorted_distinct(keys_of(state))
-        state = np.vstack([state, records[1:, np.argsort(records[0])[asked]]])
-        return pa.table(_block(block["bucket"][0].as_py(), state, block["doc_ids"][0].values))
-
-    # Any task can open any shard, so Spark is free to split the questions to a popular one.
-    questions = blocks.mapInArrow(ask, PACKED).hint("rebalance", F.col("bucket")).sortWithinPartitions("bucket")
-    answers = questions.mapInArrow(answer, PACKED)
-    return blocks.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(extend, BLOCK)
-
-
-def _block(number: int, state: np.ndarray, doc_ids: pa.Array) -> pa.RecordBatch:
-    return scatter(np.full(state.shape[1], number), state).append_column("doc_ids", lists_of([len(doc_ids)], doc_ids))
-
-
-def _single_rows(batches: Batches) -> Batches:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    tasks, results = parts_for(docs, BYTES_PER_TASK), []
+    waves = min(WAVES, tasks // spark.sparkContext.defaultParallelism)
+    for wave in range(waves):
+        own = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(waves)) == wave)
+        with temporary_defaults(spark, FREE_SHUFFLES), temporary_steps(spark) as keep:
+            results.append(keep(_run_shuffled(job, own, openers, tasks // waves)))
+    return reduce(DataFrame.union, results)
+
+
+def _run_shuffled(job: TokenJob, texts: DataFrame, openers: Sequence[Opener | None], tasks: int) -> DataFrame:
+    # Stored, a block keeps its documents when a task is retried between its questions and their answers.
+    blocks = checkpoint(texts.mapInArrow(_number_blocks, TEXTS)).repartition(tasks, "block")
+    answers = texts.sparkSession.createDataFrame([], MESSAGES).limit(0)
+
+    def per_block(step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        paired = blocks.groupBy("block").cogroup(answers.repartition(tasks, "block").groupBy("block"))
+        return paired.applyInArrow(lambda block, received: step(block, received), schema)
+
+    for lookup, (_, files) in enumerate(job.lookups):
+        if not openers[lookup]:
+            questions = per_block(partial(job.ask, openers[:lookup]), MESSAGES)
+            # Any task can open any shard, so Spark is free to split the questions to a popular one.
+            by_shard = questions.hint("rebalance", F.col("bucket")).sortWithinPartitions("bucket")
+            answers = by_shard.mapInArrow(partial(_answer, files=files), MESSAGES).union(answers)
+    return per_block(partial(job.finish_block, openers), job.schema)
+
+
+def _number_blocks(batches: Batches) -> Batches:
+    for number, batch in enumerate(small_batches(batches, BLOCK_BYTES), TaskContext.get().partitionId() << 32):
+        yield _labelled(batch, "block", number)
+
+
+def _answer(batches: Batches, files: ShardedFiles) -> Batches:
+    opened = lru_cache(maxsize=1)(files.open)
+    for batch in small_batches(batches, column="records"):
+        for shard in batch["bucket"].unique().to_pylist():
+            questions = batch.filter(pc.equal(batch["bucket"], shard))
+            values = opened(shard)(gather(questions, files.key_fields))
+            packed = scatter(owners(questions["n_records"].to_numpy()), values)["records"]
+            yield questions.set_column(questions.column_names.index("records"), "records", packed)
+
+
+def _labelled(batch: pa.RecordBatch, name: str, number: int) -> pa.RecordBatch:
+    return batch.append_column(name, pa.array(np.full(len(batch), number)))

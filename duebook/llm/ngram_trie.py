@@ -77,6 +77,10 @@ class Vocabulary:
 
         return search
 
+    def paths(self) -> list[str]:
+        kinds = ("words", "backoffs") if self.smoothed else ("words",)
+        return [self._file(kind, shard) for kind in kinds for shard in range(self.shards)]
+
     def _file(self, kind: str, shard: int) -> str:
         return f"{self.folder}/{kind}-{shard:06d}.arrow"
 
@@ -150,6 +154,9 @@ class Trie:
 
         return search
 
+    def paths(self) -> list[str]:
+        return [self._file(shard) for shard in range(self.shards)]
+
     def _file(self, shard: int) -> str:
         return f"{self.folder}/trie-{shard:06d}.arrow"
 

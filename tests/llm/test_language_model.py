@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from math import log10
+from os.path import getsize
+from unittest.mock import Mock
 from zlib import crc32
 
 import numpy as np
@@ -10,9 +12,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from duebook.llm import language_model, lookups
 from duebook.llm.elias_fano import EliasFano, encode_sequence
+from duebook.llm.exchange import scatter
 from duebook.llm.language_model import LanguageModel, language_model_scores, score_documents, train_language_model
-from duebook.llm.ngram_trie import DISCOUNT, WEIGHTS, quantise
+from duebook.llm.ngram_trie import DISCOUNT, WEIGHTS, Vocabulary, quantise
 from tests.llm.support import awkward_documents, frame, prose, split_words, windows, with_columns
 
 END = " "
@@ -75,6 +79,26 @@ def test_scores_equal_those_of_plain_dictionaries_whether_mapped_or_shuffled(spa
     np.testing.assert_allclose(sorted(result), sorted(expected), atol=1e-9)
 
 
+def test_a_trie_too_large_to_map_is_asked_in_waves_that_store_only_their_texts(spark, tmp_path, monkeypatch):
+    texts = [(n % 50, prose(n, 3 * n, 12)) for n in range(60)]
+    docs = frame(spark, texts)
+    model = train_language_model(docs.where("doc_id < 40"), str(tmp_path))
+    words = sum(map(getsize, Vocabulary(str(tmp_path), model.vocabulary_shards, smoothed=True).paths()))
+    monkeypatch.setattr(lookups, "parts_for", lambda *_: 2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(lookups, "checkpoint", stored := Mock(wraps=lookups.checkpoint))
+    assert sorted(score_documents(docs, model, words).collect()) == sorted(score_documents(docs, model).collect())
+    first, second = (call.args[0].drop("block").collect() for call in stored.call_args_list)
+    assert first and second and sorted(first + second) == sorted(texts)
+
+
+def test_ngrams_that_every_block_sends_are_merged_as_they_arrive(monkeypatch):
+    monkeypatch.setattr(language_model, "UNMERGED_RECORDS", 10)
+    sent = scatter(np.zeros(2, np.int64), np.array([[1, 1], [2, 2], [3, 4], [1, 5], [9, 9]]))
+    merge = Mock(wraps=language_model._summed_ngrams)
+    assert language_model._merged([sent] * 100, 5, merge).T.tolist() == [[1, 2, 3, 100, 9], [1, 2, 4, 500, 9]]
+    assert max(call.args[0].shape[1] for call in merge.call_args_list) <= 20
+
+
 def test_probabilities_after_a_context_add_up_to_one():
     plain = PlainModel([prose(n, 200, 30) for n in range(20)], order=3)
     for history in windows(prose(99, 20, 32).split(), 2):
