@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import product
 from math import gcd
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 
@@ -14,11 +19,125 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEVERAL = 2
 # A bitmap of sums has a bit for every amount up to the target. Larger targets are first split by cases.
 WIDEST_BITMAP = 1 << 28
+# Targets up to this size share one bitmap. Larger ones are searched one by one.
+SHARED_BITMAP = 1 << 23
 
 # Distinct positive amounts in ascending order, each with how many items have it.
 Stock = Sequence[tuple[int, int]]
 
 
+class Verdict(NamedTuple):
+    """The `sets` that fit a target, up to `SEVERAL`, and the `amounts` of an only set.
+
+    Those sets have no amount below `floor`, and so none above the target less `floor` but the target itself.
+    """
+
+    sets: int
+    amounts: list[int]
+    floor: int = 0
+
+
+def find_sets(stock: Stock, targets: Iterable[int]) -> dict[int, Verdict]:
+    """What `find_set` says of each of some positive `targets`, mostly from a single pass over the stock.
+
+    The pass takes the large amounts first, so that a verdict of several sets rests on as few as it can.
+    """
+    verdicts, wanted, widest = {}, 0, min(SHARED_BITMAP, sum(amount * items for amount, items in stock) // 2)
+    for target in sorted(targets):
+        if target > widest:
+            verdicts[target] = Verdict(*find_set(stock, target))
+        else:
+            wanted |= 1 << target
+    # Bit n says that at least one set, or at least two, add up to n.
+    once, twice, in_reach = 1, 0, (1 << wanted.bit_length()) - 1
+    for amount, items in reversed(stock):
+        if not (fitting := max(wanted.bit_length() - 1, 0) // amount):
+            continue
+        with_some = 0
+        if items > 1:
+            with_some, covered = once << amount & in_reach, 1
+            while (step := min(covered, min(items - 1, fitting) - covered)) > 0:
+                with_some, covered = with_some | with_some << step * amount & in_reach, covered + step
+        if items <= fitting:
+            with_all = once << items * amount & in_reach
+            twice |= twice << items * amount & in_reach | once & with_all
+            once |= with_all
+        if with_some:
+            once, twice = once | with_some, twice | with_some
+        if settled := twice & wanted:
+            verdicts |= dict.fromkeys(_set_bits(settled), Verdict(SEVERAL, [], amount))
+            wanted ^= settled
+            in_reach = (1 << wanted.bit_length()) - 1
+            once, twice = once & in_reach, twice & in_reach
+    for target in _set_bits(wanted):
+        verdicts[target] = Verdict(1, _only_set(stock, target)) if once >> target & 1 else Verdict(0, [])
+    return verdicts
+
+
+def take_only_sets(
+    items: dict[tuple[int, int], int], verdicts: dict[int, dict[int, tuple[int, Verdict]]], max_gap: int
+) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Let targets take their only sets, pass by pass until none has one. Yields each taker's id and its items' keys.
+
+    items: their count by day and amount. A target reaches those up to `max_gap` days from its own.
+    verdicts: the id and the verdict of each target, by day and target. Those with several sets remain in it.
+
+    Where only sets overlap, the smallest id goes first. Taking items never adds a set, so an only set
+    is never searched again, and several are only when their verdict has lost an item that it rests on.
+    """
+    free, claims = defaultdict(list), {}
+    for day, amount in sorted(items):
+        free[day].append(amount)
+
+    def near(day: int) -> range:
+        return range(day - max_gap, day + max_gap + 1)
+
+    def is_free(day: int, amount: int) -> bool:
+        return bisect_left(free[day], amount) < bisect_right(free[day], amount)
+
+    def note(day: int, target: int, verdict: Verdict) -> None:
+        taker, _ = verdicts[day].pop(target)
+        if verdict.sets == SEVERAL:
+            verdicts[day][target] = taker, verdict
+        elif verdict.sets:
+            claims[taker] = [key for key in product(near(day), verdict.amounts) if is_free(*key)]
+
+    def search_again(day: int, gone: list[int]) -> None:
+        shaken = [
+            target
+            for target, (_, (_, _, floor)) in verdicts[day].items()
+            if target in gone or (floor <= gone[-1] and gone[bisect_left(gone, floor)] <= target - floor)
+        ]
+        if not shaken:
+            return
+        # An amount that leaves no room for a second one can only be a set by itself.
+        room = max(shaken) - min((free[other][0] for other in near(day) if free[other]), default=0)
+        stock, alone = defaultdict(int), [target for target in shaken if target > room]
+        for other in near(day):
+            for amount in [*free[other][: bisect_right(free[other], room)], *filter(partial(is_free, other), alone)]:
+                stock[amount] += items[other, amount]
+        for target, verdict in find_sets(sorted(stock.items()), shaken).items():
+            note(day, target, verdict)
+
+    for day, of_day in verdicts.items():
+        for target, (_, verdict) in list(of_day.items()):
+            note(day, target, verdict)
+    while claims:
+        claimed, taken, lost = set(), set(), defaultdict(list)
+        for taker, keys in sorted(claims.items()):
+            if claimed.isdisjoint(keys):
+                taken.update(keys)
+                yield taker, keys
+            claimed.update(keys)
+        claims = {taker: keys for taker, keys in claims.items() if taken.isdisjoint(keys)}
+        for day, amount in taken:
+            free[day].remove(amount)
+            for other in near(day):
+                lost[other].append(amount)
+        for day in lost.keys() & verdicts.keys():
+            search_again(day, sorted(lost[day]))
+
+
 def find_set(stock: Stock, target: int) -> tuple[int, list[int]]:
     """The number of sets that add up to `target`, counted up to `SEVERAL`, and the amounts of an only set.
 
@@ -73,3 +192,23 @@ def _count_by_bitmap(stock: Stock, target: int) -> int:
         if twice & 1:
             return SEVERAL
     return once & 1
+
+
+def _only_set(stock: Stock, target: int) -> list[int]:
+    """The amounts of the set that is known to be the only one to add up to `target`, the largest first."""
+    amounts = []
+    while target:
+        short = 1 << target
+        for amount, items in stock:
+            short |= short >> amount * items
+            if short & 1:
+                break
+        amounts.append(amount)
+        target -= amount * items
+    return amounts
+
+
+def _set_bits(bitmap: int) -> Iterator[int]:
+    while bitmap:
+        yield (highest := bitmap.bit_length() - 1)
+        bitmap ^= 1 << highest

@@ -14,15 +14,17 @@ keeps its invoices. The sets are formed anew from what is left until they explai
 
 Then every subset of the free invoices near a payment's day is considered. The payment takes the
 `subset` if exactly one fits. It is `ambiguous` if several do, and `unexplained` only if none does.
+A subset that is taken may leave another payment with only one, and so on until none is left.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,7 +33,7 @@ from duebook.functions.money import cents
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
 from duebook.operators.pairing import pair_nearest
-from duebook.operators.subsets import find_set
+from duebook.operators.subsets import Verdict, find_sets, take_only_sets
 from duebook.plans.cash.application import MAX_GAP_DAYS, receipts
 from duebook.plans.monthly.rollup import PAID, rolled_up_invoices
 from duebook.session import checkpoint, temporary_steps
@@ -81,17 +83,8 @@ def _claims(invoices: DataFrame, payments: DataFrame, max_gap_days: int) -> list
         found.append(checkpoint(_claim_usual_sets(checkpoint(_lay_out(free)), waiting, max_gap_days)))
         free, waiting = _still_open(free, waiting, found[-1])
     usual = reduce(DataFrame.union, found)
-    free, waiting = invoices.join(usual, "invoice_id", "left_anti"), _without(payments, usual)
-    while not waiting.isEmpty():
-        verdicts = checkpoint(_search_subsets(free, waiting, max_gap_days))
-        subsets = checkpoint(_claim_only_subsets(free, verdicts.where("sets = 1"), max_gap_days))
-        # Where a case gave invoices away, its other payments are searched again.
-        several = verdicts.where("sets > 1").join(subsets.select("case_id").distinct(), "case_id", "left_anti")
-        ambiguous = attach(waiting, several.select(AMOUNT), AMOUNT, "left_semi")
-        marked = ambiguous.selectExpr("case_id", "id AS payment_id", "'ambiguous' AS basis")
-        found.append(subsets.unionByName(marked, allowMissingColumns=True))
-        free, waiting = _still_open(free, waiting, subsets)
-    return found
+    free, waiting = checkpoint(invoices.join(usual, "invoice_id", "left_anti")), checkpoint(_without(payments, usual))
+    return [*found, _claim_subsets(free, waiting, max_gap_days)]
 
 
 def _without(payments: DataFrame, claims: DataFrame) -> DataFrame:
@@ -112,46 +105,75 @@ def _near_days(day: str, max_gap_days: int) -> Column:
     return F.explode(F.sequence(F.date_sub(day, max_gap_days), F.date_add(day, max_gap_days)))
 
 
-def _search_subsets(invoices: DataFrame, payments: DataFrame, max_gap_days: int) -> DataFrame:
-    """For each amount that a case paid on a day: its first `payment_id`, the `sets` that fit and their `amounts`.
+def _claim_subsets(invoices: DataFrame, payments: DataFrame, max_gap_days: int) -> DataFrame:
+    """The invoices that are some payment's only fitting set, and the payments that several sets fit in the end."""
+    invoices = invoices.withColumns({"day": F.col("update_date"), "cents": cents("valor_pago")})
+    counted = invoices.groupBy(AMOUNT).count()
+    verdicts = checkpoint(_search_subsets(counted, payments, max_gap_days).where("sets > 0"))
+    giving = verdicts.where("sets = 1").select("case_id").distinct()
+    changing = (attach(rows, giving, "case_id", "left_semi") for rows in (counted, verdicts))
+    outcomes = checkpoint(_take_only_subsets(*changing, max_gap_days))
+    subsets = attach(invoices, outcomes.where("set_size > 0"), AMOUNT, "inner").withColumn("basis", F.lit("subset"))
+    unchanged = attach(verdicts, giving, "case_id", "left_anti")
+    several = unchanged.select(AMOUNT).union(outcomes.where("set_size = 0").select(AMOUNT))
+    ambiguous = attach(payments, several, AMOUNT, "left_semi")
+    marked = ambiguous.selectExpr("case_id", "id AS payment_id", "'ambiguous' AS basis")
+    return subsets.select(*INVOICE, *CLAIM).unionByName(marked, allowMissingColumns=True)
+
+
+def _search_subsets(counted: DataFrame, payments: DataFrame, max_gap_days: int) -> DataFrame:
+    """For each amount that a case paid on a day: its first `payment_id` and its `Verdict` among `counted` invoices.
 
     The search sees each amount once, with its count, and none above the day's largest payment. So the
     range of amounts bounds its input, however many invoices and payments the case has.
     """
     first_payments = payments.groupBy(AMOUNT).agg(F.min("id").alias("payment_id"))
     asked = first_payments.groupBy("case_id", "day").agg(
-        F.collect_list(F.struct("cents", "payment_id")).alias("targets"), F.max("cents").alias("largest")
+        F.collect_list(F.array("cents", "payment_id")).alias("targets"), F.max("cents").alias("largest")
     )
-    counted = invoices.groupBy(*DAY, cents("valor_pago").alias("cents")).count()
-    near = counted.withColumn("day", _near_days("update_date", max_gap_days))
+    near = counted.withColumn("day", _near_days("day", max_gap_days))
     usable = near.join(asked.drop("targets"), ["case_id", "day"]).where("cents <= largest")
     amounts = usable.groupBy(AMOUNT).agg(F.sum("count").alias("items"))
     stocks = amounts.groupBy("case_id", "day").agg(F.collect_list(F.array("cents", "items")).alias("stock"))
-    schema = "case_id long, day date, cents long, payment_id long, sets long, amounts array<long>"
+    schema = "case_id long, day date, cents long, payment_id long, sets long, amounts array<long>, floor long"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             verdicts = []
             for case_id, day, stock, targets in zip(*batch.columns):
-                stock = sorted(stock.as_py())
-                for target in targets.as_py():
-                    sets, amounts = find_set(stock, target["cents"])
-                    verdicts.append({"case_id": case_id, "day": day, **target, "sets": sets, "amounts": amounts})
+                first = dict(targets.as_py())
+                for target, verdict in find_sets(sorted(stock.as_py()), first).items():
+                    verdicts.append(dict(zip(fields.names, (case_id, day, target, first[target], *verdict))))
             yield pa.RecordBatch.from_pylist(verdicts, fields)
 
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return stocks.join(asked.drop("largest"), ["case_id", "day"]).mapInArrow(search, schema)
-
-
-def _claim_only_subsets(invoices: DataFrame, verdicts: DataFrame, max_gap_days: int) -> DataFrame:
-    """The invoices of the only fitting sets. Where such sets overlap, the smallest payment id goes first."""
-    parts = verdicts.select("case_id", "payment_id", "day", F.explode("amounts").alias("cents"))
-    wanted = parts.withColumn("update_date", _near_days("day", max_gap_days))
-    members = checkpoint(invoices.withColumn("cents", cents("valor_pago")).join(wanted, [*DAY, "cents"]))
-    contested = members.withColumn("first", F.min("payment_id").over(Window.partitionBy("invoice_id")))
-    sets = contested.groupBy("payment_id").agg(F.count("*").alias("set_size"), F.min("first").alias("first"))
-    won = attach(members, sets.where("first = payment_id"), "payment_id", "inner")
-    return won.withColumn("basis", F.lit("subset")).select(*INVOICE, *CLAIM)
+    days = stocks.join(asked.drop("largest"), ["case_id", "day"])
+    # A day is few bytes and much work, so Spark would give all days to one task.
+    return days.repartition(days.sparkSession.sparkContext.defaultParallelism).mapInArrow(search, schema)
+
+
+def _take_only_subsets(counted: DataFrame, verdicts: DataFrame, max_gap_days: int) -> DataFrame:
+    """Each `AMOUNT` of invoices that a payment takes and, with `set_size` 0, each of payments that stays ambiguous.
+
+    Every taking depends on those before it, so one task follows a case to its end. It holds one count
+    and one verdict per day and amount, not the invoices and payments themselves.
+    """
+    schema = "case_id long, day int, cents long, payment_id long, set_size long"
+
+    def take(case: tuple[pa.Scalar], stock: pa.Table, searched: pa.Table) -> pa.Table:
+        items = {(day, amount): count for _, day, amount, count in zip(*stock.to_pydict().values())}
+        waiting, rows = defaultdict(dict), []
+        for _, day, target, payment_id, *verdict in zip(*searched.to_pydict().values()):
+            waiting[day][target] = payment_id, Verdict(*verdict)
+        for payment_id, taken in take_only_sets(items, waiting, max_gap_days):
+            set_size = sum(items[key] for key in taken)
+            rows += [(*key, payment_id, set_size) for key in taken]
+        rows += [(day, target, None, 0) for day, targets in waiting.items() for target in targets]
+        return pa.table([pa.repeat(case[0], len(rows)), *map(list, zip(*rows))], schema=fields)
+
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    stocks, searches = (rows.withColumn("day", F.unix_date("day")).groupBy("case_id") for rows in (counted, verdicts))
+    return stocks.cogroup(searches).applyInArrow(take, schema).withColumn("day", F.date_from_unix_date("day"))
 
 
 def _lay_out(invoices: DataFrame) -> DataFrame:

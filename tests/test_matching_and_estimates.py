@@ -6,10 +6,12 @@ from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
+from unittest.mock import Mock
 
 import pytest
 
 from duebook.jobs import JOBS
+from duebook.plans.cash import settlements
 from tests.brute_force import accept_in_order, merge_overlapping, subset_sums
 from tests.support import assert_same_rows, defined, january, write_tables
 
@@ -146,6 +148,27 @@ def test_planted_invoice_sets_are_recovered(invoice_sets, tmp_path):
     assert [sorted(row.valor_pago for row in rows) if rows[0].set_size else rows[0].basis for rows in found] == expected
 
 
+def test_a_chain_of_subsets_that_free_one_another_is_searched_once(spark, tmp_path, monkeypatch):
+    # Each payment but the first fits its own two invoices, and also one of them with one of the payment before.
+    pairs = [(1000 + 7 * n, 3000) for n in range(8)]
+    invoices = [
+        {"invoice_id": 2 * n + late, "case_id": 1, "update_date": datetime(2024, 1, 1 + 2 * n + late)}
+        | {"original_capital": Decimal(amount), "actual_capital": Decimal(0)}
+        for n, pair in enumerate(pairs)
+        for late, amount in enumerate(pair)
+    ]
+    payments = [
+        {"payment_id": n, "case_id": 1, "payment_date": january(1 + 2 * n), "payed_capital": Decimal(sum(pair))}
+        for n, pair in enumerate(pairs)
+    ]
+    cases = [{"case_id": 1, "client_id": 7}]
+    folder = write_tables(tmp_path, collection_case=cases, invoice=invoices, payment=payments)
+    monkeypatch.setattr(settlements, "_search_subsets", search := Mock(wraps=settlements._search_subsets))
+    matched = settlements.invoice_set_match(spark, folder, max_gap_days=1).select("invoice_id", "payment_id", "basis")
+    assert_same_rows(matched, [(n, n // 2, "subset") for n in range(len(invoices))])
+    assert search.call_count == 1
+
+
 def test_lenient_reading_changes(spark, tmp_path):
     # Made-up descriptions: a clean one, one with markers in other case, and one without its last marker.
     dates = "Competencia: 01.07.2023\nVencimento: 03.07.2023"

@@ -22,7 +22,7 @@ from duebook.operators.numbering import with_offsets, with_row_numbers
 from duebook.operators.pairing import pair_nearest
 from duebook.operators.ranking import leaders
 from duebook.operators.skew import find_hot_keys
-from duebook.operators.subsets import find_set
+from duebook.operators.subsets import find_set, find_sets, take_only_sets
 from duebook.operators.timelines import attach_latest, sum_between
 from duebook.session import checkpoint
 from tests.brute_force import accept_in_order, merge_overlapping
@@ -196,6 +196,43 @@ def test_subset_search_equals_trying_every_subset(unit):
         assert sets == min(len(subsets), 2) and set(found) == set(subsets[0] if sets == 1 else [])
 
 
+def test_one_search_for_many_targets_equals_a_search_for_each():
+    random = Random(7)
+    for _ in range(500):
+        stock = sorted(Counter(random.randint(1, random.choice([6, 40])) for _ in range(random.randrange(10))).items())
+        targets = random.sample(range(1, 90), 8)
+        found = {target: verdict[:2] for target, verdict in find_sets(stock, targets).items()}
+        assert found == {target: find_set(stock, target) for target in targets}
+
+
+@pytest.mark.parametrize("largest", [30, 300, 3000])
+def test_taking_only_sets_equals_searching_everything_again_after_each_pass(largest):
+    def stock_of(items: dict, day: int) -> list[tuple[int, int]]:
+        return sorted(Counter(amount for at, amount in Counter(items).elements() if abs(at - day) <= 2).items())
+
+    for random in map(Random, range(20)):
+        items = Counter((random.randrange(20), random.randint(1, largest)) for _ in range(60))
+        targets = dict(enumerate({(random.randrange(20), random.randint(1, 2 * largest)) for _ in range(60)}))
+        free, waiting, expected, claims = dict(items), dict(targets), {}, None
+        while claims != {}:
+            found = {taker: find_set(stock_of(free, day), target) for taker, (day, target) in waiting.items()}
+            claims = {
+                taker: {(day, amount) for day, amount in free if amount in amounts and abs(day - waiting[taker][0]) < 3}
+                for taker, (sets, amounts) in found.items()
+                if sets == 1
+            }
+            for taker, keys in claims.items():
+                if all(keys.isdisjoint(claims[other]) for other in claims if other < taker):
+                    expected[taker], free = keys, {key: free[key] for key in free.keys() - keys}
+                    del waiting[taker]
+        verdicts = defaultdict(dict)
+        for taker, (day, target) in targets.items():
+            verdicts[day][target] = taker, find_sets(stock_of(items, day), [target])[target]
+        assert {taker: set(keys) for taker, keys in take_only_sets(items, verdicts, 2)} == expected
+        several = {taker for of_day in verdicts.values() for taker, _ in of_day.values()}
+        assert several == {taker for taker, (sets, _) in found.items() if sets > 1}
+
+
 def test_numbers_and_offsets_follow_the_global_order_also_through_a_mass_of_ties(many_tasks):
     keys = skewed_keys(400)
     rows, ordered = frame(many_tasks, zip(keys), "part long"), sorted(keys, key=lambda key: key or 0)
