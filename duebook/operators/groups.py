@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.joins import attach, join_null_safe
 from duebook.operators.sizes import fits_broadcast
-from duebook.operators.skew import HotKeys, find_hot_keys
+from duebook.operators.skew import HotKeys, deal, find_hot_keys, tasks_for
 from duebook.session import checkpoint, task_count
 
 Order = Sequence[str | Column]
@@ -31,7 +31,7 @@ Order = Sequence[str | Column]
 def per_group(keys: Sequence[str], tables: Sequence[DataFrame], plan: Callable[[Groups], DataFrame]) -> DataFrame:
     """The rows that `plan` gives for the ordinary groups of `keys` and for those that are hot in `tables`."""
     hot = find_hot_keys(keys, tables)
-    ordinary = plan(Groups(hot))
+    ordinary = plan(Groups(hot, tasks_for(keys, tables)))
     return ordinary.unionByName(plan(HotGroups(hot))) if hot else ordinary
 
 
@@ -40,10 +40,12 @@ class Groups:
     """The groups of `keys` that fit into one task each: all but the `hot` ones.
 
     The methods can subdivide the groups by further columns, `within`. In a window, null is a value
-    like any other. Orders ascend with nulls first unless they say otherwise.
+    like any other. Orders ascend with nulls first unless they say otherwise. Large tables are
+    arranged in a fixed number of `tasks`, so that a task's rows do not grow with them.
     """
 
     hot: HotKeys
+    tasks: int | None = None
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -57,9 +59,15 @@ class Groups:
         """Join `rows` to a `lookup` that has at most one row per group."""
         return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, [*self.keys, *within], how)
 
+    def arrange_with(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """`attach` a `lookup` and `arrange` the result, with one shuffle of `rows` for both."""
+        if not fits_broadcast(lookup):
+            rows, lookup = deal(rows, self.keys, self.tasks), deal(lookup, self.keys, self.tasks)
+        return self.arrange(self.attach(rows, lookup, how))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Lay `rows` out so that several windows or aggregates within the groups can follow."""
-        return rows.repartition(*self.keys)
+        return rows.repartition(self.tasks, *self.keys) if self.tasks else rows.repartition(*self.keys)
 
     def number(self, rows: DataFrame, name: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
         """Add each row's position in its group, from 1. Tied rows each take a position."""

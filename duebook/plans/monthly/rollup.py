@@ -67,7 +67,7 @@ def contenders(invoices: DataFrame, markers: Markers, only: str) -> DataFrame:
 
 def surviving_invoices(cases: Groups, fields: DataFrame, known: DataFrame) -> DataFrame:
     """The wanted `contenders` of `known` cases that deduplication keeps, in the one shuffle that the join needs."""
-    return title_survivors(cases.arrange(cases.attach(cases.select(fields), known, "inner")))
+    return title_survivors(cases.arrange_with(cases.select(fields), known, "inner"))
 
 
 def with_details(survivors: DataFrame, as_of: date | Column) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
+from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
@@ -13,6 +15,7 @@ from duebook.plans.monthly.build import Build
 from duebook.plans.monthly.fact import fact_rows
 from duebook.plans.monthly.rollup import rolled_up_invoices
 from duebook.sources import Sources
+from tests.support import write_tables
 
 
 @pytest.fixture
@@ -32,6 +35,20 @@ def unbroadcast(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def many_invoices(tmp_path_factory) -> str:
+    """Tables with 250 times the invoices that `at_scale` gives to one task."""
+    paid = {"update_date": datetime(2024, 1, 9), "original_capital": Decimal(5), "actual_capital": Decimal(2)}
+    invoices = [{"invoice_id": n, "case_id": n // 2, **paid} for n in range(3000)]
+    cases = [{"case_id": n, "client_id": 7 if n % 10 else 516} for n in range(1500)]
+    return write_tables(tmp_path_factory.mktemp("many_invoices"), collection_case=cases, invoice=invoices)
+
+
+def fixed_tasks(text: str, last_key: str) -> list[int]:
+    """The tasks of each shuffle by some keys that adaptive execution may not merge."""
+    return list(map(int, re.findall(rf"{last_key}#\d+L, (\d+)\), REPARTITION_BY_NUM", text)))
+
+
 def scans(text: str, table: str) -> list[str]:
     return [line for line in text.splitlines() if f"/{table}.parquet" in line]
 
@@ -94,3 +111,13 @@ def test_a_hot_case_is_found_and_its_filter_reaches_the_files(at_scale, awkward,
 def test_descriptions_are_not_read_where_they_are_not_needed(spark, sample, plan):
     [scan] = scans(plan(JOBS["orphan_references"](spark, sample)), "invoice")
     assert scan.endswith("ReadSchema: struct<case_id:bigint>")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "portfolio_aging",
+    ],
+)
+def test_tasks_follow_the_number_of_invoices_which_are_shuffled_once(at_scale, many_invoices, plan, job):
+    assert fixed_tasks(plan(JOBS[job](at_scale, many_invoices)), "case_id") == [256, 256]
