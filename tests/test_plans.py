@@ -119,6 +119,7 @@ def test_descriptions_are_not_read_where_they_are_not_needed(spark, sample, plan
         "portfolio_aging",
         "dpd_disagreement",
         "approx_dpd_percentiles",
+        "commission_schedule_check",
     ],
 )
 def test_tasks_follow_the_number_of_invoices_which_are_shuffled_once(at_scale, many_invoices, plan, job):
