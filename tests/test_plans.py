@@ -121,6 +121,7 @@ def test_descriptions_are_not_read_where_they_are_not_needed(spark, sample, plan
         "approx_dpd_percentiles",
         "commission_schedule_check",
         "phase_migration",
+        "recovery_by_vintage",
     ],
 )
 def test_tasks_follow_the_number_of_invoices_which_are_shuffled_once(at_scale, many_invoices, plan, job):
