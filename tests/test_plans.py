@@ -11,11 +11,13 @@ import pytest
 
 from duebook.jobs import JOBS
 from duebook.operators import skew
+from duebook.operators.joins import Wanted
 from duebook.plans.monthly.build import Build
 from duebook.plans.monthly.fact import fact_rows
 from duebook.plans.monthly.rollup import rolled_up_invoices
 from duebook.sources import Sources
-from tests.support import write_tables
+from duebook.streaming.periods import balance_periods
+from tests.support import assert_same_rows, frame, write_tables
 
 
 @pytest.fixture
@@ -46,7 +48,7 @@ def many_invoices(tmp_path_factory) -> str:
 
 def fixed_tasks(text: str, last_key: str) -> list[int]:
     """The tasks of each shuffle by some keys that adaptive execution may not merge."""
-    return list(map(int, re.findall(rf"{last_key}#\d+L, (\d+)\), REPARTITION_BY_NUM", text)))
+    return list(map(int, re.findall(rf"{last_key}#\d+L?, (\d+)\), REPARTITION_BY_NUM", text)))
 
 
 def scans(text: str, table: str) -> list[str]:
@@ -126,3 +128,12 @@ def test_descriptions_are_not_read_where_they_are_not_needed(spark, sample, plan
 )
 def test_tasks_follow_the_number_of_invoices_which_are_shuffled_once(at_scale, many_invoices, plan, job):
     assert fixed_tasks(plan(JOBS[job](at_scale, many_invoices)), "case_id") == [256, 256]
+
+
+def test_tasks_follow_the_changes_that_a_large_batch_concerns(at_scale, plan):
+    rows = [(max(n, 50), n, n, n) for n in range(1300)]
+    stored = frame(at_scale, rows, "invoice_id long, change_id long, changed_at long, balance long")
+    concerned = Wanted(stored.where("change_id < 1200"), "invoice_id").select(stored)
+    assert set(fixed_tasks(plan(concerned), "_salt")) == {128}
+    assert set(fixed_tasks(plan(balance_periods(stored.where("invoice_id > 50"))), "invoice_id")) == {128}
+    assert_same_rows(concerned, rows[:1200])
