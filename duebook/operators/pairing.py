@@ -44,30 +44,31 @@ def pair_nearest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap
     def pairs(groups: Groups) -> DataFrame:
         if isinstance(groups, HotGroups):
             return _pair_gap_by_gap(groups.select(items), groups, max_gap)
-        return _pair_ordinary(groups.select(items), keys, max_gap)
+        return _pair_ordinary(groups.select(items), groups, max_gap)
 
     return per_group(keys, [items], pairs)
 
 
-def _pair_ordinary(items: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+def _pair_ordinary(items: DataFrame, groups: Groups, max_gap: int) -> DataFrame:
     """Pair groups that each fit into a task. Where one side has a single item, its best candidate is the only pair."""
+    keys = groups.keys
     group, sides = Window.partitionBy(*keys), {}
     for side, flag in (("left", 1), ("right", 0)):
         item = F.expr(f"if(is_left = {flag}, struct(id, day), NULL)")
         sides |= {f"{side}s": F.count(item).over(group), f"{side}_item": F.coalesce(item, F.max(item).over(group))}
-    counted = items.withColumns(sides)
+    counted = groups.arrange(items).withColumns(sides)
     candidates = counted.where("least(lefts, rights) = 1").selectExpr(
         *keys, "left_item.id AS left_id", "right_item.id AS right_id", "bigint(abs(left_item.day - right_item.day)) gap"
     )
     best = F.min(F.struct("gap", "left_id", "right_id")).alias("best")
     uncontested = candidates.where(F.col("gap") <= max_gap).groupBy(*keys).agg(best).select(*keys, "best.*")
-    contested = _pair_in_tasks(counted.where("least(lefts, rights) > 1"), keys, range(max_gap + 1))
+    contested = _pair_in_tasks(groups.arrange(counted.where("least(lefts, rights) > 1")), keys, range(max_gap + 1))
     return contested.drop("right_day").unionByName(uncontested)
 
 
 def _pair_in_tasks(items: DataFrame, keys: Sequence[str], gaps: Sequence[int]) -> DataFrame:
-    """Go through the items of each group in turn, which takes the whole group into one task."""
-    ordered = items.repartition(*keys).sortWithinPartitions(*keys, "id").select(*keys, "id", "day", "is_left")
+    """Go through the items of each group in turn. Each group must lie whole in one partition."""
+    ordered = items.sortWithinPartitions(*keys, "id").select(*keys, "id", "day", "is_left")
     names = [*keys, *PAIR_COLUMNS, "right_day"]
     return ordered.mapInArrow(partial(_pair_sorted, names=names, gaps=gaps), ", ".join(f"{n} long" for n in names))
 
@@ -112,7 +113,7 @@ def _pair_page_by_page(queued: DataFrame, right_days: DataFrame, keys: Sequence[
         on_pages = F.col("page").isin([row[0] for row in wanted.selectExpr(pages).distinct().collect()])
         rights = queued.where(on_pages).where("is_left = 0").join(F.broadcast(wanted), day)
         block = lefts.unionByName(rights.where("turn - taken BETWEEN 1 AND count").select(lefts.columns))
-        pairs = checkpoint(_pair_in_tasks(block, [*keys, "chain"], [gap]))
+        pairs = checkpoint(_pair_in_tasks(block.repartition(*keys, "chain"), [*keys, "chain"], [gap]))
         advances = fronts.union(pairs.selectExpr(*keys, "int(right_day)", "1L"))
         fronts = checkpoint(advances.groupBy(day).agg(F.sum("taken").alias("taken")))
         yield pairs.select(*keys, *PAIR_COLUMNS)

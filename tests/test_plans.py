@@ -137,3 +137,7 @@ def test_tasks_follow_the_changes_that_a_large_batch_concerns(at_scale, plan):
     assert set(fixed_tasks(plan(concerned), "_salt")) == {128}
     assert set(fixed_tasks(plan(balance_periods(stored.where("invoice_id > 50"))), "invoice_id")) == {128}
     assert_same_rows(concerned, rows[:1200])
+
+
+def test_tasks_follow_the_number_of_items_to_pair(at_scale, many_invoices, plan):
+    assert set(fixed_tasks(plan(JOBS["nearest_date_match"](at_scale, many_invoices)), "cents")) == {256}
