@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_parts_differ, parse_day_first, parse_month_first
 from duebook.functions.descriptions import accrual_text, days_past_due, due_text, title_code
-from duebook.operators.joins import attach
+from duebook.operators.joins import attach, prefilter
 from duebook.operators.skew import find_hot_keys
 from duebook.plans.monthly.cases import INHERITED, live_dpd_rows
 from duebook.settings import Markers, Settings
@@ -62,11 +62,12 @@ def repair_dates(fields: DataFrame) -> DataFrame:
 def stage_invoices(invoices: DataFrame, cases: DataFrame, attributes: DataFrame, settings: Settings) -> DataFrame:
     """The invoices of `cases` with their fields, once for each live days-past-due row of the case."""
     cases = cases.select(*INHERITED)
-    fields = read_fields(invoices, settings.markers).drop("description")
+    fields = read_fields(prefilter(invoices, cases, "case_id"), settings.markers).drop("description")
     live = live_dpd_rows(attributes, settings.attribute_type).select("case_id", "live_dpd")
     crowded = find_hot_keys(["case_id"], [live])
     usual = ~crowded.match()
-    staged = attach(fields, cases.where(usual).join(live.where(usual), "case_id", "left"), "case_id", "inner")
+    with_live = cases.where(usual).join(live.where(usual), "case_id", "left")
+    staged = attach(fields, with_live, "case_id", "inner", skewed_like=invoices)
     if not crowded:
         return staged
     # Where it is the attribute rows of a case that are too many for one task, they look up its invoices.

@@ -9,7 +9,8 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import attach
+from duebook.functions.dates import in_month
+from duebook.operators.joins import attach, prefilter
 from duebook.plans.monthly import cases, fact, invoices, matching, rates, rollup
 
 if TYPE_CHECKING:
@@ -179,7 +180,9 @@ def payment_invoice_match(build: Build) -> DataFrame:
 def commission_fact(build: Build) -> DataFrame:
     as_of = build.settings.as_of
     paid = build.rows("invoice_rollup").where("valor_pago > 0")
-    matched = paid.join(build.rows("payment_invoice_match").drop("client_id", "case_id"), "invoice_id", "left")
+    matches = build.rows("payment_invoice_match").drop("client_id", "case_id")
+    candidates = prefilter(paid, matches, "invoice_id", also=in_month("update_date", as_of))
+    matched = candidates.join(matches, "invoice_id", "left")
     totals = build.rows("daily_paid_totals").selectExpr("case_id", "update_dia AS update_date", "valor_pago_total_dia")
     with_totals = attach(fact.of_month(matched, as_of), totals, ["case_id", "update_date"], skewed_like=paid)
     priced = rates.price(fact.credit(with_totals), build.rows("active_commission_bands"))

@@ -10,8 +10,8 @@ from unittest.mock import Mock
 import pytest
 
 from duebook.jobs import JOBS
-from duebook.operators import skew
-from duebook.operators.joins import Wanted
+from duebook.operators import joins, skew
+from duebook.operators.joins import Wanted, prefilter
 from duebook.plans.monthly.build import Build
 from duebook.plans.monthly.fact import fact_rows
 from duebook.plans.monthly.rollup import rolled_up_invoices
@@ -141,3 +141,20 @@ def test_tasks_follow_the_changes_that_a_large_batch_concerns(at_scale, plan):
 
 def test_tasks_follow_the_number_of_items_to_pair(at_scale, many_invoices, plan):
     assert set(fixed_tasks(plan(JOBS["nearest_date_match"](at_scale, many_invoices)), "cents")) == {256}
+
+
+def test_invoices_of_other_clients_are_dropped_before_they_are_shuffled(unbroadcast, many_invoices, settings, plan):
+    staged = Build(unbroadcast, many_invoices, settings).rows("invoice_fields")
+    below_shuffle = plan(staged).partition("/invoice.parquet")[0].rpartition("Exchange hashpartitioning")[2]
+    assert "BroadcastHashJoin" in below_shuffle
+    assert_same_rows(staged.select("invoice_id"), [(n,) for n in range(3000) if n // 2 % 10 == 0])
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 900), (joins.BITMAP_WORDS, 60)])
+def test_a_prefilter_keeps_every_match_however_full_its_bitmap(unbroadcast, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    keys = range(-500, 500, 20)
+    rows = frame(unbroadcast, zip([None, *range(-500, 500)]), "key long")
+    lookup = frame(unbroadcast, zip([*keys, *keys]), "key int")
+    kept = [row.key for row in prefilter(rows, lookup, "key", also=rows.key.isNull()).collect()]
+    assert {None, *keys} <= set(kept) and len(set(kept)) == len(kept) <= most
