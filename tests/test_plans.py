@@ -131,12 +131,12 @@ def test_tasks_follow_the_number_of_invoices_which_are_shuffled_once(at_scale, m
 
 
 def test_tasks_follow_the_changes_that_a_large_batch_concerns(at_scale, plan):
-    rows = [(max(n, 50), n, n, n) for n in range(1300)]
+    rows = [(max(n, 300), n, n, n) for n in range(1500)]
     stored = frame(at_scale, rows, "invoice_id long, change_id long, changed_at long, balance long")
-    concerned = Wanted(stored.where("change_id < 1200"), "invoice_id").select(stored)
+    concerned = Wanted(stored.where("change_id < 1400"), "invoice_id").select(stored)
     assert set(fixed_tasks(plan(concerned), "_salt")) == {128}
-    assert set(fixed_tasks(plan(balance_periods(stored.where("invoice_id > 50"))), "invoice_id")) == {128}
-    assert_same_rows(concerned, rows[:1200])
+    assert set(fixed_tasks(plan(balance_periods(stored.where("invoice_id > 300"))), "invoice_id")) == {128}
+    assert_same_rows(concerned, rows[:1400])
 
 
 def test_tasks_follow_the_number_of_items_to_pair(at_scale, many_invoices, plan):
