@@ -11,6 +11,8 @@ from duebook.functions.descriptions import whole_number
 from duebook.functions.documents import document_type
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
+from duebook.operators.sizes import fits_broadcast
+from duebook.operators.skew import deal, find_hot_keys, tasks_for
 from duebook.settings import Settings
 from duebook.sources import Sources
 
@@ -48,24 +50,34 @@ def live_dpd_rows(attributes: DataFrame, attribute_type: int) -> DataFrame:
     )
 
 
-def live_dpd_per_case(attributes: DataFrame, attribute_type: int) -> DataFrame:
-    """The number of a case's live days-past-due rows, and the largest valid value among them."""
-    return (
-        live_dpd_rows(attributes, attribute_type)
-        .groupBy("case_id")
-        .agg(F.expr("count(*) AS attribute_rows"), F.expr("max(live_dpd) AS live_dpd"))
-    )
+def live_dpd_per_case(attributes: DataFrame, attribute_type: int, tasks: int | None = None) -> DataFrame:
+    """The number of a case's live days-past-due rows, and the largest valid value among them.
+
+    Given `tasks`, the cases are dealt out over that many. The rows of a hot case are folded before that.
+    """
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("case_id").agg(
+            F.expr("sum(attribute_rows) AS attribute_rows"), F.expr("max(live_dpd) AS live_dpd")
+        )
+
+    live = live_dpd_rows(attributes, attribute_type).selectExpr("case_id", "1L AS attribute_rows", "live_dpd")
+    if tasks and (crowded := find_hot_keys(["case_id"], [attributes])):
+        live = live.where(~crowded.match()).unionByName(fold(live.where(crowded.match())))
+    return fold(deal(live, ["case_id"], tasks))
 
 
 def known_cases(sources: Sources, settings: Settings, among: DataFrame | None = None) -> DataFrame:
     """The selected cases with what their invoices inherit: client, case numbers and live days past due.
 
-    `among` has one row for each case that is needed, and its other columns are kept.
+    `among` has one row for each case that is needed, and its other columns are kept. Large tables are
+    joined in as many tasks as the invoices take, so that the result meets them without another shuffle.
     """
-    cases = cases_of(sources, settings).select(*INHERITED)
+    cases, attributes = cases_of(sources, settings).select(*INHERITED), sources["case_attribute"]
     if among is not None:
         cases = cases.join(among, "case_id")
-    return cases.join(live_dpd_per_case(sources["case_attribute"], settings.attribute_type), "case_id", "left")
+    tasks = None if fits_broadcast(attributes) else tasks_for(["case_id"], [sources["invoice"], attributes])
+    return cases.join(live_dpd_per_case(attributes, settings.attribute_type, tasks), "case_id", "left")
 
 
 def with_person(cases: DataFrame, debtors: DataFrame, persons: DataFrame, how: str = "left") -> DataFrame:

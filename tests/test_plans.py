@@ -13,6 +13,7 @@ from duebook.jobs import JOBS
 from duebook.operators import joins, skew
 from duebook.operators.joins import Wanted, prefilter
 from duebook.plans.monthly.build import Build
+from duebook.plans.monthly.cases import known_cases
 from duebook.plans.monthly.fact import fact_rows
 from duebook.plans.monthly.rollup import rolled_up_invoices
 from duebook.sources import Sources
@@ -130,6 +131,30 @@ def test_tasks_follow_the_number_of_invoices_which_are_shuffled_once(at_scale, m
     assert fixed_tasks(plan(JOBS[job](at_scale, many_invoices)), "case_id") == [256, 256]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "dpd_disagreement",
+    ],
+)
+def test_cases_and_attributes_are_shuffled_once_into_the_tasks_of_the_invoices(at_scale, many_invoices, plan, job):
+    text = plan(JOBS[job](at_scale, many_invoices))
+    assert re.findall(r"Exchange hashpartitioning\(case_id#\d+L, (\d+)\)", text) == ["256"] * 3
+
+
+def test_a_mass_of_attribute_rows_is_folded_before_it_is_dealt_to_one_task(at_scale, tmp_path, settings, plan):
+    values = [(0, str(n)) for n in range(300)] + [(n, str(n)) for n in range(1, 1200)] + [(1, None), (None, "5")]
+    live = {"case_attribute_type_id": settings.attribute_type}
+    attributes = [{"case_id": case, "case_attribute_value": value, **live} for case, value in values]
+    cases = [{"case_id": case, "client_id": settings.client_id} for case in (0, 1, 2, 2, 5000, None)]
+    sources = Sources(at_scale, write_tables(tmp_path, collection_case=cases, case_attribute=attributes))
+    known = known_cases(sources, settings).select("case_id", "attribute_rows", "live_dpd")
+    text = plan(known)
+    assert fixed_tasks(text, "case_id") == [128]
+    assert "partial_max" in text.partition("REPARTITION_BY_NUM")[2]
+    assert_same_rows(known, [(0, 300, 299), (1, 2, 1), (2, 1, 2), (2, 1, 2), (5000, None, None), (None, None, None)])
+
+
 def test_tasks_follow_the_changes_that_a_large_batch_concerns(at_scale, plan):
     rows = [(max(n, 300), n, n, n) for n in range(1500)]
     stored = frame(at_scale, rows, "invoice_id long, change_id long, changed_at long, balance long")
