@@ -137,6 +137,7 @@ def test_tasks_follow_the_number_of_invoices_which_are_shuffled_once(at_scale, m
         "dpd_disagreement",
         "approx_dpd_percentiles",
         "commission_schedule_check",
+        "phase_migration",
     ],
 )
 def test_cases_and_attributes_are_shuffled_once_into_the_tasks_of_the_invoices(at_scale, many_invoices, plan, job):
