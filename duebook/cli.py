@@ -127,8 +127,9 @@ def _jdbc(arguments: Namespace) -> dict[str, str]:
 
 
 def _own_parameters(job: Job) -> list[inspect.Parameter]:
-    """What a job takes beyond session, source and settings."""
-    return list(inspect.signature(job).parameters.values())[3:]
+    """What a job takes beyond session, source and settings. Keyword-only parameters are for callers in Python."""
+    parameters = list(inspect.signature(job).parameters.values())[3:]
+    return [parameter for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]
 
 
 def _client(text: str) -> int | None:

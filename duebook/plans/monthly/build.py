@@ -14,6 +14,7 @@ from duebook.plans.monthly.models import MODELS
 from duebook.settings import Settings
 from duebook.sinks import Table, Warehouse
 from duebook.sources import Source, Sources
+from duebook.sources.schemas import BUILD_SOURCES
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ class Build:
         self.settings = settings
         self.warehouse = Warehouse(spark, settings)
         self._stored: dict[str, DataFrame] = {}
+        self._redated: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> Table:
         return self.warehouse.table(MODELS[name].layer, name)
@@ -46,6 +48,8 @@ class Build:
         model = MODELS[name]
         if name in self._stored:
             return self._stored[name].withColumn("client_id", F.lit(self.client_id).cast("bigint"))
+        if name in self._redated:
+            return self._redated[name]
         if model.shortcut and not self._has_needs_of(name):
             return model.shortcut(self)
         return model.make(self)
@@ -58,9 +62,14 @@ class Build:
         log.info("replaced %s/%s", MODELS[name].layer, name)
         return self._stored[name]
 
-    def store_all(self) -> dict[str, DataFrame]:
-        """Check the sources, then replace every table as soon as those it needs are stored."""
+    def store_all(self, series: list[Build] | None = None) -> dict[str, DataFrame]:
+        """Check the sources, then replace every table as soon as those it needs are stored.
+
+        A job that builds for several dates gives them one `series`, which each build joins when it is done.
+        The next still writes every table, but does not derive again what the date has no bearing on.
+        """
         self.sources.validate()
+        self._redated = self._redate(series[-1]) if series else {}
         steps: dict[str, Future] = {}
 
         def store_after_needs(name: str) -> None:
@@ -75,7 +84,22 @@ class Build:
         if failed := {name: step.exception() for name, step in steps.items() if step.exception()}:
             skipped = [name for name in MODELS if name not in failed and name not in self._stored]
             raise BuildError(failed, skipped) from next(iter(failed.values()))
+        if series is not None:
+            series.append(self)
         return {name: self._stored[name] for name in MODELS}
 
+    def _redate(self, earlier: Build) -> dict[str, DataFrame]:
+        """The tables that follow from those of an `earlier` build; none if more than the as-of date has changed."""
+        as_of = self.settings.as_of
+        same_sources = all(_same_rows(self.sources[table], earlier.sources[table]) for table in BUILD_SOURCES)
+        if not same_sources or earlier.settings.on(as_of) != self.settings:
+            return {}
+        return {name: model.redate(earlier.rows(name), as_of) for name, model in MODELS.items() if model.redate}
+
     def _has_needs_of(self, name: str) -> bool:
         return all(need in self._stored for need in MODELS[name].needs)
+
+
+def _same_rows(table: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables are the same query over the same files, which is known without reading them."""
+    return table.sameSemantics(other) and set(table.inputFiles()) == set(other.inputFiles())

@@ -31,8 +31,9 @@ def report_manifest(
 ) -> DataFrame:
     """Publish last month's reports and then this month's, and list the files that the manifest now names."""
     settings = replace(settings, reports=Warehouse(spark, settings).reports)
+    series: list[Build] = []
     for day in (month_end(settings.as_of, -1), settings.as_of):
-        build_and_publish(spark, source, settings.on(day), rows_per_file)
+        build_and_publish(spark, source, settings.on(day), rows_per_file, series=series)
     return read_manifest(Warehouse(spark, settings)).drop("path")
 
 

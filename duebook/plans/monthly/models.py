@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ if TYPE_CHECKING:
     from duebook.plans.monthly.build import Build
 
 type Recipe = Callable[[Build], DataFrame]
+type Redate = Callable[[DataFrame, date], DataFrame]
 
 # The columns of the stored tables, in the order that their readers know.
 CASE_COLUMNS = ["case_id", "ref_number", "client_ref_number", "case_statute_id", "debtor_id"]
@@ -72,6 +74,7 @@ class Model:
     """A table that holds the `columns` of what `make` derives from the tables in `needs`.
 
     Where the table is asked for alone, `shortcut` makes the same rows from the sources in fewer steps.
+    Where it was just built for another as-of date, `redate` turns those rows into the ones of the given date.
     """
 
     layer: str
@@ -79,6 +82,7 @@ class Model:
     make: Recipe
     needs: Sequence[str]
     shortcut: Recipe | None
+    redate: Redate | None
 
 
 # Every table comes after those it needs.
@@ -86,44 +90,58 @@ MODELS: dict[str, Model] = {}
 
 
 def model(
-    layer: str, columns: Sequence[str], needs: Sequence[str] = (), shortcut: Recipe | None = None
+    layer: str,
+    columns: Sequence[str],
+    needs: Sequence[str] = (),
+    shortcut: Recipe | None = None,
+    redate: Redate | None = None,
 ) -> Callable[[Recipe], Recipe]:
     """Declare the table that the decorated function makes and is named after."""
 
     def declare(make: Recipe) -> Recipe:
-        MODELS[make.__name__] = Model(layer, columns, make, needs, shortcut)
+        MODELS[make.__name__] = Model(layer, columns, make, needs, shortcut, redate)
         return make
 
     return declare
 
 
-@model("staging", CASE_COLUMNS)
+def unchanged(rows: DataFrame, as_of: date) -> DataFrame:
+    """The `redate` of a table that is the same on every as-of date."""
+    return rows
+
+
+@model("staging", CASE_COLUMNS, redate=unchanged)
 def client_cases(build: Build) -> DataFrame:
     return cases.cases_of(build.sources, build.settings)
 
 
-@model("staging", INVOICE_COLUMNS + TEXT_FIELDS, needs=["client_cases"])
+@model("staging", INVOICE_COLUMNS + TEXT_FIELDS, needs=["client_cases"], redate=unchanged)
 def invoice_fields(build: Build) -> DataFrame:
     attributes = build.sources["case_attribute"]
     return invoices.stage_invoices(build.sources["invoice"], build.rows("client_cases"), attributes, build.settings)
 
 
-@model("intermediate", INVOICE_COLUMNS + PARSED_FIELDS, needs=["invoice_fields"])
+@model("intermediate", INVOICE_COLUMNS + PARSED_FIELDS, needs=["invoice_fields"], redate=unchanged)
 def invoice_due_repair(build: Build) -> DataFrame:
     return invoices.repair_dates(build.rows("invoice_fields"))
 
 
-@model("intermediate", INVOICE_COLUMNS + PARSED_FIELDS + ["rn_titulo"], needs=["invoice_due_repair"])
+@model("intermediate", INVOICE_COLUMNS + PARSED_FIELDS + ["rn_titulo"], needs=["invoice_due_repair"], redate=unchanged)
 def invoice_title_dedup(build: Build) -> DataFrame:
     return invoices.dedup_titles(build.rows("invoice_due_repair")).withColumn("rn_titulo", F.lit(1))
 
 
-@model("intermediate", ["case_id", "case_statute_id", "persons_born_number", "documento_tipo"], needs=["client_cases"])
+@model(
+    "intermediate",
+    ["case_id", "case_statute_id", "persons_born_number", "documento_tipo"],
+    needs=["client_cases"],
+    redate=unchanged,
+)
 def debtor_documents(build: Build) -> DataFrame:
     return cases.classify_debtors(build.rows("client_cases"), build.sources["debtor"], build.sources["persons"])
 
 
-@model("intermediate", ["case_id", "promise_date", "promise_capital", "contact_date"])
+@model("intermediate", ["case_id", "promise_date", "promise_capital", "contact_date"], redate=unchanged)
 def case_promises(build: Build) -> DataFrame:
     return cases.promise_maxima(cases.of_client(build.sources["promise"], build.client_id))
 
@@ -143,12 +161,13 @@ def month_payments(build: Build) -> DataFrame:
     ROLLUP_COLUMNS,
     needs=["invoice_title_dedup"],
     shortcut=lambda build: rollup.rolled_up_invoices(build.sources, build.settings),
+    redate=rollup.with_age,
 )
 def invoice_rollup(build: Build) -> DataFrame:
     return rollup.roll_up(build.rows("invoice_title_dedup"), build.settings.as_of)
 
 
-@model("intermediate", ["case_id", "update_dia", "valor_pago_total_dia"], needs=["invoice_rollup"])
+@model("intermediate", ["case_id", "update_dia", "valor_pago_total_dia"], needs=["invoice_rollup"], redate=unchanged)
 def daily_paid_totals(build: Build) -> DataFrame:
     return matching.paid_per_day(build.rows("invoice_rollup"))
 

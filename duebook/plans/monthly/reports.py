@@ -155,14 +155,19 @@ def read_manifest(warehouse: Warehouse) -> DataFrame:
 
 
 def build_and_publish(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, rows_per_file: int = ROWS_PER_FILE
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    rows_per_file: int = ROWS_PER_FILE,
+    *,
+    series: list[Build] | None = None,
 ) -> DataFrame:
     """The whole monthly run: rebuild every table, publish both reports and state the month's commission.
 
-    Nothing is published unless every table was rebuilt.
+    Nothing is published unless every table was rebuilt. From Python, runs for several dates can share a `series`.
     """
     build = Build(spark, source, settings)
-    build.store_all()
+    build.store_all(series)
     return publish_reports(build.warehouse, rows_per_file).selectExpr(f"'{settings.as_of:%m/%Y}' AS mes_ref", "*")
 
 
