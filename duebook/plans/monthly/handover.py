warehouse_catalog: clean the invoices once for both refreshes

Symptom: The second refresh derived all twelve tables from the sources again, though eight follow from those just stored.
Evidence: On 1.8 million invoices the job read 41.5 million rows in 76 scans and 181 stages, shuffled 414 MB and took 143 CPU seconds; the parsing, case join and title sort each ran twice.
Fix: Both refreshes form one series. The second still replaces every table and points its name at it, but derives only the bands, payments, match, fact and ages of its month.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1674 -> 1156 s, shuffle 4.34 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 7.70 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 5127 -> 4087 s, shuffle 29.68 -> 18.99 GB, spill 4.77 -> 2.39 GB, read 53.64 -> 47.61 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 2126 -> 1362 s, shuffle 4.61 -> 2.78 GB, spill 0.00 -> 0.06 GB, read 9.60 -> 8.58 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 1107 -> 906 MB.

@@ -21,8 +21,9 @@ def warehouse_catalog(spark: SparkSession, source: Source, settings: Settings =
     Unlike other trial runs, one of this job does point the names at its tables.
     """
     settings = replace(settings, warehouse=Warehouse(spark, settings).root)
+    series: list[Build] = []
     for day in (month_end(settings.as_of, -1), settings.as_of):
-        Build(spark, source, settings.on(day)).store_all()
+        Build(spark, source, settings.on(day)).store_all(series)
     return reduce(DataFrame.union, (_describe(spark, model.layer, name) for name, model in MODELS.items()))
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from duebook.plans.monthly.build import Build
-from duebook.plans.monthly.handover import report_manifest
+from duebook.plans.monthly.handover import report_manifest, warehouse_catalog
 from duebook.plans.monthly.models import MODELS
 from duebook.sinks import Table
 from tests.awkward import awkward_tables
@@ -37,7 +37,7 @@ def writes(monkeypatch) -> dict[str, list[set[str]]]:
     return found
 
 
-@pytest.mark.parametrize("job", [report_manifest])
+@pytest.mark.parametrize("job", [report_manifest, warehouse_catalog])
 def test_the_second_month_writes_every_table_but_derives_only_its_own(spark, awkward, writes, job):
     job(spark, awkward)
     assert {name for name, (_, second) in writes.items() if second != {name}} == OF_THE_MONTH
