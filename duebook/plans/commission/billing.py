@@ -16,6 +16,7 @@ from duebook.functions.money import money
 from duebook.operators.groups import Groups, per_group
 from duebook.operators.joins import attach
 from duebook.operators.sizes import fits_broadcast
+from duebook.operators.skew import find_hot_keys
 from duebook.plans.cash.ledger import current_payments
 from duebook.plans.monthly.cases import known_cases, of_client
 from duebook.plans.monthly.fact import credit
@@ -70,9 +71,15 @@ def monthly_credits(sources: Sources, settings: Settings, postings: DataFrame, a
     months = affected.groupBy("case_id").agg(F.collect_set("billed_on").alias("months"))
     known = checkpoint(known_cases(sources, settings.for_all_clients(), months))
     fields = read_fields(sources["invoice"], settings.markers).drop("description")
+    # Each run takes its balance and update date from the history, so the present ones need not be carried.
+    fields = fields.drop("invoice_actual_capital", "update_date")
     if fits_broadcast(known):
         fields = attach(fields, known, "case_id", "left_semi")
-    invoices = checkpoint(fields.join(_daily_balances(sources["balance_change"]), "invoice_id"))
+    invoices = fields.join(_daily_balances(sources["balance_change"]), "invoice_id")
+    tables = [sources["invoice"], postings]
+    if find_hot_keys(["case_id"], tables):
+        # Hot cases get a plan of their own, which would compute the join a second time.
+        invoices = checkpoint(invoices)
 
     def slots(cases: Groups) -> DataFrame:
         standing = _as_they_stood(cases.arrange(cases.attach(cases.select(invoices), known, "inner")))
@@ -80,7 +87,7 @@ def monthly_credits(sources: Sources, settings: Settings, postings: DataFrame, a
         own = cases.attach(cases.select(postings), known.select("case_id"), "left_semi")
         return paid.join(cases.number(own, "position", PAYMENT_ORDER, ["billed_on", "run"]), [*SLOT, "billed_on"])
 
-    matched = per_group(["case_id"], [sources["invoice"], postings], slots).where("payment_id IS NOT NULL")
+    matched = per_group(["case_id"], tables, slots).where("payment_id IS NOT NULL")
     credited = credit(with_details(matched, F.col("billed_on")))
     priced = price(credited, of_client(sources["commission_by_dpd"], None), valid_on="billed_on")
     share = F.col("payed_capital_proporcional").alias("credited")

@@ -12,6 +12,7 @@ import pytest
 from duebook.jobs import JOBS
 from duebook.operators import joins, skew
 from duebook.operators.joins import Wanted, prefilter
+from duebook.plans.commission.billing import billed_postings, monthly_credits
 from duebook.plans.monthly.build import Build
 from duebook.plans.monthly.cases import known_cases
 from duebook.plans.monthly.fact import fact_rows
@@ -179,6 +180,14 @@ def test_invoices_of_other_clients_are_dropped_before_they_are_shuffled(unbroadc
     assert_same_rows(staged.select("invoice_id"), [(n,) for n in range(3000) if n // 2 % 10 == 0])
 
 
+def test_billing_stores_no_copy_of_the_invoices_unless_a_case_is_hot(unbroadcast, awkward, settings, plan):
+    sources = Sources(unbroadcast, awkward)
+    postings = billed_postings(sources["payment"], settings.month_start, settings.as_of)
+    text = plan(monthly_credits(sources, settings, postings, affected=postings))
+    assert len(scans(text, "invoice")) == len(scans(text, "balance_change")) == 1
+    assert not re.search("actual_capital|update_date", scans(text, "invoice")[0])
+
+
 @pytest.mark.parametrize(("words", "most"), [(1, 900), (joins.BITMAP_WORDS, 60)])
 def test_a_prefilter_keeps_every_match_however_full_its_bitmap(unbroadcast, monkeypatch, words, most):
     monkeypatch.setattr(joins, "BITMAP_WORDS", words)
