@@ -20,7 +20,7 @@ from duebook.operators.skew import find_hot_keys
 from duebook.plans.cash.ledger import current_payments
 from duebook.plans.monthly.cases import known_cases, of_client
 from duebook.plans.monthly.fact import credit
-from duebook.plans.monthly.invoices import PAID_AMOUNT, read_fields
+from duebook.plans.monthly.invoices import PAID_AMOUNT, TITLED, read_fields
 from duebook.plans.monthly.matching import PAYMENT_ORDER, SLOT, number_paid_invoices
 from duebook.plans.monthly.rates import price
 from duebook.plans.monthly.rollup import title_survivors, with_details
@@ -75,7 +75,7 @@ def monthly_credits(sources: Sources, settings: Settings, postings: DataFrame, a
     fields = fields.drop("invoice_actual_capital", "update_date")
     if fits_broadcast(known):
         fields = attach(fields, known, "case_id", "left_semi")
-    invoices = fields.join(_daily_balances(sources["balance_change"]), "invoice_id")
+    invoices = _trim_unpaid(fields.join(_daily_balances(sources["balance_change"]), "invoice_id"))
     tables = [sources["invoice"], postings]
     if find_hot_keys(["case_id"], tables):
         # Hot cases get a plan of their own, which would compute the join a second time.
@@ -108,10 +108,21 @@ def _daily_balances(changes: DataFrame) -> DataFrame:
     return days.groupBy("invoice_id").agg(F.collect_list(F.struct("day", "last.balance")).alias("history"))
 
 
+def _trim_unpaid(invoices: DataFrame) -> DataFrame:
+    """Add the day `known_since`, and reduce the invoices on which nothing was ever paid to what decides their title.
+
+    No run credits such an invoice, but from that day on it may displace a paid one. Without a title it cannot.
+    """
+    ever_paid = F.expr("array_min(history.balance) < invoice_original_capital")
+    details = ["invoice_number", "invoice_original_capital", "competencia_raw", "vencimento_raw", "history"]
+    competing = invoices.where(F.expr(TITLED) | ever_paid).withColumn("known_since", F.array_min("history.day"))
+    return competing.withColumns({column: F.when(ever_paid, F.col(column)) for column in details})
+
+
 def _as_they_stood(invoices: DataFrame) -> DataFrame:
     """Each invoice once for each of its case's `months` in which it was known, with the balance of that time."""
     latest = F.expr("array_max(filter(history, change -> change.day <= billed_on))")
-    dated = invoices.withColumn("billed_on", F.explode("months")).withColumn("latest", latest)
+    dated = invoices.withColumn("billed_on", F.explode("months")).where("billed_on >= known_since")
     then = {"invoice_actual_capital": F.col("latest.balance"), "update_date": F.col("latest.day")}
-    standing = dated.where("latest IS NOT NULL").withColumns(then).drop("months", "history", "latest")
+    standing = dated.withColumn("latest", latest).withColumns(then).drop("months", "history", "known_since", "latest")
     return standing.withColumn("wanted", F.expr(f"{PAID_AMOUNT} > 0"))
