report_manifest: search the rollup for hot cases once per build

Symptom: Each monthly build scanned the whole invoice rollup three times only to look for keys too large for a task.
Evidence: On 1.8 million invoices these were six scans of 944,450 rows; the job read 31.1 million rows in 65 scans and 136 stages.
Fix: The fact reuses the search that the match has made, and looks for hot days only within hot cases. Every full build gains, that of warehouse_catalog too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2197 -> 1336 s, shuffle 4.86 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 6.47 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 6055 -> 4720 s, shuffle 32.76 -> 22.07 GB, spill 4.77 -> 2.39 GB, read 45.70 -> 39.72 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1628 -> 1405 s, shuffle 5.09 -> 3.28 GB, spill 0.00 -> 0.06 GB, read 8.18 -> 7.14 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1107 -> 906 MB.

@@ -47,7 +47,7 @@ class Build:
         """A table's rows with their client: read back if this build has stored them, else derived."""
         model = MODELS[name]
         if name in self._stored:
-            return self._stored[name].withColumn("client_id", F.lit(self.client_id).cast("bigint"))
+            return self._stored[name]
         if name in self._redated:
             return self._redated[name]
         if model.shortcut and not self._has_needs_of(name):
@@ -57,10 +57,12 @@ class Build:
     def store(self, name: str) -> DataFrame:
         """Replace one table, name it in the catalog, and return what it now holds."""
         rows = self.rows(name).select(*MODELS[name].columns)
-        self._stored[name] = self.table(name).replace(rows, month=f"{self.settings.as_of:%m/%Y}").read()
+        stored = self.table(name).replace(rows, month=f"{self.settings.as_of:%m/%Y}").read()
+        # All later steps get this one DataFrame, and so share its search for hot keys.
+        self._stored[name] = stored.withColumn("client_id", F.lit(self.client_id).cast("bigint"))
         self.warehouse.register(MODELS[name].layer, name)
         log.info("replaced %s/%s", MODELS[name].layer, name)
-        return self._stored[name]
+        return stored
 
     def store_all(self, series: list[Build] | None = None) -> dict[str, DataFrame]:
         """Check the sources, then replace every table as soon as those it needs are stored.
@@ -86,7 +88,7 @@ class Build:
             raise BuildError(failed, skipped) from next(iter(failed.values()))
         if series is not None:
             series.append(self)
-        return {name: self._stored[name] for name in MODELS}
+        return {name: self._stored[name].drop("client_id") for name in MODELS}
 
     def _redate(self, earlier: Build) -> dict[str, DataFrame]:
         """The tables that follow from those of an `earlier` build; none if more than the as-of date has changed."""

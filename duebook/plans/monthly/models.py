@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import in_month
 from duebook.operators.joins import attach, prefilter
+from duebook.operators.skew import find_hot_keys
 from duebook.plans.monthly import cases, fact, invoices, matching, rates, rollup
 
 if TYPE_CHECKING:
@@ -199,11 +200,13 @@ def payment_invoice_match(build: Build) -> DataFrame:
 def commission_fact(build: Build) -> DataFrame:
     as_of = build.settings.as_of
     paid = build.rows("invoice_rollup").where("valor_pago > 0")
+    # The match has found the hot cases. Only they can have too many paid invoices for a task of the joins below.
+    crowded = paid.where(find_hot_keys(["case_id"], [build.rows("invoice_rollup")]).match())
     matches = build.rows("payment_invoice_match").drop("client_id", "case_id")
     candidates = prefilter(paid, matches, "invoice_id", also=in_month("update_date", as_of))
     matched = candidates.join(matches, "invoice_id", "left")
     totals = build.rows("daily_paid_totals").selectExpr("case_id", "update_dia AS update_date", "valor_pago_total_dia")
-    with_totals = attach(fact.of_month(matched, as_of), totals, ["case_id", "update_date"], skewed_like=paid)
+    with_totals = attach(fact.of_month(matched, as_of), totals, ["case_id", "update_date"], skewed_like=crowded)
     priced = rates.price(fact.credit(with_totals), build.rows("active_commission_bands"))
     details = fact.case_details(build.rows("client_cases"), build.rows("case_promises"), build.rows("debtor_documents"))
-    return fact.complete_fact(priced, details, paid, as_of)
+    return fact.complete_fact(priced, details, crowded, as_of)

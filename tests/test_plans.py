@@ -19,7 +19,7 @@ from duebook.plans.monthly.fact import fact_rows
 from duebook.plans.monthly.rollup import rolled_up_invoices
 from duebook.sources import Sources
 from duebook.streaming.periods import balance_periods
-from tests.support import assert_same_rows, frame, write_tables
+from tests.support import assert_as_defined, assert_same_rows, frame, write_tables
 
 
 @pytest.fixture
@@ -48,6 +48,14 @@ def many_invoices(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("many_invoices"), collection_case=cases, invoice=invoices)
 
 
+@pytest.fixture
+def small_cases(tmp_path) -> str:
+    paid = {"update_date": datetime(2024, 1, 9), "original_capital": Decimal(5), "actual_capital": Decimal(2)}
+    invoices = [{"invoice_id": n, "case_id": n or None, **paid} for n in range(30)]
+    cases = [{"case_id": n, "client_id": 516} for n in range(30)]
+    return write_tables(tmp_path / "source", collection_case=cases, invoice=invoices)
+
+
 def fixed_tasks(text: str, last_key: str) -> list[int]:
     """The tasks of each shuffle by some keys that adaptive execution may not merge."""
     return list(map(int, re.findall(rf"{last_key}#\d+L?, (\d+)\), REPARTITION_BY_NUM", text)))
@@ -83,6 +91,16 @@ def test_fact_with_a_hot_case_searches_the_invoices_once(at_scale, awkward, sett
     assert len(scans(text, "invoice")) == 1
 
 
+@pytest.mark.parametrize(("tables", "narrowed"), [("small_cases", 0), ("awkward", 2)])
+def test_a_build_searches_the_whole_rollup_once(request, at_scale, settings, plan, monkeypatch, tables, narrowed):
+    source, search = request.getfixturevalue(tables), Mock(wraps=skew._search)
+    monkeypatch.setattr(skew, "_search", search)
+    fact = Build(at_scale, source, settings).store_all()["commission_fact"]
+    searched = [text for call in search.call_args_list if "/invoice_rollup/" in (text := plan(call.args[1]))]
+    assert ["EqualTo(case_id,1)" in text for text in searched] == [False] + [True] * narrowed
+    assert_as_defined(fact, "commission_fact", source)
+
+
 def test_filters_reach_the_files(spark, sample, settings, plan):
     text = plan(fact_rows(Sources(spark, sample), settings))
     assert all("EqualTo(client_id,516)" in scan for scan in scans(text, "collection_case") + scans(text, "promise"))
